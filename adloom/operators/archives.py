@@ -1,9 +1,9 @@
 """ZIP archives as rows of members.
 
-The input has one row per archive, with its bytes in ``content``; its other columns are carried
-over. An archive counts only if all of it unzips. One that does not gives a single row with
-``error``, and a sound one without members a single row with neither ``member`` nor ``error``.
-Directory entries are not members, and of entries with one name the last counts.
+The input is a DataFrame of files, whose other columns are carried over. An archive counts only if
+all of it unzips. One that does not gives a single row with ``error``, and a sound one without
+members a single row with neither ``member`` nor ``error``. Directory entries are not members, and
+of entries with one name the last counts.
 
 Members are streamed in pieces of about a megabyte, so memory does not grow with their size, and
 their names are only ever data, never paths.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from adloom.schemas import BIGINT, BYTES, INT, TEXT, schema_of
-from adloom.storage.objects import map_files
+from adloom.storage.objects import byte_source, map_files, open_file
 
 PIECE_SIZE = 1 << 20
 ARCHIVE_SUFFIX = "zip"
@@ -110,12 +110,12 @@ def _header(text: IO[str]) -> tuple[str | None, int]:
 def _expand(
     archives: DataFrame, pieces: Pieces, piece_schema: StructType, max_depth: int = 1
 ) -> DataFrame:
-    carried = StructType([field for field in archives.schema if field.name != "content"])
+    carried = archives.drop(byte_source(archives)).schema
 
     def walk(archive: zipfile.ZipFile, members: dict, prefix: str, depth: int) -> Iterator[dict]:
         for name, (entry, digest) in members.items():
             if depth < max_depth and name.endswith(ARCHIVE_SUFFIX):
-                inner, inner_members, error = _verify(archive.read(entry))
+                inner, inner_members, error = _verify(io.BytesIO(archive.read(entry)))
                 if error is None:
                     yield from walk(inner, inner_members, f"{prefix}{name}!", depth + 1)
                     continue
@@ -125,21 +125,22 @@ def _expand(
                     yield {**member, "piece": number, **piece}
 
     def expand(file: dict) -> Iterator[dict]:
-        archive, members, error = _verify(file.pop("content"))
-        if not members:
-            yield {**file, "error": error, "piece": 0}
-        for row in walk(archive, members, "", 1):
-            yield {**file, **row}
+        with open_file(file) as source:
+            archive, members, error = _verify(source)
+            if not members:
+                yield {**file, "error": error, "piece": 0}
+            for row in walk(archive, members, "", 1):
+                yield {**file, **row}
 
     schema = schema_of(carried, MEMBER, schema_of(piece=INT), piece_schema)
     return map_files(archives, expand, schema)
 
 
-def _verify(content: bytes) -> tuple[zipfile.ZipFile | None, dict, str | None]:
+def _verify(source: IO[bytes]) -> tuple[zipfile.ZipFile | None, dict, str | None]:
     """Read an archive through once. Gives it with its members by name, or else what is wrong."""
     members = {}
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(source)
         for entry in archive.infolist():
             digest, size = hashlib.sha256(), 0
             with archive.open(entry) as stream:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.storage.objects import task_count
+from adloom.operators.tasks import task_count
 from adloom.storage.workspace import materialize
 
 BROADCAST_BYTES = 16 << 20

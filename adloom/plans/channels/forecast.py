@@ -22,6 +22,7 @@ _FORECAST = schema_of(
 
 # The normal quantile that puts four in five ordinary days within the bounds.
 _BOUND_DEVIATIONS = 1.28
+_TREND_DEVIATIONS = 3.0
 
 
 def forecast_volumes(
@@ -55,36 +56,47 @@ def forecast_volumes(
 def extrapolate(volumes: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected, low and high volume of the next days: a level per weekday times a common trend.
 
-    Outages and bursts are left out of the fit. The trend counts only as far as it stands out from
-    the noise. The bounds average two estimates, the fitted noise and the range seen on that weekday.
+    The bounds are the mean of two estimates: the fitted noise, and the range seen on that weekday.
     """
-    history = pd.DataFrame({"volume": volumes.astype(float), "day": np.arange(len(volumes))})
-    history["weekday"] = history["day"] % 7
-    typical = history.groupby("weekday")["volume"].transform("quantile", 0.5, interpolation="lower")
-    usual = history[(history["volume"] - typical).abs() <= 0.3 * typical + 4 * np.sqrt(typical + 1)]
-
-    weekdays = usual.groupby("weekday")
-    level = weekdays["volume"].transform("mean")
-    age = usual["day"] - weekdays["day"].transform("mean")
-    information = max((level * age**2).sum(), 1.0)
-    growth = ((usual["volume"] - level) * age).sum() / information
-    residual = usual["volume"] - level * (1 + growth * age)
-    dispersion = (residual**2 / level.clip(lower=0.1)).sum() / max(len(usual) - 8, 1)
-    growth *= growth**2 / (growth**2 + dispersion / information) if growth else 0.0
-
+    usual = _usual_days(volumes)
+    growth, dispersion = _fit_growth(usual)
     future = np.arange(len(volumes), len(volumes) + horizon)
-    seen = weekdays.agg(
+    weekdays = usual.groupby("weekday").agg(
         level=("volume", "mean"), day=("day", "mean"), low=("volume", "min"), high=("volume", "max")
-    ).loc[future % 7]
-    ahead = future - seen["day"].to_numpy()
-    trend = np.clip(1 + growth * ahead, 0, None)
-    expected = seen["level"].to_numpy() * trend
-    noise = _BOUND_DEVIATIONS * np.sqrt(dispersion * expected * (1 + 7 / len(usual) + expected * ahead**2 / information))
-    low = (np.clip(expected - noise, 0, None) + seen["low"].to_numpy() * trend) / 2
-    high = (expected + noise + seen["high"].to_numpy() * trend) / 2
+    )
+    level, learned_at, least, most = weekdays.loc[future % 7].to_numpy().T
+    trend = np.clip(1 + growth * (future - learned_at), 0, None)
+    expected = level * trend
+    noise = _BOUND_DEVIATIONS * np.sqrt(dispersion * expected * (1 + 7 / len(usual)))
+    low = (np.clip(expected - noise, 0, None) + least * trend) / 2
+    high = (expected + noise + most * trend) / 2
     return expected, np.minimum(low, expected), np.maximum(high, expected)
 
 
+def _usual_days(volumes: np.ndarray) -> pd.DataFrame:
+    """The days without outages and bursts. Each weekday keeps at least its median day."""
+    days = pd.DataFrame({"volume": volumes.astype(float), "day": np.arange(len(volumes))})
+    days["weekday"] = days["day"] % 7
+    typical = days.groupby("weekday")["volume"].transform("quantile", 0.5, interpolation="lower")
+    return days[(days["volume"] - typical).abs() <= 0.3 * typical + 4 * np.sqrt(typical + 1)]
+
+
+def _fit_growth(days: pd.DataFrame) -> tuple[float, float]:
+    """Relative growth per day, and the variance of a day's volume per expected row.
+
+    Growth that does not stand out from the noise is taken as none, since it would be extrapolated.
+    """
+    weekdays = days.groupby("weekday")
+    level = weekdays["volume"].transform("mean")
+    age = days["day"] - weekdays["day"].transform("mean")
+    information = max((level * age**2).sum(), 1.0)
+    growth = ((days["volume"] - level) * age).sum() / information
+    residual = days["volume"] - level * (1 + growth * age)
+    dispersion = (residual**2 / level.clip(lower=0.1)).sum() / max(len(days) - 8, 1)
+    stands_out = abs(growth) > _TREND_DEVIATIONS * np.sqrt(dispersion / information)
+    return (growth if stands_out else 0.0), dispersion
+
+
 def channel_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast March 2021 from January and February, and flag the days outside the bounds."""
     facts = read_input(spark, data_dir, "channel_facts")

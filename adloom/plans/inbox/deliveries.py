@@ -11,6 +11,7 @@ from adloom.operators.archives import read_headers
 from adloom.plans.inbox.layout import ACTION_FILE_SUFFIX, inbox_archives
 from adloom.plans.inbox.parse import parse_archives, valid_lines
 from adloom.schemas import ACTION
+from adloom.sources.files import file_columns
 from adloom.storage.workspace import materialize
 
 
@@ -23,7 +24,7 @@ def audit_archives(archives: DataFrame) -> DataFrame:
         .when(F.count_if(is_member) == 0, "empty")
         .otherwise("ok")
     )
-    parsed = parse_archives(archives.select("path", "content"))
+    parsed = parse_archives(archives)
     return parsed.groupBy("path").agg(
         status.alias("status"),
         F.count_if(is_member).alias("members"),
@@ -36,7 +37,7 @@ def audit_archives(archives: DataFrame) -> DataFrame:
 
 def header_drift(archives: DataFrame, expected: Sequence[str] = tuple(ACTION.names)) -> DataFrame:
     """Per distinct header: when it was sent, and how it departs from the ``expected`` columns."""
-    members = read_headers(archives.select("modified_at", "content"), ACTION_FILE_SUFFIX)
+    members = read_headers(file_columns(archives, "modified_at"), ACTION_FILE_SUFFIX)
     headers = (
         members.where(F.col("header").isNotNull())
         .groupBy("header")
@@ -59,7 +60,7 @@ def delivery_calendar(archives: DataFrame, late_after_hours: int = 48) -> DataFr
     """Per calendar day: the actions delivered for it and how late, days that never came included."""
     allowed = F.make_dt_interval(F.lit(0), F.lit(late_after_hours))
     delivered = materialize(
-        valid_lines(parse_archives(archives))
+        valid_lines(parse_archives(archives, "modified_at"))
         .groupBy("action_date")
         .agg(
             F.count("*").alias("lines"),

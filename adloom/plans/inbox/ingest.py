@@ -15,8 +15,7 @@ from adloom.schemas import ACTION_TABLE, conform
 from adloom.sinks.datasets import flatten_partitions, write_snapshot
 from adloom.sinks.files import copy_files, move_files
 from adloom.sinks.tables import Table
-from adloom.sources.files import list_files, read_files
-from adloom.storage.objects import spread
+from adloom.sources.files import list_files, stored_files
 from adloom.storage.workspace import Workspace, cached, materialize
 
 
@@ -51,7 +50,7 @@ def land_files(
         plan = waiting.withColumn("target", F.col("path"))
     else:
         named = waiting.withColumn("target", base_name(F.col("path")))
-        plan = spread(greatest_per_key(named, ["target"], ["path"]), "target")
+        plan = greatest_per_key(named, ["target"], ["path"])
     plan = materialize(plan)
     copy_files(plan, inbox, target)
     return plan
@@ -67,7 +66,7 @@ def ingest_actions(spark: SparkSession, spec: IngestSpec) -> bool:
     staged = materialize(list_files(spark, spec.staging).where(is_archive(spec.name_prefix)))
     if staged.isEmpty():
         return False
-    outcomes = spec.lake.load(read_files(staged, spec.staging))
+    outcomes = spec.lake.load(stored_files(staged, spec.staging))
 
     flatten_partitions(spark, spec.lake.actions_folder, ACTION_TABLE, spec.flat_copy)
     publish_export(spark, spec.flat_copy, spec.warehouse, allow_empty=True)
@@ -82,13 +81,13 @@ def _archive(listing: DataFrame, outcomes: DataFrame, folder: str, archive: str,
     key = target_key(zone, F.col("path"))
     target = F.when(F.col("readable"), key).otherwise(target_key("unreadable/", key))
     plan = listing.join(outcomes, "path").withColumn("target", target)
-    move_files(spread(plan, "path"), folder, archive)
+    move_files(plan, folder, archive)
 
 
 def upsert_archives(archives: DataFrame, warehouse: Warehouse, quarantine: str) -> None:
     """Merge the actions in ``archives`` into the main table, the latest delivery of each winning."""
     delivery_order = ["modified_at", "path", "member", "line_no"]
-    with cached(cacheable(parse_archives(archives))) as parsed:
+    with cached(cacheable(parse_archives(archives, "modified_at"))) as parsed:
         write_snapshot(rejects(parsed), quarantine)
         lines = valid_lines(parsed).select(*delivery_order, *ACTION_TABLE.names)
         winners = greatest_per_key(lines, ["action_id"], delivery_order)

@@ -9,10 +9,10 @@ from adloom.operators.archives import read_text_blocks
 from adloom.operators.joins import join_summary
 from adloom.operators.records import parse_records
 from adloom.plans.inbox.layout import ACTION_FILE_SUFFIX, inbox_archives
-from adloom.plans.inbox.unzip import fingerprints
 from adloom.schemas import ACTION, ACTION_TABLE, BIGINT, FLAG, TEXT, conform, schema_of
 from adloom.sinks.datasets import store_snapshot
 from adloom.sinks.loads import append_load, finish_loads
+from adloom.sources.files import file_columns, fingerprints
 from adloom.sources.tables import read_dataset
 from adloom.storage.workspace import Workspace, cached, materialize
 
@@ -22,12 +22,13 @@ QUARANTINE_ROWS = schema_of(_ORIGIN, line=TEXT, reason=TEXT, error=TEXT)
 LOADED_ARCHIVES = schema_of(path=TEXT, sha256=TEXT, readable=FLAG)
 
 
-def parse_archives(archives: DataFrame) -> DataFrame:
+def parse_archives(archives: DataFrame, *carried: str) -> DataFrame:
     """Everything that the archives hold: a row per member, per data line and per unreadable archive.
 
-    Lines have a ``line_no``, and whatever cannot be loaded has a ``reason``.
+    Lines have a ``line_no``, and whatever cannot be loaded has a ``reason``. Every row has its
+    archive's ``path`` and ``carried`` columns.
     """
-    blocks = read_text_blocks(archives, ACTION_FILE_SUFFIX)
+    blocks = read_text_blocks(file_columns(archives, *carried), ACTION_FILE_SUFFIX)
     parsed = parse_records(blocks, ACTION, required=("action_id", "action_ts"))
     reason = F.when(F.col("error").isNotNull(), "unreadable_archive").otherwise(F.col("reason"))
     return parsed.withColumns({"reason": reason, "action_date": F.to_date("action_ts")})
@@ -76,12 +77,16 @@ class ActionLake:
         """
         spark = archives.sparkSession
         finish_loads(spark, self.root)
-        files = archives.select("path", "content")
-        given = materialize(fingerprints(files).select("path", "sha256"))
-        new = given.join(self.archives(spark), ["path", "sha256"], "left_anti")
-        if not new.isEmpty():
-            self._append(join_summary(files, new.select("path"), ["path"], "left_semi"), new)
-        return given.join(self.archives(spark), ["path", "sha256"])
+        files = file_columns(archives)
+        digests = fingerprints(files).select("path", "sha256")
+        given = materialize(digests.join(self.archives(spark), ["path", "sha256"], "left"))
+        total, known = given.agg(F.count("*"), F.count("readable")).first()
+        new = given.where(F.isnull("readable")).drop("readable")
+        if 0 < known < total:
+            files = join_summary(files, new.select("path"), ["path"], "left_semi")
+        if known < total:
+            self._append(files, new)
+        return given.drop("readable").join(self.archives(spark), ["path", "sha256"])
 
     def _append(self, files: DataFrame, digests: DataFrame) -> None:
         with cached(cacheable(parse_archives(files))) as parsed:
@@ -104,6 +109,6 @@ def action_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line that cannot be loaded, with origin and reason, for the vendor to fix."""
-    parsed = parse_archives(inbox_archives(spark, data_dir).select("path", "content"))
+    parsed = parse_archives(inbox_archives(spark, data_dir))
     stored = store_snapshot(rejects(parsed), Workspace(spark).path("quarantine"))
     return stored.where(F.col("line_no").isNotNull()).drop("error")

@@ -8,7 +8,7 @@ from adloom.operators.archives import expand_zip, list_members
 from adloom.operators.joins import join_skewed
 from adloom.plans.inbox.layout import NAME_PREFIX, inbox_archives, is_archive
 from adloom.sinks.datasets import store_snapshot
-from adloom.sources.files import list_files, read_files
+from adloom.sources.files import file_columns, fingerprints, list_files, stored_files
 from adloom.storage.workspace import Workspace, materialize
 
 MAX_NESTING = 10
@@ -19,7 +19,7 @@ def unzip_archives(archives: DataFrame, target: str, max_depth: int = 1) -> Data
 
     Rows are keyed by archive and member, so same-named members of different archives all stay.
     """
-    stored = store_snapshot(expand_zip(archives.select("path", "content"), max_depth), target)
+    stored = store_snapshot(expand_zip(file_columns(archives), max_depth), target)
     said_something = F.col("member").isNotNull() | F.col("error").isNotNull()
     firsts = stored.where((F.col("piece") == 0) & said_something)
     return firsts.withColumn("readable", F.col("error").isNull()).drop("piece", "content")
@@ -30,12 +30,12 @@ def unzip_folder(
 ) -> DataFrame:
     """``unzip_archives`` for the archives in a folder whose path below it starts with ``prefix``."""
     archives = list_files(spark, folder).where(is_archive(prefix))
-    return unzip_archives(read_files(archives, folder), target)
+    return unzip_archives(stored_files(archives, folder), target)
 
 
 def member_collisions(archives: DataFrame) -> DataFrame:
     """Member names found in several archives, and what unzipping into one folder would overwrite."""
-    members = list_members(archives.select("path", "content")).where(F.col("member").isNotNull())
+    members = list_members(file_columns(archives)).where(F.col("member").isNotNull())
     contents = members.groupBy("member", "sha256").agg(
         F.max("path").alias("last_path"),
         F.count("*").alias("copies"),
@@ -52,12 +52,6 @@ def member_collisions(archives: DataFrame) -> DataFrame:
     return names.where(F.col("archives") > 1)
 
 
-def fingerprints(files: DataFrame) -> DataFrame:
-    """Files with their size and SHA-256 in place of their content."""
-    size = F.octet_length("content").cast("bigint")
-    return files.withColumns({"size_bytes": size, "sha256": F.sha2("content", 256)}).drop("content")
-
-
 def redeliveries(archives: DataFrame) -> DataFrame:
     """Archives whose bytes came earlier under another name. Only their digests are shuffled."""
     deliveries = materialize(fingerprints(archives).where(F.col("size_bytes") > 0))

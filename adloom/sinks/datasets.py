@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from adloom.operators.tasks import spread
 from adloom.sources.tables import read_dataset, scan_parquet_glob
 from adloom.storage.folders import Folders
-from adloom.storage.objects import spread
 
 FILE_NUMBER = "_file_number"
 

@@ -9,10 +9,9 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
+from adloom.operators.tasks import spread
 from adloom.schemas import TEXT, schema_of
-from adloom.storage.objects import Store, map_files, spread
-
-_COPY_BUFFER = 8 << 20
+from adloom.storage.objects import BUFFER_BYTES, Store, map_files
 
 
 def write_files(files: DataFrame, root: str) -> int:
@@ -32,9 +31,9 @@ def copy_files(plan: DataFrame, source_root: str, target_root: str) -> int:
 
     def copy(file: dict) -> None:
         with source.open(file["path"]) as original, target.create(file["target"]) as stream:
-            shutil.copyfileobj(original, stream, _COPY_BUFFER)
+            shutil.copyfileobj(original, stream, BUFFER_BYTES)
 
-    return _for_each(plan.select("path", "target"), copy)
+    return _for_each(spread(plan.select("path", "target"), "path"), copy)
 
 
 def concatenate_files(plan: DataFrame, source_root: str, target_root: str, head: bytes) -> int:
@@ -46,7 +45,7 @@ def concatenate_files(plan: DataFrame, source_root: str, target_root: str, head:
             stream.write(head)
             for part in file["parts"]:
                 with source.open(part) as original:
-                    shutil.copyfileobj(original, stream, _COPY_BUFFER)
+                    shutil.copyfileobj(original, stream, BUFFER_BYTES)
 
     return _for_each(plan.select("target", "parts"), concatenate)
 
@@ -70,7 +69,7 @@ def move_files(plan: DataFrame, source_root: str, target_root: str) -> int:
             free_key = f"repeats/{uuid.uuid4().hex}/{key}" if occupant.is_file else key
             target.move_in(found.path, free_key)
 
-    return _for_each(plan.select("path", "size_bytes", "modified_at", "target"), move)
+    return _for_each(spread(plan.select("path", "size_bytes", "modified_at", "target"), "path"), move)
 
 
 def _same_file(now: dict, planned: dict) -> bool:

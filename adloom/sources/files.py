@@ -1,9 +1,11 @@
 """Folders of loose files as DataFrames, listed and read on executors.
 
-Spark's binaryFile source skips empty files and names that start with '_' or '.'. An inbox has to
-account for every file that was delivered, so these readers list the store themselves.
+Spark's binaryFile source skips empty files and names that start with '_' or '.', and stops at 2 GB.
+An inbox has to account for every file that was delivered, so these readers go to the store itself.
 """
 
+import hashlib
+import io
 from collections.abc import Iterator
 
 from pyarrow import fs
@@ -11,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.paths import base_name, file_stem, path_matches
-from adloom.schemas import BYTES, FILE_LISTING, schema_of
-from adloom.storage.objects import INCOMING, Store, map_files, spread
+from adloom.operators.tasks import spread
+from adloom.schemas import BIGINT, BYTES, FILE_LISTING, TEXT, schema_of
+from adloom.storage.objects import INCOMING, Store, byte_source, map_files, open_file, store_uri
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``path`` below ``root``, ``size_bytes`` and ``modified_at`` of every file at any depth.
 
-    Sub-folders are listed in parallel. A folder can change at any time, so materialize the listing
-    before acting on it in several steps.
+    Sub-folders are listed in parallel, and the files end up spread over all tasks. A folder can
+    change at any time, so materialize the listing before acting on it in several steps.
     """
     store = Store.at(spark, root)
 
@@ -38,7 +41,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             yield entry
 
     top = map_files(spark.range(1, numPartitions=1), list_root, FILE_LISTING)
-    return map_files(spread(top, "path"), list_below, FILE_LISTING)
+    return spread(map_files(spread(top, "path"), list_below, FILE_LISTING), "path")
 
 
 def select_files(listing: DataFrame, prefix: str = "", suffix: str = "") -> DataFrame:
@@ -53,12 +56,36 @@ def file_manifest(spark: SparkSession, root: str, prefix: str = "", suffix: str
     return select_files(list_files(spark, root), prefix, suffix)
 
 
-def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """The rows of ``listing`` with the ``content`` of the file at their ``path`` below ``root``."""
-    store = Store.at(listing.sparkSession, root)
+def stored_files(listing: DataFrame, root: str) -> DataFrame:
+    """The listed files below ``root`` as a DataFrame of files whose bytes stay in the store."""
+    return listing.withColumn("root", F.lit(store_uri(listing.sparkSession, root)))
+
+
+def file_columns(files: DataFrame, *others: str) -> DataFrame:
+    """``path``, what gives the bytes, and ``others``. Spark cannot prune what Python is sent."""
+    return files.select("path", byte_source(files), *others)
+
+
+def read_files(files: DataFrame) -> DataFrame:
+    """Stored files with their bytes in ``content``. This is meant for small ones."""
 
     def read(file: dict) -> Iterator[dict]:
-        with store.open(file["path"]) as stream:
+        with open_file(file) as stream:
             yield {**file, "content": stream.read()}
 
-    return map_files(listing, read, schema_of(listing.schema, content=BYTES))
+    return map_files(files, read, schema_of(files.drop("root").schema, content=BYTES))
+
+
+def fingerprints(files: DataFrame) -> DataFrame:
+    """Files with the ``size_bytes`` and ``sha256`` of their bytes, in place of the bytes."""
+    files = files.drop("size_bytes")
+    if byte_source(files) == "content":
+        size = F.octet_length("content").cast(BIGINT)
+        return files.withColumns({"size_bytes": size, "sha256": F.sha2("content", 256)}).drop("content")
+
+    def digest(file: dict) -> Iterator[dict]:
+        with open_file(file) as stream:
+            sha256 = hashlib.file_digest(stream, "sha256").hexdigest()
+            yield {**file, "size_bytes": stream.seek(0, io.SEEK_END), "sha256": sha256}
+
+    return map_files(files, digest, schema_of(files.drop("root").schema, size_bytes=BIGINT, sha256=TEXT))

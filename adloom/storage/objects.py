@@ -1,11 +1,18 @@
-"""Loose files as executors see them, and the bridge that runs one Python call per file."""
+"""Loose files as executors see them, and the bridge that runs one Python call per file.
 
+A DataFrame of files has one row per file. It either holds the bytes in ``content``, as a table of
+small files does, or leaves them in the store and names them by ``root`` and ``path``. The second
+form has no limit on a file's size.
+"""
+
+import io
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import IO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,25 +24,30 @@ from pyspark.sql.types import StructType
 from adloom.storage.folders import Folders
 
 INCOMING = "_incoming"
-BATCH_BYTES = 16 << 20
-BATCH_ROWS = 10_000
+BUFFER_BYTES = 8 << 20
 
+_BATCH_BYTES = 16 << 20
+_BATCH_ROWS = 10_000
 # Hadoop's names for stores that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_open_stores: dict[str, "Store"] = {}
+
+
+class StoreError(Exception):
+    """A read from the store failed. It is no OSError, so that no parser takes it for bad data."""
 
 
 @dataclass(frozen=True)
 class Store:
-    """A folder of files, addressed by keys relative to it. It can be sent to executors."""
+    """A folder of files, addressed by keys relative to it."""
 
     system: fs.FileSystem
     base: str
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Store":
-        scheme, _, rest = Folders(spark).qualify(root).partition(":")
-        uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
-        return cls(*fs.FileSystem.from_uri(uri))
+        """The store of a location as Spark understands it. It can be sent to executors."""
+        return cls(*fs.FileSystem.from_uri(store_uri(spark, root)))
 
     def locate(self, key: str) -> str:
         """The full path of ``key``. Keys come from data, so none may lead out of the folder."""
@@ -49,8 +61,13 @@ class Store:
         key = info.path[len(self.base) + 1 :]
         return {"path": key, "size_bytes": info.size, "modified_at": modified_at}
 
-    def open(self, key: str) -> pa.NativeFile:
-        return self.system.open_input_stream(self.locate(key), compression=None)
+    def open(self, key: str) -> IO[bytes]:
+        """A seekable stream of a file. A small one is fetched in a single request."""
+        file = self.system.open_input_file(self.locate(key))
+        if file.size() > BUFFER_BYTES:
+            return io.BufferedReader(_RangeReader(file), BUFFER_BYTES)
+        with file:
+            return io.BytesIO(file.read())
 
     def move_in(self, source: str, key: str) -> None:
         target = self.locate(key)
@@ -67,6 +84,62 @@ class Store:
         self.move_in(draft, key)
 
 
+class _RangeReader(io.RawIOBase):
+    """A file in the store, read by ranges, whose failures raise ``StoreError``."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise ValueError("cannot seek to before the start")
+        self._position = position
+        return position
+
+    def readinto(self, buffer) -> int:
+        if self._position >= self._size:
+            return 0
+        try:
+            data = self._file.read_at(len(buffer), self._position)
+        except OSError as failure:
+            raise StoreError(str(failure)) from failure
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+def store_uri(spark: SparkSession, root: str) -> str:
+    """A location as Spark understands it, in the form that Arrow does."""
+    scheme, _, rest = Folders(spark).qualify(root).partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
+
+def byte_source(files: DataFrame) -> str:
+    """The column that gives the files' bytes: 'content' or 'root'."""
+    return "content" if "content" in files.columns else "root"
+
+
+def open_file(file: dict) -> IO[bytes]:
+    """A seekable stream of one row's file. The column that gave it is taken out of the row."""
+    if "content" in file:
+        return io.BytesIO(file.pop("content"))
+    uri = file.pop("root")
+    if uri not in _open_stores:
+        _open_stores[uri] = Store(*fs.FileSystem.from_uri(uri))
+    return _open_stores[uri].open(file["path"])
+
+
 def map_files(
     files: DataFrame, handle: Callable[[dict], Iterable[dict]], schema: StructType
 ) -> DataFrame:
@@ -84,20 +157,10 @@ def map_files(
                 for row in handle(file):
                     rows.append(row)
                     size += sum(len(v) for v in row.values() if isinstance(v, (bytes, str)))
-                    if size >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
+                    if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                         rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return files.mapInArrow(run, schema)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all tasks, for work that costs per file. Spark would go by their bytes."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

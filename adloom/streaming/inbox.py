@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from adloom.functions.paths import path_below, target_key
 from adloom.operators.archives import expand_zip
+from adloom.operators.tasks import spread
 from adloom.plans.inbox.layout import INBOX, NAME_PREFIX, is_archive
 from adloom.plans.inbox.parse import ActionLake
 from adloom.schemas import ACTION_TABLE, TIME
 from adloom.sinks.datasets import write_snapshot
 from adloom.sinks.files import move_files
+from adloom.sources.files import stored_files
 from adloom.sources.tables import NO_FILE_TOO_OLD, stream_input
 from adloom.storage.folders import Folders
-from adloom.storage.objects import spread
 from adloom.storage.workspace import Workspace
 from adloom.streaming.batches import drain
 
@@ -22,18 +23,22 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 
 def stream_files(spark: SparkSession, inbox: str, glob: str = "*", **options: str) -> DataFrame:
-    """Each non-empty file that arrives below ``inbox``, once, with its ``path`` below that folder."""
+    """Each non-empty file that arrives below ``inbox``, once, with its ``path`` below that folder.
+
+    Spark's file source only discovers the files. Their bytes stay in the store, so no size or odd
+    name can block the stream.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     files = reader.options(
         recursiveFileLookup=True, pathGlobFilter=glob, **NO_FILE_TOO_OLD, **options
     ).load(inbox)
     since_1970 = F.make_dt_interval(secs=F.col("modificationTime").cast("decimal(18,6)"))
-    return files.select(
+    listing = files.select(
         path_below(F.col("path"), f"{Folders(spark).qualify(inbox)}/").alias("path"),
         (F.lit("1970-01-01").cast(TIME) + since_1970).alias("modified_at"),
         F.col("length").alias("file_bytes"),
-        "content",
     )
+    return stored_files(listing, inbox)
 
 
 def ingest_new_files(
@@ -68,7 +73,7 @@ def archive_processed(members: DataFrame, inbox: str, archive: str) -> None:
         F.col("file_bytes").alias("size_bytes"),
         target_key(INBOX, F.col("path")).alias("target"),
     )
-    move_files(spread(plan, "path"), inbox, archive)
+    move_files(plan, inbox, archive)
 
 
 def unzip_and_archive(
@@ -84,7 +89,7 @@ def unzip_and_archive(
         raise ValueError("the archive has to lie outside the inbox")
 
     def apply(files: DataFrame, batch_id: int) -> None:
-        members = expand_zip(files.where(is_archive(prefix)))
+        members = expand_zip(spread(files.where(is_archive(prefix)), "path"))
         stored = f"{root}/members/batch={batch_id}"
         if not folders.exists(f"{stored}/_STORED"):
             write_snapshot(members, stored)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from adloom.storage.workspace import Workspace
 from tests.support import made_up
 
 
@@ -55,3 +56,8 @@ def data_dir(request) -> str:
 def root(tmp_path) -> str:
     """A new folder for a job's output."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def workspace(spark) -> Workspace:
+    return Workspace(spark)

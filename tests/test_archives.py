@@ -1,5 +1,6 @@
 """The queries on zipped action files, against a plain-Python reading of the same bytes."""
 
+import io
 from collections import defaultdict
 from datetime import timedelta
 
@@ -9,10 +10,12 @@ from adloom.operators import archives as archive_operator
 from adloom.operators.archives import expand_zip, read_text_blocks
 from adloom.plans.inbox import deliveries, ingest, parse, unzip
 from adloom.schemas import ACTION, FILES
+from adloom.sources.files import fingerprints, list_files, stored_files
 from adloom.sources.tables import local_rows
+from adloom.storage import objects
 from adloom.streaming.inbox import stream_inbox_ingest
 from tests.support import brute_force, made_up
-from tests.support.compare import assert_same_rows, files_below, input_records, records
+from tests.support.compare import assert_same_rows, files_below, input_records, records, tuples
 
 
 @pytest.fixture
@@ -142,3 +145,31 @@ def test_member_names_never_become_paths(spark, tmp_path):
         [("actions_1.zip", "../../escape.csv", True), ("actions_2.zip", None, False)],
     )
     assert not [name for name in files_below(tmp_path) if "escape" in name]
+
+
+def test_large_archives_are_read_from_the_store_by_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "BUFFER_BYTES", 64)
+    files = {f["path"].replace("/", "_"): f["content"] for f in made_up.inbox_files()}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    in_store = stored_files(list_files(spark, str(tmp_path)), str(tmp_path))
+    in_rows = local_rows(spark, [{"path": n, "content": c} for n, c in files.items()], FILES)
+    assert_same_rows(deliveries.audit_archives(in_store), tuples(deliveries.audit_archives(in_rows)))
+    assert_same_rows(
+        fingerprints(in_store).drop("modified_at"), tuples(fingerprints(in_rows).drop("modified_at"))
+    )
+
+
+def test_failing_store_is_not_taken_for_a_damaged_archive():
+    class Unreachable:
+        def size(self):
+            return 1000
+
+        def read_at(self, size, position):
+            raise OSError("connection lost")
+
+        def close(self):
+            pass
+
+    with pytest.raises(objects.StoreError):
+        archive_operator._verify(io.BufferedReader(objects._RangeReader(Unreachable())))

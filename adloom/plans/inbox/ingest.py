@@ -9,7 +9,16 @@ from adloom.functions.paths import base_name, path_matches, target_key
 from adloom.operators.promotion import promote
 from adloom.operators.versions import greatest_per_key
 from adloom.plans.actions.warehouse import Warehouse, publish_export
-from adloom.plans.inbox.layout import INBOX, LANDED, NAME_PREFIX, inbox_archives, is_archive
+from adloom.plans.inbox.layout import (
+    ARCHIVE,
+    FLAT,
+    INBOX,
+    LAKE,
+    LANDED,
+    NAME_PREFIX,
+    inbox_archives,
+    is_archive,
+)
 from adloom.plans.inbox.parse import ActionLake, cacheable, parse_archives, rejects, valid_lines
 from adloom.schemas import ACTION_TABLE, conform
 from adloom.sinks.datasets import flatten_partitions, write_snapshot
@@ -36,6 +45,21 @@ class IngestSpec:
     name_prefix: str = NAME_PREFIX
     inbox_archive: str | None = None
 
+    @classmethod
+    def below(
+        cls,
+        root: str,
+        inbox: str,
+        warehouse: Warehouse,
+        name_prefix: str = NAME_PREFIX,
+        inbox_archive: str | None = None,
+    ) -> "IngestSpec":
+        """The usual layout, with staging, archive, lake and flat copy below one root."""
+        staging, archive, lake, flat_copy = (f"{root}/{f}" for f in (LANDED, ARCHIVE, LAKE, FLAT))
+        return cls(
+            inbox, staging, archive, ActionLake(lake), flat_copy, warehouse, name_prefix, inbox_archive
+        )
+
 
 def land_files(
     spark: SparkSession, inbox: str, prefix: str, target: str, keep_folders: bool = False

@@ -14,6 +14,7 @@ INBOX = "inbox/"
 STAGING = "staging/"
 LANDED = "staging/zipped/"
 ARCHIVE = "staging/archive/"
+FLAT = "staging/flat/"
 LAKE = "lake/"
 
 
@@ -22,6 +23,6 @@ def is_archive(prefix: str = INBOX + NAME_PREFIX) -> Column:
     return path_matches(F.col("path"), prefix, ARCHIVE_SUFFIX)
 
 
-def inbox_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The action archives among the inbox files of a data folder."""
-    return read_input(spark, data_dir, "inbox_files").where(is_archive())
+def inbox_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The action archives among the inbox files of a folder of input tables."""
+    return read_input(spark, folder, "inbox_files").where(is_archive())

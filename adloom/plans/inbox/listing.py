@@ -86,7 +86,7 @@ def inbox_pending_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_files(listing.where(path_matches(F.col("path"), INBOX + NAME_PREFIX)))
 
 
-def staged_archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action archives anywhere below the staging root, with the pieces of their paths."""
     staged = read_input(spark, data_dir, "object_listing").where(F.col("path").startswith(STAGING))
     zone = path_segment(F.col("path"), 1).alias("zone")

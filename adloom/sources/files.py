@@ -51,7 +51,7 @@ def select_files(listing: DataFrame, prefix: str = "", suffix: str = "") -> Data
     return named.where(path_matches(F.col("file_name"), prefix, suffix))
 
 
-def file_manifest(spark: SparkSession, root: str, prefix: str = "", suffix: str = "") -> DataFrame:
+def folder_manifest(spark: SparkSession, root: str, prefix: str = "", suffix: str = "") -> DataFrame:
     """The files anywhere below ``root`` whose name has the prefix and suffix, without content."""
     return select_files(list_files(spark, root), prefix, suffix)
 

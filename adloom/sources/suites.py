@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from adloom.functions.paths import file_stem
 from adloom.schemas import DOUBLE, TEXT, schema_of
-from adloom.sources.files import file_manifest, read_files, stored_files
+from adloom.sources.files import folder_manifest, read_files, stored_files
 
 SUITE_SUFFIX = ".json"
 CONSTRAINT = schema_of(
@@ -54,7 +54,7 @@ def _is_constraint(entry: Column) -> Column:
 
 def load_suites(spark: SparkSession, root: str) -> DataFrame:
     """``parse_suites`` for the files below a folder."""
-    files = stored_files(file_manifest(spark, root, suffix=SUITE_SUFFIX), root)
+    files = stored_files(folder_manifest(spark, root, suffix=SUITE_SUFFIX), root)
     return parse_suites(read_files(files))
 
 

@@ -1,37 +1,20 @@
 """Every query with a DuckDB statement beside it returns what that statement does."""
 
+import inspect
 from pathlib import Path
 
 import pytest
 
 import adloom
-from adloom.plans.actions import gate, lake, warehouse
-from adloom.plans.bonus import audits as bonus_audits
-from adloom.plans.bonus import catchup, export, ledger
-from adloom.plans.channels import causes, incremental, monitors, profile, repair, results, spend, suggestion
-from adloom.plans.history import audits as history_audits
-from adloom.plans.history import backfill
-from adloom.plans.inbox import listing, unzip
-from adloom.plans.spots import performance
-from adloom.streaming import actions, bonus, channels
+from adloom.catalog import ready_made_queries
 from tests.support.compare import assert_matches_sql
 
-MODULES = (
-    actions, backfill, bonus, bonus_audits, catchup, causes, channels, export, gate, history_audits,
-    incremental, lake, ledger, listing, monitors, performance, profile, repair, results, spend,
-    suggestion, unzip, warehouse,
-)
+QUERIES = ready_made_queries()
 STATEMENTS = sorted(Path(adloom.__file__).parent.rglob("*.sql"))
 
 
-def query_beside(statement: Path):
-    if statement.stem == "file_manifest":
-        return listing.staged_archive_manifest
-    neighbours = [module for module in MODULES if Path(module.__file__).parent == statement.parent]
-    (query,) = {getattr(m, statement.stem) for m in neighbours if hasattr(m, statement.stem)}
-    return query
-
-
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda statement: statement.stem)
 def test_query_matches_its_statement(spark, data_dir, statement):
-    assert_matches_sql(query_beside(statement)(spark, data_dir), statement, data_dir)
+    query = QUERIES[statement.stem]
+    assert Path(inspect.getfile(query)).parent == statement.parent
+    assert_matches_sql(query(spark, data_dir), statement, data_dir)

@@ -10,7 +10,7 @@ from adloom.plans.inbox.parse import ActionLake
 from adloom.schemas import ACTION_TABLE, FILES
 from adloom.sinks.files import write_files
 from adloom.sinks.tables import Table
-from adloom.sources.files import file_manifest
+from adloom.sources.files import folder_manifest
 from adloom.sources.tables import local_rows
 from adloom.storage.folders import Folders
 from tests.support import brute_force, made_up
@@ -50,7 +50,7 @@ def main_ids(spark, spec) -> list[int]:
 
 def test_manifest_lists_empty_and_nested_files(spark, tmp_path):
     deliver(tmp_path, {"a_1.v2.zip": b"", "x/y/a_2zip": b"12", "a_3.ZIP": b"", "a_dir.zip/b.zip": b""})
-    manifest = file_manifest(spark, str(tmp_path), "a_", "zip").select("path", "stem", "size_bytes")
+    manifest = folder_manifest(spark, str(tmp_path), "a_", "zip").select("path", "stem", "size_bytes")
     assert_same_rows(manifest, [("a_1.v2.zip", "a_1", 0), ("x/y/a_2zip", "a_2zip", 2)])
 
 

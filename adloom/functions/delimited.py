@@ -6,30 +6,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
-_VENDOR_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_VENDOR_LINE = rf"\A(?:{_VENDOR_FIELD})(?:,(?:{_VENDOR_FIELD}))*+\z"
+_QUOTED, _BARE = '(?:[^"]++|"")*+', '[^",]*+'
+_VENDOR_FIELD = f'(?:"({_QUOTED})"|({_BARE}))'
+_VENDOR_LINE = rf"\A{_VENDOR_FIELD}(?:,{_VENDOR_FIELD})*+\z"
 
 _BLANKS = "".join(chr(code) for code in range(ord(" ") + 1))
 
 
 def split_fields(line: Column) -> Column:
-    """The still quoted fields of a vendor line, or null if its quoting is broken.
+    """The fields of a vendor line without their quotes, or null if its quoting is broken.
 
     Spark's CSV parser repairs stray quotes silently, whereas such lines must go back to the vendor.
     """
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_VENDOR_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_VENDOR_LINE), quoted)
-
-
-def unquote(field: Column) -> Column:
-    """The text of a vendor field, whose inner quotes are doubled."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    # A line holds no line feed, so one can part the fields once their enclosing quotes are gone.
+    parted = F.regexp_replace(F.concat(F.lit(","), line), f",{_VENDOR_FIELD}", "\n$1$2")
+    unquoted = F.split(F.replace(F.substr(parted, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_VENDOR_LINE), unquoted)
 
 
 def header_names(header: Column) -> Column:
     """The column names in a vendor header, in order."""
-    return F.coalesce(F.transform(split_fields(header), unquote), F.split(header, ","))
+    return F.coalesce(split_fields(header), F.split(header, ","))
 
 
 def trim_blanks(text: Column) -> Column:

@@ -1,10 +1,12 @@
-"""Distinct counts that can be stored and merged."""
+"""Distinct counts and quantiles that can be stored and merged."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KiB.
 _LOG_REGISTERS = 14
+# With this size, 99 in 100 quantiles are off by less than 0.02% of the rank, in about 400 KiB.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 
 def distinct_sketch(value: Column | str) -> Column:
@@ -18,3 +20,8 @@ def distinct_sketch(value: Column | str) -> Column:
 def merged_estimate(sketch: Column | str) -> Column:
     """Aggregate sketches into an estimate of the distinct values in all of them."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+
+def quantile_sketch(value: Column | str) -> Column:
+    """Aggregate the non-null whole numbers into a KLL sketch."""
+    return F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE)

@@ -1,12 +1,12 @@
 """ZIP archives as rows of members.
 
-The input is a DataFrame of files, whose other columns are carried over. An archive counts only if
-all of it unzips. One that does not gives a single row with ``error``, and a sound one without
-members a single row with neither ``member`` nor ``error``. Directory entries are not members, and
-of entries with one name the last counts.
+The input is a DataFrame of files. Each output row has its archive's ``path`` and ``carried``
+columns. An archive counts only if all of it unzips. One that does not gives a single row with
+``error``, and a sound one without members a single row with neither ``member`` nor ``error``.
+Directory entries are not members, and of entries with one name the last counts.
 
-Members are streamed in pieces of about a megabyte, so memory does not grow with their size, and
-their names are only ever data, never paths.
+Large members are streamed in pieces of about a megabyte, so memory does not grow with their size.
+Their names are only ever data, never paths.
 """
 
 import hashlib
@@ -15,18 +15,24 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
-from typing import IO
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import IO, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from adloom.schemas import BIGINT, BYTES, INT, TEXT, schema_of
-from adloom.storage.objects import byte_source, map_files, open_file
+from adloom.storage.objects import byte_source, file_size, map_files, open_file
 
-PIECE_SIZE = 1 << 20
 ARCHIVE_SUFFIX = "zip"
-MEMBER = schema_of(member=TEXT, depth=INT, size_bytes=BIGINT, sha256=TEXT, error=TEXT)
+MEMBER = schema_of(member=TEXT, depth=INT, size_bytes=BIGINT, sha256=TEXT, error=TEXT, piece=INT)
+
+PIECE_SIZE = 1 << 20
+# An archive that unzips to no more than this is kept in memory instead of being unzipped twice.
+KEPT_BYTES = 32 << 20
+# The lines of an archive beyond this size are too many for the task that unzips it.
+LARGE_ARCHIVE_BYTES = 8 << 20
 
 # What the standard library raises for cut, damaged, encrypted or unsupported archives.
 _DAMAGE = (
@@ -45,12 +51,18 @@ _DAMAGE = (
 Pieces = Callable[[str, IO[bytes]], Iterator[dict]]
 
 
-def list_members(archives: DataFrame) -> DataFrame:
+class _Member(NamedTuple):
+    size_bytes: int
+    sha256: str
+    open: Callable[[], IO[bytes]]
+
+
+def list_members(archives: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per member, with the size and SHA-256 of its unzipped bytes."""
-    return _expand(archives, lambda name, stream: iter([{}]), schema_of())
+    return _expand(archives, carried, lambda name, stream: iter([{}]), schema_of())
 
 
-def expand_zip(archives: DataFrame, max_depth: int = 1) -> DataFrame:
+def expand_zip(archives: DataFrame, max_depth: int = 1, carried: Sequence[str] = ()) -> DataFrame:
     """Members with their bytes: ``content`` in one or more rows, numbered by ``piece`` from 0.
 
     Up to ``max_depth``, a member that ends in 'zip' and unzips in full is replaced by its own
@@ -62,24 +74,24 @@ def expand_zip(archives: DataFrame, max_depth: int = 1) -> DataFrame:
         while content := stream.read(PIECE_SIZE):
             yield {"content": content}
 
-    return _expand(archives, pieces, schema_of(content=BYTES), max_depth)
+    return _expand(archives, carried, pieces, schema_of(content=BYTES), max_depth)
 
 
-def read_headers(archives: DataFrame, suffix: str) -> DataFrame:
-    """One row per member; those ending in ``suffix`` have their first non-empty line as ``header``."""
+def read_headers(archives: DataFrame, suffix: str, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per member. Those ending in ``suffix`` have their first line as ``header``."""
 
     def pieces(name: str, stream: IO[bytes]) -> Iterator[dict]:
         yield {"header": _header(_as_text(stream))[0]} if name.endswith(suffix) else {}
 
-    return _expand(archives, pieces, schema_of(header=TEXT))
+    return _expand(archives, carried, pieces, schema_of(header=TEXT))
 
 
-def read_text_blocks(archives: DataFrame, suffix: str) -> DataFrame:
+def read_text_blocks(archives: DataFrame, suffix: str, carried: Sequence[str] = ()) -> DataFrame:
     """One row per member, and then the data lines of those ending in ``suffix``, in blocks.
 
     A block holds whole lines in ``text``, the number of the first in ``first_line``, and its file's
-    ``header``, so it can be parsed anywhere. Blocks are shuffled, which spreads the parsing of a
-    huge archive over the cluster although only one task can unzip it.
+    ``header``, so it can be parsed anywhere. The blocks of large archives are shuffled, to spread
+    their parsing over the cluster. All others are parsed in the task that unzips them.
     """
 
     def pieces(name: str, stream: IO[bytes]) -> Iterator[dict]:
@@ -91,8 +103,10 @@ def read_text_blocks(archives: DataFrame, suffix: str) -> DataFrame:
                 yield {"header": header, "first_line": lines_read + 1, "text": block}
                 lines_read += block.count("\n")
 
-    blocks = _expand(archives, pieces, schema_of(header=TEXT, first_line=BIGINT, text=TEXT))
-    return blocks.repartition("path", "member", "piece")
+    block = schema_of(header=TEXT, first_line=BIGINT, text=TEXT)
+    is_large = file_size(archives) > LARGE_ARCHIVE_BYTES
+    small, large = (_expand(archives.where(c), carried, pieces, block) for c in (~is_large, is_large))
+    return small.unionByName(large.repartition("path", "member", "piece"))
 
 
 def _as_text(stream: IO[bytes]) -> IO[str]:
@@ -108,47 +122,57 @@ def _header(text: IO[str]) -> tuple[str | None, int]:
 
 
 def _expand(
-    archives: DataFrame, pieces: Pieces, piece_schema: StructType, max_depth: int = 1
+    archives: DataFrame,
+    carried: Sequence[str],
+    pieces: Pieces,
+    piece_schema: StructType,
+    max_depth: int = 1,
 ) -> DataFrame:
-    carried = archives.drop(byte_source(archives)).schema
-
-    def walk(archive: zipfile.ZipFile, members: dict, prefix: str, depth: int) -> Iterator[dict]:
-        for name, (entry, digest) in members.items():
+    def walk(members: dict[str, _Member], prefix: str, depth: int) -> Iterator[dict]:
+        for name, member in members.items():
             if depth < max_depth and name.endswith(ARCHIVE_SUFFIX):
-                inner, inner_members, error = _verify(io.BytesIO(archive.read(entry)))
+                inner, error = _verify(member.open())
                 if error is None:
-                    yield from walk(inner, inner_members, f"{prefix}{name}!", depth + 1)
+                    yield from walk(inner, f"{prefix}{name}!", depth + 1)
                     continue
-            member = {"member": prefix + name, "depth": depth, **digest}
-            with archive.open(entry) as stream:
+            row = {"member": prefix + name, "depth": depth}
+            row |= {"size_bytes": member.size_bytes, "sha256": member.sha256}
+            with member.open() as stream:
                 for number, piece in enumerate(pieces(name, stream)):
-                    yield {**member, "piece": number, **piece}
+                    yield {**row, "piece": number, **piece}
 
     def expand(file: dict) -> Iterator[dict]:
         with open_file(file) as source:
-            archive, members, error = _verify(source)
+            members, error = _verify(source)
             if not members:
                 yield {**file, "error": error, "piece": 0}
-            for row in walk(archive, members, "", 1):
+            for row in walk(members, "", 1):
                 yield {**file, **row}
 
-    schema = schema_of(carried, MEMBER, schema_of(piece=INT), piece_schema)
-    return map_files(archives, expand, schema)
+    # Spark cannot prune the columns that a Python function is sent.
+    files = archives.select("path", *carried, byte_source(archives))
+    origin = archives.select("path", *carried).schema
+    return map_files(files, expand, schema_of(origin, MEMBER, piece_schema))
 
 
-def _verify(source: IO[bytes]) -> tuple[zipfile.ZipFile | None, dict, str | None]:
-    """Read an archive through once. Gives it with its members by name, or else what is wrong."""
-    members = {}
+def _verify(source: IO[bytes]) -> tuple[dict[str, _Member], str | None]:
+    """Read an archive through once. Gives its members by name, or else what is wrong with it."""
     try:
         archive = zipfile.ZipFile(source)
-        for entry in archive.infolist():
-            digest, size = hashlib.sha256(), 0
-            with archive.open(entry) as stream:
-                while piece := stream.read(PIECE_SIZE):
-                    digest.update(piece)
-                    size += len(piece)
-            if not entry.filename.endswith("/"):
-                members[entry.filename] = entry, {"size_bytes": size, "sha256": digest.hexdigest()}
+        keep = sum(entry.file_size for entry in archive.infolist()) <= KEPT_BYTES
+        members = {e.filename: _read_through(archive, e, keep) for e in archive.infolist()}
     except _DAMAGE as damage:
-        return None, {}, f"{type(damage).__name__}: {damage}"
-    return archive, members, None
+        return {}, f"{type(damage).__name__}: {damage}"
+    return {name: member for name, member in members.items() if not name.endswith("/")}, None
+
+
+def _read_through(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, keep: bool) -> _Member:
+    digest, size, kept = hashlib.sha256(), 0, []
+    with archive.open(entry) as stream:
+        while piece := stream.read(PIECE_SIZE):
+            digest.update(piece)
+            size += len(piece)
+            if keep:
+                kept.append(piece)
+    reopen = partial(io.BytesIO, b"".join(kept)) if keep else partial(archive.open, entry)
+    return _Member(size, digest.hexdigest(), reopen)

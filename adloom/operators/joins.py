@@ -78,17 +78,20 @@ def narrow_to_keys(history: DataFrame, wanted: DataFrame, null_safe: bool = Fals
     return _join(history, F.broadcast(keys), keys.columns, "left_semi", null_safe)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], typed_like: DataFrame | None = None) -> list[int]:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], typed_like: DataFrame | None = None
+) -> list[int]:
     """Hashes of the keys that hold over a thousandth of the rows, and at least ``MIN_HOT_ROWS``.
 
     They are estimated from a sample. An error costs balance only; the join's result is the same.
     """
     hashed = key_hash(rows if typed_like is None else typed_like, keys)
     sample = rows.select(hashed.alias("key")).sample(_SAMPLE_SHARE, seed=0)
-    sketch = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-    sampled, heaviest = sample.agg(F.count("*"), sketch).first()
-    least = max(sampled / MAX_HOT_KEYS, MIN_HOT_ROWS * _SAMPLE_SHARE)
-    return [entry["item"] for entry in heaviest if entry["count"] >= least]
+    counts = sample.rollup("key").agg(F.count("*").alias("rows"))
+    frequent = counts.where(F.col("rows") >= MIN_HOT_ROWS * _SAMPLE_SHARE)
+    heaviest = dict(frequent.orderBy(F.desc("rows")).take(MAX_HOT_KEYS + 1))
+    sampled = heaviest.pop(None, 0)
+    return [key for key, count in heaviest.items() if count * MAX_HOT_KEYS >= sampled]
 
 
 def key_hash(typed_like: DataFrame, keys: Sequence[str]) -> Column:

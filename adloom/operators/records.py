@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from adloom.functions.dates import parse_date, parse_time
-from adloom.functions.delimited import header_names, split_fields, unquote
+from adloom.functions.delimited import header_names, split_fields
 from adloom.functions.numbers import parse_bigint
 from adloom.functions.predicates import all_present
 from adloom.schemas import BIGINT, DATE, TEXT, TIME
@@ -54,7 +54,9 @@ def parse_records(blocks: DataFrame, schema: StructType, required: Sequence[str]
 def _explode_lines(blocks: DataFrame, carried: list[str], columns: list[str]) -> DataFrame:
     """Split blocks into lines. A header is looked at once per block, not once per line."""
     named = blocks.withColumn("names", header_names(F.col("header")))
-    positions = [F.array_position("names", name).cast("int").alias(f"at_{name}") for name in columns]
+    positions = [
+        (F.array_position("names", name) - 1).cast("int").alias(f"at_{name}") for name in columns
+    ]
     width = F.array_size("names").alias("width")
     located = named.select(*carried, "first_line", "text", width, *positions)
     split = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
@@ -64,8 +66,7 @@ def _explode_lines(blocks: DataFrame, carried: list[str], columns: list[str]) ->
 
 
 def _field_text(name: str) -> Column:
-    field = F.get("fields", F.col(f"at_{name}") - 1)
-    return F.when(~field.isin("", '""'), unquote(field))
+    return F.nullif(F.get("fields", F.col(f"at_{name}")), F.lit(""))
 
 
 def _typed(field: StructField) -> Column:

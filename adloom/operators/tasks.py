@@ -1,6 +1,7 @@
 """Choosing the number of tasks where Spark's own choice, which goes by bytes, does not fit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 
 def task_count(spark: SparkSession) -> int:
@@ -8,6 +9,16 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all tasks, for work whose cost is per file and not per byte of the rows."""
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out to all tasks, where a small row stands for much work, as a file's does."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def group_in_lanes(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group by ``keys``, and within them by a share of the tasks that read ``rows``.
+
+    Every reading task builds a sketch of each group, and a large scan has a million tasks. Merging
+    their sketches by lane first, and the lanes' after that, keeps them all from meeting in one.
+    """
+    lane = F.pmod(F.spark_partition_id(), task_count(rows.sparkSession))
+    return rows.withColumn("_lane", lane).groupBy(*keys, "_lane")

@@ -9,9 +9,10 @@ from adloom.functions.dates import shift_days
 from adloom.functions.numbers import sum_or_zero
 from adloom.functions.predicates import all_present
 from adloom.functions.sketches import distinct_sketch, merged_estimate
+from adloom.operators.tasks import group_in_lanes
 from adloom.schemas import BIGINT, BYTES, DATE, TEXT, schema_of
 from adloom.sinks.loads import append_load
-from adloom.sources.tables import read_dataset, read_input
+from adloom.sources.tables import read_dataset, read_input, union_frames
 from adloom.storage.workspace import Workspace
 
 REACH_SUMMARIES = schema_of(market=TEXT, action_date=DATE, row_count=BIGINT, users=BYTES)
@@ -50,10 +51,15 @@ def heavy_users(actions: DataFrame, share: float = 0.01) -> DataFrame:
     than a tenth of ``share``, and the cut lies midway between the two limits.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(100 / share)
-    sketch = actions.where(F.col("user_id").isNotNull()).agg(
-        F.expr(f"approx_top_k(user_id, {reported}, {tracked})").alias("users"),
-        F.count("*").alias("total_rows"),
-    )
+    known = actions.where(F.col("user_id").isNotNull())
+    summary = [
+        F.expr(f"approx_top_k_accumulate(user_id, {tracked})").alias("users"),
+        F.count("*").alias("rows"),
+    ]
+    # Merging needs at least one sketch, so an empty one is added.
+    lanes = union_frames([group_in_lanes(known).agg(*summary), known.limit(0).agg(*summary)])
+    merged = f"approx_top_k_estimate(approx_top_k_combine(users, {tracked}), {reported})"
+    sketch = lanes.agg(F.expr(merged).alias("users"), F.sum("rows").alias("total_rows"))
     users = sketch.select(F.inline("users").alias("user_id", "estimated_rows"), "total_rows")
     return users.where(F.col("estimated_rows") >= F.col("total_rows") * 0.75 * share)
 

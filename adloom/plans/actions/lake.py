@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.functions.dates import parse_date
-from adloom.functions.paths import base_name, parent_folder, path_matches, source_file
+from adloom.functions.paths import base_name, parent_folder, path_matches
+from adloom.functions.predicates import allow_list
 from adloom.operators.joins import join_summary
 from adloom.plans.actions.warehouse import day_totals
 from adloom.plans.inbox.layout import LAKE
@@ -48,25 +49,24 @@ def compact_lake(
 
     def days() -> DataFrame:
         listing = list_files(spark, root).where(F.col("path").startswith(f"{day_column}="))
-        return folder_sizes(listing, target_bytes)
+        day = parse_date(F.substring_index("folder", "=", -1))
+        return materialize(folder_sizes(listing, target_bytes).withColumn(day_column, day))
 
     finish_rewrite(spark, root)
-    before = materialize(days())
+    before = days()
     fits_one_file = (F.col("target_files") == 1) & (F.col("files") > 1)
-    crowded = before.where(F.col("needs_compaction") | fits_one_file).select("folder", "target_files")
-    folders = [f"{root}/{day.folder}" for day in crowded.collect()]
-    if folders:
-        rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
-        block = F.xxhash64("_metadata.file_name", "_metadata.file_block_start").alias("block")
-        placed = rows.select("*", block, base_name(parent_folder(source_file())).alias("folder"))
-        numbered = join_summary(placed, crowded, ["folder"], "inner").select(
-            *schema.names, F.pmod("block", "target_files").alias(FILE_NUMBER)
-        )
-        rewrite_partitions(numbered, root, [day_column])
+    crowded = before.where(F.col("needs_compaction") | fits_one_file)
+    due = [day for (day,) in crowded.select(day_column).collect()]
+    if due:
+        lake = spark.read.schema(schema).parquet(root).where(allow_list(F.col(day_column), due))
+        targets = crowded.select(day_column, "target_files")
+        placed = join_summary(lake, targets, [day_column], "inner", null_safe=True)
+        file_number = F.pmod(F.spark_partition_id(), "target_files").alias(FILE_NUMBER)
+        rewrite_partitions(placed.select(*schema.names, file_number), root, [day_column])
 
-    after = materialize(days().select("folder", F.col("files").alias("files_after")))
-    day = parse_date(F.substring_index("folder", "=", -1)).alias(day_column)
-    return before.join(after, "folder").select(day, F.col("files").alias("files_before"), "files_after")
+    after = days().select("folder", F.col("files").alias("files_after"))
+    files_before = F.col("files").alias("files_before")
+    return before.join(after, "folder").select(day_column, files_before, "files_after")
 
 
 def compact_action_lake(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

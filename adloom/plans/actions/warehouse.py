@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.functions.dates import format_date
 from adloom.functions.numbers import sum_or_zero
+from adloom.functions.predicates import date_range
 from adloom.operators.promotion import promote
 from adloom.operators.versions import latest_versions
 from adloom.schemas import ACTION, ACTION_TABLE, conform
@@ -95,50 +95,48 @@ def append_history(history: DataFrame, warehouse: Warehouse) -> None:
 
     A month counts as done once it was appended, so pass whole months only.
     """
-    month = format_date(F.to_date("exported_at"), "yyyy-MM")
-    for batch in sorted(row[0] for row in history.select(month).distinct().collect()):
-        staging = warehouse.stage(as_stored(history.where(month == batch)))
-        promote(staging, warehouse.main, "append", batch=batch)
+    months = history.select(F.trunc(F.to_date("exported_at"), "month")).distinct()
+    for (first,) in sorted(months.collect()):
+        following = (first + timedelta(days=31)).replace(day=1)
+        batch = history.where(date_range(F.col("exported_at"), first, following))
+        promote(warehouse.stage(as_stored(batch)), warehouse.main, "append", batch=f"{first:%Y-%m}")
 
 
 def staging_diff(staging: DataFrame, main: DataFrame, key: str, compared: list[str]) -> DataFrame:
     """The keys that replacing ``main`` by ``staging`` would add, remove or change, and in what.
 
-    Main is reduced to each column's range per key first. Any row that differs from the staged one
-    shows at an end of that range, so repeated keys need no pairing.
+    Main is reduced to one row per key first, so repeated keys need no pairing. Where a key's rows
+    disagree in a column, one of them differs from the staged row whatever that holds.
     """
-    ranges = (
+
+    def disagree(name: str) -> Column:
+        some_filled = F.count(name) > 0
+        return some_filled & ((F.min(name) < F.max(name)) | (F.count(name) < F.count("*")))
+
+    stored = (
         main.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(
             F.count("*").alias("main_rows"),
-            *[F.count(name).alias(f"filled_{name}") for name in compared],
-            *[F.min(name).alias(f"least_{name}") for name in compared],
-            *[F.max(name).alias(f"greatest_{name}") for name in compared],
+            *[F.min(name).alias(f"main_{name}") for name in compared],
+            *[disagree(name).alias(f"mixed_{name}") for name in compared],
         )
     )
-
-    def differs(name: str) -> Column:
-        staged = F.col(name)
-        same_ends = staged.eqNullSafe(F.col(f"least_{name}")) & staged.eqNullSafe(
-            F.col(f"greatest_{name}")
-        )
-        return ~same_ends | (staged.isNotNull() & (F.col(f"filled_{name}") < F.col("main_rows")))
-
-    both = staging.withColumn("staged", F.lit(True)).join(ranges, key, "full")
-    in_both = F.col("staged") & F.col("main_rows").isNotNull()
-    changed = F.concat_ws(",", *[F.when(in_both & differs(name), name) for name in compared])
+    differs = {c: F.col(f"mixed_{c}") | ~F.col(c).eqNullSafe(F.col(f"main_{c}")) for c in compared}
+    changed = F.concat_ws(",", *[F.when(test, name) for name, test in differs.items()])
     change = (
-        F.when(F.col("main_rows").isNull(), "added")
-        .when(F.col("staged").isNull(), "removed")
-        .when(changed != "", "changed")
+        F.when(F.isnull("main_rows"), "added")
+        .when(F.isnull("staged"), "removed")
+        .otherwise("changed")
     )
-    return both.select(
+    both = staging.withColumn("staged", F.lit(True)).join(stored, key, "full")
+    report = both.select(
         key,
         change.alias("change"),
         F.coalesce("main_rows", F.lit(0)).alias("main_rows"),
-        changed.alias("changed_columns"),
-    ).where(F.col("change").isNotNull())
+        F.when(change == "changed", changed).otherwise("").alias("changed_columns"),
+    )
+    return report.where((F.col("change") != "changed") | (F.col("changed_columns") != ""))
 
 
 def action_promote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

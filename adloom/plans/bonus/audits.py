@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from adloom.functions.numbers import commission_total, sum_or_zero
 from adloom.operators.ledger import exclude_sent, flag_sent, match_ledger, sent_keys
 from adloom.plans.bonus.selection import (
+    AMOUNT,
+    TRACE_COLUMNS,
     Partner,
     days_late,
     eligible,
+    feed_and_ledger,
     posting_day,
     project_feed,
     undated_rows,
@@ -18,9 +21,6 @@ from adloom.sinks.datasets import store_snapshot
 from adloom.sources.tables import read_input, union_frames
 from adloom.storage.workspace import Workspace
 
-AMOUNT = "commission_usd_amt"
-_TRACE_COLUMNS = ("order_id", "publisher_cid", "posting_date", AMOUNT)
-
 
 def quarantine_undated(
     feed: DataFrame, ledger: DataFrame, target: str, partner: Partner = Partner()
@@ -147,36 +147,31 @@ def double_claims(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     return suspect.join(sent, "order_id", "left").fillna({"was_sent": False})
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    feed = read_input(spark, data_dir, "bonus_feed")
-    return feed, read_input(spark, data_dir, "bonus_transmitted")
-
-
 def bonus_ledger_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bonus row beside the ledger entries of its order, to trace what was sent and when."""
-    feed, ledger = _inputs(spark, data_dir)
-    return match_ledger(feed.select(*_TRACE_COLUMNS), ledger)
+    feed, ledger = feed_and_ledger(spark, data_dir)
+    return match_ledger(feed.select(*TRACE_COLUMNS), ledger)
 
 
 def bonus_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows with an unreadable date, so that payable ones do not vanish unnoticed."""
-    stored = quarantine_undated(*_inputs(spark, data_dir), Workspace(spark).path("quarantine"))
-    return stored.select(*_TRACE_COLUMNS, "loaded_at", "reason", "payable")
+    stored = quarantine_undated(*feed_and_ledger(spark, data_dir), Workspace(spark).path("quarantine"))
+    return stored.select(*TRACE_COLUMNS, "loaded_at", "reason", "payable")
 
 
 def bonus_ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed against ledger, order by order and in both directions."""
-    return reconcile_orders(*_inputs(spark, data_dir))
+    return reconcile_orders(*feed_and_ledger(spark, data_dir))
 
 
 def bonus_unsent_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much has been sent and how much is waiting, by publisher and month."""
-    return unsent_backlog(*_inputs(spark, data_dir))
+    return unsent_backlog(*feed_and_ledger(spark, data_dir))
 
 
 def bonus_missed_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payable rows that no daily export will ever pick up."""
-    return missed_by_lookback(*_inputs(spark, data_dir))
+    return missed_by_lookback(*feed_and_ledger(spark, data_dir))
 
 
 def bonus_lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,4 +181,4 @@ def bonus_lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bonus_double_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that would be paid twice."""
-    return double_claims(*_inputs(spark, data_dir))
+    return double_claims(*feed_and_ledger(spark, data_dir))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.plans.bonus.ledger import record_delivered
-from adloom.plans.bonus.selection import Partner, undated_rows, unsent_rows
+from adloom.plans.bonus.selection import Partner, feed_and_ledger, undated_rows, unsent_rows
 from adloom.schemas import BONUS_EXPORT, LEDGER
 from adloom.sinks.datasets import write_snapshot
 from adloom.sinks.partner_files import write_feed
@@ -109,8 +109,7 @@ def bonus_partner_file(
 ) -> DataFrame:
     """Write the partner's file alone, and return its lines."""
     partner = Partner()
-    feed = read_input(spark, data_dir, "bonus_feed")
-    rows = unsent_rows(feed, read_input(spark, data_dir, "bonus_transmitted"), start, end, partner)
+    rows = unsent_rows(*feed_and_ledger(spark, data_dir), start, end, partner)
     path = write_feed(rows, Workspace(spark).root, end, partner.file_suffix, partner.preamble)
     return read_partner_lines(spark, path, len(partner.preamble))
 

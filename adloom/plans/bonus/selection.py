@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,11 @@ from adloom.functions.dates import US_DATE, format_date, looks_like_date, parse_
 from adloom.functions.predicates import allow_list, date_floor, lookback_window
 from adloom.operators.ledger import exclude_sent
 from adloom.schemas import BONUS_EXPORT, conform
+from adloom.sources.tables import read_input
+
+AMOUNT = "commission_usd_amt"
+# What a report shows of a feed row.
+TRACE_COLUMNS = ("order_id", "publisher_cid", "posting_date", AMOUNT)
 
 
 @dataclass(frozen=True)
@@ -75,3 +80,9 @@ def undated_rows(feed: DataFrame) -> DataFrame:
         .otherwise("bad_format")
     )
     return feed.where(posting_day().isNull()).withColumn("reason", reason)
+
+
+def feed_and_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The bonus rows of a data folder, and its ledger."""
+    feed = read_input(spark, data_dir, "bonus_feed")
+    return feed, read_input(spark, data_dir, "bonus_transmitted")

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,17 +12,16 @@ from adloom.operators.constraints import FAILURE, KINDS, verify_suite
 from adloom.plans.channels.results import (
     OUTPUTS,
     RESULT_MARK,
-    read_results,
     select_channels,
     suite_channels,
     write_alerts,
     write_per_channel,
 )
 from adloom.schemas import CHECK_RESULT_FILE, INT, TEXT, conform, schema_of
-from adloom.sinks.datasets import FILE_NUMBER, write_partitions
+from adloom.sinks.datasets import FILE_NUMBER, write_partitions, write_snapshot
 from adloom.sources.suites import constraint_rows, load_suites, parse_suites
-from adloom.sources.tables import local_rows, read_input, union_frames
-from adloom.storage.workspace import Workspace
+from adloom.sources.tables import read_input, union_frames
+from adloom.storage.workspace import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
@@ -48,24 +47,22 @@ def run_suites(
     channels: Iterable[str] | None = None,
     dataset: str = "channel_facts",
 ) -> DataFrame:
-    """Check the channels, store results and alerts per channel, and return the stored results.
+    """Check the channels, store results and alerts per channel, and return the results.
 
-    Only the results of the channels that were checked are replaced. An unparsable suite is logged,
-    and neither it nor a faulty constraint stops the others.
+    Only the results of the channels that were checked are replaced. Suites that cannot be parsed
+    are logged and listed in 'unparsable_suites'. Neither they nor a faulty constraint stop the rest.
     """
-    spark = facts.sparkSession
-    rows = [suite.asDict(recursive=True) for suite in select_channels(suites, channels).collect()]
-    for suite in rows:
-        if suite["constraints"] is None:
-            log.warning("skipping the suite %s, which cannot be parsed", suite["path"])
-    parsable = local_rows(spark, (s for s in rows if s["constraints"] is not None), suites.schema)
-    checked = suite_channels(parsable)
-
-    results = _as_stored(verify_suite(facts, constraint_rows(parsable)), dataset)
+    chosen = materialize(select_channels(suites, channels))
+    unparsable = chosen.where(F.isnull("constraints")).select("path", "channel")
+    write_snapshot(unparsable, f"{output_root}/unparsable_suites")
+    for suite in unparsable.collect():
+        log.warning("skipping the suite %s, which cannot be parsed", suite.path)
+
+    checked = suite_channels(chosen.where(F.isnotnull("constraints")))
+    results = _as_stored(verify_suite(facts, constraint_rows(chosen)), dataset)
     write_per_channel(results, checked, f"{output_root}/{OUTPUTS}", RESULT_MARK)
-    stored = select_channels(read_results(spark, output_root, STORED_RESULTS), checked)
-    write_alerts(stored, checked, output_root)
-    return stored
+    write_alerts(results, checked, output_root)
+    return results
 
 
 def _as_stored(verdicts: DataFrame, dataset: str) -> DataFrame:
@@ -75,7 +72,7 @@ def _as_stored(verdicts: DataFrame, dataset: str) -> DataFrame:
     )
     described = verdicts.withColumns(
         {
-            "checked_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
+            "checked_at": F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}"),
             "dataset": F.lit(dataset),
             "message": F.when(F.col("constraint_status") == FAILURE, message),
             "suite": F.col("path"),

@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.numbers import mean_of, power_sums, stddev_of, sum_or_zero
-from adloom.functions.sketches import distinct_sketch, merged_estimate
+from adloom.functions.sketches import distinct_sketch, merged_estimate, quantile_sketch
+from adloom.operators.tasks import group_in_lanes
 from adloom.schemas import BIGINT, DATE, TEXT
 from adloom.sources.tables import read_input
 
 MEASURES = ("impressions", "clicks", "spend_cents")
 PERCENTS = (1, 25, 50, 75, 95, 99)
 
-# The rank of an estimated quantile is off by at most the number of values over this.
-_QUANTILE_ACCURACY = 10_000
-
 
 def profile_columns(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per channel and column: counts, range and most frequent value, and a measure's mean and spread.
@@ -63,8 +61,8 @@ def profile_columns(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_distinct(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Estimated distinct values per channel and month, and per channel from the months' sketches."""
-    months = facts.groupBy("channel", F.trunc("report_date", "month").alias("month")).agg(
+    """Estimated distinct values per channel and month, and per channel from the same sketches."""
+    months = group_in_lanes(facts, "channel", F.trunc("report_date", "month").alias("month")).agg(
         F.count("*").alias("row_count"), *[distinct_sketch(name).alias(name) for name in columns]
     )
     level = F.when(F.grouping("month") == 1, "channel").otherwise("month")
@@ -79,22 +77,19 @@ def approx_distinct(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approx_quantiles(
     facts: DataFrame, columns: Sequence[str] = MEASURES, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
-    """Estimated quantiles per channel and column. Each is a value that occurs."""
-    shares = [percent / 100 for percent in percents]
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias("values"),
-        )
-        for name in columns
-    ]
-    channels = facts.groupBy("channel").agg(F.array(*summaries).alias("columns"))
-    quantiles = channels.select("channel", F.inline("columns")).select(
-        "*", F.posexplode("values").alias("index", "value")
+    """Estimated quantiles per channel and whole-number column. Each is a value that occurs."""
+    lanes = group_in_lanes(facts, "channel").agg(*[quantile_sketch(c).alias(c) for c in columns])
+    sketches = (
+        lanes.unpivot("channel", list(columns), "column_name", "sketch")
+        .groupBy("channel", "column_name")
+        .agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_bigint("sketch"))
     )
-    percent = F.get(F.lit(list(percents)), F.col("index")).alias("percent")
-    return quantiles.select("channel", "column_name", percent, "value_count", "value")
+    shares = F.lit([percent / 100 for percent in percents])
+    values = F.kll_sketch_get_quantile_bigint("sketch", shares).alias("value")
+    quantiles = F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), values))
+    estimated = sketches.where(F.col("value_count") > 0).select("*", quantiles)
+    return estimated.select("channel", "column_name", "percent", "value_count", "value")
 
 
 def channel_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adloom.functions.dates import hour_start
 from adloom.functions.numbers import sum_or_zero
 from adloom.functions.paths import path_matches, path_segment, target_key
-from adloom.functions.predicates import all_present, allow_list
+from adloom.functions.predicates import allow_list
 from adloom.operators.constraints import FAILURE
-from adloom.operators.ordered import accumulate
 from adloom.schemas import CHECK_RESULT_FILE, TEXT, schema_of
 from adloom.sinks.datasets import write_snapshot
 from adloom.sources.suites import parse_suites
@@ -97,45 +95,16 @@ def report_failures(
     return failures_by_channel(results, reported)
 
 
-def failure_streaks(results: DataFrame) -> DataFrame:
-    """One row per unbroken sequence of failing runs of a constraint on a dataset.
-
-    The runs of a streak are those that share the same next good run.
-    """
-    series = ["channel", "dataset", "constraint_name"]
-    time = F.col("checked_at")
-    runs = (
-        results.where(all_present(*series, "checked_at"))
-        .groupBy(*series, "checked_at")
-        .agg(F.bool_or(F.col("constraint_status").eqNullSafe(FAILURE)).alias("failed"))
-    )
-    followed = accumulate(
-        runs,
-        "recovered_at",
-        "min",
-        F.when(~F.col("failed"), time),
-        keys=series,
-        order="checked_at",
-        block=hour_start(time),
-        backwards=True,
-    )
-    streaks = followed.where("failed").groupBy(*series, "recovered_at")
-    return streaks.agg(
-        F.min(time).alias("first_failed_at"),
-        F.max(time).alias("last_failed_at"),
-        F.count("*").alias("runs"),
-    ).select(*series, "first_failed_at", "last_failed_at", "runs", "recovered_at")
-
-
-def _stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return result_rows(read_input(spark, data_dir, "check_results"))
+def stored_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The check results in a folder of input tables."""
+    return result_rows(read_input(spark, folder, "check_results"))
 
 
 def channel_failed_checks(
     spark: SparkSession, data_dir: str, channels: Sequence[str] = ("audio",)
 ) -> DataFrame:
     """The failed constraints of the chosen channels in full, from all their runs."""
-    chosen = select_channels(_stored_results(spark, data_dir), channels)
+    chosen = select_channels(stored_results(spark, data_dir), channels)
     return failed_constraints(chosen).drop("constraint_status")
 
 
@@ -144,9 +113,4 @@ def channel_failure_report(
 ) -> DataFrame:
     """Which channels are failing, and on which constraints."""
     suites = parse_suites(read_input(spark, data_dir, "check_suites"))
-    return report_failures(suites, _stored_results(spark, data_dir), Workspace(spark).root, channels)
-
-
-def check_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results as incidents: when each constraint began to fail, and when it recovered."""
-    return failure_streaks(_stored_results(spark, data_dir))
+    return report_failures(suites, stored_results(spark, data_dir), Workspace(spark).root, channels)

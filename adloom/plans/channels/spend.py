@@ -1,102 +1,79 @@
 """What normal spend looks like in each channel, and the rows that are far from it."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import power_sums
+from adloom.functions.numbers import mean_of, power_sums, stddev_of
 from adloom.operators.joins import join_summary
-from adloom.schemas import BIGINT, DOUBLE, INT, TEXT, schema_of
+from adloom.schemas import BIGINT, INT, TEXT, schema_of
 from adloom.sources.tables import local_rows, read_input
-from adloom.storage.workspace import cached
-
-SPEND_BOUNDS = schema_of(
-    channel=TEXT,
-    rounds=INT,
-    kept=BIGINT,
-    dropped=BIGINT,
-    low_cents=BIGINT,
-    high_cents=BIGINT,
-    mean=DOUBLE,
-    stddev=DOUBLE,
-)
+from adloom.storage.workspace import materialize
 
+_LIMITS = schema_of(channel=TEXT, rounds=INT, lowest=BIGINT, highest=BIGINT)
 _LEAST_SPREAD = 1e-6
 
 
-@dataclass(frozen=True)
-class _Kept:
-    """Exact sums of the values that a channel still keeps."""
+def spend_bounds(facts: DataFrame, deviations: int = 4) -> DataFrame:
+    """Per channel: the range of spend left after trimming outliers until none is left.
+
+    The facts are scanned once, into counts per amount. What is kept is always a range, so each pass
+    is one small aggregation over those counts, for the channels that are still changing.
+    """
+    spends = facts.where(F.isnotnull("spend_cents"))
+    counts = materialize(spends.groupBy("channel", "spend_cents").count())
+
+    def kept_within(limits: Iterable[dict], how: str) -> DataFrame:
+        return _kept_sums(counts.join(local_rows(facts.sparkSession, limits, _LIMITS), "channel", how))
 
-    n: int
-    total: int
-    squares: int
-    low: int
-    high: int
+    limits = {}
+    changing = kept_within([], "left")
+    while narrower := _narrower_limits(changing.collect(), deviations):
+        limits |= narrower
+        changing = kept_within(narrower.values(), "inner")
 
-    @classmethod
-    def of(cls, row: Row) -> "_Kept":
-        return cls(row.n, int(row.total), int(row.squares), row.low, row.high)
+    n, total, squares = F.col("n"), F.col("total"), F.col("squares")
+    return kept_within(limits.values(), "left").select(
+        "channel",
+        F.coalesce("rounds", F.lit(0)).alias("rounds"),
+        n.alias("kept"),
+        (F.col("values") - n).alias("dropped"),
+        "low_cents",
+        "high_cents",
+        mean_of(n, total).alias("mean"),
+        stddev_of(n, total, squares).alias("stddev"),
+    )
 
-    @property
-    def scatter(self) -> int:
-        """The variance times n squared."""
-        return self.n * self.squares - self.total**2
 
-    def within(self, deviations: int) -> tuple[int, int]:
-        """The part of the kept range that is at most so many standard deviations from the mean."""
-        reach = math.isqrt(deviations**2 * self.scatter)
-        lowest, highest = -((reach - self.total) // self.n), (self.total + reach) // self.n
-        return max(self.low, lowest), min(self.high, highest)
+def _kept_sums(counts: DataFrame) -> DataFrame:
+    """Per channel: exact sums of the amounts within its limits, or of all if it has none."""
+    amount = F.col("spend_cents")
+    kept = F.when(F.isnull("lowest") | amount.between(F.col("lowest"), F.col("highest")), amount)
+    return counts.groupBy("channel", "rounds").agg(
+        F.sum("count").alias("values"),
+        F.min(kept).alias("low_cents"),
+        F.max(kept).alias("high_cents"),
+        *power_sums(kept, F.col("count")),
+    )
 
 
-def spend_bounds(facts: DataFrame, deviations: int = 4) -> DataFrame:
-    """Per channel: the range of spend left after trimming outliers until none is left.
+def _narrower_limits(channels: list[Row], deviations: int) -> dict[str, dict]:
+    """New limits for the channels that keep an amount beyond so many standard deviations.
 
-    The facts are scanned once, into counts per amount. What is kept is always a range, so each pass
-    is one small aggregation over those counts, for the channels that are still changing.
+    Python's whole numbers cannot overflow, so an amount exactly on a limit is judged exactly.
     """
-    amount, channel = F.col("spend_cents"), F.col("channel")
-    sums = [*power_sums(amount, F.col("count")), F.min(amount).alias("low"), F.max(amount).alias("high")]
-
-    def measure(counts: DataFrame) -> dict[str, _Kept]:
-        return {row.channel: _Kept.of(row) for row in counts.groupBy(channel).agg(*sums).collect()}
-
-    spark = facts.sparkSession
-    with cached(facts.where(amount.isNotNull()).groupBy(channel, amount).count()) as counts:
-        start = measure(counts)
-        kept, trims = dict(start), dict.fromkeys(start, 0)
-        while ranges := _narrower_ranges(kept, deviations):
-            limits = local_rows(spark, ranges, schema_of(channel=TEXT, lowest=BIGINT, highest=BIGINT))
-            inside = counts.join(limits, "channel").where(amount.between(limits.lowest, limits.highest))
-            for name, left in measure(inside).items():
-                kept[name] = left
-                trims[name] += 1
-    bounds = [
-        {
-            "channel": name,
-            "rounds": trims[name],
-            "kept": left.n,
-            "dropped": start[name].n - left.n,
-            "low_cents": left.low,
-            "high_cents": left.high,
-            "mean": left.total / left.n,
-            "stddev": math.sqrt(left.scatter) / left.n,
-        }
-        for name, left in kept.items()
-    ]
-    return local_rows(spark, bounds, SPEND_BOUNDS)
-
-
-def _narrower_ranges(kept: dict[str, _Kept], deviations: int) -> list[dict]:
-    ranges = {name: left.within(deviations) for name, left in kept.items()}
-    return [
-        {"channel": name, "lowest": lowest, "highest": highest}
-        for name, (lowest, highest) in ranges.items()
-        if (lowest, highest) != (kept[name].low, kept[name].high)
-    ]
+    limits = {}
+    for kept in channels:
+        n, total, squares = kept.n, int(kept.total), int(kept.squares)
+        reach = math.isqrt(deviations**2 * (n * squares - total**2))
+        lowest = max(kept.low_cents, -((reach - total) // n))
+        highest = min(kept.high_cents, (total + reach) // n)
+        if (lowest, highest) != (kept.low_cents, kept.high_cents):
+            limit = kept.channel, (kept.rounds or 0) + 1, lowest, highest
+            limits[kept.channel] = dict(zip(_LIMITS.names, limit))
+    return limits
 
 
 def spend_outliers(facts: DataFrame, spreads: float = 3.0) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.functions.numbers import dollars_to_cents
-from adloom.functions.predicates import all_present, date_range
+from adloom.functions.predicates import all_present, allow_list, date_floor, date_range
+from adloom.plans.actions.warehouse import day_totals
 from adloom.schemas import ACTION_TABLE, SPOT_TABLE, conform
 from adloom.sinks.datasets import write_partitions, write_snapshot
 from adloom.sources.tables import read_dataset, read_input, union_frames
@@ -68,6 +69,19 @@ def backfill_actions(
     _backfill(ACTIONS, history, root, start, end)
 
 
+def refresh_actions(history: DataFrame, root: str, exported_since: date) -> list[date]:
+    """Reload only the days that the exports from ``exported_since`` on have rows for.
+
+    A restatement can reach back any distance, so a fixed range of days either misses it or rewrites
+    far too much. Returns the days that were reloaded.
+    """
+    day, usable = F.to_date("action_ts"), all_present("action_id", "action_ts")
+    news = history.where(usable & date_floor(F.col("exported_at"), exported_since))
+    days = sorted(touched for (touched,) in news.select(day).distinct().collect())
+    backfill_actions(history.where(allow_list(day, days) | ~usable), root)
+    return days
+
+
 def load_history(
     spots: DataFrame,
     actions: DataFrame,
@@ -116,6 +130,15 @@ def action_backfill(
     return ACTIONS.lake(spark, root)
 
 
+def action_lake_refresh(
+    spark: SparkSession, data_dir: str, exported_since: date = date(2021, 3, 25)
+) -> DataFrame:
+    """Load the days that the last week's exports touched, and return their control totals."""
+    root = Workspace(spark).root
+    refresh_actions(read_input(spark, data_dir, "action_history"), root, exported_since)
+    return ACTIONS.lake(spark, root).groupBy(ACTIONS.day_column).agg(*day_totals())
+
+
 def weekly_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all spots and then all actions, and account for every row."""
     spots = read_input(spark, data_dir, "spot_history")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from adloom.functions.delimited import header_names
 from adloom.functions.numbers import sum_or_zero
 from adloom.operators.archives import read_headers
+from adloom.plans.history.audits import lake_gaps
 from adloom.plans.inbox.layout import ACTION_FILE_SUFFIX, inbox_archives
 from adloom.plans.inbox.parse import parse_archives, valid_lines
 from adloom.schemas import ACTION
-from adloom.sources.files import file_columns
+from adloom.sources.tables import read_input
 from adloom.storage.workspace import materialize
 
 
@@ -37,7 +38,7 @@ def audit_archives(archives: DataFrame) -> DataFrame:
 
 def header_drift(archives: DataFrame, expected: Sequence[str] = tuple(ACTION.names)) -> DataFrame:
     """Per distinct header: when it was sent, and how it departs from the ``expected`` columns."""
-    members = read_headers(file_columns(archives, "modified_at"), ACTION_FILE_SUFFIX)
+    members = read_headers(archives, ACTION_FILE_SUFFIX, ["modified_at"])
     headers = (
         members.where(F.col("header").isNotNull())
         .groupBy("header")
@@ -76,6 +77,19 @@ def delivery_calendar(archives: DataFrame, late_after_hours: int = 48) -> DataFr
     return days.withColumn("missing", F.col("lines") == 0)
 
 
+def reconcile_deliveries(archives: DataFrame, history: DataFrame) -> DataFrame:
+    """Per day from the first to the last that the files cover: their ids against the history's.
+
+    ``missing_ids`` are in the vendor's history but came in no valid line, and ``surplus_ids`` the
+    other way round.
+    """
+    delivered = valid_lines(parse_archives(archives))
+    days = materialize(lake_gaps(history, delivered).withColumnRenamed("lake_ids", "file_ids"))
+    covered = days.where(F.col("file_ids") > 0)
+    first, last = (covered.agg(end("action_date")).scalar() for end in (F.min, F.max))
+    return days.where(F.col("action_date").between(first, last))
+
+
 def zip_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every archive in the inbox."""
     return audit_archives(inbox_archives(spark, data_dir))
@@ -89,3 +103,9 @@ def action_file_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which days the vendor's files cover, and which to ask for again."""
     return delivery_calendar(inbox_archives(spark, data_dir))
+
+
+def action_delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which actions of the vendor's history never arrived in its files, day by day."""
+    history = read_input(spark, data_dir, "action_history")
+    return reconcile_deliveries(inbox_archives(spark, data_dir), history)

@@ -12,7 +12,7 @@ from adloom.plans.inbox.layout import ACTION_FILE_SUFFIX, inbox_archives
 from adloom.schemas import ACTION, ACTION_TABLE, BIGINT, FLAG, TEXT, conform, schema_of
 from adloom.sinks.datasets import store_snapshot
 from adloom.sinks.loads import append_load, finish_loads
-from adloom.sources.files import file_columns, fingerprints
+from adloom.sources.files import fingerprints
 from adloom.sources.tables import read_dataset
 from adloom.storage.workspace import Workspace, cached, materialize
 
@@ -28,7 +28,7 @@ def parse_archives(archives: DataFrame, *carried: str) -> DataFrame:
     Lines have a ``line_no``, and whatever cannot be loaded has a ``reason``. Every row has its
     archive's ``path`` and ``carried`` columns.
     """
-    blocks = read_text_blocks(file_columns(archives, *carried), ACTION_FILE_SUFFIX)
+    blocks = read_text_blocks(archives, ACTION_FILE_SUFFIX, carried)
     parsed = parse_records(blocks, ACTION, required=("action_id", "action_ts"))
     reason = F.when(F.col("error").isNotNull(), "unreadable_archive").otherwise(F.col("reason"))
     return parsed.withColumns({"reason": reason, "action_date": F.to_date("action_ts")})
@@ -77,15 +77,14 @@ class ActionLake:
         """
         spark = archives.sparkSession
         finish_loads(spark, self.root)
-        files = file_columns(archives)
-        digests = fingerprints(files).select("path", "sha256")
+        digests = fingerprints(archives).select("path", "sha256")
         given = materialize(digests.join(self.archives(spark), ["path", "sha256"], "left"))
         total, known = given.agg(F.count("*"), F.count("readable")).first()
         new = given.where(F.isnull("readable")).drop("readable")
         if 0 < known < total:
-            files = join_summary(files, new.select("path"), ["path"], "left_semi")
+            archives = join_summary(archives, new.select("path"), ["path"], "left_semi")
         if known < total:
-            self._append(files, new)
+            self._append(archives, new)
         return given.drop("readable").join(self.archives(spark), ["path", "sha256"])
 
     def _append(self, files: DataFrame, digests: DataFrame) -> None:

@@ -8,7 +8,7 @@ from adloom.operators.archives import expand_zip, list_members
 from adloom.operators.joins import join_skewed
 from adloom.plans.inbox.layout import NAME_PREFIX, inbox_archives, is_archive
 from adloom.sinks.datasets import store_snapshot
-from adloom.sources.files import file_columns, fingerprints, list_files, stored_files
+from adloom.sources.files import fingerprints, list_files, stored_files
 from adloom.storage.workspace import Workspace, materialize
 
 MAX_NESTING = 10
@@ -19,7 +19,7 @@ def unzip_archives(archives: DataFrame, target: str, max_depth: int = 1) -> Data
 
     Rows are keyed by archive and member, so same-named members of different archives all stay.
     """
-    stored = store_snapshot(expand_zip(file_columns(archives), max_depth), target)
+    stored = store_snapshot(expand_zip(archives, max_depth), target)
     said_something = F.col("member").isNotNull() | F.col("error").isNotNull()
     firsts = stored.where((F.col("piece") == 0) & said_something)
     return firsts.withColumn("readable", F.col("error").isNull()).drop("piece", "content")
@@ -35,7 +35,7 @@ def unzip_folder(
 
 def member_collisions(archives: DataFrame) -> DataFrame:
     """Member names found in several archives, and what unzipping into one folder would overwrite."""
-    members = list_members(file_columns(archives)).where(F.col("member").isNotNull())
+    members = list_members(archives).where(F.col("member").isNotNull())
     contents = members.groupBy("member", "sha256").agg(
         F.max("path").alias("last_path"),
         F.count("*").alias("copies"),

@@ -19,6 +19,7 @@ from adloom.functions.dates import epoch_seconds
 from adloom.functions.numbers import sum_or_zero
 from adloom.functions.predicates import all_present
 from adloom.operators.joins import join_skewed, join_summary
+from adloom.operators.tasks import spread
 from adloom.operators.versions import latest_versions
 from adloom.sources.tables import read_input, union_frames
 from adloom.storage.workspace import materialize
@@ -105,10 +106,15 @@ def _airings(spot_history: DataFrame) -> DataFrame:
 
 
 def _minutes_reached(airings: DataFrame) -> DataFrame:
-    """A row per market, airing time and minute within the horizon after it."""
+    """A row per market, airing time and minute within the horizon after it.
+
+    Spark sizes tasks and broadcasts by the rows before they multiply, so neither is left to it.
+    """
     pulses = airings.groupBy("market", "second").agg(F.sum("viewers").alias("viewers"))
     first = F.floor(F.col("second") / 60)
-    return pulses.withColumn("minute", F.explode(F.sequence(first, first + HORIZON_MINUTES)))
+    minute = F.explode(F.sequence(first, first + HORIZON_MINUTES))
+    by_hour = spread(pulses, "market", F.floor(first / 60))
+    return by_hour.withColumn("minute", minute).hint("merge")
 
 
 def _response_share(decay_minutes: int) -> Column:

@@ -7,7 +7,7 @@ from adloom.functions.dates import epoch_seconds
 from adloom.functions.numbers import dollars_to_cents, sum_or_zero
 from adloom.functions.predicates import all_present
 from adloom.operators.joins import join_skewed
-from adloom.operators.versions import latest_versions
+from adloom.operators.versions import greatest_per_key, latest_versions
 from adloom.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of
 from adloom.sinks.tables import Table
 from adloom.sources.tables import read_input, union_frames
@@ -46,6 +46,29 @@ def network_weeks(spot_history: DataFrame, action_history: DataFrame) -> DataFra
     return weeks.withColumn("cents_per_action", F.try_divide("cost_cents", "actions"))
 
 
+def cost_restatements(spot_history: DataFrame) -> DataFrame:
+    """The spots whose latest cost is not the one first exported, and the change to reported spend.
+
+    A cost that cannot be read is null here, and counts as nothing in ``change_cents``.
+    """
+    exports = greatest_per_key(
+        spot_history.where(F.isnotnull("spot_id")), ["spot_id", "exported_at"], ranking=[]
+    )
+    cents = dollars_to_cents(F.col("cost_usd")).alias("cents")
+    export = F.struct("exported_at", cents, "network")
+    first, last = F.min(export), F.max(export)
+    spots = exports.groupBy("spot_id").agg(
+        last["network"].alias("network"),
+        first["exported_at"].alias("first_exported_at"),
+        last["exported_at"].alias("last_exported_at"),
+        first["cents"].alias("first_cost_cents"),
+        last["cents"].alias("cost_cents"),
+    )
+    change = F.coalesce("cost_cents", F.lit(0)) - F.coalesce("first_cost_cents", F.lit(0))
+    restated = spots.where(~F.col("cost_cents").eqNullSafe(F.col("first_cost_cents")))
+    return restated.withColumn("change_cents", change)
+
+
 def response_windows(spots: DataFrame, actions: DataFrame, minutes: int = 10) -> DataFrame:
     """Per airing: the actions of its market in the ``minutes`` before it and from it on.
 
@@ -99,6 +122,11 @@ def spot_performance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read(spark)
 
 
+def spot_cost_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airings whose cost the vendor changed after reporting it."""
+    return cost_restatements(read_input(spark, data_dir, "spot_history"))
+
+
 def spot_response_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-check the vendor's credit against the ten minutes on either side of each airing."""
     spots = read_input(spark, data_dir, "spot_history")

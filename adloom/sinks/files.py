@@ -5,27 +5,29 @@ Every step can be repeated, because Spark repeats the tasks of a lost executor.
 
 import shutil
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adloom.operators.tasks import spread
 from adloom.schemas import TEXT, schema_of
 from adloom.storage.objects import BUFFER_BYTES, Store, map_files
 
 
-def write_files(files: DataFrame, root: str) -> int:
-    """Write each row's ``content`` to its ``path`` below ``root``. Returns the number of files."""
+def write_files(files: DataFrame, root: str) -> None:
+    """Write each row's ``content`` to its ``path`` below ``root``, but for folder markers."""
     store = Store.at(files.sparkSession, root)
 
     def write(file: dict) -> None:
         with store.create(file["path"]) as stream:
             stream.write(file["content"])
 
-    return _for_each(spread(files.select("path", "content"), "path"), write)
+    named = files.where(~F.col("path").endswith("/"))
+    _for_each(spread(named.select("path", "content"), "path"), write)
 
 
-def copy_files(plan: DataFrame, source_root: str, target_root: str) -> int:
+def copy_files(plan: DataFrame, source_root: str, target_root: str) -> None:
     """Copy each ``path`` below one root to its ``target`` below another, in any store."""
     source, target = (Store.at(plan.sparkSession, root) for root in (source_root, target_root))
 
@@ -33,10 +35,10 @@ def copy_files(plan: DataFrame, source_root: str, target_root: str) -> int:
         with source.open(file["path"]) as original, target.create(file["target"]) as stream:
             shutil.copyfileobj(original, stream, BUFFER_BYTES)
 
-    return _for_each(spread(plan.select("path", "target"), "path"), copy)
+    _for_each(spread(plan.select("path", "target"), "path"), copy)
 
 
-def concatenate_files(plan: DataFrame, source_root: str, target_root: str, head: bytes) -> int:
+def concatenate_files(plan: DataFrame, source_root: str, target_root: str, head: bytes) -> None:
     """Write each ``target`` as ``head`` followed by the bytes of the files in its ``parts``."""
     source, target = (Store.at(plan.sparkSession, root) for root in (source_root, target_root))
 
@@ -47,10 +49,10 @@ def concatenate_files(plan: DataFrame, source_root: str, target_root: str, head:
                 with source.open(part) as original:
                     shutil.copyfileobj(original, stream, BUFFER_BYTES)
 
-    return _for_each(plan.select("target", "parts"), concatenate)
+    _for_each(plan.select("target", "parts"), concatenate)
 
 
-def move_files(plan: DataFrame, source_root: str, target_root: str) -> int:
+def move_files(plan: DataFrame, source_root: str, target_root: str) -> None:
     """Move each ``path`` below one root to its ``target`` below another root of the same store.
 
     A file stays where it is if its ``size_bytes`` or ``modified_at`` has changed since the plan was
@@ -69,7 +71,8 @@ def move_files(plan: DataFrame, source_root: str, target_root: str) -> int:
             free_key = f"repeats/{uuid.uuid4().hex}/{key}" if occupant.is_file else key
             target.move_in(found.path, free_key)
 
-    return _for_each(spread(plan.select("path", "size_bytes", "modified_at", "target"), "path"), move)
+    moves = plan.select("path", "size_bytes", "modified_at", "target")
+    _for_each(spread(moves, "path"), move)
 
 
 def _same_file(now: dict, planned: dict) -> bool:
@@ -78,9 +81,9 @@ def _same_file(now: dict, planned: dict) -> bool:
     return now["size_bytes"] == planned["size_bytes"] and drift <= 0.001
 
 
-def _for_each(files: DataFrame, act: Callable[[dict], None]) -> int:
-    def handle(file: dict) -> Iterator[dict]:
+def _for_each(files: DataFrame, act: Callable[[dict], None]) -> None:
+    def handle(file: dict) -> list[dict]:
         act(file)
-        yield {}
+        return []
 
-    return map_files(files, handle, schema_of(path=TEXT)).count()
+    map_files(files, handle, schema_of(path=TEXT)).write.format("noop").mode("append").save()

@@ -1,5 +1,6 @@
 """Catalog tables that readers never see half written."""
 
+import json
 import posixpath
 import uuid
 from dataclasses import dataclass
@@ -56,14 +57,15 @@ class Table:
     def replace(self, rows: DataFrame, generation: int | None = None) -> None:
         """Make ``rows`` the table's content, all at once."""
         spark = rows.sparkSession
-        current, live = self._live(spark)
+        # After a stop, the catalog may still point at the folder that is overwritten next.
+        current, live = self._attach(spark)
         idle = f"{self.root}/{'green' if posixpath.basename(live) == 'blue' else 'blue'}"
         write_snapshot(conform(rows, self.schema), idle)
         Folders(spark).touch(f"{idle}/{_GENERATION}{generation or current + 1}")
         self._attach(spark)
 
     def insert(self, rows: DataFrame) -> None:
-        """Add ``rows``. A stop may leave some of them in, so use it where a retry can tell which."""
+        """Add ``rows``. A stop may leave some in, so use it only where a retry can tell which."""
         self._attach(rows.sparkSession)
         conform(rows, self.schema).write.insertInto(self.name)
 
@@ -74,30 +76,43 @@ class Table:
         """
         spark = rows.sparkSession
         folders = Folders(spark)
-        target = f"{self._live(spark)[1]}/batch-{batch}"
+        _, live = self._attach(spark)
+        if self._location(spark) != live:
+            raise ValueError(f"{self.name} lies outside {self.root}; replace it once to move it")
+        target = f"{live}/batch-{batch}"
         if folders.exists(target):
             return False
         draft = f"{self.root}/_drafts/{uuid.uuid4().hex}"
         write_snapshot(conform(rows, self.schema), draft)
         folders.rename(draft, target)
-        self._attach(spark)
+        spark.catalog.refreshTable(self.name)
         return True
 
     def _live(self, spark: SparkSession) -> tuple[int, str]:
-        markers = Folders(spark).glob(f"{self.root}/*/{_GENERATION}*")
+        """The latest generation and its folder."""
+        folders = Folders(spark)
+        markers = folders.glob(f"{self.root}/*/{_GENERATION}*")
         found = [marker.rpartition(f"/{_GENERATION}") for marker in markers]
-        return max(((int(n), folder) for folder, _, n in found), default=(0, f"{self.root}/blue"))
+        first = 0, folders.qualify(f"{self.root}/blue")
+        return max(((int(number), folder) for folder, _, number in found), default=first)
+
+    def _location(self, spark: SparkSession) -> str:
+        """The folder that the catalog names."""
+        describe = "DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON"
+        ((description,),) = spark.sql(describe, {"name": self.name}).collect()
+        return Folders(spark).qualify(json.loads(description)["location"])
 
     def _declare(self, spark: SparkSession, location: str) -> None:
         ensure_table(spark, self.name, self.schema, location, recursiveFileLookup="true")
 
-    def _attach(self, spark: SparkSession) -> None:
+    def _attach(self, spark: SparkSession) -> tuple[int, str]:
+        """Bring the catalog up to the latest generation, and return that as ``_live`` does."""
         generation, live = self._live(spark)
         self._declare(spark, live)
-        if generation:
+        if generation and self._location(spark) != live:
             move = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
             spark.sql(move, {"name": self.name, "folder": live})
-        spark.catalog.refreshTable(self.name)
+        return generation, live
 
 
 def load_staging(rows: DataFrame, name: str, location: str) -> DataFrame:

@@ -61,11 +61,6 @@ def stored_files(listing: DataFrame, root: str) -> DataFrame:
     return listing.withColumn("root", F.lit(store_uri(listing.sparkSession, root)))
 
 
-def file_columns(files: DataFrame, *others: str) -> DataFrame:
-    """``path``, what gives the bytes, and ``others``. Spark cannot prune what Python is sent."""
-    return files.select("path", byte_source(files), *others)
-
-
 def read_files(files: DataFrame) -> DataFrame:
     """Stored files with their bytes in ``content``. This is meant for small ones."""
 

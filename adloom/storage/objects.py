@@ -1,8 +1,8 @@
 """Loose files as executors see them, and the bridge that runs one Python call per file.
 
 A DataFrame of files has one row per file. It either holds the bytes in ``content``, as a table of
-small files does, or leaves them in the store and names them by ``root`` and ``path``. The second
-form has no limit on a file's size.
+small files does, or leaves them in the store and gives ``root``, ``path`` and ``size_bytes``. The
+second form has no limit on a file's size.
 """
 
 import io
@@ -17,7 +17,8 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -130,6 +131,11 @@ def byte_source(files: DataFrame) -> str:
     return "content" if "content" in files.columns else "root"
 
 
+def file_size(files: DataFrame) -> Column:
+    """The length of each file in bytes."""
+    return F.octet_length("content") if "content" in files.columns else F.col("size_bytes")
+
+
 def open_file(file: dict) -> IO[bytes]:
     """A seekable stream of one row's file. The column that gave it is taken out of the row."""
     if "content" in file:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.predicates import allow_list
+from adloom.operators.tasks import task_count
 from adloom.sinks.loads import append_load
 from adloom.sinks.tables import Table
 from adloom.sources.tables import read_dataset
@@ -13,11 +14,20 @@ from adloom.storage.workspace import cached
 
 Step = Callable[[DataFrame], DataFrame]
 
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Pass each batch that is available now to ``apply``, with its number."""
+    spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    # Left alone, a file source looks up the files of a batch with one task for each.
+    usual = spark.conf.get(_LOOKUP_TASKS)
+    spark.conf.set(_LOOKUP_TASKS, min(int(usual), task_count(spark)))
+    try:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(_LOOKUP_TASKS, usual)
 
 
 def maintain_daily_report(

@@ -14,7 +14,7 @@ from adloom.schemas import ACTION_TABLE, TIME
 from adloom.sinks.datasets import write_snapshot
 from adloom.sinks.files import move_files
 from adloom.sources.files import stored_files
-from adloom.sources.tables import NO_FILE_TOO_OLD, stream_input
+from adloom.sources.tables import NO_FILE_TOO_OLD, read_dataset, stream_input
 from adloom.storage.folders import Folders
 from adloom.storage.workspace import Workspace
 from adloom.streaming.batches import drain
@@ -36,7 +36,7 @@ def stream_files(spark: SparkSession, inbox: str, glob: str = "*", **options: st
     listing = files.select(
         path_below(F.col("path"), f"{Folders(spark).qualify(inbox)}/").alias("path"),
         (F.lit("1970-01-01").cast(TIME) + since_1970).alias("modified_at"),
-        F.col("length").alias("file_bytes"),
+        F.col("length").alias("size_bytes"),
     )
     return stored_files(listing, inbox)
 
@@ -89,12 +89,13 @@ def unzip_and_archive(
         raise ValueError("the archive has to lie outside the inbox")
 
     def apply(files: DataFrame, batch_id: int) -> None:
-        members = expand_zip(spread(files.where(is_archive(prefix)), "path"))
+        archives = files.where(is_archive(prefix)).withColumn("file_bytes", F.col("size_bytes"))
+        members = expand_zip(spread(archives, "path"), carried=["modified_at", "file_bytes"])
         stored = f"{root}/members/batch={batch_id}"
         if not folders.exists(f"{stored}/_STORED"):
             write_snapshot(members, stored)
             folders.touch(f"{stored}/_STORED")
-        archive_processed(files.sparkSession.read.schema(members.schema).parquet(stored), inbox, archive)
+        archive_processed(read_dataset(spark, stored, members.schema), inbox, archive)
 
     ingest_new_files(spark, inbox, "*zip", f"{root}/checkpoint", apply, **options)
 

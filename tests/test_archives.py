@@ -91,6 +91,22 @@ def test_calendar_includes_the_days_that_never_came(spark, data_dir, files):
     assert_same_rows(deliveries.action_delivery_calendar(spark, data_dir), expected)
 
 
+def test_deliveries_are_reconciled_over_the_days_they_cover(spark, data_dir, files):
+    delivered, exported = defaultdict(set), defaultdict(set)
+    for line in brute_force.valid_lines(files):
+        delivered[line["values"][-1]].add(line["values"][0])
+    for row in input_records(data_dir, "action_history"):
+        if row["action_id"] is not None and row["action_ts"] is not None:
+            exported[row["action_ts"].date()].add(row["action_id"])
+    expected = []
+    for day in {*delivered, *exported}:
+        if min(delivered) <= day <= max(delivered):
+            ours, theirs = delivered.get(day, set()), exported.get(day, set())
+            status = "absent" if not ours else "complete" if ours == theirs else "differs"
+            expected.append((day, len(theirs), len(ours), len(theirs - ours), len(ours - theirs), status))
+    assert_same_rows(deliveries.action_delivery_reconcile(spark, data_dir), expected)
+
+
 def test_collisions(spark, data_dir, files):
     by_name = defaultdict(dict)
     for file in brute_force.archives(files):
@@ -119,8 +135,11 @@ def test_nested_archives_are_opened_down_to_the_guard(spark, data_dir, files):
     assert_same_rows(unzip.zip_nested_expand(spark, data_dir), expected)
 
 
-def test_pieces_add_up_to_the_member_and_keep_line_numbers(spark, monkeypatch):
+@pytest.mark.parametrize("limit", [0, 1 << 20], ids=["large", "small"])
+def test_pieces_add_up_to_the_member_and_keep_line_numbers(spark, monkeypatch, limit):
     monkeypatch.setattr(archive_operator, "PIECE_SIZE", 100)
+    monkeypatch.setattr(archive_operator, "KEPT_BYTES", limit)
+    monkeypatch.setattr(archive_operator, "LARGE_ARCHIVE_BYTES", limit)
     text = made_up.action_file(*range(200)).replace("\n", "\r\n")
     file = {"path": "inbox/actions_big.zip", "content": made_up.zipped(("big.csv", text))}
     archive = local_rows(spark, [file], FILES)
@@ -134,6 +153,12 @@ def test_pieces_add_up_to_the_member_and_keep_line_numbers(spark, monkeypatch):
     assert_same_rows(lines, [(n + 2, n) for n in range(200)])
 
 
+def test_nested_archives_too_large_to_keep_are_streamed(spark, awkward_dir, monkeypatch):
+    kept = tuples(unzip.zip_nested_expand(spark, awkward_dir))
+    monkeypatch.setattr(archive_operator, "KEPT_BYTES", 0)
+    assert_same_rows(unzip.zip_nested_expand(spark, awkward_dir), kept)
+
+
 def test_member_names_never_become_paths(spark, tmp_path):
     inbox, target = tmp_path / "a" / "inbox", tmp_path / "a" / "members"
     inbox.mkdir(parents=True)

@@ -92,5 +92,5 @@ def test_spread_of_large_equal_numbers_is_zero(spark):
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.text('ab,"\\ é', max_size=9), min_size=100, max_size=100))
 def test_vendor_lines_split_as_read_by_hand(spark, lines):
-    fields = F.transform(delimited.split_fields(value()), delimited.unquote)
+    fields = delimited.split_fields(value())
     assert evaluate(spark, fields, lines) == [brute_force.split_line(line) for line in lines]

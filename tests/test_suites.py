@@ -131,6 +131,7 @@ def test_run_from_a_folder_replaces_only_the_checked_channels(spark, tmp_path, r
     with caplog.at_level(logging.WARNING):
         checks.channel_quality(some_facts(spark, {"channel": "a"}), str(folder), root)
     assert "c.json" in caplog.text
+    assert_same_rows(spark.read.parquet(f"{root}/unparsable_suites"), [("c.json", "c")])
     assert spark.read.parquet(f"{root}/alerts/a/failures").count() == 0
     assert spark.read.parquet(f"{root}/alerts/b/failures").first().message == "0.0 is not within 1.0 and any"
 

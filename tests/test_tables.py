@@ -68,6 +68,20 @@ def test_table_is_found_again_from_its_folder(spark, main):
     assert tuples(replace(main, name=f"{main.name}_elsewhere").read(spark)) == [(5, "new")]
 
 
+def test_failed_replace_after_a_stopped_one_leaves_rows_readable(spark, main):
+    with stopping(Folders, "touch", after=True):
+        main.replace(pairs(spark, (5, "new")))
+    with pytest.raises(Exception, match="made to fail"):
+        main.replace(pairs(spark, (6, "newer")).withColumn("value", F.raise_error("made to fail")))
+    assert tuples(spark.table(main.name)) == [(5, "new")]
+
+
+def test_batch_is_refused_while_the_table_lies_elsewhere(spark, awkward_dir):
+    table = Table.over_input(spark, awkward_dir, "action_main")
+    with pytest.raises(ValueError, match="lies outside"):
+        table.append_batch(table.read(spark), "again")
+
+
 def test_batch_is_appended_once_and_old_files_stay(spark, main):
     folder = main.root.removeprefix("file:")
     before, old_files = tuples(main.read(spark)), files_below(folder)
@@ -159,6 +173,17 @@ def test_backfill_leaves_other_days_alone_and_can_be_repeated(spark, awkward_dir
     assert len(rows) + backfill.ACTIONS.rejects(spark, root).count() == history.count()
 
 
+def test_refresh_equals_a_full_load_but_leaves_quiet_days_alone(spark, sample_dir, root):
+    history, since = read_input(spark, sample_dir, "action_history"), date(2021, 3, 25)
+    backfill.backfill_actions(history.where(F.col("exported_at") < str(since)), root)
+    before = files_below(f"{root}/actions")
+    reloaded = {f"action_date={day}" for day in backfill.refresh_actions(history, root, since)}
+    quiet = {name: data for name, data in before.items() if name.split("/")[0] not in reloaded}
+    assert len(quiet) > 20 and quiet.items() <= files_below(f"{root}/actions").items()
+    usable = history.dropna(subset=["action_id", "action_ts"])
+    assert_same_rows(backfill.ACTIONS.lake(spark, root), tuples(warehouse.as_stored(usable)))
+
+
 def test_actions_wait_for_the_spots(spark, awkward_dir, root):
     spots, actions = (read_input(spark, awkward_dir, name) for name in ("spot_history", "action_history"))
     with stopping(backfill, "write_partitions", "/spots"):

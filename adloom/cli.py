@@ -21,7 +21,7 @@ from adloom.plans.bonus.ledger import compact_ledger, rebuild_ledger
 from adloom.plans.bonus.selection import Partner
 from adloom.plans.channels.checks import channel_quality
 from adloom.plans.channels.results import failures_by_channel, suite_channels
-from adloom.plans.history.backfill import load_history
+from adloom.plans.history.backfill import load_history, refresh_actions
 from adloom.plans.inbox.ingest import IngestSpec, ingest_actions
 from adloom.plans.inbox.layout import NAME_PREFIX
 from adloom.schemas import ACTION_TABLE, LEDGER
@@ -82,6 +82,12 @@ def run_history_load(spark: SparkSession, options: Options) -> None:
     days.groupBy("dataset").agg(F.sum("loaded_rows"), F.sum("rejected_rows")).show()
 
 
+def run_refresh(spark: SparkSession, options: Options) -> None:
+    """Reload only the days of the action lake that the vendor's recent exports have touched."""
+    days = refresh_actions(_read(spark, options.actions), options.lake, options.exported_since)
+    print(f"Reloaded {len(days)} days.")
+
+
 def run_lake_compaction(spark: SparkSession, options: Options) -> None:
     """Rewrite the days of a lake that frequent loads have split into small files."""
     schema = spark.read.parquet(options.lake).schema
@@ -185,6 +191,11 @@ def build_parser() -> argparse.ArgumentParser:
     history.add_argument("--start", **_DAY, help="the first day to load; by default no limit")
     history.add_argument("--end", **_DAY, help="the first day that is left out")
 
+    refresh = command("refresh-actions", run_refresh)
+    refresh.add_argument("--actions", **_SOURCE)
+    refresh.add_argument("--lake", **_FOLDER, help="as for load-history")
+    refresh.add_argument("--exported-since", **_DAY, required=True, help="the day of the last load")
+
     compaction = command("compact-lake", run_lake_compaction)
     compaction.add_argument("--lake", **_FOLDER, help="holds one folder per day")
     compaction.add_argument("--day-column", default="action_date")

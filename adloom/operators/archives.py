@@ -22,6 +22,7 @@ from typing import IO, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from adloom.operators.tasks import spread
 from adloom.schemas import BIGINT, BYTES, INT, TEXT, schema_of
 from adloom.storage.objects import byte_source, file_size, map_files, open_file
 
@@ -106,7 +107,7 @@ def read_text_blocks(archives: DataFrame, suffix: str, carried: Sequence[str] =
     block = schema_of(header=TEXT, first_line=BIGINT, text=TEXT)
     is_large = file_size(archives) > LARGE_ARCHIVE_BYTES
     small, large = (_expand(archives.where(c), carried, pieces, block) for c in (~is_large, is_large))
-    return small.unionByName(large.repartition("path", "member", "piece"))
+    return small.unionByName(spread(large, "path", "member", "piece"))
 
 
 def _as_text(stream: IO[bytes]) -> IO[str]:

@@ -9,9 +9,19 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def busy_task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy. More would only add the cost of starting them.
+
+    With dynamic allocation the cores follow the tasks, so the session's own number stands.
+    """
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return task_count(spark)
+    return min(task_count(spark), 2 * spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows out to all tasks, where a small row stands for much work, as a file's does."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    """Deal rows out to all cores, where a small row stands for much work, as a file's does."""
+    return rows.repartition(busy_task_count(rows.sparkSession), *keys)
 
 
 def group_in_lanes(rows: DataFrame, *keys: Column | str) -> GroupedData:

@@ -1,5 +1,6 @@
 """The daily export: unsent bonus rows as a snapshot table and a dated partner file."""
 
+import posixpath
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,7 +11,7 @@ from adloom.plans.bonus.selection import Partner, feed_and_ledger, undated_rows,
 from adloom.schemas import BONUS_EXPORT, LEDGER
 from adloom.sinks.datasets import write_snapshot
 from adloom.sinks.partner_files import write_feed
-from adloom.sinks.tables import Table
+from adloom.sinks.tables import Table, point_table_at
 from adloom.sources.partner_files import read_partner_lines
 from adloom.sources.tables import ensure_table, read_input, scan_table
 from adloom.storage.folders import Folders
@@ -30,6 +31,10 @@ class ExportSpec:
     output_root: str
     partner: Partner = Partner()
 
+    @property
+    def snapshot_folder(self) -> str:
+        return f"{self.output_root}/snapshot"
+
     @property
     def files_root(self) -> str:
         return f"{self.output_root}/files"
@@ -47,8 +52,7 @@ def export_feed(
     undated = undated_rows(feed.where(partner.covers_publisher()))
     write_snapshot(undated, f"{spec.output_root}/rejects")
 
-    location = f"{spec.output_root}/snapshot"
-    write_snapshot(unsent_rows(feed, spec.ledger.read(spark), start, end, partner), location)
+    write_snapshot(unsent_rows(feed, spec.ledger.read(spark), start, end, partner), spec.snapshot_folder)
     snapshot = _stored_snapshot(spark, spec)
     write_feed(snapshot, spec.files_root, run_date, partner.file_suffix, partner.preamble)
     return snapshot
@@ -59,28 +63,27 @@ def deliver_feed(
 ) -> None:
     """Export, and once the file is complete record its orders in the ledger.
 
-    A run that stopped while recording is finished first, from its snapshot. If that was this run
-    date, its file stands: exporting again against the half-written ledger would drop rows from it.
+    A run that stopped while recording is finished first, from its snapshot. A run date is delivered
+    only once: exporting it again would replace its file by one without the recorded orders.
     """
     folders = Folders(spark)
-    snapshot_folder = f"{spec.output_root}/snapshot"
+    delivered, recorded = f"{spec.snapshot_folder}/_delivered", f"{spec.output_root}/_recorded"
 
-    def record() -> list[str]:
-        markers = folders.glob(f"{snapshot_folder}/_DELIVERED-*")
-        for marker in markers:
+    def record() -> None:
+        for marker in folders.glob(f"{delivered}/*"):
             record_delivered(_stored_snapshot(spark, spec), spec.ledger)
-            folders.rename(marker, f"{snapshot_folder}/_RECORDED")
-        return markers
+            folders.rename(marker, f"{recorded}/{posixpath.basename(marker)}")
 
-    if any(marker.endswith(run_date.isoformat()) for marker in record()):
-        return
-    export_feed(spark, start, end, run_date, spec)
-    folders.touch(f"{snapshot_folder}/_DELIVERED-{run_date}")
     record()
+    if not folders.exists(f"{recorded}/{run_date}"):
+        export_feed(spark, start, end, run_date, spec)
+        folders.touch(f"{delivered}/{run_date}")
+        record()
 
 
 def _stored_snapshot(spark: SparkSession, spec: ExportSpec) -> DataFrame:
-    ensure_table(spark, spec.snapshot_table, BONUS_EXPORT, f"{spec.output_root}/snapshot")
+    ensure_table(spark, spec.snapshot_table, BONUS_EXPORT, spec.snapshot_folder)
+    point_table_at(spark, spec.snapshot_table, spec.snapshot_folder)
     return scan_table(spark, spec.snapshot_table)
 
 

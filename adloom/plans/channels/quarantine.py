@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.operators.constraints import Check, channels_by_metric, isolating_faults, plan_checks
-from adloom.operators.joins import join_skewed
+from adloom.operators.joins import join_summary
 from adloom.plans.channels.checks import suites_and_facts
 from adloom.schemas import TEXT, schema_of
 from adloom.sources.suites import constraint_rows
@@ -27,7 +27,7 @@ def flag_broken_rules(facts: DataFrame, rules: list[Check]) -> DataFrame:
         if metric.kind == "uniqueness":
             key, flag = list(dict.fromkeys(["channel", *metric.columns])), f"_repeated_{number}"
             counts = facts.where(scope).groupBy(*key).agg((F.count("*") > 1).alias(flag))
-            flagged = join_skewed(flagged, counts.where(flag), key, "left", null_safe=True)
+            flagged = join_summary(flagged, counts.where(flag), key, "left", null_safe=True)
             breaks[metric] = F.col(flag)
         else:
             breaks[metric] = ~metric.row_passes()

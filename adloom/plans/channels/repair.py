@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.predicates import date_range
-from adloom.operators.joins import join_skewed, join_summary
+from adloom.operators.joins import join_summary
 from adloom.sinks.datasets import store_snapshot
 from adloom.sources.tables import read_input
 from adloom.storage.workspace import Workspace
@@ -27,7 +27,8 @@ def predict_campaigns(facts: DataFrame, training: DataFrame) -> DataFrame:
     slot = ["channel", "placement"]
     of_placement = favourite(training.where(F.isnotnull("placement")), slot, "of_placement")
     of_channel = favourite(training, ["channel"], "of_channel")
-    guessed = join_summary(join_skewed(facts, of_placement, slot, "left"), of_channel, ["channel"], "left")
+    by_placement = join_summary(facts, of_placement, slot, "left")
+    guessed = join_summary(by_placement, of_channel, ["channel"], "left")
     prediction = F.coalesce("of_placement", "of_channel").alias("predicted_campaign")
     return guessed.select(*facts.columns, prediction)
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from adloom.operators.tasks import spread
+from adloom.operators.tasks import task_count
 from adloom.sources.tables import read_dataset, scan_parquet_glob
 from adloom.storage.folders import Folders
 
@@ -32,7 +32,8 @@ def partitioned_writer(rows: DataFrame, partition_cols: Sequence[str]) -> DataFr
     if not partition_cols:
         return rows.write
     if FILE_NUMBER in rows.columns:
-        arranged = spread(rows, *partition_cols, FILE_NUMBER).drop(FILE_NUMBER)
+        tasks = task_count(rows.sparkSession)
+        arranged = rows.repartition(tasks, *partition_cols, FILE_NUMBER).drop(FILE_NUMBER)
     else:
         arranged = rows.hint("rebalance", *partition_cols)
     return arranged.write.partitionBy(*partition_cols)
@@ -49,7 +50,7 @@ def rewrite_partitions(rows: DataFrame, target: str, partition_cols: Sequence[st
 
     Spark drops a partition just before it moves the new one in, and a stop in between would lose
     the only copy. So the rows are first saved beside the data, from where ``finish_rewrite`` can
-    complete the change. Call that before reading the rows.
+    complete the change. Call that before reading the rows. The copy stays until the next rewrite.
     """
     spark = rows.sparkSession
     write_snapshot(rows, f"{target}/_rewrite/rows")

@@ -77,7 +77,7 @@ class Table:
         spark = rows.sparkSession
         folders = Folders(spark)
         _, live = self._attach(spark)
-        if self._location(spark) != live:
+        if table_location(spark, self.name) != live:
             raise ValueError(f"{self.name} lies outside {self.root}; replace it once to move it")
         target = f"{live}/batch-{batch}"
         if folders.exists(target):
@@ -96,12 +96,6 @@ class Table:
         first = 0, folders.qualify(f"{self.root}/blue")
         return max(((int(number), folder) for folder, _, number in found), default=first)
 
-    def _location(self, spark: SparkSession) -> str:
-        """The folder that the catalog names."""
-        describe = "DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON"
-        ((description,),) = spark.sql(describe, {"name": self.name}).collect()
-        return Folders(spark).qualify(json.loads(description)["location"])
-
     def _declare(self, spark: SparkSession, location: str) -> None:
         ensure_table(spark, self.name, self.schema, location, recursiveFileLookup="true")
 
@@ -109,12 +103,25 @@ class Table:
         """Bring the catalog up to the latest generation, and return that as ``_live`` does."""
         generation, live = self._live(spark)
         self._declare(spark, live)
-        if generation and self._location(spark) != live:
-            move = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
-            spark.sql(move, {"name": self.name, "folder": live})
+        if generation:
+            point_table_at(spark, self.name, live)
         return generation, live
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that the catalog names for a table."""
+    describe = "DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON"
+    ((description,),) = spark.sql(describe, {"name": name}).collect()
+    return Folders(spark).qualify(json.loads(description)["location"])
+
+
+def point_table_at(spark: SparkSession, name: str, folder: str) -> None:
+    """Make an external table read ``folder``. Its old files are left as they are."""
+    folder = Folders(spark).qualify(folder)
+    if table_location(spark, name) != folder:
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder})
+
+
 def load_staging(rows: DataFrame, name: str, location: str) -> DataFrame:
     """Create the staging table if needed, empty it and load it. Returns it as stored."""
     rows.write.mode("overwrite").option("path", location).saveAsTable(name, format="parquet")

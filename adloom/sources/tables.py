@@ -13,9 +13,6 @@ from adloom.functions.paths import path_below, path_matches, source_file
 from adloom.schemas import INPUT_TABLES, TEXT, conform, schema_of
 from adloom.storage.folders import Folders
 
-# By default a file stream silently skips files that are a week older than the newest it has seen.
-NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
-
 
 def input_path(data_dir: str, name: str) -> str:
     """Where the input table ``name`` lies in a data folder."""
@@ -35,7 +32,17 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_dataset(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The Parquet files that arrive in a folder, however old their timestamps are."""
-    return spark.readStream.schema(schema).options(**NO_FILE_TOO_OLD, **options).parquet(path)
+    return spark.readStream.schema(schema).options(**file_stream_options(options)).parquet(path)
+
+
+def file_stream_options(chosen: Mapping[str, str]) -> dict[str, str]:
+    """The ``chosen`` options of a file stream, with two of Spark's defaults changed.
+
+    Spark would silently skip files that are a week older than the newest it has seen. And it would
+    take a backlog of any size as one batch, all of which is repeated after a stop.
+    """
+    batch_limit = {} if "maxFilesPerTrigger" in chosen else {"maxBytesPerTrigger": str(1 << 40)}
+    return {"maxFileAge": "36500d", **batch_limit, **chosen}
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:

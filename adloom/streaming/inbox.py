@@ -14,7 +14,7 @@ from adloom.schemas import ACTION_TABLE, TIME
 from adloom.sinks.datasets import write_snapshot
 from adloom.sinks.files import move_files
 from adloom.sources.files import stored_files
-from adloom.sources.tables import NO_FILE_TOO_OLD, read_dataset, stream_input
+from adloom.sources.tables import file_stream_options, read_dataset, stream_input
 from adloom.storage.folders import Folders
 from adloom.storage.workspace import Workspace
 from adloom.streaming.batches import drain
@@ -29,9 +29,8 @@ def stream_files(spark: SparkSession, inbox: str, glob: str = "*", **options: st
     name can block the stream.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.options(
-        recursiveFileLookup=True, pathGlobFilter=glob, **NO_FILE_TOO_OLD, **options
-    ).load(inbox)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=glob)
+    files = reader.options(**file_stream_options(options)).load(inbox)
     since_1970 = F.make_dt_interval(secs=F.col("modificationTime").cast("decimal(18,6)"))
     listing = files.select(
         path_below(F.col("path"), f"{Folders(spark).qualify(inbox)}/").alias("path"),

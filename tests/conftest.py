@@ -10,10 +10,10 @@ from tests.support import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone has daylight saving, to show that no result depends on it."""
+    """A session that retries tasks, and whose time zone has daylight saving, which must not matter."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

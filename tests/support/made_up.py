@@ -292,7 +292,10 @@ _RULES = [
     {"name": "slot", "kind": "uniqueness", "columns": ["channel", "report_date", "row_id"], "min": 1},
     {"name": "devices", "kind": "distinct_count", "columns": ["device"], "min": 5, "max": 5},
     {"kind": "completeness", "columns": ["placement"], "min": 1},
-    *[{"name": k, "kind": k, "columns": ["spend_cents"], "max": 1e3} for k in ("min", "max", "mean", "stddev")],
+    *[
+        {"name": kind, "kind": kind, "columns": ["spend_cents"], "max": 1e3}
+        for kind in ("min", "max", "mean", "stddev")
+    ],
 ]
 _FAULTS = [
     {},

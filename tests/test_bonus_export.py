@@ -26,6 +26,7 @@ from tests.support.stops import stopping
 START, END = date(2024, 1, 10), date(2024, 1, 20)
 PREAMBLE = b"&CID=1000\n&SUBID=20\n&DATEFMT=MM/DD/YYYY\n"
 FILE = "2024-01-20/2024-01-20_bonus.csv"
+ODD_FIELD = st.none() | st.text('a,"\\\n\r &#é\t', max_size=6)
 
 
 def bonus(order_id, posting_date="2024-01-06", **changes):
@@ -61,7 +62,7 @@ def test_plain_dated_file_has_no_preamble(spark, root):
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(st.tuples(*[st.none() | st.text('a,"\\\n\r &#é\t', max_size=6)] * 3), min_size=60, max_size=60))
+@given(st.lists(st.tuples(ODD_FIELD, ODD_FIELD, ODD_FIELD), min_size=60, max_size=60))
 def test_files_read_back_as_the_trimmed_rows(spark, tmp_path_factory, texts):
     root = str(tmp_path_factory.mktemp("files"))
     feed = [bonus(order, ad_id=ad, sid=tag) for ad, tag, order in texts]
@@ -72,7 +73,8 @@ def test_files_read_back_as_the_trimmed_rows(spark, tmp_path_factory, texts):
 
 
 def test_export_selects_by_window_publisher_and_ledger(spark, spec_for):
-    kept = [bonus("first"), bonus("last", "2024-01-19"), bonus(None), bonus("twice"), bonus("twice"), bonus("SENT")]
+    kept = [bonus("first"), bonus("last", "2024-01-19"), bonus(None)]
+    kept += [bonus("twice"), bonus("twice"), bonus("SENT")]
     dropped = [bonus("early", "2024-01-05"), bonus("late", "2024-01-20"), bonus("sent")]
     dropped += [bonus("other", publisher_cid=102), bonus("nobody", publisher_cid=None)]
     undated = [bonus("undated", text) for text in (None, "junk", "2024-1-9", "2024-01-1x")]
@@ -103,8 +105,17 @@ def test_rerun_replaces_both_outputs_and_no_other_date(spark, spec_for):
     assert list(files) == ["2024-01-19/2024-01-19_bonus.csv"]
 
 
+def test_snapshot_table_follows_a_new_output_root(spark, spec_for, tmp_path):
+    export.export_feed(spark, START, END, END, spec_for(bonus("old")))
+    spec = replace(spec_for(bonus("new")), output_root=str(tmp_path / "new root"))
+    export.export_feed(spark, START, END, END, spec)
+    assert tuples(spark.table(spec.snapshot_table).select("order_id")) == [("new",)]
+    assert files_below(spec.files_root)[FILE].endswith(b",new\n")
+
+
 def test_commission_too_large_for_the_partner_raises(spark):
-    feed = local_rows(spark, [bonus("1")], BONUS_FEED).withColumn("commission_usd_amt", F.lit(Decimal("1000.0")))
+    feed = local_rows(spark, [bonus("1")], BONUS_FEED)
+    feed = feed.withColumn("commission_usd_amt", F.lit(Decimal("1000.0")))
     with pytest.raises(ArithmeticException):
         project_feed(feed).collect()
 
@@ -120,8 +131,13 @@ def test_selection_is_an_anti_join_over_a_filtered_scan(spark, sample_dir, capsy
 
 @pytest.mark.parametrize(
     "step",
-    [(export, "write_feed"), (Folders, "touch", "_DELIVERED"), (Table, "insert"), (Folders, "rename", "_RECORDED")],
-    ids=["before the file", "after the file", "before the ledger", "after the ledger"],
+    [
+        pytest.param((export, "write_feed"), id="before the file"),
+        pytest.param((Folders, "touch", "_delivered"), id="after the file"),
+        pytest.param((Table, "insert"), id="before the ledger"),
+        pytest.param((Folders, "rename", "_recorded"), id="after the ledger"),
+        pytest.param((Folders, "rename", "_recorded", 0, True), id="at the very end"),
+    ],
 )
 def test_stopped_delivery_records_every_order_once(spark, spec_for, step):
     spec = spec_for(bonus("1", "2024-01-09"), bonus("1"), bonus(None))

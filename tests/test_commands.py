@@ -76,6 +76,9 @@ def test_history_load_keeps_to_its_dates(spark, awkward_dir, root):
         "action_date=2021-02-28",
         "spot_date=2021-02-28",
     ]
+    run("refresh-actions", actions=actions, lake=root, exported_since="2021-05-31")
+    assert Path(root, "actions/action_date=2021-04-01").exists()
+    assert not Path(root, "actions/action_date=2021-03-31").exists()
 
 
 def test_checks_fail_the_command_unless_every_channel_passes(spark, awkward_dir, tmp_path, root, capsys):

@@ -66,9 +66,10 @@ def test_reach(spark, data_dir):
 def test_later_loads_extend_the_reach(spark, awkward_dir, root):
     actions = read_input(spark, awkward_dir, "action_history")
     early = F.col("exported_at") < "2021-03-01"
-    for rows, load in ((actions.where(early), "1"), (actions.where(~early), "2"), (actions.where(~early), "2")):
-        summaries = audience.extend_reach(rows, root, load)
-    assert_same_rows(audience.trailing_reach(summaries), tuples(audience.action_approx_reach(spark, awkward_dir)))
+    for chosen, load in ((early, "1"), (~early, "2"), (~early, "2")):
+        summaries = audience.extend_reach(actions.where(chosen), root, load)
+    in_one_load = tuples(audience.action_approx_reach(spark, awkward_dir))
+    assert_same_rows(audience.trailing_reach(summaries), in_one_load)
 
 
 def assert_heavy_users(reported, counts: Counter) -> None:
@@ -97,7 +98,8 @@ def test_forecast_is_no_worse_than_the_weekday_average(spark, data_dir):
     training = [date(2021, 1, 1) + timedelta(n) for n in range(59)]
     trained = {channel for channel, day in volumes if day in training}
     rows = tuples(forecast.channel_volume_forecast(spark, data_dir))
-    assert_same_rows([row[:2] for row in rows], [(c, date(2021, 3, d)) for c in trained for d in range(1, 32)])
+    march = [date(2021, 3, day) for day in range(1, 32)]
+    assert_same_rows([row[:2] for row in rows], [(channel, day) for channel in trained for day in march])
 
     def losses(actual, expected, low, high):
         return np.array([abs(actual - expected), high - low + 10 * max(low - actual, actual - high, 0)])
@@ -137,14 +139,18 @@ def test_lift_recovers_a_planted_response(spark):
         for n in range(80)
     ]
     moments = [start + timedelta(minutes=dice.uniform(0, 14_400)) for _ in range(5_000)]
-    moments += [start + timedelta(days=dice.randrange(10), minutes=dice.uniform(1080, 1320)) for _ in range(5_000)]
+    moments += [
+        start + timedelta(days=dice.randrange(10), minutes=dice.uniform(1080, 1320)) for _ in range(5_000)
+    ]
     for spot in spots:
         delays = [dice.expovariate(1 / 3) for _ in range(spot["audience"] // 500)]
         moments += [spot["aired_at"] + timedelta(minutes=delay) for delay in delays]
     actions = [{"action_id": n, "action_ts": time, "market": "m01 "} for n, time in enumerate(moments)]
 
     estimates = records(
-        lift.estimate_lift(local_rows(spark, spots, SPOT_HISTORY), local_rows(spark, actions * 2, ACTION_HISTORY))
+        lift.estimate_lift(
+            local_rows(spark, spots, SPOT_HISTORY), local_rows(spark, actions * 2, ACTION_HISTORY)
+        )
     )
     planted = [row["audience"] / 500 for row in estimates]
     assert {row["decay_minutes"] for row in estimates} == {3}

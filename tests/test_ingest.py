@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from adloom.plans.actions.warehouse import Warehouse
 from adloom.plans.inbox import ingest
@@ -13,6 +14,7 @@ from adloom.sinks.tables import Table
 from adloom.sources.files import folder_manifest
 from adloom.sources.tables import local_rows
 from adloom.storage.folders import Folders
+from adloom.storage.objects import Store
 from tests.support import brute_force, made_up
 from tests.support.compare import assert_same_rows, files_below, tuples
 from tests.support.stops import stopping
@@ -116,6 +118,23 @@ def test_stopped_load_neither_loses_nor_doubles(spark, tmp_path, spec, step):
     }
 
 
+def test_tasks_that_die_midway_are_repeated_safely(spark, tmp_path, spec, monkeypatch):
+    move_in = Store.move_in
+
+    def die_after_the_first_file(store, source, key):
+        move_in(store, source, key)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made to fail")
+
+    files = {f"actions_{action}.zip": archive_of(action) for action in range(40)}
+    deliver(tmp_path / "inbox", files)
+    monkeypatch.setattr(Store, "move_in", die_after_the_first_file)
+    ingest.ingest_actions(spark, spec)
+    assert main_ids(spark, spec) == list(range(40))
+    assert files_below(spec.inbox) == files_below(spec.staging) == {}
+    assert files_below(f"{spec.archive}/inbox") == files_below(f"{spec.archive}/staging/zipped") == files
+
+
 def test_later_deliveries_add_to_the_day_even_under_an_old_name(spark, tmp_path, spec):
     for ids in ([1], [2]):
         deliver(tmp_path, {"inbox/actions_1.zip": archive_of(*ids)})

@@ -77,7 +77,8 @@ def test_hourly_counts(spark, awkward_dir, root, workspace, in_waves):
 def test_unsent_queue(spark, awkward_dir, root, in_waves):
     ledger = read_input(spark, awkward_dir, "bonus_transmitted")
     in_waves(lambda feed: bonus.queue_unsent(feed, ledger, root), ["bonus_feed"], WITHIN_THE_LOAD)
-    assert_as_in_one_batch(read_dataset(spark, f"{root}/queue", BONUS_EXPORT), "stream_bonus_unsent", awkward_dir)
+    queue = read_dataset(spark, f"{root}/queue", BONUS_EXPORT)
+    assert_as_in_one_batch(queue, "stream_bonus_unsent", awkward_dir)
     assert spark.read.parquet(f"{root}/quarantine").count() > 0
 
 
@@ -91,7 +92,8 @@ def test_outstanding_orders(spark, awkward_dir, root, workspace, in_waves, stop)
 
 def test_standard_checks(spark, awkward_dir, root, workspace, in_waves):
     results = Table.scratch(workspace, "results", channels.STANDARD_CHECKS)
-    in_waves(lambda rows: channels.keep_checks_current(rows, root, results), ["channel_facts"], WITHIN_THE_LOAD)
+    names = ["channel_facts"]
+    in_waves(lambda rows: channels.keep_checks_current(rows, root, results), names, WITHIN_THE_LOAD)
     assert_as_in_one_batch(results.read(spark), "stream_channel_checks", awkward_dir)
 
 
@@ -142,6 +144,16 @@ def test_archives_leave_the_inbox_once_stored(spark, tmp_path, root, stop):
     )
 
 
+def test_backlog_of_stored_files_reaches_the_lake_in_bounded_batches(spark, tmp_path, root):
+    for action in range(4):
+        archive = made_up.zipped(("part.csv", made_up.action_file(action)))
+        (tmp_path / f"actions_{action}.zip").write_bytes(archive)
+    files, lake = inbox.stream_files(spark, str(tmp_path), "*zip", maxFilesPerTrigger="2"), ActionLake(root)
+    inbox.stream_archives_to_lake(files, lake, prefix="actions_")
+    assert_same_rows(lake.actions(spark).select("action_id"), [(action,) for action in range(4)])
+    assert len(list(Path(root, "_loads/done").glob("[!.]*"))) == 2
+
+
 def test_archive_inside_the_inbox_is_refused(spark, root):
     with pytest.raises(ValueError, match="outside the inbox"):
         inbox.unzip_and_archive(spark, f"{root}/inbox", root, f"{root}/inbox/done")

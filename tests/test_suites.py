@@ -158,7 +158,8 @@ def test_result_tree_fills_absent_columns_and_opens_no_other_files(spark, tmp_pa
     failure = {"constraint_status": "Failure", "constraint_name": "new", "metric": 0.5}
     made_up.write_rows(root / "outputs/audio/d=1/checks/new.parquet", [failure], CHECK_RESULT_FILE)
     old_layout = schema_of(constraint_status=TEXT, constraint_name=TEXT)
-    made_up.write_rows(root / "outputs/audio/old checks.parquet", [{**failure, "constraint_name": "old"}], old_layout)
+    old_failure = {**failure, "constraint_name": "old"}
+    made_up.write_rows(root / "outputs/audio/old checks.parquet", [old_failure], old_layout)
     made_up.write_rows(root / "outputs/audio/metrics/x.parquet", [{"metric": "text"}], schema_of(metric=TEXT))
     found = results.failed_constraints(results.read_results(spark, str(root)))
     assert_same_rows(
@@ -176,7 +177,8 @@ def test_learned_suites_pass_on_the_rows_they_were_tested_on(spark, request, roo
     facts = read_input(spark, request.getfixturevalue(folder_fixture), "channel_facts")
     rules = suggestion.learn_suites(facts, date(2021, 3, 1), f"{root}/suites")
     holding = [(r["channel"], f"{r['column_name']}_{r['rule']}") for r in records(rules) if r["holds"]]
-    verdicts = checks.channel_quality(facts.where(F.col("report_date") >= "2021-03-01"), f"{root}/suites", root)
+    tested_on = facts.where(F.col("report_date") >= "2021-03-01")
+    verdicts = checks.channel_quality(tested_on, f"{root}/suites", root)
     assert holding
     assert_same_rows(
         verdicts.select("channel", "constraint_name", "constraint_status"),

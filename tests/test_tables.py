@@ -94,7 +94,9 @@ def test_batch_is_appended_once_and_old_files_stay(spark, main):
     assert old_files.items() <= files_below(folder).items()
 
 
-@pytest.mark.parametrize("step", [(Folders, "touch"), (Folders, "rename", "part-", 1), (Folders, "rename", "/done/")])
+@pytest.mark.parametrize(
+    "step", [(Folders, "touch"), (Folders, "rename", "part-", 1), (Folders, "rename", "/done/")]
+)
 def test_stopped_load_is_added_once(spark, root, step):
     outputs = {"rows": pairs(spark, (1, "a"), (2, "b"), (3, None)), "log": pairs(spark, (0, "done"))}
     with stopping(*step):
@@ -119,7 +121,8 @@ def test_files_and_frames_are_matched_by_column_name(spark, root):
     for frame in frames:
         frame.write.mode("append").parquet(root)
     Path(root, "notes.txt").write_text("not Parquet")
-    assert_same_rows(scan_parquet_glob(spark, f"{root}/*.parquet").select(*PAIRS.names), [(1, "a"), (2, None)])
+    scanned = scan_parquet_glob(spark, f"{root}/*.parquet")
+    assert_same_rows(scanned.select(*PAIRS.names), [(1, "a"), (2, None)])
     assert_same_rows(union_frames(frames, PAIRS), [(1, "a"), (2, None)])
 
 
@@ -166,7 +169,8 @@ def test_large_day_is_compacted_to_several_files(spark, root, crowded_lake):
 def test_backfill_leaves_other_days_alone_and_can_be_repeated(spark, awkward_dir, root):
     history = read_input(spark, awkward_dir, "action_history")
     backfill.backfill_actions(history, root)
-    rows, other_day = tuples(backfill.ACTIONS.lake(spark, root)), files_below(f"{root}/actions/action_date=2021-03-01")
+    rows = tuples(backfill.ACTIONS.lake(spark, root))
+    other_day = files_below(f"{root}/actions/action_date=2021-03-01")
     backfill.backfill_actions(history, root, date(2021, 1, 10), date(2021, 3, 1))
     assert_same_rows(backfill.ACTIONS.lake(spark, root), rows)
     assert files_below(f"{root}/actions/action_date=2021-03-01") == other_day

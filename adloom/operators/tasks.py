@@ -1,5 +1,8 @@
 """Choosing the number of tasks where Spark's own choice, which goes by bytes, does not fit."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +35,17 @@ def group_in_lanes(rows: DataFrame, *keys: Column | str) -> GroupedData:
     """
     lane = F.pmod(F.spark_partition_id(), task_count(rows.sparkSession))
     return rows.withColumn("_lane", lane).groupBy(*keys, "_lane")
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for the length of a block, as Spark has no hint or option for it."""
+    usual = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if usual is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, usual)

@@ -3,10 +3,10 @@
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from adloom.operators.tasks import task_count
+from adloom.operators.tasks import session_setting, task_count
 from adloom.sources.tables import read_dataset, scan_parquet_glob
 from adloom.storage.folders import Folders
 
@@ -24,19 +24,23 @@ def store_snapshot(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def partitioned_writer(rows: DataFrame, partition_cols: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives a small partition one file and splits a large one among many tasks.
+def write_by_folder(
+    rows: DataFrame, path: str, partition_cols: Sequence[str], file_format: str = "parquet", **options: str
+) -> None:
+    """Overwrite ``path`` with a folder per value of ``partition_cols``.
 
-    Rows with a ``FILE_NUMBER`` column get at most one file per partition and number instead.
+    A small partition gets one file and a large one is split among many tasks. Rows with a
+    ``FILE_NUMBER`` column get at most one file per partition and number instead.
     """
-    if not partition_cols:
-        return rows.write
+    spark = rows.sparkSession
     if FILE_NUMBER in rows.columns:
-        tasks = task_count(rows.sparkSession)
-        arranged = rows.repartition(tasks, *partition_cols, FILE_NUMBER).drop(FILE_NUMBER)
+        arranged = rows.repartition(task_count(spark), *partition_cols, FILE_NUMBER).drop(FILE_NUMBER)
     else:
         arranged = rows.hint("rebalance", *partition_cols)
-    return arranged.write.partitionBy(*partition_cols)
+    options = {"partitionOverwriteMode": "static", **options}
+    # Opening a file costs the same however few rows follow, so small partitions use all cores too.
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        arranged.write.save(path, file_format, "overwrite", list(partition_cols), **options)
 
 
 def write_partitions(rows: DataFrame, target: str, partition_cols: Sequence[str]) -> None:
@@ -69,8 +73,7 @@ def finish_rewrite(spark: SparkSession, target: str) -> None:
 
 
 def _overwrite_partitions(rows: DataFrame, target: str, partition_cols: Sequence[str]) -> None:
-    writer = partitioned_writer(rows, partition_cols).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(target)
+    write_by_folder(rows, target, partition_cols, partitionOverwriteMode="dynamic")
 
 
 def flatten_partitions(spark: SparkSession, source: str, schema: StructType, target: str) -> None:

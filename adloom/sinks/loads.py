@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.sinks.datasets import finish_rewrite, partitioned_writer
+from adloom.sinks.datasets import finish_rewrite, write_by_folder, write_snapshot
 from adloom.storage.folders import Folders
 
 
@@ -33,8 +33,11 @@ def append_load(
     if folders.exists(f"{root}/_loads/done/{load}"):
         return
     for name, rows in outputs.items():
-        writer = partitioned_writer(rows, (partition_cols or {}).get(name, ()))
-        writer.mode("overwrite").parquet(f"{root}/_loads/files/{load}/{name}")
+        aside = f"{root}/_loads/files/{load}/{name}"
+        if partition_cols and name in partition_cols:
+            write_by_folder(rows, aside, partition_cols[name])
+        else:
+            write_snapshot(rows, aside)
     folders.touch(f"{root}/_loads/pending/{load}")
     finish_loads(spark, root)
 

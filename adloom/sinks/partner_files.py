@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from adloom.functions.delimited import partner_line
 from adloom.schemas import TEXT, schema_of
-from adloom.sinks.datasets import partitioned_writer
+from adloom.sinks.datasets import write_by_folder
 from adloom.sinks.files import concatenate_files
 from adloom.sources.tables import local_rows
 from adloom.storage.folders import Folders
@@ -57,7 +57,7 @@ def write_feeds(
     line = partner_line(rows[name] for name in rows.columns if name != "run_date")
     files = {dated_key(run_date, suffix): [] for run_date in due}
     with scratch_folder(spark) as scratch:
-        partitioned_writer(rows.select("run_date", line), ["run_date"]).text(scratch)
+        write_by_folder(rows.select("run_date", line), scratch, ["run_date"], "text")
         for part in _part_keys(spark, scratch, "run_date=*/part-*"):
             run_date = date.fromisoformat(part.removeprefix("run_date=").partition("/")[0])
             files.setdefault(dated_key(run_date, suffix), []).append(part)

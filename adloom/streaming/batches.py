@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.predicates import allow_list
-from adloom.operators.tasks import busy_task_count
+from adloom.operators.tasks import busy_task_count, session_setting
 from adloom.sinks.loads import append_load
 from adloom.sinks.tables import Table
 from adloom.sources.tables import read_dataset
@@ -22,12 +22,8 @@ def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int],
     spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     # Left alone, a file source looks up the files of a batch with one task for each.
-    usual = spark.conf.get(_LOOKUP_TASKS)
-    spark.conf.set(_LOOKUP_TASKS, min(int(usual), busy_task_count(spark)))
-    try:
+    with session_setting(spark, _LOOKUP_TASKS, busy_task_count(spark)):
         writer.trigger(availableNow=True).start().awaitTermination()
-    finally:
-        spark.conf.set(_LOOKUP_TASKS, usual)
 
 
 def maintain_daily_report(

@@ -54,3 +54,16 @@ def stddev_of(n: Column, total: Column, squares: Column) -> Column:
     rounded = squares.cast("double") * n - F.pow(total, 2)
     scatter = F.greatest(F.coalesce(exact.cast("double"), rounded), F.lit(0.0))
     return F.try_divide(F.sqrt(scatter), n)
+
+
+def moments(value: Column, copies: Column) -> list[Column]:
+    """Aggregates ``mean`` and ``stddev`` of whole numbers that occur ``copies`` times.
+
+    Unlike ``power_sums`` they cannot overflow: squares beyond 38 digits are summed as doubles.
+    """
+    number = value.cast("decimal(19,0)")
+    n, total = F.sum(F.when(value.isNotNull(), copies)), F.sum(number * copies)
+    exact = F.try_sum(F.try_multiply(number * number, copies))
+    rounded = F.sum(F.pow(value, 2) * copies)
+    stddev = F.when(rounded < 1e37, stddev_of(n, total, exact)).otherwise(stddev_of(n, total, rounded))
+    return [mean_of(n, total).alias("mean"), stddev.alias("stddev")]

@@ -1,6 +1,6 @@
 """Row filters.
 
-Date bounds are compared as yyyy-MM-dd literals. That is right both for date columns and for dates
+Dates are compared as yyyy-MM-dd literals. That is right both for date columns and for dates
 held as such text, and in both cases the comparison reaches the Parquet scan.
 """
 
@@ -29,7 +29,7 @@ def lookback_window(day: Column, start: date, end: date, days: int = 4) -> Colum
 
 def allow_list(value: Column, allowed: Iterable) -> Column:
     """Whether ``value`` is one of ``allowed``, never null. Null passes only if None is listed."""
-    allowed = list(allowed)
+    allowed = [item.isoformat() if isinstance(item, date) else item for item in allowed]
     listed = value.isNotNull() & value.isin([item for item in allowed if item is not None])
     return listed | value.isNull() if None in allowed else listed
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import mean_of, power_sums, stddev_of, sum_or_zero
+from adloom.functions.numbers import moments, sum_or_zero
 from adloom.functions.sketches import distinct_sketch, merged_estimate, quantile_sketch
 from adloom.operators.tasks import group_in_lanes
 from adloom.schemas import BIGINT, DATE, TEXT
@@ -45,7 +45,7 @@ def profile_columns(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
     copies, filled = F.col("count"), F.isnotnull("number") | F.isnotnull("text")
     top = F.min(F.when(filled, F.struct((-copies).alias("rank"), "number", "text")))
     measured = F.when(F.col("column_name").isin(*MEASURES), F.col("number"))
-    profile = counts.groupBy("channel", "column_name").agg(
+    return counts.groupBy("channel", "column_name").agg(
         F.sum(copies).alias("row_count"),
         sum_or_zero(F.when(~filled, copies)).alias("null_count"),
         F.count_if(filled).alias("distinct_count"),
@@ -53,11 +53,8 @@ def profile_columns(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
         shown(F.max("number"), F.max("text")).alias("max_value"),
         shown(top["number"], top["text"]).alias("top_value"),
         F.coalesce(-top["rank"], F.lit(0)).alias("top_count"),
-        *power_sums(measured, copies),
+        *moments(measured, copies),
     )
-    n, total, squares = F.col("n"), F.col("total"), F.col("squares")
-    moments = {"mean": mean_of(n, total), "stddev": stddev_of(n, total, squares)}
-    return profile.withColumns(moments).drop("n", "total", "squares")
 
 
 def approx_distinct(facts: DataFrame, columns: Sequence[str]) -> DataFrame:

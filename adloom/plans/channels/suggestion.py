@@ -19,6 +19,7 @@ from adloom.storage.workspace import Workspace, materialize
 MAX_KNOWN_VALUES = 10
 
 _ID = "row_id"
+_NAME_BYTES = 255
 _NOT_CHECKED = ("channel", "report_date", "loaded_at")
 
 
@@ -100,7 +101,7 @@ def _value_counts(facts: DataFrame, columns: Sequence[str], test_from: date) ->
 def write_suites(facts: DataFrame, rules: DataFrame, test_from: date, folder: str) -> None:
     """Write the suggested rules that hold as one suite file per channel.
 
-    A channel whose name has a dot or a slash gets none, as no file name can stand for it.
+    A channel gets none if no file name can stand for it, as with a name that has a dot or a slash.
     """
     key = ["channel", "column_name"]
     column, rule = F.col("column_name"), F.col("rule")
@@ -131,10 +132,10 @@ def write_suites(facts: DataFrame, rules: DataFrame, test_from: date, folder: st
         least.alias("min"),
     )
     constraints = F.sort_array(F.collect_list(F.when(F.col("holds"), constraint))).alias("constraints")
-    nameable = rules.where(~F.col("channel").rlike("[./]"))
+    path = F.concat("channel", F.lit(SUITE_SUFFIX))
+    nameable = rules.where(~F.col("channel").rlike(r"[./\x00]") & (F.octet_length(path) <= _NAME_BYTES))
     suites = nameable.join(known, key, "left").groupBy("channel").agg(constraints)
     content = F.to_json(F.struct("constraints"), {"pretty": "true"}).cast("binary")
-    path = F.concat("channel", F.lit(SUITE_SUFFIX))
     write_files(suites.select(path.alias("path"), content.alias("content")), folder)
 
 

@@ -1,5 +1,6 @@
 """Column expressions on made-up values."""
 
+import statistics
 from datetime import date, datetime
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adloom.functions import dates, delimited, numbers, paths, predicates
-from adloom.schemas import INT, TEXT, TIME, schema_of
+from adloom.schemas import BIGINT, DATE, INT, TEXT, TIME, schema_of
 from adloom.sources.tables import local_rows
 from tests.support import brute_force
 from tests.support.compare import tuples
@@ -67,6 +68,12 @@ def test_allow_list_is_never_null(spark):
     check(spark, predicates.allow_list(value(), [None]), {"a": False, None: True})
 
 
+def test_allow_list_takes_placeholder_dates(spark, either_mode):
+    listed = [date.min, date(1582, 10, 10), date.max]
+    expected = {**dict.fromkeys(listed, True), date(1582, 10, 15): False, None: False}
+    check(spark, predicates.allow_list(value(), listed), expected, DATE)
+
+
 def test_path_pieces(spark):
     check(spark, paths.base_name(value()), {"a/b/c.v2.json": "c.v2.json", "c": "c", "a/": ""})
     check(spark, paths.file_stem(value()), {"a.b/c.v2.json": "c", "a/c": "c", "a/.c": ""})
@@ -89,6 +96,14 @@ def test_spread_of_large_equal_numbers_is_zero(spark):
     assert sums.select(spread).first()[0] == 0
 
 
+@pytest.mark.parametrize("values", [[10**12 + 1, 10**12 + 2, None], [2**63 - 1, -(2**63), 5, None]])
+def test_moments_of_large_numbers(spark, either_mode, values):
+    rows = local_rows(spark, [{"value": item} for item in values], schema_of(value=BIGINT))
+    filled = [item for item in values if item is not None]
+    expected = statistics.mean(filled), statistics.pstdev(filled)
+    assert tuple(rows.agg(*numbers.moments(value(), F.lit(1000))).first()) == pytest.approx(expected)
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.text('ab,"\\ é', max_size=9), min_size=100, max_size=100))
 def test_vendor_lines_split_as_read_by_hand(spark, lines):

@@ -184,3 +184,11 @@ def test_learned_suites_pass_on_the_rows_they_were_tested_on(spark, request, roo
         verdicts.select("channel", "constraint_name", "constraint_status"),
         [(*rule, "Success") for rule in holding],
     )
+
+
+def test_channel_that_cannot_be_a_file_name_gets_rules_but_no_suite(spark, root):
+    channels = ["audio", "a.b", "a/b", "a\x00b", "x" * 300]
+    rows = [{"channel": name, "row_id": 1, "report_date": date(2021, 1, 1)} for name in channels]
+    rules = suggestion.learn_suites(local_rows(spark, rows, CHANNEL_FACTS), date(2021, 3, 1), root)
+    assert {row["channel"] for row in records(rules)} == set(channels)
+    assert set(files_below(root)) == {"audio.json"}

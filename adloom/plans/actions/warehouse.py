@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,8 +97,8 @@ def append_history(history: DataFrame, warehouse: Warehouse) -> None:
     A month counts as done once it was appended, so pass whole months only.
     """
     months = history.select(F.trunc(F.to_date("exported_at"), "month")).distinct()
-    for (first,) in sorted(months.collect()):
-        following = (first + timedelta(days=31)).replace(day=1)
+    firsts = sorted(first for (first,) in months.collect())
+    for first, following in pairwise([*firsts, None]):
         batch = history.where(date_range(F.col("exported_at"), first, following))
         promote(warehouse.stage(as_stored(batch)), warehouse.main, "append", batch=f"{first:%Y-%m}")
 

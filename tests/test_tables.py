@@ -1,7 +1,7 @@
 """Tables and lakes: what a rerun, a stop and a failed write leave behind."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,11 +11,11 @@ from adloom.operators.promotion import StagingRefused, promote
 from adloom.plans.actions import gate, warehouse
 from adloom.plans.actions.lake import compact_lake
 from adloom.plans.history import backfill
-from adloom.schemas import ACTION_TABLE, BIGINT, DATE, TEXT, schema_of
+from adloom.schemas import ACTION_HISTORY, ACTION_TABLE, BIGINT, DATE, TEXT, schema_of
 from adloom.sinks import datasets
 from adloom.sinks.loads import append_load
 from adloom.sinks.tables import Table
-from adloom.sources.tables import read_dataset, read_input, scan_parquet_glob, union_frames
+from adloom.sources.tables import local_rows, read_dataset, read_input, scan_parquet_glob, union_frames
 from adloom.storage.folders import Folders
 from tests.support.compare import assert_same_rows, files_below, tuples
 from tests.support.stops import stopping
@@ -188,6 +188,25 @@ def test_refresh_equals_a_full_load_but_leaves_quiet_days_alone(spark, sample_di
     assert_same_rows(backfill.ACTIONS.lake(spark, root), tuples(warehouse.as_stored(usable)))
 
 
+@pytest.fixture
+def placeholder_times(spark):
+    times = [datetime.min, datetime(2021, 1, 31, 23, 59), datetime(2021, 3, 1), datetime.max]
+    rows = [{"action_id": n, "action_ts": time, "exported_at": time} for n, time in enumerate(times)]
+    return local_rows(spark, rows, ACTION_HISTORY)
+
+
+def test_refresh_loads_placeholder_times(spark, placeholder_times, root):
+    backfill.refresh_actions(placeholder_times, root, date.min)
+    assert_same_rows(backfill.ACTIONS.lake(spark, root), tuples(warehouse.as_stored(placeholder_times)))
+
+
+def test_append_takes_placeholder_times(spark, placeholder_times, empty_dir, workspace):
+    target = warehouse.Warehouse.scratch(workspace, Table.over_input(spark, empty_dir, "action_main"))
+    target.main.replace(target.main.read(spark))
+    warehouse.append_history(placeholder_times, target)
+    assert_same_rows(target.main.read(spark), tuples(warehouse.as_stored(placeholder_times)))
+
+
 def test_actions_wait_for_the_spots(spark, awkward_dir, root):
     spots, actions = (read_input(spark, awkward_dir, name) for name in ("spot_history", "action_history"))
     with stopping(backfill, "write_partitions", "/spots"):

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.catalog import ready_made_queries
-from adloom.plans.actions.lake import compact_lake
+from adloom.functions.predicates import date_range
+from adloom.plans.actions.lake import compact_lake, merge_exports
 from adloom.plans.actions.warehouse import Warehouse
 from adloom.plans.bonus.catchup import catch_up_exports
 from adloom.plans.bonus.export import ExportSpec, deliver_feed, export_feed
@@ -88,6 +89,13 @@ def run_refresh(spark: SparkSession, options: Options) -> None:
     print(f"Reloaded {len(days)} days.")
 
 
+def run_merge(spark: SparkSession, options: Options) -> None:
+    """Merge exports into a lake that holds each action once, rewriting only the days that change."""
+    recent = date_range(F.col("exported_at"), options.exported_since, None)
+    days = merge_exports(_read(spark, options.actions).where(recent), options.lake, options.quarantine)
+    print(f"Rewrote {len(days)} days.")
+
+
 def run_lake_compaction(spark: SparkSession, options: Options) -> None:
     """Rewrite the days of a lake that frequent loads have split into small files."""
     schema = spark.read.parquet(options.lake).schema
@@ -196,6 +204,12 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--lake", **_FOLDER, help="as for load-history")
     refresh.add_argument("--exported-since", **_DAY, required=True, help="the day of the last load")
 
+    merge = command("merge-actions", run_merge)
+    merge.add_argument("--actions", **_SOURCE)
+    merge.add_argument("--lake", **_FOLDER, help="holds one folder per day; created if missing")
+    merge.add_argument("--quarantine", **_FOLDER, help="is replaced by the rows without an id")
+    merge.add_argument("--exported-since", **_DAY, help="the day of the last merge; by default no limit")
+
     compaction = command("compact-lake", run_lake_compaction)
     compaction.add_argument("--lake", **_FOLDER, help="holds one folder per day")
     compaction.add_argument("--day-column", default="action_date")

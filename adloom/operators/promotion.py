@@ -1,15 +1,18 @@
-"""Moving staged rows into a main table."""
+"""Moving staged rows into a main table or a lake."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.predicates import all_present
-from adloom.operators.joins import join_skewed
+from adloom.functions.predicates import all_present, allow_list
+from adloom.operators.joins import join_skewed, join_summary
 from adloom.schemas import conform
+from adloom.sinks.datasets import finish_rewrite, retire_day, rewrite_partitions
 from adloom.sinks.tables import Table
+from adloom.sources.tables import read_dataset, union_frames
 
 
 class StagingRefused(ValueError):
@@ -46,6 +49,35 @@ def promote(
         raise ValueError("mode must be 'replace', 'append' with a batch, or 'upsert' with keys")
 
 
+def upsert_lake(staging: DataFrame, root: str, keys: Sequence[str], day_column: str) -> list[date | None]:
+    """Upsert ``staging`` into the lake at ``root``, which has its columns. Returns the days changed.
+
+    Of the lake only the keys are read in full, as a restatement can move a row to another day. Just
+    the days that lose or gain a row are rewritten. After a stop, running it again completes it.
+    """
+    spark = staging.sparkSession
+    _require_unique(staging, keys)
+    finish_rewrite(spark, root)
+    lake = read_dataset(spark, root, staging.schema)
+
+    replacing = staging.select(*keys, F.lit(-1).alias("change"))
+    stored = join_summary(lake.select(*keys, day_column), replacing, keys, "left")
+    changes = union_frames([stored, staging.select(day_column, F.lit(1).alias("change"))])
+    days = changes.groupBy(day_column).agg(
+        F.count("change").alias("changes"),
+        F.count_if(~F.col("change").eqNullSafe(-1)).alias("rows_after"),
+    )
+    rows_after = dict(days.where(F.col("changes") > 0).select(day_column, "rows_after").collect())
+
+    if rows_after:
+        touched = lake.where(allow_list(F.col(day_column), rows_after))
+        rewrite_partitions(upsert(touched, staging, keys), root, [day_column])
+    for day, rows in rows_after.items():
+        if rows == 0:
+            retire_day(spark, root, day_column, day)
+    return list(rows_after)
+
+
 def _require_unique(staging: DataFrame, keys: Sequence[str]) -> None:
     counts = staging.groupBy(*keys).count()
     example = counts.where((F.col("count") > 1) | ~all_present(*keys)).first()

@@ -1,4 +1,6 @@
-"""Upkeep of a lake that frequent loads split into small files."""
+"""Upkeep of a lake: merging restatements in, and joining the small files that loads leave."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +10,21 @@ from adloom.functions.dates import parse_date
 from adloom.functions.paths import base_name, parent_folder, path_matches
 from adloom.functions.predicates import allow_list
 from adloom.operators.joins import join_summary
-from adloom.plans.actions.warehouse import day_totals
+from adloom.operators.promotion import upsert_lake
+from adloom.operators.versions import latest_versions
+from adloom.plans.actions.warehouse import as_stored, day_totals
 from adloom.plans.inbox.layout import LAKE
-from adloom.sinks.datasets import FILE_NUMBER, finish_rewrite, rewrite_partitions
+from adloom.schemas import ACTION_TABLE
+from adloom.sinks.datasets import (
+    FILE_NUMBER,
+    finish_rewrite,
+    rewrite_partitions,
+    write_partitions,
+    write_snapshot,
+)
 from adloom.sources.files import list_files
 from adloom.sources.tables import read_dataset, read_input
-from adloom.storage.workspace import materialize
+from adloom.storage.workspace import Workspace, materialize
 
 SMALL_FILE_BYTES = 16 << 20
 TARGET_FILE_BYTES = 128 << 20
@@ -77,6 +88,25 @@ def compact_action_lake(spark: SparkSession, root: str, schema: StructType) -> D
     return totals.join(files, same_day).drop(files["action_date"])
 
 
+def merge_exports(history: DataFrame, root: str, quarantine: str) -> list[date | None]:
+    """Merge each action's latest version into a lake, and return the days that were rewritten.
+
+    Rows without an id are set aside. Pass only the exports since the last merge, to touch few days.
+    """
+    write_snapshot(history.where(F.isnull("action_id")), quarantine)
+    staging = materialize(as_stored(latest_versions(history, "action_id")))
+    return upsert_lake(staging, root, ["action_id"], "action_date")
+
+
+def action_lake_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the vendor's history into a lake of the published table, and return each day's totals."""
+    workspace = Workspace(spark)
+    root = workspace.path("lake")
+    write_partitions(read_input(spark, data_dir, "action_main"), root, ["action_date"])
+    merge_exports(read_input(spark, data_dir, "action_history"), root, workspace.path("quarantine"))
+    return read_dataset(spark, root, ACTION_TABLE).groupBy("action_date").agg(*day_totals())
+
+
 def lake_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes per lake partition, to see which days need compacting."""
     listing = read_input(spark, data_dir, "object_listing")

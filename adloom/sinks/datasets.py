@@ -1,7 +1,9 @@
 """Parquet folders: whole snapshots, and lakes whose partitions are replaced one by one."""
 
 import posixpath
+import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +14,8 @@ from adloom.storage.folders import Folders
 
 FILE_NUMBER = "_file_number"
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_snapshot(rows: DataFrame, path: str) -> None:
     """Replace everything at ``path`` by ``rows``."""
@@ -72,6 +76,13 @@ def finish_rewrite(spark: SparkSession, target: str) -> None:
         folders.rename(marker, f"{saved}/_applied")
 
 
+def retire_day(spark: SparkSession, target: str, day_column: str, day: date | None) -> None:
+    """Take a day out of a lake, as no write replaces a day by nothing. It is kept in '_retired'."""
+    value = _NULL_PARTITION if day is None else day
+    kept_at = f"{target}/_retired/{value}-{uuid.uuid4().hex}"
+    Folders(spark).rename(f"{target}/{day_column}={value}", kept_at)
+
+
 def _overwrite_partitions(rows: DataFrame, target: str, partition_cols: Sequence[str]) -> None:
     write_by_folder(rows, target, partition_cols, partitionOverwriteMode="dynamic")
 

@@ -5,9 +5,12 @@ from pathlib import Path
 import pytest
 
 from adloom import cli
-from adloom.sources.tables import input_path
+from adloom.operators.versions import latest_versions
+from adloom.plans.actions.warehouse import as_stored
+from adloom.schemas import ACTION_TABLE
+from adloom.sources.tables import input_path, read_dataset, read_input
 from tests.support import made_up
-from tests.support.compare import files_below, input_records, tuples
+from tests.support.compare import assert_same_rows, files_below, input_records, tuples
 
 
 def run(command: str, *arguments: str, **options) -> int:
@@ -81,6 +84,17 @@ def test_history_load_keeps_to_its_dates(spark, awkward_dir, root):
     assert not Path(root, "actions/action_date=2021-03-31").exists()
 
 
+def test_merging_in_two_steps_leaves_the_latest_versions(spark, awkward_dir, root):
+    history = read_input(spark, awkward_dir, "action_history")
+    history.where("exported_at < '2021-03-01'").write.parquet(f"{root}/early")
+    folders = {"lake": f"{root}/lake", "quarantine": f"{root}/quarantine"}
+    run("merge-actions", actions=f"{root}/early", **folders)
+    everything = input_path(awkward_dir, "action_history")
+    run("merge-actions", actions=everything, exported_since="2021-03-01", **folders)
+    latest = as_stored(latest_versions(history, "action_id"))
+    assert_same_rows(read_dataset(spark, f"{root}/lake", ACTION_TABLE), tuples(latest))
+
+
 def test_checks_fail_the_command_unless_every_channel_passes(spark, awkward_dir, tmp_path, root, capsys):
     suites = tmp_path / "suites"
     suites.mkdir()

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from adloom.operators.promotion import StagingRefused, promote
+from adloom.operators.promotion import StagingRefused, promote, upsert_lake
 from adloom.plans.actions import gate, warehouse
 from adloom.plans.actions.lake import compact_lake
 from adloom.plans.history import backfill
@@ -166,6 +166,24 @@ def test_large_day_is_compacted_to_several_files(spark, root, crowded_lake):
     assert_same_rows(read_dataset(spark, root, DAYS), crowded_lake)
 
 
+@pytest.mark.parametrize(
+    "step", [None, (datasets, "_overwrite_partitions"), (Folders, "rename", "/_retired/")]
+)
+def test_lake_upsert_rewrites_only_the_days_that_change(spark, root, step):
+    quiet, shared, emptied, new = (date(2021, 1, day) for day in (1, 2, 3, 4))
+    kept = [(1, quiet), (None, quiet), (2, shared), (None, shared)]
+    old = [(3, shared), (3, emptied), (4, emptied), (5, None)]
+    staged = [(3, new), (4, shared), (5, new), (6, new)]
+    datasets.write_partitions(spark.createDataFrame(kept + old, DAYS), root, ["day"])
+    untouched, staging = files_below(f"{root}/day={quiet}"), spark.createDataFrame(staged, DAYS)
+    if step:
+        with stopping(*step):
+            upsert_lake(staging, root, ["id"], "day")
+    assert set(upsert_lake(staging, root, ["id"], "day")) == {shared, emptied, new, None}
+    assert_same_rows(read_dataset(spark, root, DAYS), kept + staged)
+    assert files_below(f"{root}/day={quiet}") == untouched
+
+
 def test_backfill_leaves_other_days_alone_and_can_be_repeated(spark, awkward_dir, root):
     history = read_input(spark, awkward_dir, "action_history")
     backfill.backfill_actions(history, root)

@@ -1,6 +1,6 @@
 """Batches of texts as flat arrays, and the bridge that hands them to NumPy inside tasks."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,11 @@ class Ragged:
         offsets = np.frombuffer(offsets, np.int64)[array.offset : array.offset + len(array) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def joined(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls.of_lengths(np.concatenate([part.values for part in parts]), lengths)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -54,10 +59,6 @@ class Ragged:
         lengths = self.lengths[rows]
         return Ragged.of_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
 
-    def extended(self, more: "Ragged") -> "Ragged":
-        offsets = np.concatenate([self.offsets, more.offsets[1:] + self.offsets[-1]])
-        return Ragged(np.concatenate([self.values, more.values]), offsets)
-
     def as_binary(self) -> pa.Array:
         """One binary value per row, holding its values as they lie in memory."""
         offsets = (self.offsets * self.values.itemsize).astype(np.int64)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.sources.tables import input_path
+from adloom.storage.workspace import Workspace
 
 _FRACTION_STEPS = 1 << 53
 _OVERDRAW = 1.25
@@ -16,6 +17,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as Parquet in the shared folder, which is smaller than a checkpoint and read by column."""
+    path = Workspace(rows.sparkSession).path("rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -107,7 +107,8 @@ def predicted_language(network: LanguageNetwork, text: Column | str = "text") ->
     whole = whole_text(text)
     predicted = text_function(lambda: network.predict, PREDICTION)(whole)
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return F.when(_has_letter(whole), predicted).otherwise(undetermined)
+    has_answer = _has_letter(whole) & F.lit(network.languages != (UNDETERMINED,))
+    return F.when(has_answer, predicted).otherwise(undetermined)
 
 
 def keep_identified(

@@ -23,6 +23,22 @@ from adloom.storage.workspace import materialize
 
 _MAX_SQUARED_LENGTH = float(1 << 62)
 
+# What ``embedding_neighbours`` returns, by brute force in DuckDB, for vectors of one length.
+BEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
 
 @dataclass(frozen=True)
 class Sharding:

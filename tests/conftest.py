@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     """A session that retries tasks, and whose time zone has daylight saving, which must not matter."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*,2]")
+        SparkSession.builder.master(f"local[{os.environ.get('TEST_CPUS', '*')},2]")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

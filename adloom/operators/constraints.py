@@ -12,6 +12,7 @@ However many suites there are, they share two scans: one for the metrics that ad
 one for those that count keys. Suites are settings, and their predicates are run as given.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -35,13 +36,11 @@ _KEY_KINDS = ("uniqueness", "distinct_count")
 _COUNT_KINDS = ("size", "distinct_count")
 KINDS = ("size", "completeness", "compliance", *_KEY_KINDS, *_STATISTICS)
 
-# What a predicate raises on a row that it cannot handle, as opposed to trouble with the cluster.
-_ROW_ERRORS = (
-    errors.ArithmeticException,
-    errors.ArrayIndexOutOfBoundsException,
-    errors.DateTimeException,
-    errors.IllegalArgumentException,
-    errors.SparkRuntimeException,
+_SPARK_ERRORS = (errors.PySparkException, Py4JJavaError)
+# How Spark reports trouble with the store or the cluster. A predicate can raise almost anything else.
+_CLUSTER_FAULT = re.compile(
+    r"FAILED_READ_FILE|java\.(io|net)\.\w*Exception|IOException|OutOfMemory|ExecutorLostFailure|FetchFailed"
+    r"|TaskKilled|SPARK_JOB_CANCELLED|was shut down|stopped SparkContext"
 )
 _CHECKS = schema_of(
     path=TEXT,
@@ -89,7 +88,7 @@ def plan_checks(facts: DataFrame, constraints: DataFrame) -> list[Check]:
         try:
             facts.where(F.expr(predicate))
             return [field.dataType for field in facts.select(F.expr(predicate)).schema] == [FLAG]
-        except errors.AnalysisException:
+        except _SPARK_ERRORS:
             return False
 
     def metric_of(row: Row) -> Metric | None:
@@ -112,25 +111,39 @@ def plan_checks(facts: DataFrame, constraints: DataFrame) -> list[Check]:
 def isolating_faults(
     facts: DataFrame, checks: list[Check], run: Callable[[list[Check]], Outcome]
 ) -> Outcome:
-    """Run the checks together. If a predicate raises on some row, run the others without it."""
-
-    def raises(check: Check) -> bool:
-        if check.metric is None or check.metric.predicate is None:
-            return False
-        rows = facts.where(F.col("channel") == check.constraint.channel)
-        try:
-            rows.agg(F.count_if(check.metric.row_passes())).first()
-        except _ROW_ERRORS:
-            return True
-        return False
+    """Run the checks together. If a predicate raises, on some row or at once, run the others without it.
 
+    Faults of the store or the cluster are never blamed on a predicate, and are raised.
+    """
     try:
         return run(checks)
-    except (errors.PySparkException, Py4JJavaError):
-        sound = [replace(check, metric=None) if raises(check) else check for check in checks]
-        if sound == checks:
+    except _SPARK_ERRORS as error:
+        suspects = [check for check in checks if check.metric and check.metric.predicate is not None]
+        faulty = [] if _is_cluster_fault(error) else _raising(facts, suspects)
+        if not faulty:
+            raise
+    return run([replace(check, metric=None) if check in faulty else check for check in checks])
+
+
+def _raising(facts: DataFrame, suspects: list[Check]) -> list[Check]:
+    """The checks whose predicate raises, found by halving. A sound half costs one scan."""
+    if not suspects:
+        return []
+    tests = [F.count_if(F.when(scope, m.row_passes())) for m, scope in channels_by_metric(suspects).items()]
+    try:
+        facts.agg(*tests).first()
+        return []
+    except _SPARK_ERRORS as error:
+        if _is_cluster_fault(error):
             raise
-    return run(sound)
+    half = len(suspects) // 2
+    return _raising(facts, suspects[:half]) + _raising(facts, suspects[half:]) if half else suspects
+
+
+def _is_cluster_fault(error: Exception) -> bool:
+    """Judged by the error and its causes. The frames of their stack traces say nothing about that."""
+    lines = str(error).splitlines()
+    return any(_CLUSTER_FAULT.search(line) for line in lines if not line.lstrip().startswith("at "))
 
 
 def channels_by_metric(checks: Iterable[Check]) -> dict[Metric, Column]:

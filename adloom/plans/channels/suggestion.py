@@ -1,5 +1,6 @@
 """Learning a check suite from a channel's past rows, and trying it on newer ones."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,12 +12,16 @@ from adloom.functions.predicates import date_floor
 from adloom.operators.joins import join_summary
 from adloom.plans.channels.profile import MEASURES
 from adloom.schemas import TEXT
+from adloom.sinks.datasets import store_snapshot
 from adloom.sinks.files import write_files
 from adloom.sources.suites import SUITE_SUFFIX
 from adloom.sources.tables import read_input
 from adloom.storage.workspace import Workspace, materialize
 
+log = logging.getLogger(__name__)
+
 MAX_KNOWN_VALUES = 10
+SKIPPED = "_skipped_suites"
 
 _ID = "row_id"
 _NAME_BYTES = 255
@@ -101,7 +106,8 @@ def _value_counts(facts: DataFrame, columns: Sequence[str], test_from: date) ->
 def write_suites(facts: DataFrame, rules: DataFrame, test_from: date, folder: str) -> None:
     """Write the suggested rules that hold as one suite file per channel.
 
-    A channel gets none if no file name can stand for it, as with a name that has a dot or a slash.
+    No file name can stand for a channel whose name is very long or has a dot or a slash. Its suite
+    is logged, and stored as a row of the table ``SKIPPED`` in that folder instead.
     """
     key = ["channel", "column_name"]
     column, rule = F.col("column_name"), F.col("rule")
@@ -133,10 +139,13 @@ def write_suites(facts: DataFrame, rules: DataFrame, test_from: date, folder: st
     )
     constraints = F.sort_array(F.collect_list(F.when(F.col("holds"), constraint))).alias("constraints")
     path = F.concat("channel", F.lit(SUITE_SUFFIX))
-    nameable = rules.where(~F.col("channel").rlike(r"[./\x00]") & (F.octet_length(path) <= _NAME_BYTES))
-    suites = nameable.join(known, key, "left").groupBy("channel").agg(constraints)
-    content = F.to_json(F.struct("constraints"), {"pretty": "true"}).cast("binary")
-    write_files(suites.select(path.alias("path"), content.alias("content")), folder)
+    suites = rules.join(known, key, "left").groupBy("channel").agg(constraints)
+    files = materialize(suites.select("channel", F.to_json(F.struct("constraints"), {"pretty": "true"}).alias("suite")))
+    nameable = ~F.col("channel").rlike(r"[./\x00]") & (F.octet_length(path) <= _NAME_BYTES)
+    for (channel,) in store_snapshot(files.where(~nameable), f"{folder}/{SKIPPED}").select("channel").collect():
+        log.warning("no suite file can be named after the channel %r; see %s", channel, SKIPPED)
+    content = F.col("suite").cast("binary").alias("content")
+    write_files(files.where(nameable).select(path.alias("path"), content), folder)
 
 
 def learn_suites(facts: DataFrame, test_from: date, folder: str) -> DataFrame:

@@ -123,6 +123,37 @@ def test_a_predicate_that_raises_does_not_stop_the_others(spark, root):
     assert_same_rows(quarantined.select("channel", "broken"), [("a", "filled")])
 
 
+@pytest.mark.parametrize(
+    "predicate",
+    [
+        "date_format(report_date, 'YYYY-MM-dd') >= '2021-01-01'",
+        "campaign RLIKE '('",
+        r"campaign LIKE 'a\\b%c'",
+        "assert_true(clicks < 0) IS NULL",
+        "campaign RLIKE campaign",
+        "clicks >",
+    ],
+)
+def test_any_bad_predicate_fails_alone(spark, root, predicate):
+    facts = some_facts(spark, {"channel": "a", "clicks": 1, "campaign": "[", "report_date": date(2021, 1, 1)})
+    rules = {"before": "clicks = 1", "bad": predicate, "after": "clicks = 2"}
+    constraints = [{"name": n, "kind": "compliance", "predicate": p, "min": 1} for n, p in rules.items()]
+    suites = some_suites(spark, a=made_up.suite(*constraints))
+    expected = [("before", 1.0, "Success"), ("bad", None, "Failure"), ("after", 0.0, "Failure")]
+    for verdicts in (checks.run_suites(facts, suites, root), checks.check_days(facts, suites, f"{root}/days")):
+        assert_same_rows(verdicts.select("constraint_name", "metric", "constraint_status"), expected)
+    assert tuples(quarantine.split_rows(facts, suites, f"{root}/rows")[1].select("broken")) == [("after",)]
+
+
+def test_unreadable_facts_are_not_blamed_on_a_predicate(spark, tmp_path, root):
+    # A file that is corrupted on purpose.
+    (tmp_path / "facts.parquet").write_bytes(b"PAR1 made up")
+    facts = spark.read.schema(CHANNEL_FACTS).parquet(str(tmp_path / "facts.parquet"))
+    suite = made_up.suite({"name": "any", "kind": "compliance", "predicate": "clicks > 0", "min": 1})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        checks.run_suites(facts, some_suites(spark, a=suite), root)
+
+
 def test_run_from_a_folder_replaces_only_the_checked_channels(spark, tmp_path, root, caplog):
     folder = tmp_path / "suites"
     folder.mkdir()
@@ -186,9 +217,12 @@ def test_learned_suites_pass_on_the_rows_they_were_tested_on(spark, request, roo
     )
 
 
-def test_channel_that_cannot_be_a_file_name_gets_rules_but_no_suite(spark, root):
+def test_channel_that_cannot_be_a_file_name_is_reported_with_its_suite(spark, root, caplog):
     channels = ["audio", "a.b", "a/b", "a\x00b", "x" * 300]
     rows = [{"channel": name, "row_id": 1, "report_date": date(2021, 1, 1)} for name in channels]
     rules = suggestion.learn_suites(local_rows(spark, rows, CHANNEL_FACTS), date(2021, 3, 1), root)
     assert {row["channel"] for row in records(rules)} == set(channels)
-    assert set(files_below(root)) == {"audio.json"}
+    assert [name for name in files_below(root) if "/" not in name] == ["audio.json"]
+    skipped = dict(tuples(spark.read.parquet(f"{root}/{suggestion.SKIPPED}")))
+    assert skipped.keys() == set(channels[1:]) and "row_id_unique" in skipped["a.b"]
+    assert "'a/b'" in caplog.text

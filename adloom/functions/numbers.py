@@ -1,10 +1,14 @@
 """Numbers held as text, and sums that stay exact when they are merged."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adloom.schemas import COMMISSION_TOTAL
 
+SQUARES_SPLIT = 10**19
+
 _WHOLE = "decimal(38,0)"
 
 
@@ -31,39 +35,45 @@ def commission_total(amount: Column | str) -> Column:
 
 
 def power_sums(value: Column, copies: Column) -> list[Column]:
-    """Aggregates ``n``, ``total`` and ``squares`` of whole numbers that occur ``copies`` times.
+    """Aggregates ``n``, ``total``, ``squares`` and ``squares_high`` of numbers that occur ``copies`` times.
 
-    They are exact, so sums of them give the mean and spread of any union of groups.
+    They are exact, so sums of them give the mean and spread of any union of groups. The square of a
+    bigint has up to 38 digits, so its digits from ``SQUARES_SPLIT`` on are added up apart.
     """
-    number = value.cast("decimal(19,0)")
+    number, split = value.cast("decimal(19,0)"), F.lit(Decimal(SQUARES_SPLIT))
+    high = F.call_function("div", number * number, split).cast("decimal(19,0)")
     return [
         sum_or_zero(F.when(value.isNotNull(), copies)).alias("n"),
         sum_or_zero(number * copies).cast(_WHOLE).alias("total"),
-        sum_or_zero(number * number * copies).cast(_WHOLE).alias("squares"),
+        sum_or_zero(number * number % split * copies).cast(_WHOLE).alias("squares"),
+        sum_or_zero(high * copies).cast(_WHOLE).alias("squares_high"),
     ]
 
 
+def checksum(*columns: str) -> Column:
+    """An aggregate that tells bags of rows apart, whatever their order. Nulls count by their place."""
+    marked = [part for name in columns for part in (F.col(name), F.isnull(name))]
+    return sum_or_zero(F.xxhash64(*marked).cast("decimal(19,0)")).cast(_WHOLE)
+
+
 def mean_of(n: Column, total: Column) -> Column:
     """The mean from ``power_sums``; null without values."""
     return F.try_divide(total.cast("double"), n)
 
 
-def stddev_of(n: Column, total: Column, squares: Column) -> Column:
-    """The population standard deviation from ``power_sums``; null without values."""
-    exact = F.try_subtract(F.try_multiply(squares, n), F.try_multiply(total, total))
-    rounded = squares.cast("double") * n - F.pow(total, 2)
+def stddev_of(n: Column, total: Column, squares: Column, squares_high: Column) -> Column:
+    """The population standard deviation from ``power_sums``; null without values.
+
+    It is exact up to the final root as long as 38 digits suffice, and computed in doubles beyond.
+    """
+    whole = F.try_add(F.try_multiply(squares_high, F.lit(Decimal(SQUARES_SPLIT))), squares)
+    exact = F.try_subtract(F.try_multiply(whole, n), F.try_multiply(total, total))
+    rounded = (squares_high.cast("double") * float(SQUARES_SPLIT) + squares) * n - F.pow(total, 2)
     scatter = F.greatest(F.coalesce(exact.cast("double"), rounded), F.lit(0.0))
     return F.try_divide(F.sqrt(scatter), n)
 
 
 def moments(value: Column, copies: Column) -> list[Column]:
-    """Aggregates ``mean`` and ``stddev`` of whole numbers that occur ``copies`` times.
-
-    Unlike ``power_sums`` they cannot overflow: squares beyond 38 digits are summed as doubles.
-    """
-    number = value.cast("decimal(19,0)")
-    n, total = F.sum(F.when(value.isNotNull(), copies)), F.sum(number * copies)
-    exact = F.try_sum(F.try_multiply(number * number, copies))
-    rounded = F.sum(F.pow(value, 2) * copies)
-    stddev = F.when(rounded < 1e37, stddev_of(n, total, exact)).otherwise(stddev_of(n, total, rounded))
-    return [mean_of(n, total).alias("mean"), stddev.alias("stddev")]
+    """Aggregates ``mean`` and ``stddev`` of whole numbers that occur ``copies`` times."""
+    n, total, *squares = power_sums(value, copies)
+    return [mean_of(n, total).alias("mean"), stddev_of(n, total, *squares).alias("stddev")]

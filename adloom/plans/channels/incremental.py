@@ -1,50 +1,61 @@
 """Whole-table check metrics that each load brings up to date without reading the earlier loads.
 
-Two datasets hold the state. 'days' has each channel's sums per day of loading, which add up. 'ids'
-has how often each id was seen, which tells a later load whether it spoils an id that was unique.
+A load is the rows of one channel with one ``loaded_at``. Three datasets hold the state. 'loads' lists
+those applied. 'days' has each channel's sums per day of loading, which add up. 'ids' has how often
+each id was seen on each day, which tells another load whether it spoils an id that was unique.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from adloom.functions.numbers import mean_of, power_sums, stddev_of
-from adloom.operators.joins import narrow_to_keys
+from adloom.functions.numbers import checksum, mean_of, power_sums, stddev_of, sum_or_zero
+from adloom.operators.joins import join_summary, narrow_to_keys
 from adloom.schemas import BIGINT, DATE, TEXT, TIME, conform, schema_of
 from adloom.sinks.loads import append_load, finish_loads
 from adloom.sources.tables import read_dataset, read_input, union_frames
-from adloom.storage.workspace import Workspace, cached
+from adloom.storage.workspace import Workspace, cached, materialize
 
-_IDS = schema_of(channel=TEXT, row_id=BIGINT, copies=BIGINT)
+_LOAD = ["channel", "loaded_at"]
+_WHOLE = DecimalType(38, 0)
+_LOADS = schema_of(channel=TEXT, loaded_at=TIME, checksum=_WHOLE)
+_IDS = schema_of(channel=TEXT, row_id=BIGINT, load_date=DATE, copies=BIGINT)
 _DAYS = schema_of(
     channel=TEXT,
     load_date=DATE,
-    loaded_until=TIME,
     row_count=BIGINT,
     with_campaign=BIGINT,
     unique_change=BIGINT,
     spend_min=BIGINT,
     spend_max=BIGINT,
     n=BIGINT,
-    total=DecimalType(38, 0),
-    squares=DecimalType(38, 0),
+    total=_WHOLE,
+    squares=_WHOLE,
+    squares_high=_WHOLE,
 )
 
 
 def apply_loads(facts: DataFrame, root: str) -> None:
-    """Add the rows that arrived after the last one in the state, so a repeated load counts once."""
+    """Add the loads that the state lacks, in any order. A repeated load counts once.
+
+    One that comes again with other rows is refused, as nothing tells which of them are counted.
+    """
     spark = facts.sparkSession
     finish_loads(spark, root)
-    (applied_until,) = (
-        read_dataset(spark, f"{root}/days", _DAYS).agg(F.max("loaded_until").cast(TEXT)).first()
-    )
-    fresh = facts if applied_until is None else facts.where(F.col("loaded_at") > applied_until)
-    fresh = fresh.withColumn("load_date", F.to_date("loaded_at"))
-    if fresh.isEmpty():
+    applied = read_dataset(spark, f"{root}/loads", _LOADS).withColumnRenamed("checksum", "applied")
+    given = facts.groupBy(*_LOAD).agg(checksum("row_id", "campaign", "spend_cents").alias("checksum"))
+    loads = materialize(given.join(applied, _LOAD, "left"))
+    changed = F.max(F.when(F.col("checksum") != F.col("applied"), F.concat_ws(" at ", *_LOAD)))
+    total, known, example = loads.agg(F.count("*"), F.count("applied"), changed).first()
+    if example is not None:
+        raise ValueError(f"the load of {example} was applied before with other rows")
+    if known == total:
         return
 
+    new = loads.where(F.isnull("applied"))
+    fresh = join_summary(facts, new.select(*_LOAD), _LOAD, "left_semi") if known else facts
+    fresh = fresh.withColumn("load_date", F.to_date("loaded_at"))
     sums = fresh.groupBy("channel", "load_date").agg(
-        F.max("loaded_at").alias("loaded_until"),
         F.count("*").alias("row_count"),
         F.count("campaign").alias("with_campaign"),
         F.min("spend_cents").alias("spend_min"),
@@ -54,29 +65,37 @@ def apply_loads(facts: DataFrame, root: str) -> None:
     arrivals = fresh.groupBy("channel", "row_id", "load_date").agg(F.count("*").alias("copies"))
     with cached(arrivals):
         seen = read_dataset(spark, f"{root}/ids", _IDS)
-        if applied_until is not None:
+        if not seen.isEmpty():
             seen = narrow_to_keys(seen, arrivals.select("channel", "row_id"), null_safe=True)
-        days = sums.join(_unique_changes(arrivals, seen), ["channel", "load_date"])
-        append_load(spark, root, {"days": conform(days, _DAYS), "ids": conform(arrivals, _IDS)})
+        days = union_frames([sums, _unique_changes(arrivals, seen)], _DAYS)
+        append_load(spark, root, {"days": days, "ids": conform(arrivals, _IDS), "loads": conform(new, _LOADS)})
 
 
 def _unique_changes(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
-    """Per channel and day: the ids that became unique, less those that ceased to be."""
-    in_order = Window.partitionBy("channel", "row_id").orderBy(F.asc_nulls_first("load_date"))
-    after = F.sum("copies").over(in_order)
-    change = (after == 1).cast("int") - (after - F.col("copies") == 1).cast("int")
-    changes = union_frames([arrivals, seen]).withColumn("change", change)
+    """Per channel and day: by how much the arrivals alter the day's change in unique ids.
+
+    A late load also alters later days, on which an id that it holds had seemed to be new.
+    """
+    both = union_frames([arrivals, seen.withColumn("old", F.col("copies"))])
+    by_id = both.repartition("channel", "row_id").groupBy("channel", "row_id", "load_date")
+    counts = by_id.agg(F.sum("copies").alias("all"), sum_or_zero("old").alias("old"))
+
+    def change(copies: str) -> Column:
+        after = F.sum(copies).over(Window.partitionBy("channel", "row_id").orderBy("load_date"))
+        return (after == 1).cast("int") - (after - F.col(copies) == 1).cast("int")
+
+    changes = counts.withColumn("change", change("all") - change("old"))
     return changes.groupBy("channel", "load_date").agg(F.sum("change").alias("unique_change"))
 
 
 def running_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per channel and day of loading: the metrics of all its rows loaded up to then."""
     so_far = Window.partitionBy("channel").orderBy("load_date")
-    rows, with_campaign, unique, n, total, squares = (
+    rows, with_campaign, unique, n, total, *squares = (
         F.sum(name).over(so_far)
-        for name in ("row_count", "with_campaign", "unique_change", "n", "total", "squares")
+        for name in ("row_count", "with_campaign", "unique_change", "n", "total", "squares", "squares_high")
     )
-    # A day that took several runs has several rows. The window gives them all the same values.
+    # A day has several rows. The window gives them all the same values.
     return (
         read_dataset(spark, f"{root}/days", _DAYS)
         .select(
@@ -88,7 +107,7 @@ def running_metrics(spark: SparkSession, root: str) -> DataFrame:
             F.min("spend_min").over(so_far).alias("spend_min"),
             F.max("spend_max").over(so_far).alias("spend_max"),
             mean_of(n, total).alias("spend_mean"),
-            stddev_of(n, total, squares).alias("spend_stddev"),
+            stddev_of(n, total, *squares).alias("spend_stddev"),
         )
         .distinct()
     )

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.functions.numbers import mean_of, power_sums, stddev_of
+from adloom.functions.numbers import SQUARES_SPLIT, mean_of, power_sums, stddev_of
 from adloom.operators.joins import join_summary
 from adloom.schemas import BIGINT, INT, TEXT, schema_of
 from adloom.sources.tables import local_rows, read_input
@@ -34,7 +34,7 @@ def spend_bounds(facts: DataFrame, deviations: int = 4) -> DataFrame:
         limits |= narrower
         changing = kept_within(narrower.values(), "inner")
 
-    n, total, squares = F.col("n"), F.col("total"), F.col("squares")
+    n, total = F.col("n"), F.col("total")
     return kept_within(limits.values(), "left").select(
         "channel",
         F.coalesce("rounds", F.lit(0)).alias("rounds"),
@@ -43,7 +43,7 @@ def spend_bounds(facts: DataFrame, deviations: int = 4) -> DataFrame:
         "low_cents",
         "high_cents",
         mean_of(n, total).alias("mean"),
-        stddev_of(n, total, squares).alias("stddev"),
+        stddev_of(n, total, F.col("squares"), F.col("squares_high")).alias("stddev"),
     )
 
 
@@ -66,7 +66,8 @@ def _narrower_limits(channels: list[Row], deviations: int) -> dict[str, dict]:
     """
     limits = {}
     for kept in channels:
-        n, total, squares = kept.n, int(kept.total), int(kept.squares)
+        n, total = kept.n, int(kept.total)
+        squares = int(kept.squares_high) * SQUARES_SPLIT + int(kept.squares)
         reach = math.isqrt(deviations**2 * (n * squares - total**2))
         lowest = max(kept.low_cents, -((reach - total) // n))
         highest = min(kept.high_cents, (total + reach) // n)

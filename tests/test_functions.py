@@ -92,7 +92,7 @@ def test_money_is_exact_or_null(spark, either_mode):
 
 def test_spread_of_large_equal_numbers_is_zero(spark):
     sums = spark.range(1).agg(*numbers.power_sums(F.lit(10**12 + 1), F.lit(10**6)))
-    spread = numbers.stddev_of(F.col("n"), F.col("total"), F.col("squares"))
+    spread = numbers.stddev_of(F.col("n"), F.col("total"), F.col("squares"), F.col("squares_high"))
     assert sums.select(spread).first()[0] == 0
 
 

@@ -169,3 +169,14 @@ def test_metrics_continue_from_their_state(spark, awkward_dir, root):
         incremental.apply_loads(facts.where(arrived >= "2021-02-15"), root)
     statement = Path(incremental.__file__).with_name("channel_incremental_metrics.sql")
     assert_matches_sql(incremental.running_metrics(spark, root), statement, awkward_dir)
+
+
+def test_metrics_take_loads_in_any_order_and_refuse_an_altered_one(spark, awkward_dir, root):
+    facts = read_input(spark, awkward_dir, "channel_facts")
+    late = F.col("loaded_at") >= "2021-02-15"
+    for part in (late & (F.col("channel") == "audio"), late, ~late):
+        incremental.apply_loads(facts.where(part), root)
+    with pytest.raises(ValueError, match="applied before with other rows"):
+        incremental.apply_loads(facts.union(facts), root)
+    statement = Path(incremental.__file__).with_name("channel_incremental_metrics.sql")
+    assert_matches_sql(incremental.running_metrics(spark, root), statement, awkward_dir)

@@ -52,3 +52,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 def epoch_seconds(time: Column) -> Column:
     """The whole seconds from the start of 1970 to ``time``, rounded down."""
     return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time)
+
+
+def epoch_microseconds(time: Column) -> Column:
+    """The microseconds from the start of 1970 to ``time``."""
+    since_1970 = time - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (since_1970.cast("decimal(20,6)") * 1_000_000).cast("bigint")

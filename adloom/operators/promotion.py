@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adloom.functions.predicates import all_present, allow_list
 from adloom.operators.joins import join_skewed, join_summary
 from adloom.schemas import conform
-from adloom.sinks.datasets import finish_rewrite, retire_day, rewrite_partitions
+from adloom.sinks.datasets import finish_rewrite, retire_partition, rewrite_partitions
 from adloom.sinks.tables import Table
 from adloom.sources.tables import read_dataset, union_frames
 
@@ -74,7 +74,7 @@ def upsert_lake(staging: DataFrame, root: str, keys: Sequence[str], day_column:
         rewrite_partitions(upsert(touched, staging, keys), root, [day_column])
     for day, rows in rows_after.items():
         if rows == 0:
-            retire_day(spark, root, day_column, day)
+            retire_partition(spark, root, day_column, day)
     return list(rows_after)
 
 

@@ -2,14 +2,20 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from adloom.functions.dates import epoch_microseconds
+from adloom.functions.numbers import checksum
 from adloom.functions.predicates import all_present
 from adloom.operators.joins import join_summary
+from adloom.operators.versions import greatest_per_key
 from adloom.schemas import ACTION_HISTORY, BIGINT, FLAG, TIME, schema_of
+from adloom.sinks.datasets import retire_partition, write_partitions
 from adloom.sinks.loads import append_load, finish_loads
 from adloom.sources.tables import read_dataset, read_input
+from adloom.storage.folders import Folders
 from adloom.storage.workspace import Workspace, materialize
 
 VERDICTS = schema_of(
@@ -20,6 +26,9 @@ VERDICTS = schema_of(
     timely_rows=BIGINT,
     passed=FLAG,
 )
+PUBLISHED, QUARANTINE = "published", "quarantine"
+
+_JUDGED = schema_of(VERDICTS, checksum=DecimalType(38, 0))
 
 
 @dataclass(frozen=True)
@@ -57,30 +66,61 @@ def check_batches(history: DataFrame, limits: GateLimits = GateLimits()) -> Data
 
 
 def gate_batches(history: DataFrame, root: str, limits: GateLimits = GateLimits()) -> None:
-    """Add the batches not judged before to 'published' or 'quarantine', and their 'verdicts'."""
+    """Store each new batch whole in 'published' or 'quarantine', and then add its verdict.
+
+    A batch that has grown since its verdict is judged again and replaced, so it may change sides. One
+    that comes without some of its stored rows is refused, since replacing it would lose them.
+    """
     spark = history.sparkSession
     finish_loads(spark, root)
-    judged = read_dataset(spark, f"{root}/verdicts", VERDICTS)
-    verdicts = materialize(check_batches(history, limits).join(judged, "exported_at", "left_anti"))
+    sums = history.groupBy("exported_at").agg(checksum(*ACTION_HISTORY.names).alias("checksum"))
+    judged = _verdicts(spark, root)
+    due = sums.join(judged.select("exported_at", "checksum"), ["exported_at", "checksum"], "left_anti")
+    verdicts = materialize(check_batches(history, limits).join(due, "exported_at"))
     if verdicts.isEmpty():
         return
     routed = join_summary(history, verdicts.select("exported_at", "passed"), ["exported_at"], "inner")
-    outputs = {
-        "published": routed.where(F.col("passed")).drop("passed"),
-        "quarantine": routed.where(~F.col("passed")).drop("passed"),
-        "verdicts": verdicts,
-    }
-    append_load(spark, root, outputs)
+    routed = routed.withColumn("batch", _batch())
+    present = {name.rpartition("=")[2] for name in Folders(spark).glob(f"{root}/*/batch=*")}
+    outcomes = verdicts.select(_batch(), "passed").collect()
+    again = {batch: passed for batch, passed in outcomes if str(batch) in present}
+    for table in (PUBLISHED, QUARANTINE) if again else ():
+        stored = _stored(spark, root, table).where(F.col("batch").isin(*again))
+        if not stored.exceptAll(routed.select(*stored.columns)).isEmpty():
+            raise ValueError("a batch that was judged before has come again without some of its rows")
+    for table, passed in ((PUBLISHED, True), (QUARANTINE, False)):
+        write_partitions(routed.where(F.col("passed") == passed).drop("passed"), f"{root}/{table}", ["batch"])
+    for batch, passed in again.items():
+        retire_partition(spark, f"{root}/{QUARANTINE if passed else PUBLISHED}", "batch", batch)
+    append_load(spark, root, {"verdicts": verdicts})
+
+
+def gated_rows(spark: SparkSession, root: str, table: str = PUBLISHED) -> DataFrame:
+    """The rows that passed the gate, or those in its quarantine."""
+    return _stored(spark, root, table).drop("batch")
 
 
 def gate_report(spark: SparkSession, root: str) -> DataFrame:
     """Each batch's verdict beside the number of its rows that the published table holds."""
-    published = read_dataset(spark, f"{root}/published", ACTION_HISTORY)
-    counts = published.groupBy("exported_at").agg(F.count("*").alias("published_rows"))
-    verdicts = read_dataset(spark, f"{root}/verdicts", VERDICTS)
+    counts = gated_rows(spark, root).groupBy("exported_at").agg(F.count("*").alias("published_rows"))
+    verdicts = _verdicts(spark, root).drop("checksum")
     return verdicts.join(counts, "exported_at", "left").fillna({"published_rows": 0})
 
 
+def _batch() -> Column:
+    """The name of a batch's folder: the microseconds from the start of 1970 to its export."""
+    return epoch_microseconds(F.col("exported_at")).alias("batch")
+
+
+def _stored(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return read_dataset(spark, f"{root}/{table}", schema_of(ACTION_HISTORY, batch=BIGINT))
+
+
+def _verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The latest verdict on each batch, which is that on the most rows."""
+    return greatest_per_key(read_dataset(spark, f"{root}/verdicts", _JUDGED), ["exported_at"], ["row_count"])
+
+
 def action_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every export of the vendor's history through the gate, and report on each."""
     root = Workspace(spark).root

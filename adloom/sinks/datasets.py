@@ -76,11 +76,16 @@ def finish_rewrite(spark: SparkSession, target: str) -> None:
         folders.rename(marker, f"{saved}/_applied")
 
 
-def retire_day(spark: SparkSession, target: str, day_column: str, day: date | None) -> None:
-    """Take a day out of a lake, as no write replaces a day by nothing. It is kept in '_retired'."""
-    value = _NULL_PARTITION if day is None else day
-    kept_at = f"{target}/_retired/{value}-{uuid.uuid4().hex}"
-    Folders(spark).rename(f"{target}/{day_column}={value}", kept_at)
+def retire_partition(spark: SparkSession, target: str, column: str, value: date | int | None) -> None:
+    """Take a partition out, if it is there, as no write replaces one by nothing. It is kept in '_retired'."""
+    folders, name = Folders(spark), partition_folder(column, value)
+    if folders.exists(f"{target}/{name}"):
+        folders.rename(f"{target}/{name}", f"{target}/_retired/{name}-{uuid.uuid4().hex}")
+
+
+def partition_folder(column: str, value: date | int | None) -> str:
+    """The name that Spark gives the folder of a partition."""
+    return f"{column}={_NULL_PARTITION if value is None else value}"
 
 
 def _overwrite_partitions(rows: DataFrame, target: str, partition_cols: Sequence[str]) -> None:

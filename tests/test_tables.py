@@ -257,7 +257,26 @@ def test_gate_stores_each_batch_whole_and_once(spark, sample_dir, root):
     gate.gate_batches(history.where(F.col("exported_at") < "2021-02-01"), root)
     for _ in range(2):
         gate.gate_batches(history, root)
-    published, held = (spark.read.parquet(f"{root}/{name}") for name in ("published", "quarantine"))
+    published, held = (gate.gated_rows(spark, root, name) for name in (gate.PUBLISHED, gate.QUARANTINE))
     assert_same_rows(published.union(held), tuples(history))
     assert published.join(held, "exported_at", "left_semi").isEmpty()
-    assert_same_rows(spark.read.parquet(f"{root}/verdicts"), tuples(gate.check_batches(history)))
+    verdicts = spark.read.parquet(f"{root}/verdicts").drop("checksum")
+    assert_same_rows(verdicts, tuples(gate.check_batches(history)))
+
+
+def exported(spark, *ids, time=datetime(2021, 1, 5)):
+    rows = [{"action_id": n, "action_ts": time, "exported_at": time} for n in ids]
+    return local_rows(spark, rows, ACTION_HISTORY)
+
+
+def test_gate_judges_a_grown_batch_again_and_refuses_a_shrunken_one(spark, root):
+    gate.gate_batches(exported(spark, 1, 2), root)
+    assert gate.gated_rows(spark, root).count() == 2
+    grown = exported(spark, 1, 2, 2, None)
+    with stopping(Folders, "rename", "/_retired/"):
+        gate.gate_batches(grown, root)
+    gate.gate_batches(grown, root)
+    assert_same_rows(gate.gated_rows(spark, root, gate.QUARANTINE), tuples(grown))
+    assert [row[1:] for row in tuples(gate.gate_report(spark, root))] == [(4, 3, 1, 4, False, 0)]
+    with pytest.raises(ValueError, match="without some of its rows"):
+        gate.gate_batches(exported(spark, 7, 8, 9, 10), root)

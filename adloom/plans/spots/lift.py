@@ -10,6 +10,9 @@ Actions and airings are both reduced to the clock first. The fit and the joins t
 markets and minutes, and no airing is ever paired with an action.
 """
 
+import logging
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +27,9 @@ from adloom.operators.versions import latest_versions
 from adloom.sources.tables import read_input, union_frames
 from adloom.storage.workspace import materialize
 
-HORIZON_MINUTES = 30
-DECAY_MINUTES = (1, 2, 3, 4, 6, 8, 12)
+log = logging.getLogger(__name__)
+
+DECAY_MINUTES = (1, 2, 3, 4, 6, 8)
 
 _MINUTES_PER_DAY = 24 * 60
 
@@ -38,20 +42,37 @@ class Response:
     decay_minutes: int
 
 
-def estimate_lift(spot_history: DataFrame, action_history: DataFrame) -> DataFrame:
+def estimate_lift(
+    spot_history: DataFrame,
+    action_history: DataFrame,
+    decays: Sequence[int] = DECAY_MINUTES,
+    horizon_in_decays: int = 5,
+) -> DataFrame:
     """Per airing: ``lift``, the actions it is credited with, and ``expected_lift`` for its audience.
 
     ``overlap_share`` is the part of the response expected in its minutes that belongs to other
     airings, and ``decay_minutes`` the fitted speed. An unknown audience counts as an average one.
+
+    The ``decays`` are tried first. As long as the slowest fits best, slower ones are tried, until the
+    response would outlast a day and so blend into the baseline; that is logged. It is followed for
+    ``horizon_in_decays`` times the slowest decay, by default to within 1% of its end.
     """
     airings = materialize(_airings(spot_history))
     days = airings.select(F.floor(F.col("second") / 60 / _MINUTES_PER_DAY).alias("day")).distinct()
-    reached = _minutes_reached(airings)
-    minutes = materialize(_market_minutes(reached, action_history, days))
-
     minutes_per_hour = 60 * max(days.count(), 1)
-    hours = materialize(_market_hours(minutes))
-    response = _fit(hours, minutes_per_hour)
+    actions, decays = materialize(_actions_per_minute(action_history)), sorted(decays)
+    while True:
+        reached = _minutes_reached(airings, horizon_in_decays * decays[-1])
+        minutes = materialize(_market_minutes(reached, actions, days, decays))
+        hours = materialize(_market_hours(minutes, decays))
+        response = _fit(hours, minutes_per_hour, decays)
+        if response.decay_minutes < decays[-1] or not response.per_viewer:
+            break
+        if horizon_in_decays * decays[-1] >= _MINUTES_PER_DAY:
+            log.warning("the response may be slower than the fitted decay of %d minutes", decays[-1])
+            break
+        decays = sorted({*decays[-2:], *[math.ceil(decays[-1] * 1.25**step) for step in range(1, 8)]})
+
     exposure = F.col(f"exposure_{response.decay_minutes}")
     baseline = (F.col("actions") - response.per_viewer * exposure) / minutes_per_hour
     baselines = hours.select("market", "hour", F.greatest(baseline, F.lit(0.0)).alias("baseline"))
@@ -105,14 +126,14 @@ def _airings(spot_history: DataFrame) -> DataFrame:
     )
 
 
-def _minutes_reached(airings: DataFrame) -> DataFrame:
+def _minutes_reached(airings: DataFrame, horizon_minutes: int) -> DataFrame:
     """A row per market, airing time and minute within the horizon after it.
 
     Spark sizes tasks and broadcasts by the rows before they multiply, so neither is left to it.
     """
     pulses = airings.groupBy("market", "second").agg(F.sum("viewers").alias("viewers"))
     first = F.floor(F.col("second") / 60)
-    minute = F.explode(F.sequence(first, first + HORIZON_MINUTES))
+    minute = F.explode(F.sequence(first, first + horizon_minutes))
     by_hour = spread(pulses, "market", F.floor(first / 60))
     return by_hour.withColumn("minute", minute).hint("merge")
 
@@ -124,15 +145,19 @@ def _response_share(decay_minutes: int) -> Column:
     return still_to_come - F.exp(-(elapsed + 1) / decay_minutes)
 
 
-def _market_minutes(reached: DataFrame, action_history: DataFrame, days: DataFrame) -> DataFrame:
-    """Actions and responding viewers per market and minute, on the days that had any airing."""
+def _actions_per_minute(action_history: DataFrame) -> DataFrame:
     timed = action_history.select("action_id", "action_ts", "market", "exported_at")
     actions = latest_versions(timed, "action_id").where(all_present("action_ts", "market"))
     minute = F.floor(epoch_seconds(F.col("action_ts")) / 60).alias("minute")
-    exposures = {f"exposure_{d}": F.col("viewers") * _response_share(d) for d in DECAY_MINUTES}
-    events = union_frames(
-        [actions.select(_market(), minute, F.lit(1).alias("actions")), reached.withColumns(exposures)]
-    )
+    return actions.groupBy(_market(), minute).agg(F.count("*").alias("actions"))
+
+
+def _market_minutes(
+    reached: DataFrame, actions: DataFrame, days: DataFrame, decays: Sequence[int]
+) -> DataFrame:
+    """Actions and responding viewers per market and minute, on the days that had any airing."""
+    exposures = {f"exposure_{d}": F.col("viewers") * _response_share(d) for d in decays}
+    events = union_frames([actions, reached.withColumns(exposures)])
     sums = [sum_or_zero(name).alias(name) for name in ("actions", *exposures)]
     clock = {
         "day": F.floor(F.col("minute") / _MINUTES_PER_DAY),
@@ -142,10 +167,10 @@ def _market_minutes(reached: DataFrame, action_history: DataFrame, days: DataFra
     return join_summary(minutes, days, ["day"], "left_semi")
 
 
-def _market_hours(minutes: DataFrame) -> DataFrame:
+def _market_hours(minutes: DataFrame, decays: Sequence[int]) -> DataFrame:
     """The sums that least squares needs, per market and hour of the day."""
     sums = [F.sum("actions").alias("actions")]
-    for decay in DECAY_MINUTES:
+    for decay in decays:
         exposure = F.col(f"exposure_{decay}")
         sums += [
             F.sum(exposure).alias(f"exposure_{decay}"),
@@ -155,16 +180,16 @@ def _market_hours(minutes: DataFrame) -> DataFrame:
     return minutes.groupBy("market", "hour").agg(*sums)
 
 
-def _fit(hours: DataFrame, minutes_per_hour: int) -> Response:
+def _fit(hours: DataFrame, minutes_per_hour: int, decays: Sequence[int]) -> Response:
     """The decay that explains most of how minutes differ within a market and hour, and its slope."""
     moments = []
-    for decay in DECAY_MINUTES:
+    for decay in decays:
         mean = F.col(f"exposure_{decay}") / minutes_per_hour
         scatter = F.sum(F.col(f"squares_{decay}") - mean * F.col(f"exposure_{decay}"))
         joint = F.sum(F.col(f"products_{decay}") - mean * F.col("actions"))
         moments.append(F.struct(scatter.alias("scatter"), joint.alias("joint")))
-    best, most_explained = Response(0.0, DECAY_MINUTES[0]), 0.0
-    for decay, (scatter, joint) in zip(DECAY_MINUTES, hours.agg(*moments).first()):
+    best, most_explained = Response(0.0, decays[0]), 0.0
+    for decay, (scatter, joint) in zip(decays, hours.agg(*moments).first()):
         if scatter and joint > 0 and joint * joint / scatter > most_explained:
             best, most_explained = Response(joint / scatter, decay), joint * joint / scatter
     return best

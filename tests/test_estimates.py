@@ -159,6 +159,20 @@ def test_lift_recovers_a_planted_response(spark):
     assert all(row["overlap_share"] > 0.15 for row in estimates if row["spot_id"] >= 60)
 
 
+def test_lift_recovers_a_slow_response(spark):
+    """Made-up airings that cause 6,000 actions with a decay of 25 minutes."""
+    dice, start = random.Random(4), datetime(2021, 1, 1)
+    times = [start + timedelta(minutes=dice.uniform(0, 14_000)) for _ in range(60)]
+    spots = [{"spot_id": n, "aired_at": time, "market": "M01"} for n, time in enumerate(times)]
+    moments = [start + timedelta(minutes=dice.uniform(0, 14_400)) for _ in range(8_000)]
+    moments += [time + timedelta(minutes=dice.expovariate(1 / 25)) for time in times for _ in range(100)]
+    actions = [{"action_id": n, "action_ts": time, "market": "M01"} for n, time in enumerate(moments)]
+    history = local_rows(spark, spots, SPOT_HISTORY), local_rows(spark, actions, ACTION_HISTORY)
+    estimates = records(lift.estimate_lift(*history))
+    assert estimates[0]["decay_minutes"] == pytest.approx(25, rel=0.1)
+    assert sum(row["lift"] for row in estimates) == pytest.approx(6_000, rel=0.1)
+
+
 def test_lift_agrees_with_the_credit_that_it_never_sees(spark, sample_dir):
     credit_sql = "SELECT spot_id, count(DISTINCT action_id) FROM action_history GROUP BY spot_id"
     credited = dict(run_sql(credit_sql, sample_dir)[1])

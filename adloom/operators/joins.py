@@ -21,15 +21,21 @@ _SALT = "_salt"
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: bool = False,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Join on ``keys``, spreading the rows of hot keys over all tasks.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. ``lookup`` should have few rows per key;
     those of hot keys are copied to every task. The result has the columns of ``rows`` followed by
-    the other columns of ``lookup``.
+    the other columns of ``lookup``. A caller that has the ``hot_keys`` of ``rows``, or of the table
+    that they come from, passes them as ``hot`` and so saves a pass over the rows.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return _join(rows, lookup, keys, how, null_safe)
     salted = _scatter(rows, key_hash(rows, keys).isin(hot))
@@ -37,9 +43,12 @@ def join_skewed(
     return _join(salted, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_left: list[int] | None = None
+) -> DataFrame:
     """An inner join whose keys may be hot on either side."""
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys, typed_like=left)
+    hot_left = hot_keys(left, keys) if hot_left is None else hot_left
+    hot_right = hot_keys(right, keys, typed_like=left)
     hashed = key_hash(left, keys)
     joined_on = list(keys)
     if hot_left:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.predicates import all_present, is_unmatched
-from adloom.operators.joins import join_many_to_many, join_skewed
+from adloom.operators.joins import hot_keys, join_many_to_many, join_skewed
 from adloom.sources.tables import union_frames
 
 ORDER_KEY = ("order_id",)
@@ -21,9 +21,11 @@ def sent_keys(ledger: DataFrame, keys: Sequence[str] = ORDER_KEY) -> DataFrame:
     return ledger.where(all_present(*keys)).select(*keys).distinct()
 
 
-def exclude_sent(feed: DataFrame, ledger: DataFrame, keys: Sequence[str] = ORDER_KEY) -> DataFrame:
+def exclude_sent(
+    feed: DataFrame, ledger: DataFrame, keys: Sequence[str] = ORDER_KEY, hot: list[int] | None = None
+) -> DataFrame:
     """The feed rows whose key is not in the ledger. Repeated feed rows stay repeated."""
-    return join_skewed(feed, sent_keys(ledger, keys), keys, "left_anti")
+    return join_skewed(feed, sent_keys(ledger, keys), keys, "left_anti", hot=hot)
 
 
 def flag_sent(feed: DataFrame, ledger: DataFrame, keys: Sequence[str] = ORDER_KEY) -> DataFrame:
@@ -41,8 +43,9 @@ def match_ledger(feed: DataFrame, ledger: DataFrame, keys: Sequence[str] = ORDER
     """
     prefixed = {name: f"ledger_{name}" for name in ledger.columns if name not in keys}
     entries = ledger.where(all_present(*keys)).withColumnsRenamed(prefixed)
-    matches = join_many_to_many(feed.where(all_present(*keys)), entries, keys)
-    misses = exclude_sent(feed, ledger, keys)
+    hot = hot_keys(feed, keys)
+    matches = join_many_to_many(feed.where(all_present(*keys)), entries, keys, hot)
+    misses = exclude_sent(feed, ledger, keys, hot)
     both = union_frames(
         [matches.withColumn("was_sent", F.lit(True)), misses.withColumn("was_sent", F.lit(False))]
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.delimited import trim_blanks
-from adloom.operators.joins import join_skewed
+from adloom.operators.joins import hot_keys, join_skewed
 from adloom.operators.ledger import ORDER_KEY, exclude_sent, sent_keys
 from adloom.plans.bonus.selection import (
     AMOUNT,
@@ -28,7 +28,8 @@ def near_misses(feed: DataFrame, ledger: DataFrame, partner: Partner = Partner()
     unsent = exclude_sent(rows, ledger).select("*", plain_id)
     only_blanks = trim_blanks(F.col("order_id")) == trim_blanks(F.col("sent_as"))
     difference = F.when(only_blanks, "blanks").otherwise("case").alias("difference")
-    matched = join_skewed(unsent, spellings, ["plain_id"], "inner")
+    hot = hot_keys(rows.select(plain_id), ["plain_id"])
+    matched = join_skewed(unsent, spellings, ["plain_id"], "inner", hot=hot)
     return matched.select(*TRACE_COLUMNS, "sent_as", difference)
 
 
@@ -36,14 +37,15 @@ def withheld_rows(feed: DataFrame, ledger: DataFrame, partner: Partner = Partner
     """Rows posted after the last date under which their order was sent. No export sends them.
 
     A 'reversal' among them is money that the partner keeps, and an 'addition' money that it lacks.
+    Where the ledger has no readable date for an order, any of its rows may be such a row. They are
+    all listed as 'undated_order', with a null ``last_sent_date``.
     """
-    dated = ledger.where(F.isnotnull("order_id") & posting_day().isNotNull())
-    last_sent = dated.groupBy("order_id").agg(F.max(posting_day()).alias("last_sent_date"))
-    rows = eligible(feed, partner).select(*TRACE_COLUMNS)
-    later = join_skewed(rows, last_sent, ORDER_KEY, "inner").where(
-        posting_day() > F.col("last_sent_date")
-    )
-    return later.withColumn("kind", F.when(F.col(AMOUNT) < 0, "reversal").otherwise("addition"))
+    entries = ledger.where(F.isnotnull("order_id"))
+    last_sent = entries.groupBy("order_id").agg(F.max(posting_day()).alias("last_sent_date"))
+    rows, undated = eligible(feed, partner).select(*TRACE_COLUMNS), F.isnull("last_sent_date")
+    sent = join_skewed(rows, last_sent, ORDER_KEY, "inner")
+    kind = F.when(undated, "undated_order").when(F.col(AMOUNT) < 0, "reversal").otherwise("addition")
+    return sent.where(undated | (posting_day() > F.col("last_sent_date"))).withColumn("kind", kind)
 
 
 def bonus_near_miss_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.dates import format_date, hour_start, shift_days
+from adloom.functions.dates import format_date, shift_days
 from adloom.functions.predicates import all_present
 from adloom.operators.constraints import FAILURE
-from adloom.operators.ordered import accumulate
 from adloom.plans.channels.results import select_channels, stored_results
 from adloom.storage.workspace import materialize
 
@@ -24,19 +23,12 @@ def _runs(results: DataFrame) -> DataFrame:
 def failure_streaks(results: DataFrame) -> DataFrame:
     """One row per unbroken sequence of failing runs of a constraint on a dataset.
 
-    The runs of a streak are those that share the same next good run.
+    The runs of a streak are those that share the same next good run. Results are reduced to runs
+    before they are shuffled, so a series has a row per run of its check, however many it stored.
     """
     time = F.col("checked_at")
-    followed = accumulate(
-        _runs(results),
-        "recovered_at",
-        "min",
-        F.when(~F.col("failed"), time),
-        keys=_SERIES,
-        order="checked_at",
-        block=hour_start(time),
-        backwards=True,
-    )
+    later = Window.partitionBy(*_SERIES).orderBy(time.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    followed = _runs(results).withColumn("recovered_at", F.min(F.when(~F.col("failed"), time)).over(later))
     streaks = followed.where("failed").groupBy(*_SERIES, "recovered_at")
     return streaks.agg(
         F.min(time).alias("first_failed_at"),

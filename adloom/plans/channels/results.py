@@ -12,7 +12,7 @@ from adloom.functions.predicates import allow_list
 from adloom.operators.constraints import FAILURE
 from adloom.schemas import CHECK_RESULT_FILE, TEXT, schema_of
 from adloom.sinks.datasets import write_snapshot
-from adloom.sources.suites import parse_suites
+from adloom.sources.suites import load_suites, parse_suites
 from adloom.sources.tables import local_rows, read_input, scan_parquet_tree
 from adloom.storage.workspace import Workspace, cached
 
@@ -95,6 +95,19 @@ def report_failures(
     return failures_by_channel(results, reported)
 
 
+def report_stored_results(
+    spark: SparkSession, root: str, suite_folder: str, channels: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The failed checks in the result files below ``root``, and the report on them.
+
+    Both cover all stored runs of ``channels``, by default of all; the report only those that have a
+    suite in ``suite_folder``. Their alerts are written below ``root`` too.
+    """
+    results = select_channels(read_results(spark, root), channels)
+    report = report_failures(load_suites(spark, suite_folder), results, root, channels)
+    return failed_constraints(results), report
+
+
 def stored_results(spark: SparkSession, folder: str) -> DataFrame:
     """The check results in a folder of input tables."""
     return result_rows(read_input(spark, folder, "check_results"))

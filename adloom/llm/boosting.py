@@ -67,9 +67,8 @@ class _Grower:
         self.nodes: list[tuple] = []
         self._settings, self._directions = settings, directions[:, None]
         self._edges = [_bin_edges(column, settings.bins) for column in features.T]
-        self._cells = np.column_stack(
-            [np.searchsorted(self._edges[i], column) + i * settings.bins for i, column in enumerate(features.T)]
-        )
+        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(self._edges, features.T)])
+        self._cells = bins + settings.bins * np.arange(len(self._edges))
 
     def add_tree(self, gradient: np.ndarray, curvature: np.ndarray, margin: np.ndarray) -> int:
         """Grow a tree, add its output to ``margin``, and return its root."""

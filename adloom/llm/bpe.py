@@ -136,7 +136,7 @@ class Merger:
         self._tokens, self._split = ranks.tokens.as_binary(), regex.compile(SPLIT_PATTERN).findall
         self._pairs, self._joined = pd.Index(ranks.pairs), np.append(ranks.joined, _NO_RANK)
         self._joins = dict(zip(ranks.pairs.tolist(), ranks.joined.tolist()))
-        self._byte_ids = self._whole_tokens(Ragged(np.arange(256, dtype=np.uint8), np.arange(257)).as_binary())
+        self._byte_ids = self._whole_tokens(pa.array([bytes([byte]) for byte in range(256)]))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each string."""

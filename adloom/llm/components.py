@@ -74,5 +74,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a parent has just one, and no child."""
     roles = edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
-    counts = roles.groupBy("node").agg(F.count("*").alias("links"), F.max(F.col("node") == F.col("a")).alias("is_child"))
+    is_child = F.max(F.col("node") == F.col("a")).alias("is_child")
+    counts = roles.groupBy("node").agg(F.count("*").alias("links"), is_child)
     return counts.where(F.col("is_child") & (F.col("links") > 1)).count() == 0

@@ -51,7 +51,7 @@ def hash_fraction(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), _FRACTION_STEPS) / _FRACTION_STEPS
 
 
-def draw_share(wanted: int, available: int) -> float:
+def draw_share(wanted: float, available: int) -> float:
     """The share to draw by hash so that ``wanted`` rows are almost surely among those drawn."""
     return min(1.0, _OVERDRAW * wanted / max(available, 1))
 

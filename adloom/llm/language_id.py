@@ -97,7 +97,8 @@ def train_language_id(docs: DataFrame, training: Training = Training()) -> Langu
     network, optimizer = LanguageNetwork(languages, training.window, parameters), Adam(parameters)
     for step in range(training.steps if len(languages) > 1 else 0):
         chosen = random.integers(len(labels), size=training.lanes)
-        gradients = network.gradients(_random_windows(snippets, chosen, training.window, random), labels[chosen])
+        windows = _random_windows(snippets, chosen, training.window, random)
+        gradients = network.gradients(windows, labels[chosen])
         optimizer.step(gradients, training.learning_rate * (1 - step / training.steps))
     return network
 
@@ -141,15 +142,12 @@ def _sample(docs: DataFrame, training: Training) -> tuple[tuple[str, ...], np.nd
     counts = dict(labelled.groupBy("lang").count().take(training.max_languages + 1))
     if len(counts) > training.max_languages:
         raise ValueError(f"lang has more than {training.max_languages} values")
-    shares = {name: draw_share(training.sample_size // len(counts), rows) for name, rows in counts.items()}
-    share = F.create_map(*[F.lit(item) for pair in shares.items() for item in pair])
-    fraction, text = hash_fraction("doc_id", F.octet_length("text")), whole_text()
+    shares = {name: draw_share(training.sample_size / len(counts), rows) for name, rows in counts.items()}
+    share = F.create_map(*[F.lit(item) for pair in shares.items() for item in pair])[F.col("lang")]
+    rank, text = hash_fraction("doc_id", F.octet_length("text")) / (share if counts else 1), whole_text()
     start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length(text) - _SNIPPET_CHARS, F.lit(1)))
-    drawn = labelled.where(fraction < share[F.col("lang")] if counts else F.lit(False)).select(
-        (fraction / share[F.col("lang")] if counts else fraction).alias("rank"),
-        "lang",
-        F.substring(text, start.cast("int"), _SNIPPET_CHARS).alias("snippet"),
-    )
+    snippet = F.substring(text, start.cast("int"), _SNIPPET_CHARS).alias("snippet")
+    drawn = labelled.where(rank < 1).select(rank.alias("rank"), "lang", snippet)
     usable = drawn.where(_has_letter(F.col("snippet")))
     rows = usable.orderBy(*usable.columns).limit(training.sample_size).toArrow()
     languages, labels = np.unique(np.array(rows["lang"].to_pylist(), object), return_inverse=True)
@@ -157,7 +155,9 @@ def _sample(docs: DataFrame, training: Training) -> tuple[tuple[str, ...], np.nd
     return tuple(languages) or (UNDETERMINED,), labels, snippets
 
 
-def _random_windows(snippets: Ragged, chosen: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+def _random_windows(
+    snippets: Ragged, chosen: np.ndarray, size: int, random: np.random.Generator
+) -> np.ndarray:
     """One window from each chosen snippet. Some are cut short, as the last window of a text is."""
     available = snippets.lengths[chosen]
     lengths = np.minimum(available, np.minimum(random.integers(1, 6 * size, len(chosen)), size))

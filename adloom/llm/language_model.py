@@ -14,6 +14,7 @@ by truncated backpropagation, and the copies are averaged after each of a few ro
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -98,8 +99,8 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count and learn from all of ``docs``. Without any, every token is unseen."""
     texts = docs.select(whole_text().alias("text"), hash_fraction("doc_id").alias("turn"))
-    partial = texts.select("text").mapInArrow(_count_tokens, "token binary, bucket int, count long")
-    counts = stored(partial.groupBy("token", "bucket").agg(F.sum("count").alias("count")))
+    per_task = texts.select("text").mapInArrow(_count_tokens, "token binary, bucket int, count long")
+    counts = stored(per_task.groupBy("token", "bucket").agg(F.sum("count").alias("count")))
     sizes = counts.groupBy("bucket").agg(F.sum("count"), F.count("*")).collect()
     vocabulary, frequencies = _vocabulary(counts, sizes, training)
     network = SymbolNetwork.start(frequencies, training.classes, training.width, training.seed)
@@ -116,12 +117,14 @@ def score_documents(docs: DataFrame, model: LanguageModel, *carried: Column) ->
     ``n_known`` counts the tokens that training has seen, and ``train_tokens`` all that it saw. Tasks
     resolve the listed tokens themselves, so only rare ones are joined to the counts, and none is hot.
     """
-    vocabulary, network = model.vocabulary, model.network
-    partial = text_function(lambda: lambda texts: _score(texts, vocabulary, network), _PARTIAL, _SCORED_AT_ONCE)
-    own = docs.select(F.struct("doc_id", *carried).alias("own"), partial(whole_text()).alias("partial"))
+    score = partial(_score, vocabulary=model.vocabulary, network=model.network)
+    in_task = text_function(lambda: score, _PARTIAL, _SCORED_AT_ONCE)(whole_text())
+    own = docs.select(F.struct("doc_id", *carried).alias("own"), in_task.alias("partial"))
     scored = stored(own.select(F.monotonically_increasing_id().alias("row"), "own", "partial.*"))
     rare = scored.select("row", F.explode("rare").alias("token")).join(model.counts, "token")
-    found = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+    found = rare.groupBy("row").agg(
+        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare")
+    )
     log_rare = F.coalesce("log_rare", F.lit(0.0))
     log_total = float(np.log10(model.total + model.distinct + 1))
     return scored.drop("rare").join(found, "row", "left").select(
@@ -148,7 +151,8 @@ def tokenize(texts: Ragged) -> tuple[Ragged, pa.Array]:
     digests = [_DIGEST_MARK + hashlib.sha256(word).digest() for word in distinct.filter(is_long).to_pylist()]
     keys = pc.replace_with_mask(distinct, is_long, pa.array(digests, distinct.type)) if digests else distinct
     numbers = np.insert(coded.indices.to_numpy(), by_text.offsets[1:], len(keys))
-    return Ragged.of_lengths(numbers, by_text.lengths + 1), pa.concat_arrays([keys, pa.array([_END], keys.type)])
+    with_end = pa.concat_arrays([keys, pa.array([_END], keys.type)])
+    return Ragged.of_lengths(numbers, by_text.lengths + 1), with_end
 
 
 def _bucket(tokens: pa.Array) -> np.ndarray:
@@ -169,7 +173,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             tokens, distinct = tokenize(texts)
             merged = pa.concat_arrays([known, distinct]).dictionary_encode()
             weights = np.concatenate([counts, np.bincount(tokens.values)])
-            known, counts = merged.dictionary, np.bincount(merged.indices.to_numpy(), weights).astype(np.int64)
+            known = merged.dictionary
+            counts = np.bincount(merged.indices.to_numpy(), weights).astype(np.int64)
             if len(known) > _COUNTED_AT_ONCE:
                 yield counted()
                 known, counts = known[:0], counts[:0]
@@ -196,7 +201,9 @@ def _vocabulary(counts: DataFrame, sizes: list, training: Training) -> tuple[Voc
     return Vocabulary(listed, listed_counts, symbol_of, np.log10(mass)), mass[order]
 
 
-def _train_round(texts: DataFrame, vocabulary: Vocabulary, network: SymbolNetwork, training: Training) -> SymbolNetwork:
+def _train_round(
+    texts: DataFrame, vocabulary: Vocabulary, network: SymbolNetwork, training: Training
+) -> SymbolNetwork:
     """Train a copy per task, and average the copies by their tokens, a block of parameters per task."""
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +213,8 @@ def _train_round(texts: DataFrame, vocabulary: Vocabulary, network: SymbolNetwor
             tokens += trainer.learn(Ragged.joined(parts))
         if tokens:
             values = trainer.network.flattened().astype(np.float64) * tokens
-            yield _blocks({i: (tokens, block) for i, block in enumerate(np.split(values, range(_BLOCK, len(values), _BLOCK)))})
+            blocks = np.split(values, range(_BLOCK, len(values), _BLOCK))
+            yield _blocks({number: (tokens, block) for number, block in enumerate(blocks)})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
@@ -218,15 +226,16 @@ def _train_round(texts: DataFrame, vocabulary: Vocabulary, network: SymbolNetwor
             yield _blocks(sums)
 
     schema = "block long, tokens long, values binary"
-    sums = sorted(texts.mapInArrow(train_copy, schema).repartition("block").mapInArrow(add_up, schema).collect())
+    copies = texts.mapInArrow(train_copy, schema)
+    sums = sorted(copies.repartition("block").mapInArrow(add_up, schema).collect())
     if not sums:
         return network
     return network.with_values(np.concatenate([np.frombuffer(values) / tokens for _, tokens, values in sums]))
 
 
 def _blocks(sums: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
-    rows = [{"block": block, "tokens": tokens, "values": values.tobytes()} for block, (tokens, values) in sums.items()]
-    return pa.RecordBatch.from_pylist(rows)
+    tokens, values = zip(*sums.values())
+    return pa.record_batch({"block": list(sums), "tokens": tokens, "values": [x.tobytes() for x in values]})
 
 
 def _score(batch: Ragged, vocabulary: Vocabulary, network: SymbolNetwork) -> dict:

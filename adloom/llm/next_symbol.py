@@ -50,21 +50,22 @@ class SymbolNetwork:
         return replace(self, parameters=[new.reshape(old.shape) for new, old in zip(parts, self.parameters)])
 
     def log_likelihood(self, sequences: Ragged) -> np.ndarray:
-        """The natural log of each whole sequence's probability. The state is carried from window to window."""
+        """The natural log of each whole sequence's probability, with the state carried across windows."""
         lengths, totals = sequences.lengths, np.zeros(len(sequences))
         longest_first = np.argsort(-lengths, kind="stable")
         for first in range(0, len(sequences), _SCORING_LANES):
             lanes, done = longest_first[first : first + _SCORING_LANES], 0
             state = np.zeros((len(lanes), self.parameters[1].shape[1]), self.parameters[1].dtype)
             while len(lanes := lanes[lengths[lanes] > done]):
-                steps = done + np.arange(min(_POSITIONS_AT_ONCE // len(lanes), lengths[lanes[0]] - done))[:, None]
+                window = min(_POSITIONS_AT_ONCE // len(lanes), lengths[lanes[0]] - done)
+                steps = done + np.arange(window)[:, None]
                 places = sequences.offsets[lanes] + steps
                 before = np.where(steps > 0, sequences.values.take(places - 1, mode="clip"), self.bounds[-1])
                 states = advance(self.parameters[:2], before, state[: len(lanes)])
                 real, logs = steps < lengths[lanes], np.zeros(places.shape)
                 logs[real] = self._log_probabilities(states[real], sequences.values[places[real]])
                 totals[lanes] += logs.sum(axis=0)
-                state, done = states[-1], done + len(steps)
+                state, done = states[-1], done + window
         return totals
 
     def gradients(

@@ -98,7 +98,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         "length", "row", (F.col("base") + within - 1).alias("rank")
     )
 
-    # The plan has a few rows per possible length, so its size depends on the capacity alone.
+    # Each length splits the runs of sequences a few times at most, so the capacity bounds the plan.
     following = F.lead("first_rank").over(Window.partitionBy("length").orderBy("first_rank"))
     slots = plan.withColumn("end_rank", following).withColumnRenamed("length", "slot_length")
     rank = F.col("rank")

@@ -10,7 +10,8 @@ and names. Positions count code points, with the end exclusive. Spans may overla
 that lies within another is left out. A null or empty text has no spans. Nothing shuffles any text.
 """
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from adloom.llm.weak_labels import SpanModel, fit_span_model
 from adloom.schemas import BIGINT
 
 _CONTEXT_CHARS = 40
+_PLACE = ("kind", "start", "end")
 
 
 def train_span_model(docs: DataFrame) -> SpanModel:
@@ -52,7 +54,7 @@ def redacted(model: SpanModel, text: Column | str = "text", threshold: float = 0
 
     def rewrite(spans: Column, data: Column, covered: Column) -> Column:
         def piece(span: Column, i: Column) -> Column:
-            resume = F.coalesce(F.get(covered, i - 1), F.lit(0))
+            resume = _at(covered, i - 1)
             kept = F.substring(data, resume + 1, span["first_byte"] - resume).cast("string")
             return F.when(span["end_byte"] > resume, F.concat(kept, marks[span["kind"]]))
 
@@ -99,7 +101,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listing(some: Column) -> Column:
         ordered = F.concat(*[of_kind(some, kind) for kind in KINDS])
-        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        written = F.transform(ordered, lambda span: F.concat_ws(":", *[span[name] for name in _PLACE]))
+        return F.array_join(written, ",")
 
     counts = [F.size(of_kind(base, kind)).cast(BIGINT).alias(f"n_{kind}") for kind in BASE_KINDS]
     digest = F.sha2(listing(base), 256).alias("base_sha256")
@@ -116,56 +119,55 @@ def _accepted(model: SpanModel, text: Column, threshold: float) -> Column:
             F.lit([float(bias) for bias in model.biases])[span["kind"]],
             lambda total, term: total + term,
         )
-        order = [span["start"].alias("start"), (-span["end"]).alias("longest"), (~span["base"]).alias("added")]
-        fields = [span[name].alias(name) for name in ("kind", "end", "base", "first_byte", "end_byte")]
-        return F.struct(*order, *fields, (1 / (1 + F.exp(-margin))).alias("probability"))
+        order = {"start": span["start"], "longest": -span["end"], "added": ~span["base"]}
+        fields = {name: span[name] for name in ("kind", "end", "base", "first_byte", "end_byte")}
+        return _struct(**order, **fields, probability=1 / (1 + F.exp(-margin)))
 
-    def outermost(spans: Column, covered: Column) -> Column:
-        return F.filter(spans, lambda s, i: s["base"] | (s["end"] > F.coalesce(F.get(covered, i - 1), F.lit(0))))
+    def is_likely(span: Column) -> Column:
+        return span["base"] | (span["probability"] > threshold)
 
-    likely = F.filter(F.transform(_candidates(text), scored), lambda s: s["base"] | (s["probability"] > threshold))
-    return _let(
-        F.sort_array(likely),
-        lambda spans: _let(_running(spans["end"], F.greatest), lambda covered: outermost(spans, covered)),
-    )
+    def outermost(spans: Column) -> Column:
+        def reaching_beyond(covered: Column) -> Column:
+            return F.filter(spans, lambda span, i: span["base"] | (span["end"] > _at(covered, i - 1)))
+
+        return _let(_running(spans["end"], F.greatest), reaching_beyond)
+
+    return _let(F.sort_array(F.filter(F.transform(_candidates(text), scored), is_likely)), outermost)
 
 
 def _candidates(text: Column) -> Column:
     """The plausible matches of all finders, each with one bit of ``evidence`` per labeler and shape."""
 
+    def find(text: Column, has_digit: Column, finder: Finder) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(finder.pattern), 0)
+        may_match = has_digit if finder.needs is None else finder.needs(text)
+        return F.when(may_match, _let(matches, lambda matches: _located(text, finder, matches)))
+
     def find_all(text: Column, has_digit: Column) -> Column:
-        lists = []
-        for finder in FINDERS:
-            gate = has_digit if finder.needs is None else finder.needs(text)
-            found = F.when(gate, _let(_matches(text, finder), lambda matches: _located(text, finder, matches)))
-            lists.append(found)
-        return F.flatten(F.array_compact(F.array(*lists)))
+        return F.flatten(F.array_compact(F.array(*[find(text, has_digit, finder) for finder in FINDERS])))
 
     return _let(text, lambda text: _let(text.rlike("[0-9]"), lambda has_digit: find_all(text, has_digit)))
 
 
-def _matches(text: Column, finder: Finder) -> Column:
-    return F.regexp_extract_all(text, F.lit(finder.pattern), 0)
-
-
 def _located(text: Column, finder: Finder, matches: Column) -> Column:
     """Spark gives matches without positions. Those follow from the lengths of the gaps between them."""
 
     def ends(gaps: Column, measure: Callable[[Column], Column]) -> Column:
-        return _running(F.transform(matches, lambda match, i: measure(gaps[i]) + measure(match)), lambda a, b: a + b)
+        steps = F.transform(matches, lambda match, i: measure(gaps[i]) + measure(match))
+        return _running(steps, operator.add)
 
     def describe(gaps: Column, char_ends: Column, byte_ends: Column) -> Column:
         def span(match: Column, i: Column) -> Column:
-            seen = Candidate(match, F.right(gaps[i], F.lit(_CONTEXT_CHARS)), F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)))
-            base = finder.is_base(match) if finder.is_base else F.lit(False)
-            described = F.struct(
-                F.lit(KINDS.index(finder.kind)).alias("kind"),
-                (char_ends[i] - F.length(match)).alias("start"),
-                char_ends[i].alias("end"),
-                (byte_ends[i] - F.octet_length(match)).alias("first_byte"),
-                byte_ends[i].alias("end_byte"),
-                base.alias("base"),
-                _evidence(finder.kind, seen).alias("evidence"),
+            reach = F.lit(_CONTEXT_CHARS)
+            seen = Candidate(match, F.right(gaps[i], reach), F.left(gaps[i + 1], reach))
+            described = _struct(
+                kind=F.lit(KINDS.index(finder.kind)),
+                start=char_ends[i] - F.length(match),
+                end=char_ends[i],
+                first_byte=byte_ends[i] - F.octet_length(match),
+                end_byte=byte_ends[i],
+                base=finder.is_base(match) if finder.is_base else F.lit(False),
+                evidence=_evidence(finder.kind, seen),
             )
             return F.when(finder.is_plausible(match), described)
 
@@ -182,8 +184,8 @@ def _located(text: Column, finder: Finder, matches: Column) -> Column:
 
 
 def _evidence(kind: str, seen: Candidate) -> Column:
-    tests: Sequence = [labeler.fires if labeler.kind == kind else None for labeler in LABELERS] + list(SHAPES)
-    bits = [F.when(test(seen), F.lit(1 << bit).cast(BIGINT)).otherwise(0) for bit, test in enumerate(tests) if test]
+    tests = [labeler.fires if labeler.kind == kind else None for labeler in LABELERS] + list(SHAPES)
+    bits = [F.when(test(seen), 1 << bit).otherwise(0).cast(BIGINT) for bit, test in enumerate(tests) if test]
     return sum(bits[1:], bits[0])
 
 
@@ -193,11 +195,20 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def widen(so_far: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(so_far, lambda value, i: combine(value, F.coalesce(F.get(so_far, i - reach), F.lit(0))))
+        return F.transform(so_far, lambda value, i: combine(value, _at(so_far, i - reach)))
 
     return F.aggregate(passes, values, widen)
 
 
+def _at(numbers: Column, index: Column) -> Column:
+    """An element of an array, or 0 before its start."""
+    return F.coalesce(F.get(numbers, index), F.lit(0))
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it for each element of an array."""
+    """``body(value)`` with ``value`` computed once, even if ``body`` uses it for every element of arrays."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -86,7 +86,8 @@ def _is(pattern: str) -> Callable[[Candidate], Column]:
 
 def _after(words: str, reach: int = 20) -> Callable[[Candidate], Column]:
     """One of the words ends at most ``reach`` characters before the match, on the same line."""
-    return lambda seen: seen.before.rlike(rf"(?iu)(?<!\p{{L}}){_any_of(words)}(?!\p{{L}})[^\n]{{0,{reach}}}\z")
+    pattern = rf"(?iu)(?<!\p{{L}}){_any_of(words)}(?!\p{{L}})[^\n]{{0,{reach}}}\z"
+    return lambda seen: seen.before.rlike(pattern)
 
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -126,7 +127,7 @@ FINDERS = (
 LABELERS = (
     Labeler("regex: ends in a top-level domain", "email", 1, _is(r"[. \])][A-Za-z]{2,}$")),
     Labeler("gazetteer: mail provider", "email", 1, _is(rf"(?i)[@ \])]{_any_of(_MAIL_PROVIDERS)}\d*\b")),
-    Labeler("context: writing to", "email", 1, _after("contact correo courriel e-mail email mail mailto write")),
+    Labeler("context: mail", "email", 1, _after("contact correo courriel e-mail email mail mailto write")),
     Labeler("regex: four octets", "ip", 1, lambda seen: _is_address(seen.match)),
     Labeler("regex: octet too large", "ip", -1, lambda seen: ~_is_address(seen.match)),
     Labeler("gazetteer: reserved network", "ip", -1, _is(r"^(?:0|127|255)\.")),
@@ -136,9 +137,9 @@ LABELERS = (
     Labeler("regex: Luhn fails", "card", -1, lambda seen: ~_is_card(seen.match)),
     Labeler("regex: groups of four", "card", 1, _is(r"^\d{4}([ -])\d{4}\1\d{4}\1\d{4}$")),
     Labeler("gazetteer: issuer prefix", "card", 1, _is("^(?:4|5[1-5]|3[47]|6011)")),
-    Labeler("context: payment", "card", 1, _after("amex card carte karte kreditkarte mastercard tarjeta visa")),
+    Labeler("context: pay", "card", 1, _after("amex card carte karte kreditkarte mastercard tarjeta visa")),
     Labeler("context: other number", "card", -1, _after("ean invoice isbn order serial tracking")),
-    Labeler("regex: dialling layout", "phone", 1, _is(r"^\+|^\(\d{3}\) \d{3}-\d{4}$|^\d{3}([.-])\d{3}\1\d{4}$")),
+    Labeler("regex: layout", "phone", 1, _is(r"^\+|^\(\d{3}\) \d{3}-\d{4}$|^\d{3}([.-])\d{3}\1\d{4}$")),
     Labeler("regex: date or years", "phone", -1, _is(r"^(?:19|20)\d\d[ ./-]|^\d\d[./-]\d\d[./-]\d{4}$")),
     Labeler("gazetteer: country code", "phone", 1, _is(r"^\+(?:1|33|34|44|49|52)")),
     Labeler("context: calling", "phone", 1, _after("call fax mobile phone tel telefon téléphone teléfono")),
@@ -147,15 +148,15 @@ LABELERS = (
     Labeler("regex: never issued", "national_id", -1, _is(r"^(?:000|666|9)|-00-|-0000$")),
     Labeler("context: identity", "national_id", 1, _after("security ssn taxpayer")),
     Labeler("context: other number", "national_id", -1, _after("invoice item order part")),
-    Labeler("regex: long and random", "credential", 1, _is(r"^(?=.*[a-z])(?=.*[A-Z])(?=(?:\D*\d){3})[\w-]{24}")),
+    Labeler("regex: random", "credential", 1, _is(r"^(?=.*[a-z])(?=.*[A-Z])(?=(?:\D*\d){3})[\w-]{24}")),
     Labeler("gazetteer: key prefix", "credential", 1, _is(rf"^{_any_of(_KEY_PREFIXES)}[\w-]{{12}}")),
-    Labeler("context: assigned secret", "credential", 1, _after("api_key apikey passwd password secret token", 5)),
+    Labeler("context: secret", "credential", 1, _after("api_key apikey passwd password secret token", 5)),
     Labeler("context: digest", "credential", -1, _after("checksum commit hash md5 revision sha1 sha256")),
     Labeler("gazetteer: given name", "name", 1, _is(rf"^{_any_of(_GIVEN_NAMES)} ")),
     Labeler("gazetteer: surname", "name", 1, _is(rf" {_any_of(_SURNAMES)}$")),
     Labeler("gazetteer: name of a thing", "name", -1, _is(rf"(?:^| ){_any_of(_THING_WORDS)}(?: |$)")),
     Labeler("regex: word said twice", "name", -1, _is(r"(?:^| )(\S+) \1(?: |$)")),
-    Labeler("context: form of address", "name", 1, _after("dear dr frau herr madame monsieur mr mrs ms sra", 2)),
+    Labeler("context: title", "name", 1, _after("dear dr frau herr madame monsieur mr mrs ms sra", 2)),
     Labeler("context: article", "name", -1, _after("das der die el la le the", 1)),
 )
 

@@ -20,6 +20,7 @@ PROTECTED_HEADERS = [
     "content-encoding", "content-length", "content-md5", "content-range", "content-type",
 ]
 _TRACKING = "^(utm_[a-z]+|fbclid|gclid)(=|$)"
+_DEFAULT_PORT = "^(http://.*):80$|^(https://.*):443$"
 _URL = r"^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
 
@@ -30,7 +31,7 @@ def canonical_url(url: Column) -> Column:
     """
     bare = F.btrim(url, F.lit("<> "))
     scheme, host, path, query = (F.regexp_extract(bare, _URL, group) for group in range(1, 5))
-    origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
+    origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), _DEFAULT_PORT, "$1$2")
     kept = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
     parameters = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
     resource = F.concat(origin, F.coalesce(F.nullif(path, F.lit("")), F.lit("/")))
@@ -52,8 +53,8 @@ def resolve_revisits(index: DataFrame, block_seconds: int = 3600) -> DataFrame:
     captures = materialize(_captures(index))
     usable = F.col("url").isNotNull() & F.col("time").isNotNull()
     responses = captures.where(usable & ~F.col("is_revisit"))
-    sources = responses.select(F.col("place").alias("source"), F.struct("record_id", "date", "digest", "headers").alias("stored"))
-    sources = sources.groupBy("source").agg(F.max("stored").alias("stored"))
+    stored = F.max(F.struct("record_id", "date", "digest", "headers")).alias("stored")
+    sources = responses.groupBy(F.col("place").alias("source")).agg(stored)
 
     # A moment is a URL at one time. The rows of a moment are added up before any of them is ordered.
     found = F.when(~F.col("is_revisit"), F.struct("time", "place"))
@@ -94,11 +95,12 @@ def _captures(index: DataFrame) -> DataFrame:
     is_revisit = F.coalesce((field("WARC-Type") == "revisit") & not_modified, F.lit(False))
     is_full = (field("WARC-Type") == "response") & (F.col("status") == 200) & field("WARC-Truncated").isNull()
     # Only dates that name their zone are read, so the session's zone does not matter.
-    instant = F.when(field("WARC-Date").rlike(r"T.*(Z|[+-]\d\d:\d\d)$"), field("WARC-Date").try_cast("timestamp"))
+    date = field("WARC-Date")
+    instant = F.when(date.rlike(r"T.*(Z|[+-]\d\d:\d\d)$"), date.try_cast("timestamp"))
     return index.where(is_revisit | is_full).select(
         field("WARC-Record-ID").alias("record_id"),
         canonical_url(field("WARC-Target-URI")).alias("url"),
-        field("WARC-Date").alias("date"),
+        date.alias("date"),
         F.unix_micros(instant).alias("time"),
         is_revisit.alias("is_revisit"),
         field("WARC-Payload-Digest").alias("digest"),
@@ -131,4 +133,5 @@ def _merged(stored: Column, fresh: Column) -> Column:
     protected = F.concat(F.lit(PROTECTED_HEADERS), F.split(connection, r"\s*,\s*"))
     permitted = F.filter(fresh, lambda header: ~F.array_contains(protected, F.lower(header["name"])))
     replaced = F.array_except(names(fresh), protected)
-    return F.concat(F.filter(stored, lambda header: ~F.array_contains(replaced, F.lower(header["name"]))), permitted)
+    kept = F.filter(stored, lambda header: ~F.array_contains(replaced, F.lower(header["name"])))
+    return F.concat(kept, permitted)

@@ -32,7 +32,8 @@ def stable_cuts(data: np.ndarray) -> np.ndarray:
     cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
     doubtful = np.flatnonzero(data[cuts - 1] >= 0x80)
     tail = sum(data.take(cuts[doubtful] - 1 - i, mode="clip").astype(np.int64) << 8 * i for i in range(3))
-    return np.delete(cuts, doubtful[np.isin(tail, _WIDE_SPACE_BYTES) | np.isin(tail & 0xFFFF, _WIDE_SPACE_BYTES)])
+    after_space = np.isin(tail, _WIDE_SPACE_BYTES) | np.isin(tail & 0xFFFF, _WIDE_SPACE_BYTES)
+    return np.delete(cuts, doubtful[after_space])
 
 
 class SegmentCache:
@@ -116,6 +117,7 @@ class TaskTokenizer:
         source, calls = Ragged.of_arrow(segments), []
         for part in bounded_slices(source.lengths, _CALL_BYTES):
             words = [segments[part].to_pylist()]
-            calls.append(self._library.encode_batch_fast(words, is_pretokenized=True, add_special_tokens=False)[0].ids)
+            (found,) = self._library.encode_batch_fast(words, is_pretokenized=True, add_special_tokens=False)
+            calls.append(found.ids)
         ids = np.fromiter(chain.from_iterable(calls), TOKEN_ID)
         return Ragged(ids, np.searchsorted(self.token_bytes[ids].cumsum(), source.offsets, "right"))

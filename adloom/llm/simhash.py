@@ -53,23 +53,21 @@ def near_fingerprints(
     if not 0 <= max_distance <= 6:
         raise ValueError("eight bytes can be filtered for a distance of 0 to 6 bits")
     masks = _shard_masks(max_distance)
-    routed = fingerprints.select("bits").distinct().select("bits", F.posexplode(F.lit(masks)).alias("route", "mask"))
-    members = routed.select("bits", F.xxhash64("route", F.col("bits").bitwiseAND(F.col("mask"))).alias("shard"), "route")
-    slotted = salted(members, "bits")
-    slots = slotted.groupBy("route", "shard", "_salt").count()
-    sizes = slots.select("route", "shard", "_salt", F.sum("count").over(Window.partitionBy("route", "shard")).alias("size"))
-    shared = slotted.join(sizes.where(F.col("size") > 1), ["route", "shard", "_salt"])
-
-    blocks = F.ceil(F.col("size") / block_size)
-    placed = shared.select(
-        "route", "shard", "bits",
-        F.pmod(F.xxhash64("bits", "route"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-    )
-    tiles = placed.groupBy("route", "shard", F.least("own", "other"), F.greatest("own", "other")).agg(
-        F.collect_list(F.when(F.col("own") <= F.col("other"), F.col("bits"))).alias("left"),
-        F.collect_list(F.when(F.col("own") >= F.col("other"), F.col("bits"))).alias("right"),
-        F.max(F.col("own") == F.col("other")).alias("diagonal"),
+    routes = F.posexplode(F.lit(masks)).alias("route", "mask")
+    shard = F.col("bits").bitwiseAND(F.col("mask")).alias("shard")
+    members = fingerprints.select("bits").distinct().select("bits", routes).select("bits", "route", shard)
+    slotted, slot = salted(members, "bits"), ["route", "shard", "_salt"]
+    size = F.sum("count").over(Window.partitionBy("route", "shard")).alias("size")
+    sizes = slotted.groupBy(*slot).count().select(*slot, size)
+    shared = slotted.join(sizes.where(F.col("size") > 1), slot)
+
+    blocks, own, other = F.ceil(F.col("size") / block_size), F.col("own"), F.col("other")
+    placed = shared.withColumn("own", F.pmod(F.xxhash64("bits", "route"), blocks))
+    copied = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    tiles = copied.groupBy("route", "shard", F.least(own, other), F.greatest(own, other)).agg(
+        F.collect_list(F.when(own <= other, F.col("bits"))).alias("left"),
+        F.collect_list(F.when(own >= other, F.col("bits"))).alias("right"),
+        F.max(own == other).alias("diagonal"),
     )
     search = partial(_search_tiles, masks=np.array(masks), max_distance=max_distance)
     return tiles.select("route", "diagonal", "left", "right").mapInArrow(search, "a long, b long")
@@ -126,7 +124,8 @@ def _fingerprints(texts: Ragged, shingle_words: int) -> dict[str, np.ndarray]:
     widths = np.minimum(by_text.lengths, shingle_words)
     counts = np.where(widths > 0, by_text.lengths - widths + 1, 0)
     first = ranges(by_text.offsets[:-1], counts)
-    bounds = map(slice, memoryview(word_starts[first]), memoryview(word_starts[first + np.repeat(widths, counts)] - 1))
+    starts, ends = word_starts[first], word_starts[first + np.repeat(widths, counts)] - 1
+    bounds = map(slice, memoryview(starts), memoryview(ends))
     hashed = map(xxhash.xxh64_intdigest, map(spaced.__getitem__, bounds), repeat(_SEED))
     hashes = Ragged.of_lengths(np.fromiter(hashed, np.uint64, len(first)), counts)
     bits = np.zeros(len(texts), np.uint64)
@@ -143,7 +142,9 @@ def _shard_masks(max_distance: int) -> list[int]:
     return [int((255 * positions).astype(np.uint8).view(np.int64)[0]) for positions in chosen]
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], masks: np.ndarray, max_distance: int) -> Iterator[pa.RecordBatch]:
+def _search_tiles(
+    batches: Iterator[pa.RecordBatch], masks: np.ndarray, max_distance: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = [batch[side].value_lengths().to_numpy().astype(np.int64) for side in ("left", "right")]
         for part in bounded_slices(sizes[0] * sizes[1], _PAIRS_AT_ONCE):

@@ -59,24 +59,29 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
 
 
-def top_k_search(queries: DataFrame, candidates: DataFrame, k: int = 10, sharding: Sharding = Sharding()) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or all if fewer.
+def top_k_search(
+    queries: DataFrame, candidates: DataFrame, k: int = 10, sharding: Sharding = Sharding()
+) -> DataFrame:
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or of all.
 
     Both inputs come from ``quantize``. A candidate with the query's own id is skipped, and ties go to
     the smaller id.
     """
-    asked = materialize(queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("query")))
+    asked = materialize(queries.groupBy("vec_id").agg(F.max("vector")).toDF("query_id", "query"))
     shards = max(1, -(-candidates.count() // sharding.shard_rows))
     blocks = max(1, -(-asked.count() // sharding.block_rows))
     # The partition and position part rows that are equal in every column, and are fixed by the checkpoint.
     shard = F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), shards)
     sharded = materialize(candidates.select("vec_id", "vector", shard.alias("shard")))
-    home, search = F.pmod(F.xxhash64("query_id"), shards), partial(_search_tile, k=k, leaf_rows=sharding.leaf_rows)
+    home = F.pmod(F.xxhash64("query_id"), shards)
+    search = partial(_search_tile, k=k, leaf_rows=sharding.leaf_rows)
 
     def search_tiles(probes: DataFrame, count: int) -> DataFrame:
         block = F.pmod(F.xxhash64("query_id", F.lit("block")), count)
         left = probes.select("shard", block.alias("block"), "query_id", "query", "floor")
-        right = sharded.select(F.col("shard").alias("tree"), _each_of(count).alias("copy"), "vec_id", "vector")
+        right = sharded.select(
+            F.col("shard").alias("tree"), _each_of(count).alias("copy"), "vec_id", "vector"
+        )
         tiles = left.groupBy("shard", "block").cogroup(right.groupBy("tree", "copy"))
         return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
 
@@ -107,7 +112,8 @@ def _search_tile(probes: pa.Table, shard: pa.Table, k: int, leaf_rows: int) -> p
         width = max(1, *(side.value_lengths().to_numpy().max() for side in lists))
         queries, vectors = (_padded(side, width) for side in lists)
         tree = KdTree(shard["vec_id"].to_numpy(), vectors, leaf_rows)
-        for query_id, query, floor in zip(probes["query_id"].to_pylist(), queries, probes["floor"].to_pylist()):
+        query_ids, floors = (probes[name].to_pylist() for name in ("query_id", "floor"))
+        for query_id, query, floor in zip(query_ids, queries, floors):
             rows += [(query_id, *found) for found in tree.search(query, k, query_id, floor)]
     return pa.table(list(np.array(rows, np.int64).reshape(-1, 3).T), ["query_id", "vec_id", "score"])
 

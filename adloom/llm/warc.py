@@ -74,8 +74,13 @@ def warc_record(warc_headers: Column, block: Column) -> Column:
 
 def header_lines(headers: Column) -> Column:
     """``HEADERS`` as lines of text. Those without a value are left out, and line breaks become blanks."""
-    lines = F.transform(headers, lambda h: F.concat(h["name"], F.lit(": "), F.translate(h["value"], "\r\n", "  "), F.lit("\r\n")))
-    return F.array_join(lines, "")
+
+    def line(header: Column) -> Column:
+        return F.concat(
+            header["name"], F.lit(": "), F.translate(header["value"], "\r\n", "  "), F.lit("\r\n")
+        )
+
+    return F.array_join(F.transform(headers, line), "")
 
 
 def header_value(headers: Column | str, name: str) -> Column:

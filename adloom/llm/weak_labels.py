@@ -69,7 +69,9 @@ def _posterior(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
     return _sigmoid(_logit(_PRIOR_POSITIVE) + votes @ _logit(reliabilities))
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _fit_logistic(
+    features: np.ndarray, labels: np.ndarray, weights: np.ndarray, start: np.ndarray
+) -> np.ndarray:
     """Logistic regression whose penalty pulls towards ``start``, and grows with the rows.
 
     Each step minimises a quadratic bound on the loss, so none can overshoot.

@@ -49,13 +49,17 @@ def test_gradients_of_the_language_model(network):
     rows, start = ([1, 5, 0], [2, 2], [4, 0, 0, 3, 1]), 6
     before = np.array([[start, 1, 5, start, 2], [start, 4, 0, 0, 3]]).T
     gradients, _ = network.gradients(before, np.array([rows[0] + rows[1], rows[2]]).T, np.zeros((2, 4)))
-    assert_gradients(lambda: -network.log_likelihood(sequences(*rows)).sum() / 10, network.parameters, gradients)
+    assert_gradients(
+        lambda: -network.log_likelihood(sequences(*rows)).sum() / 10, network.parameters, gradients
+    )
 
 
 def test_gradients_of_the_language_labeller():
     random = np.random.default_rng(0)
     layers = [values.astype(float) for _ in range(2) for values in new_layer(257, 3, random)]
-    labeller = language_id.LanguageNetwork(("a", "b"), 4, [*layers, random.normal(size=(2, 2, 3)), np.zeros((2, 1))])
+    labeller = language_id.LanguageNetwork(
+        ("a", "b"), 4, [*layers, random.normal(size=(2, 2, 3)), np.zeros((2, 1))]
+    )
     windows, labels = np.array([[97, 98, 97, 99], [100, 97, 256, 256]]).T, np.array([1, 0])
 
     def loss():
@@ -95,7 +99,9 @@ def test_network_beats_the_unigram_model_on_held_out_documents(corpus):
     model = language_model.train_language_model(corpus.where("doc_id >= 40"), SMALL)
     untrained = language_model.train_language_model(corpus.where("doc_id >= 40"), replace(SMALL, rounds=()))
     held_out = corpus.where("doc_id < 40")
-    trained, initial = (sorted(language_model.score_documents(held_out, m).collect()) for m in (model, untrained))
+    trained, initial = (
+        sorted(language_model.score_documents(held_out, m).collect()) for m in (model, untrained)
+    )
     for after, before in zip(trained, initial, strict=True):
         assert after.score > max(before.score, after.base_score) + 0.15 * after.n_tokens
 
@@ -109,7 +115,9 @@ def test_language_model_without_documents(odd_docs, no_docs):
 
 def test_languages_of_held_out_and_odd_documents(spark, corpus, odd_docs):
     learned = language_id.train_language_id(corpus.where("doc_id >= 100"), language_id.Training(steps=80))
-    found = corpus.where("doc_id < 100").select("lang", language_id.predicted_language(learned).alias("found"))
+    found = corpus.where("doc_id < 100").select(
+        "lang", language_id.predicted_language(learned).alias("found")
+    )
     assert all(row.found.lang_pred == row.lang and row.found.score > 0.8 for row in found.collect())
 
     late = spark.createDataFrame([(f"{prose(0, 400)} {prose(1, 900, 'fr')}",)], "text string")

@@ -42,7 +42,9 @@ def test_index_finds_exactly_the_near_pairs(spark, distance, block_size):
 
 def test_components_of_long_chains_and_a_large_star(spark):
     nodes = random.Random(0).sample(range(-5000, 5000), 1500)
-    links = [*zip(nodes[:600], nodes[1:601]), *[(nodes[700], other) for other in nodes[701:1400]], (9999, 9999)]
+    links = [
+        *zip(nodes[:600], nodes[1:601]), *[(nodes[700], other) for other in nodes[701:1400]], (9999, 9999)
+    ]
     found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(13))
     roots = plain_roots([*nodes, 9999], links)
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
@@ -55,7 +57,9 @@ def test_groups_and_survivors_of_copies_and_odd_rows(spark):
     bits = {text: plain_fingerprint(text) for text in {row[1] for row in rows}}
     roots = plain_roots(bits.values(), near(set(bits.values()), 2))
     groups = {root: [row for row in rows if roots[bits[row[1]]] == root] for root in roots.values()}
-    firsts = {root: min(group, key=lambda row: (row[0] is None, row[0] or 0)) for root, group in groups.items()}
+    firsts = {
+        root: min(group, key=lambda row: (row[0] is None, row[0] or 0)) for root, group in groups.items()
+    }
     assert len(groups) < len(set(bits.values()))
 
     docs = spark.createDataFrame(rows, DOCUMENTS)
@@ -65,4 +69,5 @@ def test_groups_and_survivors_of_copies_and_odd_rows(spark):
 
 
 def test_empty_table(no_docs):
-    assert tuples(simhash.near_duplicate_groups(no_docs)) == tuples(simhash.drop_near_duplicates(no_docs)) == []
+    assert tuples(simhash.near_duplicate_groups(no_docs)) == []
+    assert tuples(simhash.drop_near_duplicates(no_docs)) == []

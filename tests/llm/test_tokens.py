@@ -156,7 +156,9 @@ def test_odd_rows_are_packed_whole_and_without_gaps(odd_docs, no_docs, tokenizer
 
 
 def test_sequences_hold_the_ids_of_their_pieces(spark, tokenizer, library_ids):
-    docs = spark.createDataFrame([(1, "one two three"), (2, None), (3, "a b c d")], "doc_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, "one two three"), (2, None), (3, "a b c d")], "doc_id long, text string"
+    )
     pieces = packing.cut_into_pieces(docs, tokenizer, 5).withColumn("offset", F.lit("replaced"))
     assert_same_rows(
         packing.assemble_sequences(packing.pack(pieces, 5)).select("ids", F.size("offsets")),

@@ -34,7 +34,9 @@ def test_search_is_exact_with_ties_and_odd_rows(spark, sharding):
     rows = [(i - 50, random.normal(size=5).round(1).tolist()) for i in range(300)]
     rows += [(300 + i, [2.0, 2.0, 0.0, 0.0, 1.0]) for i in range(100)]
     rows += [(500, []), (510, [-1.0]), (511, [0.5] * 7), (20, [9.0] * 5), rows[3], (520, [3e5, 1.0])]
-    unusable = [(None, [1.0]), (600, None), (610, [None, 1.0]), (620, [math.nan]), (630, [-math.inf]), (640, [1e30])]
+    unusable = [
+        (None, [1.0]), (600, None), (610, [None, 1.0]), (620, [math.nan]), (630, [-math.inf]), (640, [1e30])
+    ]
     assert_same_rows(search(spark, rows + unusable, k=7, sharding=sharding), brute_force(rows, 7))
 
 

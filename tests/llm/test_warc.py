@@ -17,7 +17,8 @@ def record(kind, name, url, second, http, body=b"", warc="") -> bytes:
     block = f"HTTP/1.1 {http}\r\n\r\n".encode() + body
     date = second if isinstance(second, str) else f"2021-01-01T{second // 60:02d}:{second % 60:02d}:00Z"
     head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nwarc-target-uri: {url}\r\n"
-    return f"{head}WARC-Date: {date}\r\n{warc}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head += f"WARC-Date: {date}\r\n{warc}Content-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def response(name, time, headers="", body=b"", url=URL, status="200 OK", warc=""):

@@ -8,24 +8,30 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.catalog import ready_made_queries
 from adloom.functions.predicates import date_range
+from adloom.operators.promotion import Mode
 from adloom.plans.actions.lake import compact_lake, merge_exports
 from adloom.plans.actions.warehouse import Warehouse
+from adloom.plans.adoption import Locations, adopt_tables, restore_tables
 from adloom.plans.bonus.catchup import catch_up_exports
 from adloom.plans.bonus.export import ExportSpec, deliver_feed, export_feed
 from adloom.plans.bonus.ledger import compact_ledger, rebuild_ledger
 from adloom.plans.bonus.selection import Partner
 from adloom.plans.channels.checks import channel_quality
-from adloom.plans.channels.results import failures_by_channel, suite_channels
+from adloom.plans.channels.results import failures_by_channel, report_stored_results, suite_channels
 from adloom.plans.history.backfill import load_history, refresh_actions
 from adloom.plans.inbox.ingest import IngestSpec, ingest_actions
 from adloom.plans.inbox.layout import NAME_PREFIX
+from adloom.plans.inbox.parse import ActionLake
+from adloom.plans.spend import DAILY_SPEND, publish_spend
 from adloom.schemas import ACTION_TABLE, LEDGER
+from adloom.sinks.daily_tables import DailyTable
 from adloom.sinks.datasets import write_snapshot
 from adloom.sinks.tables import Table
 from adloom.sources.suites import load_suites
@@ -67,15 +73,36 @@ def run_ledger_rebuild(spark: SparkSession, options: Options) -> None:
 
 def run_ingest(spark: SparkSession, options: Options) -> None:
     """Load the vendor's zipped action files into the lake and the main table, and archive them."""
-    main_table = Table(options.main, f"{options.root}/main", ACTION_TABLE)
+    kind = DailyTable if options.mode == "upsert" else Table
+    main_table = kind(options.main, f"{options.root}/main", ACTION_TABLE)
     warehouse = Warehouse(f"{options.root}/warehouse", options.staging, main_table)
-    spec = IngestSpec.below(
-        options.root, options.inbox, warehouse, options.name_prefix, options.inbox_archive
-    )
-    if not ingest_actions(spark, spec):
+    settings = {name: getattr(options, name) for name in ("name_prefix", "inbox_archive", "mode")}
+    if not ingest_actions(spark, IngestSpec.below(options.root, options.inbox, warehouse, **settings)):
         print("No archive is waiting.")
 
 
+def run_file_load(spark: SparkSession, options: Options) -> None:
+    """Load action files that are already unzipped into a lake, each once."""
+    lake = ActionLake(options.lake)
+    if options.files:
+        lake.load_folder(spark, options.files)
+    else:
+        lake.load_members(_read(spark, options.members))
+
+
+def run_adoption(spark: SparkSession, options: Options) -> None:
+    """Declare the ledger, the action lake and the export's snapshot over their folders, for all sessions."""
+    folders = options.ledger_root, options.actions_root, options.snapshot_root
+    adopt_tables(spark, Locations(options.database, *folders), options.catalog)
+
+
+def run_spend(spark: SparkSession, options: Options) -> None:
+    """Replace the table of daily spend on TV, digital channels and affiliates."""
+    sources = [_read(spark, source) for source in (options.spots, options.facts, options.feed)]
+    mart = Table(options.mart, f"{options.root}/mart", DAILY_SPEND)
+    publish_spend(*sources, mart, f"{options.root}/quarantine")
+
+
 def run_history_load(spark: SparkSession, options: Options) -> None:
     """Reload days of the spot lake and then of the action lake from the vendor's history."""
     spots, actions = _read(spark, options.spots), _read(spark, options.actions)
@@ -108,7 +135,19 @@ def run_checks(spark: SparkSession, options: Options) -> int:
     facts = _read(spark, options.facts)
     results = channel_quality(facts, options.suites, options.output_root, options.channel)
     expected = options.channel or suite_channels(load_suites(spark, options.suites))
-    report = failures_by_channel(results, expected).orderBy("channel").collect()
+    return _print_verdicts(failures_by_channel(results, expected))
+
+
+def run_failure_report(spark: SparkSession, options: Options) -> int:
+    """Report on the results that earlier checks have stored. Fails unless all channels pass."""
+    failed, report = report_stored_results(spark, options.output_root, options.suites, options.channel)
+    if options.failed_checks:
+        write_snapshot(failed, options.failed_checks)
+    return _print_verdicts(report)
+
+
+def _print_verdicts(verdicts: DataFrame) -> int:
+    report = verdicts.orderBy("channel").collect()
     for channel in report:
         print(f"{channel.channel}: {channel.verdict} {channel.failed_constraints}".rstrip())
     return int(any(channel.verdict != "passing" for channel in report))
@@ -139,7 +178,7 @@ def _partner(options: Options) -> Partner:
 def _ledger_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--ledger", **_TABLE, help="the orders already sent; created if missing")
-    parser.add_argument("--ledger-root", **_FOLDER, help="where a new or rewritten ledger is stored")
+    parser.add_argument("--ledger-root", **_FOLDER, help="holds the ledger's files, if it has any yet")
     return parser
 
 
@@ -160,6 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands and their options. A parsed command has its job in ``run``."""
     verbatim = {"formatter_class": argparse.RawDescriptionHelpFormatter}
     parser = argparse.ArgumentParser(prog="adloom", description=__doc__, **verbatim)
+    parser.add_argument("--catalog", metavar="FOLDER", help="keeps adopted tables; by default the warehouse")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *parents, **settings) -> argparse.ArgumentParser:
@@ -191,6 +231,24 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("--main", **_TABLE)
     ingest.add_argument("--name-prefix", default=NAME_PREFIX, help="how the vendor's names start")
     ingest.add_argument("--inbox-archive", metavar="FOLDER", help="for an inbox in another store")
+    ingest.add_argument("--mode", choices=get_args(Mode), default="replace", help="how loads reach main")
+
+    load = command("load-files", run_file_load)
+    load.add_argument("--lake", **_FOLDER, help="holds 'actions', 'quarantine' and the record of files")
+    given = load.add_mutually_exclusive_group(required=True)
+    given.add_argument("--files", metavar="FOLDER", help="holds plain or gzipped action files")
+    given.add_argument("--members", metavar="SOURCE", help="the members that an unzip job has stored")
+
+    adoption = command("adopt-tables", run_adoption)
+    adoption.add_argument("--database", required=True, help="gets the tables ledger, actions and snapshot")
+    for table in ("ledger", "actions", "snapshot"):
+        adoption.add_argument(f"--{table}-root", **_FOLDER)
+
+    spend = command("publish-spend", run_spend)
+    for source in ("spots", "facts", "feed"):
+        spend.add_argument(f"--{source}", **_SOURCE)
+    spend.add_argument("--mart", **_TABLE)
+    spend.add_argument("--root", **_FOLDER, help="holds 'mart' and 'quarantine'")
 
     history = command("load-history", run_history_load)
     history.add_argument("--spots", **_SOURCE)
@@ -220,6 +278,12 @@ def build_parser() -> argparse.ArgumentParser:
     checks.add_argument("--output-root", **_FOLDER)
     checks.add_argument("--channel", nargs="+", help="by default all that have a suite")
 
+    report = command("report-failures", run_failure_report)
+    report.add_argument("--suites", **_FOLDER, help="holds one <channel>.json per channel")
+    report.add_argument("--output-root", **_FOLDER, help="holds the results in 'outputs', and gets 'alerts'")
+    report.add_argument("--channel", nargs="+", help="by default all that have a suite")
+    report.add_argument("--failed-checks", metavar="FOLDER", help="is replaced by the failed checks in full")
+
     queries = ready_made_queries()
     summaries = [f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in queries.items()]
     query = command("query", run_query, epilog="\n".join(summaries), **verbatim)
@@ -232,4 +296,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
     options = build_parser().parse_args(arguments)
-    return options.run(SparkSession.builder.appName("adloom").getOrCreate(), options) or 0
+    # With this setting Spark removes a checkpoint once nothing refers to it any more.
+    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    spark = SparkSession.getActiveSession() or builder.appName("adloom").getOrCreate()
+    restore_tables(spark, options.catalog)
+    return options.run(spark, options) or 0

@@ -9,6 +9,7 @@ Large members are streamed in pieces of about a megabyte, so memory does not gro
 Their names are only ever data, never paths.
 """
 
+import gzip
 import hashlib
 import io
 import lzma
@@ -17,14 +18,17 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import IO, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.operators.tasks import spread
 from adloom.schemas import BIGINT, BYTES, INT, TEXT, schema_of
-from adloom.storage.objects import byte_source, file_size, map_files, open_file
+from adloom.storage.objects import byte_source, file_size, map_files, map_tasks, open_file
 
 ARCHIVE_SUFFIX = "zip"
 MEMBER = schema_of(member=TEXT, depth=INT, size_bytes=BIGINT, sha256=TEXT, error=TEXT, piece=INT)
@@ -49,15 +53,20 @@ _DAMAGE = (
     ValueError,
 )
 
+_BLOCK = schema_of(file_sha256=TEXT, header=TEXT, first_line=BIGINT, text=TEXT)
+
 Pieces = Callable[[str, IO[bytes]], Iterator[dict]]
 
 
 class _Member(NamedTuple):
     size_bytes: int
-    sha256: str
+    sha256: str | None
     open: Callable[[], IO[bytes]]
 
 
+Verify = Callable[[IO[bytes]], tuple[dict[str, _Member], str | None]]
+
+
 def list_members(archives: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per member, with the size and SHA-256 of its unzipped bytes."""
     return _expand(archives, carried, lambda name, stream: iter([{}]), schema_of())
@@ -91,23 +100,87 @@ def read_text_blocks(archives: DataFrame, suffix: str, carried: Sequence[str] =
     """One row per member, and then the data lines of those ending in ``suffix``, in blocks.
 
     A block holds whole lines in ``text``, the number of the first in ``first_line``, and its file's
-    ``header``, so it can be parsed anywhere. The blocks of large archives are shuffled, to spread
-    their parsing over the cluster. All others are parsed in the task that unzips them.
+    ``header``, so it can be parsed anywhere. The first row of an archive has its ``file_sha256``;
+    members are not hashed. Every archive is read once.
+    """
+    return _read_blocks(archives, suffix, carried, partial(_verify, hashed=False))
+
+
+def read_plain_blocks(files: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """``read_text_blocks`` for files outside any archive. Each is its own member, with an empty name.
+
+    A file that ends in '.gz' or '.gzip' counts only if it decompresses in full.
+    """
+    zipped = F.col("path").rlike(r"\.gz(ip)?\z")
+    kinds = {False: _verify_plain, True: _verify_gzip}
+    plain, unzipped = (_read_blocks(files.where(zipped == flag), "", carried, kinds[flag]) for flag in kinds)
+    return plain.unionByName(unzipped)
+
+
+def read_stored_blocks(members: DataFrame) -> DataFrame:
+    """``read_plain_blocks`` for files that are stored as pieces, the way ``expand_zip`` gives them.
+
+    A file is the rows with one ``path`` and ``sha256``. One task streams through them in order.
+    """
+
+    def blocks(rows: Iterator[dict]) -> Iterator[dict]:
+        for (path, sha256), stored in groupby(rows, itemgetter("path", "sha256")):
+            contents = (next(copies)["content"] for _, copies in groupby(stored, itemgetter("piece")))
+            yield {"path": path, "member": "", "file_sha256": sha256}
+            for block in _text_blocks(io.BufferedReader(_Joined(contents))):
+                yield {"path": path, "member": "", **block}
+
+    pieces = spread(members.select("path", "sha256", "piece", "content"), "path")
+    schema = schema_of(schema_of(path=TEXT), MEMBER, _BLOCK)
+    return map_tasks(pieces.sortWithinPartitions("path", "sha256", "piece"), blocks, schema)
+
+
+def _read_blocks(files: DataFrame, suffix: str, carried: Sequence[str], verify: Verify) -> DataFrame:
+    """The blocks of large files are shuffled, to spread their parsing over the cluster.
+
+    A listing tells the large files apart for free, and the others are parsed where they are read. In a
+    table that would cost a second scan of the bytes, and the table may be one partition, so all its
+    blocks are dealt out.
     """
 
     def pieces(name: str, stream: IO[bytes]) -> Iterator[dict]:
         yield {}
         if name.endswith(suffix):
-            text = _as_text(stream)
-            header, lines_read = _header(text)
-            while block := text.read(PIECE_SIZE) + text.readline():
-                yield {"header": header, "first_line": lines_read + 1, "text": block}
-                lines_read += block.count("\n")
+            yield from _text_blocks(stream)
 
-    block = schema_of(header=TEXT, first_line=BIGINT, text=TEXT)
-    is_large = file_size(archives) > LARGE_ARCHIVE_BYTES
-    small, large = (_expand(archives.where(c), carried, pieces, block) for c in (~is_large, is_large))
-    return small.unionByName(spread(large, "path", "member", "piece"))
+    def expand(some: DataFrame, *more: str) -> DataFrame:
+        return _expand(some, [*carried, *more], pieces, _BLOCK, verify=verify)
+
+    is_large = file_size(files) > LARGE_ARCHIVE_BYTES
+    if byte_source(files) == "content":
+        blocks = expand(files.withColumn("is_large", is_large), "is_large")
+        return spread(blocks, "path", F.when(F.col("is_large"), F.struct("member", "piece"))).drop("is_large")
+    large = spread(expand(files.where(is_large)), "path", "member", "piece")
+    return expand(files.where(~is_large)).unionByName(large)
+
+
+def _text_blocks(stream: IO[bytes]) -> Iterator[dict]:
+    text = _as_text(stream)
+    header, lines_read = _header(text)
+    while block := text.read(PIECE_SIZE) + text.readline():
+        yield {"header": header, "first_line": lines_read + 1, "text": block}
+        lines_read += block.count("\n")
+
+
+class _Joined(io.RawIOBase):
+    """Runs of bytes as one stream. Closing it leaves their source open."""
+
+    def __init__(self, runs: Iterator[bytes]):
+        self._runs, self._rest = runs, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        self._rest = self._rest or memoryview(next(filter(None, self._runs), b""))
+        size = min(len(buffer), len(self._rest))
+        buffer[:size], self._rest = self._rest[:size], self._rest[size:]
+        return size
 
 
 def _as_text(stream: IO[bytes]) -> IO[str]:
@@ -128,6 +201,7 @@ def _expand(
     pieces: Pieces,
     piece_schema: StructType,
     max_depth: int = 1,
+    verify: Verify | None = None,
 ) -> DataFrame:
     def walk(members: dict[str, _Member], prefix: str, depth: int) -> Iterator[dict]:
         for name, member in members.items():
@@ -144,11 +218,13 @@ def _expand(
 
     def expand(file: dict) -> Iterator[dict]:
         with open_file(file) as source:
-            members, error = _verify(source)
-            if not members:
-                yield {**file, "error": error, "piece": 0}
-            for row in walk(members, "", 1):
-                yield {**file, **row}
+            first = {}
+            if "file_sha256" in piece_schema.names:
+                first["file_sha256"] = hashlib.file_digest(source, "sha256").hexdigest()
+            members, error = (verify or _verify)(source)
+            for row in walk(members, "", 1) if members else [{"error": error, "piece": 0}]:
+                yield {**file, **row, **first}
+                first = {}
 
     # Spark cannot prune the columns that a Python function is sent.
     files = archives.select("path", *carried, byte_source(archives))
@@ -156,24 +232,45 @@ def _expand(
     return map_files(files, expand, schema_of(origin, MEMBER, piece_schema))
 
 
-def _verify(source: IO[bytes]) -> tuple[dict[str, _Member], str | None]:
+def _verify(source: IO[bytes], hashed: bool = True) -> tuple[dict[str, _Member], str | None]:
     """Read an archive through once. Gives its members by name, or else what is wrong with it."""
     try:
         archive = zipfile.ZipFile(source)
         keep = sum(entry.file_size for entry in archive.infolist()) <= KEPT_BYTES
-        members = {e.filename: _read_through(archive, e, keep) for e in archive.infolist()}
+        members = {
+            e.filename: _read_through(partial(archive.open, e), keep, hashed) for e in archive.infolist()
+        }
     except _DAMAGE as damage:
         return {}, f"{type(damage).__name__}: {damage}"
     return {name: member for name, member in members.items() if not name.endswith("/")}, None
 
 
-def _read_through(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, keep: bool) -> _Member:
+def _verify_plain(source: IO[bytes]) -> tuple[dict[str, _Member], None]:
+    return {"": _Member(source.seek(0, io.SEEK_END), None, partial(_from_start, source))}, None
+
+
+def _verify_gzip(source: IO[bytes]) -> tuple[dict[str, _Member], str | None]:
+    if not source.seek(0, io.SEEK_END):
+        return {}, "EOFError: the file is empty"
+    try:
+        return {"": _read_through(lambda: gzip.open(_from_start(source)), keep=False, hashed=False)}, None
+    except _DAMAGE as damage:
+        return {}, f"{type(damage).__name__}: {damage}"
+
+
+def _from_start(source: IO[bytes]) -> IO[bytes]:
+    source.seek(0)
+    return io.BufferedReader(_Joined(iter(partial(source.read, PIECE_SIZE), b"")))
+
+
+def _read_through(open_member: Callable[[], IO[bytes]], keep: bool, hashed: bool) -> _Member:
     digest, size, kept = hashlib.sha256(), 0, []
-    with archive.open(entry) as stream:
+    with open_member() as stream:
         while piece := stream.read(PIECE_SIZE):
-            digest.update(piece)
             size += len(piece)
+            if hashed:
+                digest.update(piece)
             if keep:
                 kept.append(piece)
-    reopen = partial(io.BytesIO, b"".join(kept)) if keep else partial(archive.open, entry)
-    return _Member(size, digest.hexdigest(), reopen)
+    reopen = partial(io.BytesIO, b"".join(kept)) if keep else open_member
+    return _Member(size, digest.hexdigest() if hashed else None, reopen)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from adloom.functions.predicates import all_present, allow_list
 from adloom.operators.joins import join_skewed, join_summary
 from adloom.schemas import conform
+from adloom.sinks.daily_tables import DailyTable
 from adloom.sinks.datasets import finish_rewrite, retire_partition, rewrite_partitions
 from adloom.sinks.tables import Table
 from adloom.sources.tables import read_dataset, union_frames
 
+Mode = Literal["replace", "append", "upsert"]
+
 
 class StagingRefused(ValueError):
     """The staged rows cannot be promoted. The main table has not been touched."""
@@ -28,23 +31,31 @@ def upsert(main: DataFrame, staging: DataFrame, keys: Sequence[str]) -> DataFram
 def promote(
     staging: DataFrame,
     main: Table,
-    mode: Literal["replace", "append", "upsert"] = "replace",
+    mode: Mode = "replace",
     keys: Sequence[str] = (),
     batch: str | None = None,
+    stored_at: str | None = None,
 ) -> None:
     """Bring ``staging`` into ``main``. Doing so twice changes nothing, in any mode.
 
-    - 'replace' makes it the whole of main.
-    - 'append' adds it under the name ``batch``, unless a batch of that name is in.
-    - 'upsert' replaces the main rows with its ``keys``, which must be filled and unique.
+    - 'replace' makes it the whole of main. Its files are copied if ``stored_at`` says where they are.
+    - 'append' adds it under the name ``batch``, but for the rows that a batch of that name has added.
+    - 'upsert' replaces the main rows with its ``keys``, which must be filled and unique. Of a
+      ``DailyTable`` it rewrites only the days that lose or gain a row.
     """
     if mode == "replace":
-        main.replace(staging)
+        main.replace(staging, stored_at=stored_at)
     elif mode == "append" and batch:
         main.append_batch(staging, batch)
     elif mode == "upsert" and keys:
         _require_unique(staging, keys)
-        main.replace(upsert(main.read(staging.sparkSession), staging, keys))
+        stored = main.read(staging.sparkSession)
+        if isinstance(main, DailyTable) and main.generation(staging.sparkSession):
+            days = _changed_days(stored, staging, keys, main.day_column)
+            touched = stored.where(allow_list(F.col(main.day_column), days))
+            main.replace_days(upsert(touched, staging, keys), days)
+        else:
+            main.replace(upsert(stored, staging, keys))
     else:
         raise ValueError("mode must be 'replace', 'append' with a batch, or 'upsert' with keys")
 
@@ -59,16 +70,7 @@ def upsert_lake(staging: DataFrame, root: str, keys: Sequence[str], day_column:
     _require_unique(staging, keys)
     finish_rewrite(spark, root)
     lake = read_dataset(spark, root, staging.schema)
-
-    replacing = staging.select(*keys, F.lit(-1).alias("change"))
-    stored = join_summary(lake.select(*keys, day_column), replacing, keys, "left")
-    changes = union_frames([stored, staging.select(day_column, F.lit(1).alias("change"))])
-    days = changes.groupBy(day_column).agg(
-        F.count("change").alias("changes"),
-        F.count_if(~F.col("change").eqNullSafe(-1)).alias("rows_after"),
-    )
-    rows_after = dict(days.where(F.col("changes") > 0).select(day_column, "rows_after").collect())
-
+    rows_after = _changed_days(lake, staging, keys, day_column)
     if rows_after:
         touched = lake.where(allow_list(F.col(day_column), rows_after))
         rewrite_partitions(upsert(touched, staging, keys), root, [day_column])
@@ -78,6 +80,18 @@ def upsert_lake(staging: DataFrame, root: str, keys: Sequence[str], day_column:
     return list(rows_after)
 
 
+def _changed_days(rows: DataFrame, staging: DataFrame, keys: Sequence[str], day_column: str) -> dict:
+    """The days that an upsert takes a row from or adds one to, with the rows that each then has."""
+    replacing = staging.select(*keys, F.lit(-1).alias("change"))
+    stored = join_summary(rows.select(*keys, day_column), replacing, keys, "left")
+    changes = union_frames([stored, staging.select(day_column, F.lit(1).alias("change"))])
+    days = changes.groupBy(day_column).agg(
+        F.count("change").alias("changes"),
+        F.count_if(~F.col("change").eqNullSafe(-1)).alias("rows_after"),
+    )
+    return dict(days.where(F.col("changes") > 0).select(day_column, "rows_after").collect())
+
+
 def _require_unique(staging: DataFrame, keys: Sequence[str]) -> None:
     counts = staging.groupBy(*keys).count()
     example = counts.where((F.col("count") > 1) | ~all_present(*keys)).first()

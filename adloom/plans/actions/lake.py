@@ -59,7 +59,7 @@ def compact_lake(
     """
 
     def days() -> DataFrame:
-        listing = list_files(spark, root).where(F.col("path").startswith(f"{day_column}="))
+        listing = list_files(spark, root, f"{day_column}=")
         day = parse_date(F.substring_index("folder", "=", -1))
         return materialize(folder_sizes(listing, target_bytes).withColumn(day_column, day))
 

@@ -13,6 +13,7 @@ from adloom.functions.predicates import date_range
 from adloom.operators.promotion import promote
 from adloom.operators.versions import latest_versions
 from adloom.schemas import ACTION, ACTION_TABLE, conform
+from adloom.sinks.daily_tables import DailyTable
 from adloom.sinks.datasets import mirror_dataset, write_snapshot
 from adloom.sinks.tables import Table, load_staging
 from adloom.sources.tables import read_input, scan_parquet_glob, scan_table, union_frames
@@ -36,9 +37,13 @@ class Warehouse:
     def transfer(self) -> str:
         return f"{self.root}/transfer"
 
+    @property
+    def staging_folder(self) -> str:
+        return f"{self.root}/staging"
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of the staging table, and return that table."""
-        return load_staging(rows, self.staging_table, f"{self.root}/staging")
+        return load_staging(rows, self.staging_table, self.staging_folder)
 
 
 def as_stored(history: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def publish_export(
         return False
     mirror_dataset(spark, export, warehouse.transfer)
     staging = warehouse.stage(scan_parquet_glob(spark, f"{warehouse.transfer}/*.parquet"))
-    promote(staging, warehouse.main, "replace")
+    promote(staging, warehouse.main, "replace", stored_at=warehouse.staging_folder)
     Folders(spark).touch(f"{warehouse.root}/published/{datetime.now(UTC):%Y-%m-%d/%H%M%S}/_SUCCESS")
     return True
 
@@ -92,9 +97,9 @@ def upsert_history(history: DataFrame, warehouse: Warehouse, quarantine: str) ->
 
 
 def append_history(history: DataFrame, warehouse: Warehouse) -> None:
-    """Append ``history`` to main in one batch per month of export, skipping months that are in.
+    """Append ``history`` to main in one batch per month of export.
 
-    A month counts as done once it was appended, so pass whole months only.
+    A month that is in adds nothing, and one that was appended in part is completed.
     """
     months = history.select(F.trunc(F.to_date("exported_at"), "month")).distinct()
     firsts = sorted(first for (first,) in months.collect())
@@ -143,7 +148,7 @@ def staging_diff(staging: DataFrame, main: DataFrame, key: str, compared: list[s
 def action_promote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update and extend the published table from the vendor's history, and return that table."""
     workspace = Workspace(spark)
-    warehouse = Warehouse.scratch(workspace, Table.over_input(spark, data_dir, "action_main"))
+    warehouse = Warehouse.scratch(workspace, DailyTable.over_input(spark, data_dir, "action_main"))
     history = read_input(spark, data_dir, "action_history")
     upsert_history(history, warehouse, workspace.path("quarantine"))
     return warehouse.main.read(spark)

@@ -68,7 +68,9 @@ def apply_loads(facts: DataFrame, root: str) -> None:
         if not seen.isEmpty():
             seen = narrow_to_keys(seen, arrivals.select("channel", "row_id"), null_safe=True)
         days = union_frames([sums, _unique_changes(arrivals, seen)], _DAYS)
-        append_load(spark, root, {"days": days, "ids": conform(arrivals, _IDS), "loads": conform(new, _LOADS)})
+        append_load(
+            spark, root, {"days": days, "ids": conform(arrivals, _IDS), "loads": conform(new, _LOADS)}
+        )
 
 
 def _unique_changes(arrivals: DataFrame, seen: DataFrame) -> DataFrame:

@@ -140,9 +140,11 @@ def write_suites(facts: DataFrame, rules: DataFrame, test_from: date, folder: st
     constraints = F.sort_array(F.collect_list(F.when(F.col("holds"), constraint))).alias("constraints")
     path = F.concat("channel", F.lit(SUITE_SUFFIX))
     suites = rules.join(known, key, "left").groupBy("channel").agg(constraints)
-    files = materialize(suites.select("channel", F.to_json(F.struct("constraints"), {"pretty": "true"}).alias("suite")))
+    text = F.to_json(F.struct("constraints"), {"pretty": "true"})
+    files = materialize(suites.select("channel", text.alias("suite")))
     nameable = ~F.col("channel").rlike(r"[./\x00]") & (F.octet_length(path) <= _NAME_BYTES)
-    for (channel,) in store_snapshot(files.where(~nameable), f"{folder}/{SKIPPED}").select("channel").collect():
+    skipped = store_snapshot(files.where(~nameable), f"{folder}/{SKIPPED}")
+    for (channel,) in skipped.select("channel").collect():
         log.warning("no suite file can be named after the channel %r; see %s", channel, SKIPPED)
     content = F.col("suite").cast("binary").alias("content")
     write_files(files.where(nameable).select(path.alias("path"), content), folder)

@@ -1,12 +1,14 @@
 """The twice-daily load: inbox, staging, lake, flat copy, warehouse, and only then the archive."""
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.functions.paths import base_name, path_matches, target_key
-from adloom.operators.promotion import promote
+from adloom.functions.paths import base_name, target_key
+from adloom.operators.promotion import Mode, promote
+from adloom.operators.tasks import spread
 from adloom.operators.versions import greatest_per_key
 from adloom.plans.actions.warehouse import Warehouse, publish_export
 from adloom.plans.inbox.layout import (
@@ -21,10 +23,11 @@ from adloom.plans.inbox.layout import (
 )
 from adloom.plans.inbox.parse import ActionLake, cacheable, parse_archives, rejects, valid_lines
 from adloom.schemas import ACTION_TABLE, conform
+from adloom.sinks.daily_tables import DailyTable
 from adloom.sinks.datasets import flatten_partitions, write_snapshot
 from adloom.sinks.files import copy_files, move_files
-from adloom.sinks.tables import Table
 from adloom.sources.files import list_files, stored_files
+from adloom.storage.folders import Folders
 from adloom.storage.workspace import Workspace, cached, materialize
 
 
@@ -34,6 +37,9 @@ class IngestSpec:
 
     Processed files are moved, never deleted, so each archive folder has to be in the same store as
     the folder it serves. ``inbox_archive`` is needed only if the inbox is in another store.
+
+    By ``mode``, main is replaced by the whole lake, or each load is appended to it, or upserted with
+    the latest delivery of an action winning. Only with ``allow_empty`` does an empty lake replace it.
     """
 
     inbox: str
@@ -44,21 +50,14 @@ class IngestSpec:
     warehouse: Warehouse
     name_prefix: str = NAME_PREFIX
     inbox_archive: str | None = None
+    mode: Mode = "replace"
+    allow_empty: bool = False
 
     @classmethod
-    def below(
-        cls,
-        root: str,
-        inbox: str,
-        warehouse: Warehouse,
-        name_prefix: str = NAME_PREFIX,
-        inbox_archive: str | None = None,
-    ) -> "IngestSpec":
+    def below(cls, root: str, inbox: str, warehouse: Warehouse, **settings) -> "IngestSpec":
         """The usual layout, with staging, archive, lake and flat copy below one root."""
         staging, archive, lake, flat_copy = (f"{root}/{f}" for f in (LANDED, ARCHIVE, LAKE, FLAT))
-        return cls(
-            inbox, staging, archive, ActionLake(lake), flat_copy, warehouse, name_prefix, inbox_archive
-        )
+        return cls(inbox, staging, archive, ActionLake(lake), flat_copy, warehouse, **settings)
 
 
 def land_files(
@@ -69,7 +68,7 @@ def land_files(
     A file lands under its base name, given in ``target``; of several with one name the greatest path
     wins. With ``keep_folders`` it keeps its whole path instead, so none is left behind.
     """
-    waiting = list_files(spark, inbox).where(path_matches(F.col("path"), prefix))
+    waiting = list_files(spark, inbox, prefix)
     if keep_folders:
         plan = waiting.withColumn("target", F.col("path"))
     else:
@@ -84,16 +83,18 @@ def ingest_actions(spark: SparkSession, spec: IngestSpec) -> bool:
     """Take the waiting archives through to the main table. Returns False if there were none.
 
     Files leave inbox and staging last. So a stopped run finds them again, the lake knows which of
-    them it holds, and the steps after the lake replace their output.
+    them it holds, and promoting a load a second time changes nothing.
     """
     delivered = land_files(spark, spec.inbox, spec.name_prefix, spec.staging, keep_folders=True)
-    staged = materialize(list_files(spark, spec.staging).where(is_archive(spec.name_prefix)))
+    landed = list_files(spark, spec.staging, spec.name_prefix)
+    staged = materialize(landed.where(is_archive(spec.name_prefix)))
     if staged.isEmpty():
         return False
-    outcomes = spec.lake.load(stored_files(staged, spec.staging))
-
-    flatten_partitions(spark, spec.lake.actions_folder, ACTION_TABLE, spec.flat_copy)
-    publish_export(spark, spec.flat_copy, spec.warehouse, allow_empty=True)
+    # A landed copy is as old as its landing, but deliveries are ordered by their arrival in the inbox.
+    arrivals = staged.join(delivered.select("path", F.col("modified_at").alias("arrived_at")), "path", "left")
+    files = arrivals.withColumn("modified_at", F.coalesce("arrived_at", "modified_at"))
+    outcomes = spec.lake.load(stored_files(spread(files, "path"), spec.staging))
+    _promote_loads(spark, spec)
 
     outcomes = materialize(outcomes.select("path", "readable"))
     _archive(delivered, outcomes, spec.inbox, spec.inbox_archive or spec.archive, INBOX)
@@ -101,6 +102,29 @@ def ingest_actions(spark: SparkSession, spec: IngestSpec) -> bool:
     return True
 
 
+def _promote_loads(spark: SparkSession, spec: IngestSpec) -> None:
+    """Bring the lake's loads that main lacks into it, in their order."""
+    folders, warehouse = Folders(spark), spec.warehouse
+    markers = f"{warehouse.root}/_promoted"
+    promoted = {int(posixpath.basename(marker)) for marker in folders.glob(f"{markers}/*")}
+    if spec.mode == "replace":
+        flatten_partitions(spark, spec.lake.actions_folder, ACTION_TABLE, spec.flat_copy)
+        publish_export(spark, spec.flat_copy, warehouse, spec.allow_empty)
+    for number in sorted(set(spec.lake.load_numbers(spark)) - promoted):
+        if spec.mode != "replace":
+            lines = spec.lake.actions_of_load(spark, number)
+            rows = _latest_deliveries(lines) if spec.mode == "upsert" else conform(lines, ACTION_TABLE)
+            promote(warehouse.stage(rows), warehouse.main, spec.mode, ["action_id"], f"load-{number}")
+        folders.touch(f"{markers}/{number}")
+
+
+def _latest_deliveries(lines: DataFrame) -> DataFrame:
+    """Of each action's lines the last one, in the latest file."""
+    delivery_order = ["modified_at", "path", "member", "line_no"]
+    ranked = lines.select(*delivery_order, *ACTION_TABLE.names)
+    return conform(greatest_per_key(ranked, ["action_id"], delivery_order), ACTION_TABLE)
+
+
 def _archive(listing: DataFrame, outcomes: DataFrame, folder: str, archive: str, zone: str) -> None:
     key = target_key(zone, F.col("path"))
     target = F.when(F.col("readable"), key).otherwise(target_key("unreadable/", key))
@@ -110,18 +134,15 @@ def _archive(listing: DataFrame, outcomes: DataFrame, folder: str, archive: str,
 
 def upsert_archives(archives: DataFrame, warehouse: Warehouse, quarantine: str) -> None:
     """Merge the actions in ``archives`` into the main table, the latest delivery of each winning."""
-    delivery_order = ["modified_at", "path", "member", "line_no"]
     with cached(cacheable(parse_archives(archives, "modified_at"))) as parsed:
         write_snapshot(rejects(parsed), quarantine)
-        lines = valid_lines(parsed).select(*delivery_order, *ACTION_TABLE.names)
-        winners = greatest_per_key(lines, ["action_id"], delivery_order)
-        staging = warehouse.stage(conform(winners, ACTION_TABLE))
+        staging = warehouse.stage(_latest_deliveries(valid_lines(parsed)))
     promote(staging, warehouse.main, "upsert", ["action_id"])
 
 
 def action_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the inbox's actions into the published table, and return that table."""
     workspace = Workspace(spark)
-    warehouse = Warehouse.scratch(workspace, Table.over_input(spark, data_dir, "action_main"))
+    warehouse = Warehouse.scratch(workspace, DailyTable.over_input(spark, data_dir, "action_main"))
     upsert_archives(inbox_archives(spark, data_dir), warehouse, workspace.path("quarantine"))
     return warehouse.main.read(spark)

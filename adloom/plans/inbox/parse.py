@@ -1,18 +1,19 @@
-"""Loading the action files inside archives into the lake, each archive once."""
+"""Loading action files into the lake, each once: from archives, plain files or stored members."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.operators.archives import read_text_blocks
+from adloom.operators.archives import read_plain_blocks, read_stored_blocks, read_text_blocks
 from adloom.operators.joins import join_summary
 from adloom.operators.records import parse_records
 from adloom.plans.inbox.layout import ACTION_FILE_SUFFIX, inbox_archives
-from adloom.schemas import ACTION, ACTION_TABLE, BIGINT, FLAG, TEXT, conform, schema_of
+from adloom.schemas import ACTION, ACTION_TABLE, BIGINT, FLAG, TEXT, TIME, conform, schema_of
 from adloom.sinks.datasets import store_snapshot
-from adloom.sinks.loads import append_load, finish_loads
-from adloom.sources.files import fingerprints
+from adloom.sinks.loads import append_load, finish_loads, finished_loads
+from adloom.sources.files import fingerprints, list_files, stored_files
 from adloom.sources.tables import read_dataset
 from adloom.storage.workspace import Workspace, cached, materialize
 
@@ -21,6 +22,9 @@ LAKE_ROWS = schema_of(_ORIGIN, ACTION_TABLE)
 QUARANTINE_ROWS = schema_of(_ORIGIN, line=TEXT, reason=TEXT, error=TEXT)
 LOADED_ARCHIVES = schema_of(path=TEXT, sha256=TEXT, readable=FLAG)
 
+_DELIVERED_ROWS = schema_of(LAKE_ROWS, modified_at=TIME, load_no=BIGINT)
+_NUMBERED_ARCHIVES = schema_of(LOADED_ARCHIVES, load_no=BIGINT)
+
 
 def parse_archives(archives: DataFrame, *carried: str) -> DataFrame:
     """Everything that the archives hold: a row per member, per data line and per unreadable archive.
@@ -28,7 +32,15 @@ def parse_archives(archives: DataFrame, *carried: str) -> DataFrame:
     Lines have a ``line_no``, and whatever cannot be loaded has a ``reason``. Every row has its
     archive's ``path`` and ``carried`` columns.
     """
-    blocks = read_text_blocks(archives, ACTION_FILE_SUFFIX, carried)
+    return _parse_blocks(read_text_blocks(archives, ACTION_FILE_SUFFIX, carried))
+
+
+def parse_plain_files(files: DataFrame, *carried: str) -> DataFrame:
+    """``parse_archives`` for action files of any name that lie outside archives, gzipped or not."""
+    return _parse_blocks(read_plain_blocks(files, carried))
+
+
+def _parse_blocks(blocks: DataFrame) -> DataFrame:
     parsed = parse_records(blocks, ACTION, required=("action_id", "action_ts"))
     reason = F.when(F.col("error").isNotNull(), "unreadable_archive").otherwise(F.col("reason"))
     return parsed.withColumns({"reason": reason, "action_date": F.to_date("action_ts")})
@@ -69,34 +81,64 @@ class ActionLake:
     def archives(self, spark: SparkSession) -> DataFrame:
         return read_dataset(spark, f"{self.root}/archives", LOADED_ARCHIVES)
 
-    def load(self, archives: DataFrame) -> DataFrame:
-        """Add the archives that are not in yet, and say of every given one if it is ``readable``.
+    def load_numbers(self, spark: SparkSession) -> list[int]:
+        """The loads that the lake holds, in order."""
+        return sorted(map(int, finished_loads(spark, self.root)))
+
+    def actions_of_load(self, spark: SparkSession, number: int) -> DataFrame:
+        """The rows that one load added, with the ``modified_at`` of their files."""
+        rows = read_dataset(spark, self.actions_folder, _DELIVERED_ROWS)
+        return rows.where(F.col("load_no") == number).drop("load_no")
 
-        An archive is known by its path and bytes. The same bytes under another path are loaded
-        again, and so is a corrected file under an old one. A late file only adds to its days.
+    def load(self, files: DataFrame, parse: Callable[..., DataFrame] = parse_archives) -> DataFrame:
+        """Add the files that are not in yet, and say of every given one if it is ``readable``.
+
+        A file is known by its path and bytes. The same bytes under another path are loaded again, and
+        so is a corrected file under an old one. A late file only adds to its days. Only files whose
+        path is known are read twice, as they have to be hashed first.
         """
-        spark = archives.sparkSession
+        spark = files.sparkSession
+        finish_loads(spark, self.root)
+        known = self.archives(spark)
+        if self.load_numbers(spark):
+            known_paths = files.select("path").join(known, "path", "left_semi")
+            met = join_summary(files, known_paths, ["path"], "left_semi")
+            known = materialize(fingerprints(met).select("path", "sha256").join(known, ["path", "sha256"]))
+            files = join_summary(files, known.select("path"), ["path"], "left_anti")
+        if files.select("path").isEmpty():
+            return known
+        return known.unionByName(self._append(parse(files, "modified_at")))
+
+    def load_folder(self, spark: SparkSession, folder: str) -> DataFrame:
+        """``load`` every file at any depth of a folder as a plain or gzipped action file."""
+        return self.load(stored_files(materialize(list_files(spark, folder)), folder), parse_plain_files)
+
+    def load_members(self, members: DataFrame) -> None:
+        """Add the action files among the members that an unzip job stored, as '<archive>/<member>'."""
+        spark = members.sparkSession
         finish_loads(spark, self.root)
-        digests = fingerprints(archives).select("path", "sha256")
-        given = materialize(digests.join(self.archives(spark), ["path", "sha256"], "left"))
-        total, known = given.agg(F.count("*"), F.count("readable")).first()
-        new = given.where(F.isnull("readable")).drop("readable")
-        if 0 < known < total:
-            archives = join_summary(archives, new.select("path"), ["path"], "left_semi")
-        if known < total:
-            self._append(archives, new)
-        return given.drop("readable").join(self.archives(spark), ["path", "sha256"])
-
-    def _append(self, files: DataFrame, digests: DataFrame) -> None:
-        with cached(cacheable(parse_archives(files))) as parsed:
-            damaged = parsed.where(F.col("error").isNotNull()).select("path", "error")
-            record = digests.join(damaged, "path", "left")
+        chosen = members.where(F.col("member").endswith(ACTION_FILE_SUFFIX))
+        files = chosen.withColumn("path", F.concat_ws("/", "path", "member"))
+        new = files.join(self.archives(spark), ["path", "sha256"], "left_anti")
+        if not new.select("path").isEmpty():
+            self._append(_parse_blocks(read_stored_blocks(new)).withColumn("modified_at", F.lit(None)))
+
+    def _append(self, parsed: DataFrame) -> DataFrame:
+        """Commit parsed files as the next load, and return their records."""
+        spark = parsed.sparkSession
+        number = len(self.load_numbers(spark)) + 1
+        with cached(cacheable(parsed)) as kept:
+            rows = kept.withColumn("load_no", F.lit(number))
+            firsts = rows.where(F.isnotnull("file_sha256"))
+            record = firsts.withColumns({"sha256": F.col("file_sha256"), "readable": F.isnull("error")})
             outputs = {
-                "actions": conform(valid_lines(parsed), LAKE_ROWS),
-                "quarantine": rejects(parsed),
-                "archives": record.select("path", "sha256", F.isnull("error").alias("readable")),
+                "actions": conform(valid_lines(rows), _DELIVERED_ROWS),
+                "quarantine": rejects(rows),
+                "archives": conform(record, _NUMBERED_ARCHIVES),
             }
-            append_load(files.sparkSession, self.root, outputs, {"actions": ["action_date"]})
+            append_load(spark, self.root, outputs, {"actions": ["action_date"]}, number)
+        records = read_dataset(spark, f"{self.root}/archives", _NUMBERED_ARCHIVES)
+        return records.where(F.col("load_no") == number).drop("load_no")
 
 
 def action_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:

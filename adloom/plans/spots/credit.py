@@ -23,6 +23,7 @@ _TOUCHES_PER_BLOCK = 100_000
 _OPENS, _TOUCH, _CLOSES = range(3)
 # Shares are added and taken away again in a running sum, where only decimals cancel exactly.
 _SHARE = "decimal(38,12)"
+_AMOUNTS = ("first", "last", "step")
 
 
 def purchase_credit(history: DataFrame, window_days: int = 30) -> DataFrame:
@@ -36,14 +37,19 @@ def purchase_credit(history: DataFrame, window_days: int = 30) -> DataFrame:
     events = materialize(_events(actions.where(all_present("user_id", "action_ts")), window_days))
     is_touch = F.col("order.phase") == _TOUCH
     hour = F.call_function("div", F.col("order.time"), F.lit(_HOUR))
-    counted = accumulate(events, "number", "sum", is_touch.cast("long"), keys=["user_id"], order="order", block=hour)
+    counted = accumulate(
+        events, "number", "sum", is_touch.cast("long"), keys=["user_id"], order="order", block=hour
+    )
     numbered = materialize(counted)
 
-    entries = union_frames([numbered.where(is_touch).select("user_id", "number", "spot_id"), _range_ends(numbered)])
-    sums = [sum_or_zero(name).alias(name) for name in ("first", "last", "step")]
+    spots = numbered.where(is_touch).select("user_id", "number", "spot_id")
+    entries = union_frames([spots, _range_ends(numbered.where(~is_touch))])
+    sums = [sum_or_zero(name).alias(name) for name in _AMOUNTS]
     touches = materialize(entries.groupBy("user_id", "number").agg(F.max("spot_id").alias("spot_id"), *sums))
     block = F.floor(F.col("number") / _TOUCHES_PER_BLOCK)
-    shared = accumulate(touches, "before", "sum", F.col("step"), keys=["user_id"], order="number", block=block)
+    shared = accumulate(
+        touches, "before", "sum", F.col("step"), keys=["user_id"], order="number", block=block
+    )
     share = F.col("before") + F.col("step")
     return shared.where(share > 0).groupBy("spot_id").agg(
         F.sum("first").alias("first_touch_cents"),
@@ -65,21 +71,24 @@ def _events(actions: DataFrame, window_days: int) -> DataFrame:
         event(F.isnotnull("spot_id"), time, _TOUCH),
         event(is_purchase, time, _CLOSES),
     )
-    return actions.select("user_id", "spot_id", "revenue_cents", F.explode(F.array_compact(events)).alias("order"))
+    order = F.explode(F.array_compact(events)).alias("order")
+    return actions.select("user_id", "spot_id", "revenue_cents", order)
 
 
-def _range_ends(numbered: DataFrame) -> DataFrame:
+def _range_ends(window_ends: DataFrame) -> DataFrame:
     """What each purchase enters at its first touch, at its last, and at the one after that."""
     low, high, revenue = F.col("low"), F.col("high"), F.col("revenue_cents")
-    ends = numbered.where(F.col("order.phase") != _TOUCH).groupBy("user_id", "order.action_id", "revenue_cents")
+    ends = window_ends.groupBy("user_id", "order.action_id", "revenue_cents")
     covered = ends.agg(F.min("number").alias("low"), F.max("number").alias("high")).where(high > low)
     share = (revenue.cast("decimal(19,0)") / (high - low)).cast(_SHARE)
 
-    def entry(number: Column, first: Column | int = 0, last: Column | int = 0, step: Column | int = 0) -> Column:
-        amounts = {"first": F.lit(first).cast("long"), "last": F.lit(last).cast("long"), "step": F.lit(step).cast(_SHARE)}
-        return F.struct(number.alias("number"), *[amount.alias(name) for name, amount in amounts.items()])
+    def entry(number: Column, **amounts: Column) -> Column:
+        fields = [amounts.get(name, F.lit(0)).alias(name) for name in _AMOUNTS]
+        return F.struct(number.alias("number"), *fields)
 
-    entries = F.array(entry(low, first=revenue, step=share), entry(high - 1, last=revenue), entry(high, step=-share))
+    entries = F.array(
+        entry(low, first=revenue, step=share), entry(high - 1, last=revenue), entry(high, step=-share)
+    )
     return covered.select("user_id", F.inline(entries))
 
 

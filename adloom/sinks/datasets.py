@@ -6,15 +6,17 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adloom.functions.paths import path_below
 from adloom.operators.tasks import session_setting, task_count
-from adloom.sources.tables import read_dataset, scan_parquet_glob
+from adloom.sinks.files import copy_files
+from adloom.sources.tables import read_dataset
 from adloom.storage.folders import Folders
 
 FILE_NUMBER = "_file_number"
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:
@@ -85,7 +87,7 @@ def retire_partition(spark: SparkSession, target: str, column: str, value: date
 
 def partition_folder(column: str, value: date | int | None) -> str:
     """The name that Spark gives the folder of a partition."""
-    return f"{column}={_NULL_PARTITION if value is None else value}"
+    return f"{column}={NULL_PARTITION if value is None else value}"
 
 
 def _overwrite_partitions(rows: DataFrame, target: str, partition_cols: Sequence[str]) -> None:
@@ -98,5 +100,12 @@ def flatten_partitions(spark: SparkSession, source: str, schema: StructType, tar
 
 
 def mirror_dataset(spark: SparkSession, source: str, target: str) -> None:
-    """Clear ``target`` and copy the rows of a flat Parquet folder to it, across stores if need be."""
-    write_snapshot(scan_parquet_glob(spark, f"{source}/*.parquet"), target)
+    """Clear ``target`` and copy the files of a flat Parquet folder to it, across stores if need be.
+
+    Executors copy the bytes, so no row is decoded. Clearing leaves one file without rows.
+    """
+    flat = spark.read.options(pathGlobFilter="*.parquet")
+    write_snapshot(flat.parquet(source).limit(0), target)
+    name = path_below(F.col("path"), f"{Folders(spark).qualify(source)}/")
+    plan = flat.load(source, "binaryFile").select(name.alias("path"), name.alias("target"))
+    copy_files(plan, source, target)

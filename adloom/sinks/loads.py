@@ -10,8 +10,12 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adloom.functions.paths import base_name
 from adloom.sinks.datasets import finish_rewrite, write_by_folder, write_snapshot
+from adloom.sinks.files import rename_files
+from adloom.sources.files import list_files
 from adloom.storage.folders import Folders
 
 
@@ -43,19 +47,18 @@ def append_load(
 
 
 def finish_loads(spark: SparkSession, root: str) -> None:
-    """Rename the remaining files of committed loads into their datasets."""
+    """Rename the remaining files of committed loads into their datasets, on executors."""
     folders = Folders(spark)
     for marker in folders.glob(f"{root}/_loads/pending/*"):
         load = posixpath.basename(marker)
-        for written in folders.glob(f"{root}/_loads/files/{load}/*"):
-            dataset = f"{root}/{posixpath.basename(written)}"
-            finish_rewrite(spark, dataset)
-            for file in _data_files(folders, written):
-                folders.rename(file, dataset + file.removeprefix(written))
+        aside = f"{root}/_loads/files/{load}"
+        for written in folders.glob(f"{aside}/*"):
+            finish_rewrite(spark, f"{root}/{posixpath.basename(written)}")
+        is_data = base_name(F.col("path")).rlike(r"\A\.?part-")
+        rename_files(list_files(spark, aside).where(is_data), aside, root)
         folders.rename(marker, f"{root}/_loads/done/{load}")
 
 
-def _data_files(folders: Folders, folder: str) -> list[str]:
-    while folders.glob(f"{folder}/*=*"):
-        folder += "/*=*"
-    return folders.glob(f"{folder}/part-*")
+def finished_loads(spark: SparkSession, root: str) -> list[str]:
+    """The ids of the loads that are in."""
+    return [posixpath.basename(marker) for marker in Folders(spark).glob(f"{root}/_loads/done/*")]

@@ -1,34 +1,42 @@
 """Catalog tables that readers never see half written."""
 
 import json
-import posixpath
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adloom.functions.numbers import checksum
 from adloom.schemas import INPUT_TABLES, conform
-from adloom.sinks.datasets import write_snapshot
-from adloom.sources.tables import ensure_table, input_path, scan_table
+from adloom.sinks.datasets import mirror_dataset, write_snapshot
+from adloom.sources.tables import ensure_database, ensure_table, input_path, require_fitting_files, scan_table
 from adloom.storage.folders import Folders
 from adloom.storage.workspace import Workspace
 
+MANIFESTS = "_manifests"
+
 _GENERATION = "_GENERATION-"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table over plain Parquet that alternates between two folders below ``root``.
+    """A catalog table over plain Parquet, with a folder for each of its last generations.
+
+    It starts out on the files that lie in ``root``, whoever wrote them. New content is written to a
+    folder of its own and marked with a generation number, and only then is the table pointed at it. A
+    failed run leaves the old content readable, and new content may be computed from the old. The
+    markers also let a session with an empty catalog find the table.
 
-    New content is written to the idle folder and marked with a generation number, and only then is
-    the table pointed at it. A failed run leaves the old content readable, and new content may be
-    computed from the old. The markers also let a session with an empty catalog find the table.
+    The folders of ``kept_generations`` are used in turn. That bounds the storage, and lets a slow
+    reader finish while fewer than that many newer generations are begun.
     """
 
     name: str
     root: str
     schema: StructType
+    kept_generations: int = 4
 
     @classmethod
     def scratch(cls, workspace: Workspace, name: str, schema: StructType) -> "Table":
@@ -46,7 +54,7 @@ class Table:
         return table
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current content. A table that does not exist yet is created empty."""
+        """The current content. A table that does not exist yet is created on what lies in ``root``."""
         self._attach(spark)
         return scan_table(spark, self.name)
 
@@ -54,13 +62,20 @@ class Table:
         """The number of the latest completed ``replace``; 0 before the first."""
         return self._live(spark)[0]
 
-    def replace(self, rows: DataFrame, generation: int | None = None) -> None:
-        """Make ``rows`` the table's content, all at once."""
+    def replace(self, rows: DataFrame, generation: int | None = None, stored_at: str | None = None) -> None:
+        """Make ``rows`` the table's content, all at once.
+
+        If they are the content of the flat folder ``stored_at``, its files are copied as they are.
+        """
         spark = rows.sparkSession
         # After a stop, the catalog may still point at the folder that is overwritten next.
         current, live = self._attach(spark)
-        idle = f"{self.root}/{'green' if posixpath.basename(live) == 'blue' else 'blue'}"
-        write_snapshot(conform(rows, self.schema), idle)
+        turn = int(live.rpartition("/")[2]) + 1 if current else 0
+        idle = f"{self.root}/_generations/{turn % max(self.kept_generations, 2)}"
+        if stored_at and rows.schema.simpleString() == self.schema.simpleString():
+            mirror_dataset(spark, stored_at, idle)
+        else:
+            write_snapshot(conform(rows, self.schema), idle)
         Folders(spark).touch(f"{idle}/{_GENERATION}{generation or current + 1}")
         self._attach(spark)
 
@@ -70,30 +85,34 @@ class Table:
         conform(rows, self.schema).write.insertInto(self.name)
 
     def append_batch(self, rows: DataFrame, batch: str) -> bool:
-        """Add ``rows`` whole or not at all, unless ``batch`` was added since the last ``replace``.
+        """Add those of ``rows`` that ``batch`` has not added since the last ``replace``, all or none.
 
-        The batch becomes visible through one folder rename, which HDFS and its like do atomically.
+        So a retry adds nothing, and a batch that has grown is completed. Returns whether rows may have
+        been added. They appear through one folder rename, which HDFS and its like do atomically.
         """
-        spark = rows.sparkSession
+        spark, rows = rows.sparkSession, conform(rows, self.schema)
         folders = Folders(spark)
         _, live = self._attach(spark)
         if table_location(spark, self.name) != live:
             raise ValueError(f"{self.name} lies outside {self.root}; replace it once to move it")
-        target = f"{live}/batch-{batch}"
-        if folders.exists(target):
-            return False
-        draft = f"{self.root}/_drafts/{uuid.uuid4().hex}"
-        write_snapshot(conform(rows, self.schema), draft)
-        folders.rename(draft, target)
+        if parts := folders.glob(f"{live}/batch-{batch}/*"):
+            stored = spark.read.schema(self.schema).parquet(*parts)
+            totals = [side.agg(F.count("*"), checksum(*self.schema.names)).first() for side in (stored, rows)]
+            if totals[0] == totals[1]:
+                return False
+            rows = rows.exceptAll(stored)
+        draft = f"{self.root}/_draft"
+        write_snapshot(rows, draft)
+        folders.rename(draft, f"{live}/batch-{batch}/{uuid.uuid4().hex}")
         spark.catalog.refreshTable(self.name)
         return True
 
     def _live(self, spark: SparkSession) -> tuple[int, str]:
         """The latest generation and its folder."""
         folders = Folders(spark)
-        markers = folders.glob(f"{self.root}/*/{_GENERATION}*")
+        markers = folders.glob(f"{self.root}/_generations/*/{_GENERATION}*")
         found = [marker.rpartition(f"/{_GENERATION}") for marker in markers]
-        first = 0, folders.qualify(f"{self.root}/blue")
+        first = 0, folders.qualify(self.root)
         return max(((int(number), folder) for folder, _, number in found), default=first)
 
     def _declare(self, spark: SparkSession, location: str) -> None:
@@ -101,18 +120,27 @@ class Table:
 
     def _attach(self, spark: SparkSession) -> tuple[int, str]:
         """Bring the catalog up to the latest generation, and return that as ``_live`` does."""
+        if Folders(spark).glob(f"{self.root}/{MANIFESTS}/*.json"):
+            raise ValueError(f"{self.name} is kept day by day since an upsert, and needs a DailyTable")
         generation, live = self._live(spark)
+        if not generation and not spark.catalog.tableExists(self.name):
+            require_fitting_files(spark, live, self.schema)
         self._declare(spark, live)
         if generation:
             point_table_at(spark, self.name, live)
         return generation, live
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """The folder that the catalog names for a table."""
+def describe_table(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows of a table."""
     describe = "DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON"
     ((description,),) = spark.sql(describe, {"name": name}).collect()
-    return Folders(spark).qualify(json.loads(description)["location"])
+    return json.loads(description)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that the catalog names for a table."""
+    return Folders(spark).qualify(describe_table(spark, name)["location"])
 
 
 def point_table_at(spark: SparkSession, name: str, folder: str) -> None:
@@ -124,5 +152,6 @@ def point_table_at(spark: SparkSession, name: str, folder: str) -> None:
 
 def load_staging(rows: DataFrame, name: str, location: str) -> DataFrame:
     """Create the staging table if needed, empty it and load it. Returns it as stored."""
+    ensure_database(rows.sparkSession, name)
     rows.write.mode("overwrite").option("path", location).saveAsTable(name, format="parquet")
     return scan_table(rows.sparkSession, name)

@@ -18,30 +18,33 @@ from adloom.schemas import BIGINT, BYTES, FILE_LISTING, TEXT, schema_of
 from adloom.storage.objects import INCOMING, Store, byte_source, map_files, open_file, store_uri
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``path`` below ``root``, ``size_bytes`` and ``modified_at`` of every file at any depth.
+def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """``path``, ``size_bytes`` and ``modified_at`` of the files at any depth whose path has ``prefix``.
 
-    Sub-folders are listed in parallel, and the files end up spread over all tasks. A folder can
-    change at any time, so materialize the listing before acting on it in several steps.
+    Paths are relative to ``root``. One task reads the names at the top and passes on those that can
+    match. All tasks then look them up and list the sub-folders among them. A folder can change at any
+    time, so materialize the listing before acting on it in several steps.
     """
     store = Store.at(spark, root)
 
-    def entries(key: str, recursive: bool) -> list[fs.FileInfo]:
-        selector = fs.FileSelector(store.locate(key), allow_not_found=True, recursive=recursive)
-        return store.system.get_file_info(selector)
-
     def list_root(_: dict) -> Iterator[dict]:
-        return (store.describe(info) for info in entries("", False) if info.base_name != INCOMING)
+        for entry in store.entries():
+            name = entry["path"]
+            if name != INCOMING and (name.startswith(prefix) or prefix.startswith(f"{name}/")):
+                yield entry
 
     def list_below(entry: dict) -> Iterator[dict]:
-        is_folder = entry["size_bytes"] is None
-        if is_folder:
-            yield from (store.describe(i) for i in entries(entry["path"], True) if i.is_file)
-        else:
+        if entry["size_bytes"] is not None:
             yield entry
+            return
+        found = [store.system.get_file_info(store.locate(entry["path"]))]
+        if found[0].type == fs.FileType.Directory:
+            found = store.system.get_file_info(fs.FileSelector(found[0].path, True, recursive=True))
+        yield from (store.describe(info) for info in found if info.is_file)
 
     top = map_files(spark.range(1, numPartitions=1), list_root, FILE_LISTING)
-    return spread(map_files(spread(top, "path"), list_below, FILE_LISTING), "path")
+    listed = map_files(spread(top, "path"), list_below, FILE_LISTING)
+    return spread(listed.where(path_matches(F.col("path"), prefix)), "path")
 
 
 def select_files(listing: DataFrame, prefix: str = "", suffix: str = "") -> DataFrame:

@@ -4,6 +4,8 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -77,9 +79,31 @@ def ensure_table(
 ) -> None:
     """Declare an external Parquet table unless it exists. It is empty while its folder is missing."""
     if not spark.catalog.tableExists(name):
+        ensure_database(spark, name)
         spark.catalog.createTable(name, location, "parquet", schema, **options)
 
 
+def ensure_database(spark: SparkSession, table: str) -> None:
+    """Create the database that the name of ``table`` starts with, if it has one and that is missing."""
+    if database := table.rpartition(".")[0]:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+
+
+def require_fitting_files(spark: SparkSession, location: str, schema: StructType) -> None:
+    """Raise unless the files at ``location``, if there are any, have exactly the columns of ``schema``.
+
+    Spark would read a column that the files lack as null, so that a ledger would match no order.
+    """
+    if not Folders(spark).glob(f"{location}/[^_.]*"):
+        return
+    try:
+        found = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(location).schema
+    except (PySparkException, Py4JJavaError) as error:
+        raise ValueError(f"the files at {location} cannot be read as one Parquet table") from error
+    if {(f.name, f.dataType) for f in found} != {(f.name, f.dataType) for f in schema}:
+        raise ValueError(f"the files at {location} hold {found.simpleString()}, not {schema.simpleString()}")
+
+
 def scan_parquet_glob(spark: SparkSession, pattern: str, merge_schema: bool = True) -> DataFrame:
     """All Parquet files under a wildcard as one table, with the schema detected from the files.
 

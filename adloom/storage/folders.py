@@ -1,10 +1,12 @@
 """Markers and renames with which jobs commit their output.
 
-These calls touch names only, never rows. They go through Hadoop's file system, so they accept the
+These calls touch names and short notes, never rows. They go through Hadoop's file system, so they accept the
 same locations and credentials as Spark's own readers and writers.
 """
 
 import posixpath
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,7 @@ class Folders:
 
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._streams = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         self._settings = spark._jsc.hadoopConfiguration()
 
     def open(self, location: str):
@@ -40,6 +43,19 @@ class Folders:
         system, path = self.open(location)
         system.create(path).close()
 
+    def write_note(self, location: str, text: str) -> None:
+        """Create a short text file under a name that is still free. It appears whole."""
+        draft = f"{posixpath.dirname(location)}/.{uuid.uuid4().hex}"
+        system, path = self.open(draft)
+        with closing(system.create(path)) as stream:
+            stream.write(text.encode())
+        self.rename(draft, location)
+
+    def read_note(self, location: str) -> str:
+        system, path = self.open(location)
+        with closing(system.open(path)) as stream:
+            return bytes(self._streams.toByteArray(stream)).decode()
+
     def rename(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
         system, path = self.open(source)

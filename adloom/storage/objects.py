@@ -6,12 +6,14 @@ second form has no limit on a file's size.
 """
 
 import io
+import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import chain
 from typing import IO
 from urllib.parse import quote
 
@@ -62,6 +64,18 @@ class Store:
         key = info.path[len(self.base) + 1 :]
         return {"path": key, "size_bytes": info.size, "modified_at": modified_at}
 
+    def entries(self) -> Iterator[dict]:
+        """What lies directly in the folder. A row without a size has yet to be looked up.
+
+        A mounted folder is read as a stream of names. Arrow can list other stores only all at once.
+        """
+        if not isinstance(self.system, fs.LocalFileSystem):
+            listed = self.system.get_file_info(fs.FileSelector(self.base, allow_not_found=True))
+            yield from map(self.describe, listed)
+        elif os.path.isdir(self.base):
+            with os.scandir(self.base) as found:
+                yield from ({"path": entry.name} for entry in found)
+
     def open(self, key: str) -> IO[bytes]:
         """A seekable stream of a file. A small one is fetched in a single request."""
         file = self.system.open_input_file(self.locate(key))
@@ -149,7 +163,14 @@ def open_file(file: dict) -> IO[bytes]:
 def map_files(
     files: DataFrame, handle: Callable[[dict], Iterable[dict]], schema: StructType
 ) -> DataFrame:
-    """Call ``handle`` on executors for each row of ``files``, and gather the rows that it yields.
+    """Call ``handle`` on executors for each row of ``files``, and gather the rows that it yields."""
+    return map_tasks(files, lambda rows: chain.from_iterable(map(handle, rows)), schema)
+
+
+def map_tasks(
+    files: DataFrame, handle: Callable[[Iterator[dict]], Iterable[dict]], schema: StructType
+) -> DataFrame:
+    """Call ``handle`` once per task with its rows, and gather the rows that it yields.
 
     Output leaves in batches of bounded size, however much one file yields. Columns that a yielded
     row lacks are null.
@@ -158,14 +179,12 @@ def map_files(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for file in batch.to_pylist():
-                for row in handle(file):
-                    rows.append(row)
-                    size += sum(len(v) for v in row.values() if isinstance(v, (bytes, str)))
-                    if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, size = [], 0
+        for row in handle(file for batch in batches for file in batch.to_pylist()):
+            rows.append(row)
+            size += sum(len(v) for v in row.values() if isinstance(v, (bytes, str)))
+            if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 

@@ -1,6 +1,5 @@
 """Scratch space that every executor can reach, under the folder named in spark.checkpoint.dir."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,13 +10,13 @@ from adloom.storage.folders import Folders
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a single-machine session may go without naming one."""
+    """The cluster's shared folder, or else one below the warehouse, which is shared as well."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/adloom-scratch"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="adloom-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -5,54 +5,75 @@ from pyspark.sql import functions as F
 
 from adloom.functions.dates import hour_start
 from adloom.functions.predicates import all_present
+from adloom.operators.joins import join_summary
 from adloom.operators.versions import latest_versions
-from adloom.schemas import ACTION_HISTORY, BIGINT, DATE, INT, TEXT, TIME, schema_of
-from adloom.sinks.datasets import finish_rewrite, rewrite_partitions, write_partitions
+from adloom.schemas import ACTION_HISTORY, BIGINT, DATE, TEXT, TIME, schema_of
+from adloom.sinks.datasets import write_snapshot
 from adloom.sinks.loads import append_load
 from adloom.sinks.tables import Table
-from adloom.sources.tables import read_dataset, stream_input
-from adloom.storage.workspace import Workspace
+from adloom.sources.tables import stream_input
+from adloom.storage.folders import Folders
+from adloom.storage.workspace import Workspace, materialize
 from adloom.streaming.batches import drain, maintain_daily_report
 
 HOURLY_COUNTS = schema_of(
     hour_start=TIME, market=TEXT, actions=BIGINT, late_actions=BIGINT, action_date=DATE
 )
 
-# Ids are handed out in order, so a batch falls into few ranges. The wrap bounds their number.
-IDS_PER_RANGE = 1 << 26
-ID_RANGES = 1024
+_BATCH = "/_BATCH-"
 
-_CURRENT = schema_of(ACTION_HISTORY, id_range=INT)
 
+def current_actions(spark: SparkSession, root: str, table: Table) -> DataFrame:
+    """The latest version of every action: ``table``, merged with the deltas that came after it."""
+    deltas = _deltas(spark, root, table)
+    return _merged(table.read(spark), spark.read.parquet(*deltas)) if deltas else table.read(spark)
 
-def current_actions(spark: SparkSession, root: str) -> DataFrame:
-    """The table that ``upsert_actions`` keeps."""
-    return read_dataset(spark, f"{root}/current", _CURRENT).drop("id_range")
 
-
-def upsert_actions(stream: DataFrame, root: str, ids_per_range: int = IDS_PER_RANGE) -> None:
+def upsert_actions(
+    stream: DataFrame, root: str, table: Table, max_delta_share: float = 0.25, max_deltas: int = 16
+) -> None:
     """Keep the latest version of every action, and quarantine the rows without an id.
 
-    The table is partitioned by ranges of ids, and a batch rewrites only the ranges that it touches.
-    The stored version competes with the new ones, so neither a late nor a replayed row can win.
+    A small batch is only stored as a delta, which ``current_actions`` merges when it reads. The deltas
+    are folded into the table once they hold ``max_delta_share`` of its rows, or ``max_deltas`` have
+    gathered. Stored versions compete with the new ones, so neither a late nor a replayed row can win.
     """
-    table = f"{root}/current"
-    id_range = F.pmod(F.expr(f"action_id div {ids_per_range}"), ID_RANGES).cast(INT)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         append_load(spark, root, {"quarantine": batch.where(F.isnull("action_id"))}, load_id=batch_id)
-        finish_rewrite(spark, table)
-        incoming = batch.where(F.isnotnull("action_id")).withColumn("id_range", id_range)
-        ranges = [row.id_range for row in incoming.select("id_range").distinct().collect()]
-        stored = read_dataset(spark, table, _CURRENT).where(F.col("id_range").isin(ranges))
-        merged = latest_versions(stored.unionByName(incoming), "action_id")
-        write = write_partitions if stored.isEmpty() else rewrite_partitions
-        write(merged, table, ["id_range"])
+        folded, deltas = table.generation(spark), _deltas(spark, root, table)
+        if batch_id < folded or batch_id in deltas.values():
+            return
+        stored = table.read(spark)
+        waiting = batch.unionByName(spark.read.parquet(*deltas)) if deltas else batch
+        if len(deltas) >= max_deltas or not folded or waiting.count() >= max_delta_share * stored.count():
+            table.replace(_merged(stored, waiting), batch_id + 1)
+        else:
+            # Once deltas are folded in, their folders are used again.
+            folder = f"{root}/deltas/{len(deltas)}"
+            write_snapshot(latest_versions(batch, "action_id"), folder)
+            Folders(spark).touch(f"{folder}{_BATCH}{batch_id}")
 
     drain(stream, f"{root}/checkpoint", apply)
 
 
+def _deltas(spark: SparkSession, root: str, table: Table) -> dict[str, int]:
+    """The folders and batches of the deltas that the table lacks. Its generation counts its batches."""
+    markers = [marker.rpartition(_BATCH) for marker in Folders(spark).glob(f"{root}/deltas/*{_BATCH}*")]
+    folded = table.generation(spark)
+    return {folder: int(batch) for folder, _, batch in markers if int(batch) >= folded}
+
+
+def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Only the stored rows whose id has changed are compared. For few changes, no other is shuffled."""
+    if stored.isEmpty():
+        return latest_versions(changes, "action_id")
+    ids = materialize(changes.select("action_id").distinct())
+    touched, others = (join_summary(stored, ids, ["action_id"], how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(latest_versions(touched.unionByName(changes), "action_id"))
+
+
 def count_hourly(stream: DataFrame, root: str, counts: Table, late_after_hours: int = 24) -> None:
     """Keep the actions per hour and market in ``counts``. An id and time count once, as first sent."""
 
@@ -79,9 +100,10 @@ def count_hourly(stream: DataFrame, root: str, counts: Table, late_after_hours:
 
 def stream_action_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the vendor's history into a new table of current actions, and return it."""
-    root = Workspace(spark).root
-    upsert_actions(stream_input(spark, data_dir, "action_history"), root)
-    return current_actions(spark, root)
+    workspace = Workspace(spark)
+    table = Table.scratch(workspace, "current", ACTION_HISTORY)
+    upsert_actions(stream_input(spark, data_dir, "action_history"), workspace.root, table)
+    return current_actions(spark, workspace.root, table)
 
 
 def stream_action_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

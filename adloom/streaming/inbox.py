@@ -2,24 +2,26 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.functions.dates import epoch_microseconds
 from adloom.functions.paths import path_below, target_key
 from adloom.operators.archives import expand_zip
 from adloom.operators.tasks import spread
 from adloom.plans.inbox.layout import INBOX, NAME_PREFIX, is_archive
 from adloom.plans.inbox.parse import ActionLake
-from adloom.schemas import ACTION_TABLE, TIME
+from adloom.schemas import ACTION_TABLE, BIGINT, TEXT, TIME, schema_of
 from adloom.sinks.datasets import write_snapshot
 from adloom.sinks.files import move_files
-from adloom.sources.files import stored_files
+from adloom.sources.files import list_files, stored_files
 from adloom.sources.tables import file_stream_options, read_dataset, stream_input
 from adloom.storage.folders import Folders
-from adloom.storage.workspace import Workspace
+from adloom.storage.workspace import Workspace, materialize
 from adloom.streaming.batches import drain
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_OUTCOMES = schema_of(path=TEXT, modified_at=TIME, file_bytes=BIGINT, error=TEXT)
 
 
 def stream_files(spark: SparkSession, inbox: str, glob: str = "*", **options: str) -> DataFrame:
@@ -82,22 +84,43 @@ def unzip_and_archive(
 
     A batch that is replayed after its members were stored only finishes its moves, since some of
     its files are gone by then. Unreadable archives and other files stay where they are.
+
+    Spark's file source does not see empty files, names that start with '_' or '.', or new bytes
+    under a name that it has seen. So the inbox is listed afterwards, and the archives that are left
+    and not known to be unreadable make a further batch. Such batches have negative numbers.
     """
-    folders = Folders(spark)
+    folders, table = Folders(spark), f"{root}/members"
     if f"{folders.qualify(archive)}/".startswith(f"{folders.qualify(inbox)}/"):
         raise ValueError("the archive has to lie outside the inbox")
 
     def apply(files: DataFrame, batch_id: int) -> None:
-        archives = files.where(is_archive(prefix)).withColumn("file_bytes", F.col("size_bytes"))
-        members = expand_zip(spread(archives, "path"), carried=["modified_at", "file_bytes"])
-        stored = f"{root}/members/batch={batch_id}"
+        stored = f"{table}/batch={batch_id}"
         if not folders.exists(f"{stored}/_STORED"):
+            archives = files.where(is_archive(prefix)).withColumn("file_bytes", F.col("size_bytes"))
+            members = expand_zip(spread(archives, "path"), carried=["modified_at", "file_bytes"])
             write_snapshot(members, stored)
             folders.touch(f"{stored}/_STORED")
-        archive_processed(read_dataset(spark, stored, members.schema), inbox, archive)
+        archive_processed(read_dataset(spark, stored, _OUTCOMES), inbox, archive)
 
+    sweeps = len(folders.glob(f"{table}/batch=-*/_STORED"))
+    if sweeps:
+        archive_processed(read_dataset(spark, f"{table}/batch={-sweeps}", _OUTCOMES), inbox, archive)
     ingest_new_files(spark, inbox, "*zip", f"{root}/checkpoint", apply, **options)
 
+    # A listing that was stopped before it was stored is made again, so its rows do not count.
+    outcomes = read_dataset(spark, table, schema_of(_OUTCOMES, batch=BIGINT)).where(F.col("batch") >= -sweeps)
+    unreadable = outcomes.where(F.isnotnull("error")).select(_version("file_bytes"))
+    listed = list_files(spark, inbox, prefix).where(is_archive(prefix)).select("*", _version("size_bytes"))
+    missed = materialize(listed.join(unreadable, "version", "left_anti").drop("version"))
+    if not missed.isEmpty():
+        apply(stored_files(missed, inbox), -sweeps - 1)
+
+
+def _version(size: str) -> Column:
+    """What tells a file from another under the same name. Hadoop lists times to the millisecond only."""
+    milliseconds = F.call_function("div", epoch_microseconds(F.col("modified_at")), F.lit(1000))
+    return F.struct("path", F.col(size).alias("size"), milliseconds.alias("time")).alias("version")
+
 
 def stream_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the inbox's files into a new lake, and return it with each row's archive."""

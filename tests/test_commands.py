@@ -111,3 +111,63 @@ def test_query_stores_its_result(spark, awkward_dir, root):
     run("query", "channel_freshness", data_dir=awkward_dir, output=root)
     channels = {row["channel"] for row in input_records(awkward_dir, "channel_facts")}
     assert spark.read.parquet(root).count() == len(channels)
+
+
+def test_adopted_ledger_is_found_by_a_later_session_and_stops_a_second_payment(
+    spark, awkward_dir, workspace, root
+):
+    database, catalog = workspace.table_name("ads"), f"--catalog={root}/catalog"
+    folders = {f"{name}_root": f"{root}/{name}" for name in ("ledger", "actions", "snapshot")}
+    feed = read_input(spark, awkward_dir, "bonus_feed")
+    feed.select("order_id", "posting_date").write.parquet(folders["ledger_root"])
+    run(catalog, "adopt-tables", database=database, **folders)
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    read_input(
+        spark, awkward_dir, "action_main"
+    ).write.partitionBy("action_date").parquet(folders["actions_root"])
+
+    days = {"start": "2021-02-01", "end": "2021-04-01", "run_date": "2021-04-01"}
+    tables = {"ledger": f"{database}.ledger", "snapshot": f"{database}.snapshot"}
+    source = input_path(awkward_dir, "bonus_feed")
+    run(
+        catalog,
+        "export-feed",
+        feed=source,
+        ledger_root=folders["ledger_root"],
+        output_root=root,
+        **tables,
+        **days,
+    )
+    assert tuples(spark.table(tables["snapshot"]).select("order_id").distinct()) == [(None,)]
+    assert_same_rows(
+        spark.table(f"{database}.actions"), tuples(read_input(spark, awkward_dir, "action_main"))
+    )
+
+    feed.select("sid").write.mode("append").parquet(folders["ledger_root"])
+    with pytest.raises(ValueError, match="sid:string"):
+        run(catalog, "adopt-tables", database=database, **folders)
+
+
+def test_stored_results_are_reported_later(spark, awkward_dir, tmp_path, root, capsys):
+    suites = tmp_path / "suites"
+    suites.mkdir()
+    (suites / "audio.json").write_text(made_up.suite({"name": "few", "kind": "size", "max": 1}))
+    run("check-channels", facts=input_path(awkward_dir, "channel_facts"), suites=suites, output_root=root)
+    (suites / "video.json").write_text(made_up.suite())
+    capsys.readouterr()
+    assert run("report-failures", suites=suites, output_root=root, failed_checks=f"{root}/failed") == 1
+    assert capsys.readouterr().out == "audio: failing few\nvideo: no_results\n"
+    assert tuples(
+        spark.read.parquet(f"{root}/failed").select("channel", "constraint_name")
+    ) == [("audio", "few")]
+
+
+def test_spend_and_plain_files(spark, awkward_dir, tmp_path, workspace, root):
+    names = {"spots": "spot_history", "facts": "channel_facts", "feed": "bonus_feed"}
+    sources = {option: input_path(awkward_dir, name) for option, name in names.items()}
+    run("publish-spend", mart=workspace.table_name("mart"), root=root, **sources)
+    assert spark.table(workspace.table_name("mart")).select("source").distinct().count() == 3
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.csv").write_text(made_up.action_file(1, 2))
+    run("load-files", files=tmp_path / "files", lake=f"{root}/lake")
+    assert spark.read.parquet(f"{root}/lake/actions").count() == 2

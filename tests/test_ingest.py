@@ -1,10 +1,13 @@
 """The load from a real inbox folder, which holds made-up files."""
 
+import gzip
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
+from adloom.operators import archives
 from adloom.plans.actions.warehouse import Warehouse
 from adloom.plans.inbox import ingest
 from adloom.plans.inbox.parse import ActionLake
@@ -87,7 +90,7 @@ def test_without_archives_nothing_is_published(spark, tmp_path, spec):
     "step",
     [
         (Folders, "touch", "/pending/"),
-        (Folders, "rename", "part-", 2),
+        (Store, "move_in", "/quarantine/part-"),
         (Table, "replace"),
         (ingest, "move_files", "", 1),
     ],
@@ -105,15 +108,15 @@ def test_stopped_load_neither_loses_nor_doubles(spark, tmp_path, spec, step):
     files = made_up.inbox_files()
     assert_same_rows(spec.warehouse.main.read(spark), [x["values"] for x in brute_force.valid_lines(files)])
 
-    archives = {file["path"]: file["content"] for file in brute_force.archives(files)}
-    unreadable = {path for path, content in archives.items() if brute_force.unzip(content) is None}
+    zipped = {file["path"]: file["content"] for file in brute_force.archives(files)}
+    unreadable = {path for path, content in zipped.items() if brute_force.unzip(content) is None}
     bad_lines = [line for line in brute_force.data_lines(files) if line["reason"]]
     assert spec.lake.quarantine(spark).count() == len(bad_lines) + len(unreadable)
-    assert {f"inbox/{name}" for name in files_below(spec.inbox)} == DELIVERED.keys() - archives.keys()
+    assert {f"inbox/{name}" for name in files_below(spec.inbox)} == DELIVERED.keys() - zipped.keys()
     assert not [name for name in files_below(spec.staging) if name.endswith("zip")]
     assert files_below(spec.archive) == {
         ("unreadable/" if path in unreadable else "") + path.replace("inbox/", zone): content
-        for path, content in archives.items()
+        for path, content in zipped.items()
         for zone in ("inbox/", "staging/zipped/")
     }
 
@@ -154,3 +157,37 @@ def test_file_replaced_during_the_load_stays_in_the_inbox(spark, tmp_path, spec,
     monkeypatch.setattr(ingest, "flatten_partitions", flatten_while_the_vendor_writes)
     ingest.ingest_actions(spark, spec)
     assert files_below(spec.inbox) == {"actions_1.zip": archive_of(2)}
+
+
+@pytest.mark.parametrize(
+    "mode, expected", [("replace", [1, 2, 2, 3]), ("append", [-1, 1, 2, 2, 3]), ("upsert", [-1, 1, 2, 3])]
+)
+def test_run_that_stopped_after_promoting_doubles_nothing_in_any_mode(spark, tmp_path, spec, mode, expected):
+    spec = replace(spec, mode=mode)
+    deliver(tmp_path, {"inbox/actions_1.zip": archive_of(1, 2)})
+    with stopping(Folders, "touch", "/_promoted/"):
+        ingest.ingest_actions(spark, spec)
+    deliver(tmp_path, {"inbox/actions_2.zip": archive_of(2, 3)})
+    assert ingest.ingest_actions(spark, spec)
+    assert main_ids(spark, spec) == expected
+    assert files_below(spec.inbox) == {}
+
+
+def test_plain_gzipped_and_stored_files_are_loaded_once(spark, tmp_path, root, monkeypatch):
+    monkeypatch.setattr(archives, "PIECE_SIZE", 50)
+    lake, texts = ActionLake(root), [made_up.action_file(n, n + 10).encode() for n in range(4)]
+    files = {
+        "_a/.b": texts[0], "c.csv.gzip": gzip.compress(texts[1]), "cut.gzip": gzip.compress(texts[2])[:-4]
+    }
+    deliver(tmp_path / "plain", {**files, "empty.csv": b"", "x.zip/part.csv": texts[2]})
+    for _ in range(2):
+        outcomes = dict(tuples(lake.load_folder(spark, str(tmp_path / "plain")).select("path", "readable")))
+        assert len(outcomes) == 5 and [path for path in outcomes if not outcomes[path]] == ["cut.gzip"]
+    zipped = [{"path": "x.zip", "content": made_up.zipped(("part.csv", texts[2]), ("new.csv", texts[3]))}]
+    members = archives.expand_zip(local_rows(spark, zipped, FILES))
+    for _ in range(2):
+        lake.load_members(members.union(members))
+    paths = ["_a/.b", "c.csv.gzip", "x.zip/part.csv", "x.zip/new.csv"]
+    expected = [(path, 2 + line, n + 10 * line) for n, path in enumerate(paths) for line in range(2)]
+    assert_same_rows(lake.actions(spark).select("path", "line_no", "action_id"), expected)
+    assert tuples(lake.quarantine(spark).select("path")) == [("cut.gzip",)]

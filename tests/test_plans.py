@@ -69,3 +69,15 @@ def test_only_a_large_archive_is_parsed_by_several_tasks(spark, sample_dir, monk
     blocks = archives.read_text_blocks(files, ".csv").withColumn("task", F.spark_partition_id())
     shared = blocks.groupBy("path").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1")
     assert [row.path for row in shared.collect()] == [path]
+
+
+def test_table_of_archives_is_scanned_once_and_parsed_by_several_tasks(spark, sample_dir, explain):
+    parsed = parse_archives(inbox_archives(spark, sample_dir))
+    assert explain(parsed).count("FileScan") == 1
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 1
+    assert parsed.where(F.isnotnull("sha256")).isEmpty()
+
+
+def test_streaks_take_one_scan(spark, sample_dir, explain):
+    plan = explain(QUERIES["check_failure_streaks"](spark, sample_dir))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from adloom import streaming
 from adloom.plans.channels import incremental
 from adloom.plans.inbox.parse import ActionLake
-from adloom.schemas import ACTION_TABLE, BONUS_EXPORT, INPUT_TABLES
+from adloom.schemas import ACTION_HISTORY, ACTION_TABLE, BONUS_EXPORT, INPUT_TABLES
 from adloom.sinks.tables import Table
 from adloom.sources.tables import read_dataset, read_input, stream_dataset
 from adloom.storage.folders import Folders
+from adloom.storage.objects import Store
 from adloom.streaming import actions, bonus, channels, inbox
 from tests.support import brute_force, made_up
 from tests.support.compare import assert_matches_sql, assert_same_rows, files_below, input_records, tuples
@@ -57,13 +58,19 @@ def assert_as_in_one_batch(frame, name, awkward_dir):
 
 AFTER_THE_TABLE = {"owner": Table, "step": "replace", "after": True}
 BEFORE_THE_TABLE = {"owner": Table, "step": "replace"}
-WITHIN_THE_LOAD = {"owner": Folders, "step": "rename", "mentioning": "part-", "after": True}
-WITHIN_THE_REWRITE = {"owner": Folders, "step": "rename", "mentioning": "_applied"}
+WITHIN_THE_LOAD = {"owner": Store, "step": "move_in", "mentioning": "part-00000"}
+BEFORE_THE_DELTA = {"owner": Folders, "step": "touch", "mentioning": "_BATCH-"}
 
 
-def test_current_actions(spark, awkward_dir, root, in_waves):
-    in_waves(lambda rows: actions.upsert_actions(rows, root, 40), ["action_history"], WITHIN_THE_REWRITE)
-    assert_as_in_one_batch(actions.current_actions(spark, root), "stream_action_upsert", awkward_dir)
+@pytest.mark.parametrize(
+    "share, deltas, generation", [(0.25, 9, 3), (99, 1, 3), (99, 9, 1)], ids=["large", "many", "few"]
+)
+def test_current_actions(spark, awkward_dir, root, workspace, in_waves, share, deltas, generation):
+    stop = AFTER_THE_TABLE if share < 1 else BEFORE_THE_DELTA
+    table = Table.scratch(workspace, "current", ACTION_HISTORY)
+    in_waves(lambda rows: actions.upsert_actions(rows, root, table, share, deltas), ["action_history"], stop)
+    assert table.generation(spark) == generation
+    assert_as_in_one_batch(actions.current_actions(spark, root, table), "stream_action_upsert", awkward_dir)
     without_id = read_input(spark, awkward_dir, "action_history").where(F.isnull("action_id"))
     assert_same_rows(spark.read.parquet(f"{root}/quarantine"), tuples(without_id))
 
@@ -144,6 +151,24 @@ def test_archives_leave_the_inbox_once_stored(spark, tmp_path, root, stop):
     )
 
 
+def test_archives_that_a_file_source_cannot_see_are_processed_once(spark, tmp_path, root):
+    folder, archive = tmp_path / "inbox", tmp_path / "archive"
+    names = ["actions_feb/_late.zip", "actions_feb/.b.zip", "actions_feb/_retry/c.zip", "actions_mended.zip"]
+    sound = made_up.zipped(("part.csv", made_up.action_file(1)))
+    (folder / "actions_feb/_retry").mkdir(parents=True)
+    for name, content in {**dict.fromkeys(names[:3], sound), names[3]: b"cut", "actions_0.zip": b""}.items():
+        (folder / name).write_bytes(content)
+    with stopping(inbox, "move_files", skip=1):
+        inbox.unzip_and_archive(spark, str(folder), root, str(archive))
+    (folder / names[3]).write_bytes(sound)
+    for _ in range(2):
+        inbox.unzip_and_archive(spark, str(folder), root, str(archive))
+    assert files_below(folder) == {"actions_0.zip": b""}
+    assert files_below(archive / "inbox") == dict.fromkeys(names, sound)
+    stored = spark.read.parquet(f"{root}/members").select("path", F.isnull("error"))
+    assert_same_rows(stored, [*[(name, True) for name in names], (names[3], False), ("actions_0.zip", False)])
+
+
 def test_backlog_of_stored_files_reaches_the_lake_in_bounded_batches(spark, tmp_path, root):
     for action in range(4):
         archive = made_up.zipped(("part.csv", made_up.action_file(action)))

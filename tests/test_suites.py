@@ -140,7 +140,9 @@ def test_any_bad_predicate_fails_alone(spark, root, predicate):
     constraints = [{"name": n, "kind": "compliance", "predicate": p, "min": 1} for n, p in rules.items()]
     suites = some_suites(spark, a=made_up.suite(*constraints))
     expected = [("before", 1.0, "Success"), ("bad", None, "Failure"), ("after", 0.0, "Failure")]
-    for verdicts in (checks.run_suites(facts, suites, root), checks.check_days(facts, suites, f"{root}/days")):
+    for verdicts in (
+        checks.run_suites(facts, suites, root), checks.check_days(facts, suites, f"{root}/days")
+    ):
         assert_same_rows(verdicts.select("constraint_name", "metric", "constraint_status"), expected)
     assert tuples(quarantine.split_rows(facts, suites, f"{root}/rows")[1].select("broken")) == [("after",)]
 

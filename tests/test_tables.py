@@ -13,10 +13,12 @@ from adloom.plans.actions.lake import compact_lake
 from adloom.plans.history import backfill
 from adloom.schemas import ACTION_HISTORY, ACTION_TABLE, BIGINT, DATE, TEXT, schema_of
 from adloom.sinks import datasets
+from adloom.sinks.daily_tables import DailyTable
 from adloom.sinks.loads import append_load
-from adloom.sinks.tables import Table
+from adloom.sinks.tables import Table, table_location
 from adloom.sources.tables import local_rows, read_dataset, read_input, scan_parquet_glob, union_frames
 from adloom.storage.folders import Folders
+from adloom.storage.objects import Store
 from tests.support.compare import assert_same_rows, files_below, tuples
 from tests.support.stops import stopping
 
@@ -76,6 +78,55 @@ def test_failed_replace_after_a_stopped_one_leaves_rows_readable(spark, main):
     assert tuples(spark.table(main.name)) == [(5, "new")]
 
 
+def test_reader_outlasts_newer_generations_and_old_folders_are_used_again(spark, main):
+    slow = spark.read.parquet(table_location(spark, main.name))
+    for key in range(main.kept_generations - 1):
+        main.replace(pairs(spark, (key, "new")))
+    assert slow.count() == 4
+    main.replace(pairs(spark, (9, "newest")))
+    assert len(list(Path(main.root.removeprefix("file:"), "_generations").iterdir())) == main.kept_generations
+
+
+def test_files_that_lie_in_the_root_are_adopted_or_refused(spark, workspace, root):
+    pairs(spark, (1, "a")).write.parquet(root)
+    with pytest.raises(ValueError, match="hold struct<key:bigint,value:string>"):
+        Table(workspace.table_name("days"), root, DAYS).read(spark)
+    table = Table(f"{workspace.table_name('new_database')}.pairs", root, PAIRS)
+    table.replace(table.read(spark).union(pairs(spark, (2, "b"))))
+    assert_same_rows(table.read(spark), [(1, "a"), (2, "b")])
+
+
+def test_month_that_was_appended_in_part_is_completed(spark, workspace):
+    target = warehouse.Warehouse.scratch(workspace, Table.scratch(workspace, "main", ACTION_TABLE))
+    for ids in ([1, 2], [1, 2, 2, 3], [1, 2, 2, 3], [4]):
+        warehouse.append_history(exported(spark, *ids), target)
+    assert_same_rows(target.main.read(spark).select("action_id"), [(1,), (2,), (2,), (3,), (4,)])
+
+
+@pytest.mark.parametrize("step", [None, (Folders, "write_note"), (Folders, "write_note", "", 0, True)])
+def test_upsert_of_a_daily_table_leaves_the_files_of_other_days_alone(spark, workspace, step):
+    quiet, shared, emptied, new = (date(2021, 1, day) for day in (1, 2, 3, 4))
+    kept, staged = [(1, quiet), (None, quiet), (2, shared), (7, None)], [(3, new), (4, shared), (5, new)]
+    table = DailyTable.scratch(workspace, "days", DAYS)
+    table.insert(spark.createDataFrame([*kept, (3, shared), (4, emptied)], DAYS))
+    promote(spark.createDataFrame([(5, None)], DAYS), table, "upsert", ["id"])
+
+    def quiet_files() -> list[tuple]:
+        return tuples(table.read(spark).where(F.col("day") == quiet).select("_metadata.file_path").distinct())
+
+    untouched, staging = quiet_files(), spark.createDataFrame(staged, DAYS)
+    if step:
+        with stopping(*step):
+            promote(staging, table, "upsert", ["id"])
+        assert spark.table(table.name).count() == 7
+    promote(staging, table, "upsert", ["id"])
+    assert_same_rows(spark.table(table.name), kept + staged)
+    assert_same_rows(replace(table, name=f"{table.name}_elsewhere").read(spark), kept + staged)
+    assert quiet_files() == untouched
+    promote(spark.createDataFrame([(7, new)], DAYS), table, "upsert", ["id"])
+    assert_same_rows(spark.table(table.name), [*kept[:3], *staged, (7, new)])
+
+
 def test_batch_is_refused_while_the_table_lies_elsewhere(spark, awkward_dir):
     table = Table.over_input(spark, awkward_dir, "action_main")
     with pytest.raises(ValueError, match="lies outside"):
@@ -95,7 +146,7 @@ def test_batch_is_appended_once_and_old_files_stay(spark, main):
 
 
 @pytest.mark.parametrize(
-    "step", [(Folders, "touch"), (Folders, "rename", "part-", 1), (Folders, "rename", "/done/")]
+    "step", [(Folders, "touch"), (Store, "move_in", "/value=b/"), (Folders, "rename", "/done/")]
 )
 def test_stopped_load_is_added_once(spark, root, step):
     outputs = {"rows": pairs(spark, (1, "a"), (2, "b"), (3, None)), "log": pairs(spark, (0, "done"))}
@@ -250,6 +301,11 @@ def test_publish_marks_success_last_and_skips_an_empty_export(spark, awkward_dir
     assert_same_rows(main.read(spark), tuples(new))
     assert spark.table(target.staging_table).schema == ACTION_TABLE
     assert list(Path(root, "published").rglob("_SUCCESS"))
+    for source, copy in (
+        (export, target.transfer), (target.staging_folder, table_location(spark, main.name))
+    ):
+        originals, copies = (files_below(folder.removeprefix("file:")) for folder in (source, copy))
+        assert all(copies[name] == data for name, data in originals.items() if name.endswith(".parquet"))
 
 
 def test_gate_stores_each_batch_whole_and_once(spark, sample_dir, root):

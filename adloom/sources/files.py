@@ -42,7 +42,9 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
             found = store.system.get_file_info(fs.FileSelector(found[0].path, True, recursive=True))
         yield from (store.describe(info) for info in found if info.is_file)
 
-    top = map_files(spark.range(1, numPartitions=1), list_root, FILE_LISTING)
+    # Spark would take all that grows from a one-row range for tiny, and broadcast it. This has no size.
+    start = spark.createDataFrame(spark.sparkContext.parallelize([(root,)], 1), schema_of(root=TEXT))
+    top = map_files(start, list_root, FILE_LISTING)
     listed = map_files(spread(top, "path"), list_below, FILE_LISTING)
     return spread(listed.where(path_matches(F.col("path"), prefix)), "path")
 

@@ -9,6 +9,7 @@ from adloom.catalog import ready_made_queries
 from adloom.operators import archives
 from adloom.plans.inbox.layout import inbox_archives
 from adloom.plans.inbox.parse import parse_archives
+from adloom.sources.files import list_files
 from adloom.sources.tables import read_input
 
 QUERIES = ready_made_queries()
@@ -81,3 +82,8 @@ def test_table_of_archives_is_scanned_once_and_parsed_by_several_tasks(spark, sa
 def test_streaks_take_one_scan(spark, sample_dir, explain):
     plan = explain(QUERIES["check_failure_streaks"](spark, sample_dir))
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2
+
+
+def test_listing_is_not_taken_for_small_enough_to_broadcast(spark, tmp_path, explain):
+    listing = list_files(spark, str(tmp_path))
+    assert "Broadcast" not in explain(listing.join(listing.select("path"), "path"))

@@ -40,7 +40,9 @@ def _contract(links: DataFrame) -> DataFrame:
         if held:
             yield _stars(np.hstack(held))
 
-    return links.select("a", "b").dropna().mapInArrow(contract, "a long, b long").distinct()
+    # The order decides what is contracted together, and has to be the same when a task is retried.
+    ordered = links.select("a", "b").dropna().sortWithinPartitions("a", "b")
+    return ordered.mapInArrow(contract, "a long, b long").distinct()
 
 
 def _stars(ends: np.ndarray) -> pa.RecordBatch:

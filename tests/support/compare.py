@@ -9,7 +9,6 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from adloom.schemas import INPUT_TABLES
 from adloom.sources.tables import input_path
 
 
@@ -28,8 +27,8 @@ def input_records(data_dir: str, name: str) -> list[dict]:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            database.read_parquet(input_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 

@@ -8,6 +8,7 @@ segments, encoded apart, give exactly the ids of the whole. Most segments of a c
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from adloom.llm.batches import Ragged, bounded_slices, is_space
+from adloom.llm.batches import Ragged, is_space
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -23,7 +24,7 @@ TOKEN_ID = np.dtype("<u4")
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_SPACE_BYTES = [int.from_bytes(chr(code).encode()) for code in _WIDE_SPACES]
 _CACHE_BYTES = 32 << 20
-_CALL_BYTES = 4 << 10
+_SEGMENTS_PER_CALL = 64
 
 
 def stable_cuts(data: np.ndarray) -> np.ndarray:
@@ -113,11 +114,12 @@ class TaskTokenizer:
         self.encode = SegmentCache(self._encode_segments).encode
 
     def _encode_segments(self, segments: pa.Array) -> Ragged:
-        """The library takes segments as words of a pre-split text. Their ids are parted again by length."""
-        source, calls = Ragged.of_arrow(segments), []
-        for part in bounded_slices(source.lengths, _CALL_BYTES):
-            words = [segments[part].to_pylist()]
-            (found,) = self._library.encode_batch_fast(words, is_pretokenized=True, add_special_tokens=False)
-            calls.append(found.ids)
-        ids = np.fromiter(chain.from_iterable(calls), TOKEN_ID)
+        """The library gets runs of segments that meet at stable cuts. Ids are parted again by length."""
+        source = Ragged.of_arrow(segments)
+        begins_run = ~np.isin(source.offsets, stable_cuts(source.values))
+        begins_run[::_SEGMENTS_PER_CALL] = True
+        runs = Ragged(source.values, source.offsets[begins_run]).as_binary().cast(pa.large_string())
+        # One text per call, or the library would start a thread on every core of the machine.
+        encode = partial(self._library.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([run])[0].ids for run in runs.to_pylist()), TOKEN_ID)
         return Ragged(ids, np.searchsorted(self.token_bytes[ids].cumsum(), source.offsets, "right"))

@@ -10,23 +10,27 @@ from pyspark.sql import functions as F
 from adloom.llm.skew import with_group_minimum
 from adloom.storage.workspace import materialize
 
-_CONTRACTED_AT_ONCE = 1 << 20
+LINKS_PER_TASK = 1 << 20
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the least node that it reaches, for all linked nodes but the roots.
 
-    ``links`` has the bigint columns ``a`` and ``b``. Tasks first contract the links that they hold.
-    Then large-star and small-star steps (Kiveris et al., 2014) alternate until only stars are left,
-    which takes a number of rounds polylogarithmic in the size of the largest component.
+    ``links`` has the bigint columns ``a`` and ``b``. Tasks first contract the links that they hold,
+    about ``links_per_task`` at a time. Then large-star and small-star steps (Kiveris et al., 2014)
+    alternate until only stars are left, which takes a number of rounds polylogarithmic in the size of
+    the largest component.
     """
-    edges = materialize(_contract(links))
+    edges = materialize(links.select("a", "b").dropna())
+    # The more links a task holds, the more of their chains it can close, so none is left half idle.
+    tasks = max(1, -(-edges.count() // links_per_task))
+    edges = materialize(_contract(edges.coalesce(tasks), links_per_task))
     while not _only_stars(edges):
-        edges = materialize(_contract(_small_star(_large_star(edges))))
+        edges = materialize(_contract(_small_star(_large_star(edges)), links_per_task))
     return edges.toDF("node", "root")
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, at_once: int) -> DataFrame:
     """Distinct links from a greater node ``a`` to a lesser ``b``, with the same components."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,15 +38,14 @@ def _contract(links: DataFrame) -> DataFrame:
         for batch in batches:
             held.append(np.stack([column.to_numpy() for column in batch.columns]))
             count += batch.num_rows
-            if count >= _CONTRACTED_AT_ONCE:
+            if count >= at_once:
                 yield _stars(np.hstack(held))
                 held, count = [], 0
         if held:
             yield _stars(np.hstack(held))
 
     # The order decides what is contracted together, and has to be the same when a task is retried.
-    ordered = links.select("a", "b").dropna().sortWithinPartitions("a", "b")
-    return ordered.mapInArrow(contract, "a long, b long").distinct()
+    return links.sortWithinPartitions("a", "b").mapInArrow(contract, "a long, b long").distinct()
 
 
 def _stars(ends: np.ndarray) -> pa.RecordBatch:

@@ -40,12 +40,14 @@ def test_index_finds_exactly_the_near_pairs(spark, distance, block_size):
     assert_same_rows(simhash.near_fingerprints(fingerprints, distance, block_size), near(values, distance))
 
 
-def test_components_of_long_chains_and_a_large_star(spark):
+@pytest.mark.parametrize("links_per_task", [100, 10_000])
+def test_components_of_long_chains_and_a_large_star(spark, links_per_task):
     nodes = random.Random(0).sample(range(-5000, 5000), 1500)
     links = [
         *zip(nodes[:600], nodes[1:601]), *[(nodes[700], other) for other in nodes[701:1400]], (9999, 9999)
     ]
-    found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(13))
+    scattered = spark.createDataFrame(links, "a long, b long").repartition(13)
+    found = connected_components(scattered, links_per_task)
     roots = plain_roots([*nodes, 9999], links)
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 

@@ -113,11 +113,12 @@ def predicted_language(network: LanguageNetwork, text: Column | str = "text") ->
 
 
 def keep_identified(
-    docs: DataFrame, network: LanguageNetwork, min_score: float = 0.5, languages: Sequence[str] | None = None
+    docs: DataFrame, network: LanguageNetwork, min_score: float = 0.4, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows, with all their columns, that are in one of ``languages`` with ``min_score`` or more.
 
-    By default every learned language is wanted. Undetermined texts never stay.
+    By default every learned language is wanted. Undetermined texts never stay. The default score keeps
+    a sound text that is half in one language and half in another, which scores just under one half.
     """
     wanted = [name for name in languages or network.languages if name != UNDETERMINED]
     return docs.where(

@@ -124,6 +124,10 @@ def test_languages_of_held_out_and_odd_documents(spark, corpus, odd_docs):
     assert late.select(language_id.predicted_language(learned)).first()[0].lang_pred == "fr"
     for text, (name, score) in odd_docs.select("text", language_id.predicted_language(learned)).collect():
         assert (name in LANGUAGES) == any(map(str.isalpha, text or "")) and 0 <= score <= 1
+    halves = [(f"{prose(2, 400)[:1000]} {prose(3, 400, 'fr')[:900]}",), ("12 34",)]
+    assert tuples(
+        language_id.keep_identified(spark.createDataFrame(halves, "text string"), learned)
+    ) == halves[:1]
     german = language_id.keep_identified(corpus, learned, languages=["de"])
     assert_same_rows(german, tuples(corpus.where("lang = 'de'")))
 

@@ -1,5 +1,6 @@
 """Scratch space that every executor can reach, under the folder named in spark.checkpoint.dir."""
 
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,18 +11,29 @@ from adloom.storage.folders import Folders
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder, or else one below the warehouse, which is shared as well."""
+    """The folder that the cluster names in spark.checkpoint.dir, or else a stand-in for it."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/adloom-scratch"
-        if folder.startswith("file:") and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _stand_in(spark)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def _stand_in(spark: SparkSession) -> str:
+    """A folder below the warehouse, which follows the cluster's file system.
+
+    Spark's default warehouse lies in the working directory. A single machine uses a temporary folder
+    rather than fill that, and a cluster cannot use it at all.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        if warehouse.rstrip("/").endswith("/spark-warehouse"):
+            return tempfile.mkdtemp(prefix="adloom-")
+    return f"{warehouse}/adloom-scratch"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -115,7 +115,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, *carried: Column) ->
     """``doc_id``, the ``carried`` expressions and the scores of every row. Both scores are log10.
 
     ``n_known`` counts the tokens that training has seen, and ``train_tokens`` all that it saw. Tasks
-    resolve the listed tokens themselves, so only rare ones are joined to the counts, and none is hot.
+    resolve the listed tokens themselves, so only those that are rare in training are joined to the counts.
     """
     score = partial(_score, vocabulary=model.vocabulary, network=model.network)
     in_task = text_function(lambda: score, _PARTIAL, _SCORED_AT_ONCE)(whole_text())

@@ -467,3 +467,77 @@ def test_failure_causes_need_twice_the_channels_share(check):
         [("tv", None, 4, 2, 1.0, 2.0)],
         channel_facts=[fact(device=device, campaign=campaign) for device, campaign in rows],
     )
+
+
+def test_ledger_match_multiplies_repeats(check):
+    check(
+        "bonus_ledger_match",
+        "order_id was_sent ledger_posting_date",
+        [*[("a", True, None), ("a", True, "2021-02-05")] * 2, ("A", False, None), (None, False, None)],
+        bonus_feed=[*map(bonus, ["a", "a", "A", None])],
+        bonus_transmitted=[sent("a"), sent("a", None), sent("b"), sent(None)],
+    )
+
+
+def test_cost_restatements_compare_amounts_not_spellings(check):
+    costs = {1: ("1", "$1.00"), 2: ("5", "n/a"), 3: ("2", "9", "2"), 4: (None, "0")}
+    check(
+        "spot_cost_restatements",
+        "spot_id first_cost_cents cost_cents change_cents",
+        [(2, 500, None, -500), (4, None, 0, 0)],
+        spot_history=[
+            spot(spot_id, NOON + export * TICK, cost_usd=cost)
+            for spot_id, versions in costs.items()
+            for export, cost in enumerate(versions)
+        ],
+    )
+
+
+def test_manifest_and_pending_count_match_literally(check):
+    paths = "staging/a/actions_1.v2zip staging/actionsX.zip staging/actions_.ZIP inbox/actions_d/x.txt"
+    listing = [{"path": path, "size_bytes": 0, "modified_at": NOON} for path in paths.split()]
+    check("file_manifest", "stem zone", [("actions_1", "a")], object_listing=listing)
+    counts = "pending_files pending_archives pending_bytes should_load"
+    check("inbox_pending_count", counts, [(1, 0, 0, True)], object_listing=listing)
+
+
+def test_redeliveries(check):
+    almost = NOON + timedelta(seconds=2) - TICK
+    files = {"a": (almost, b"x"), "b": (NOON, b"x"), "c": (NOON, b"x"), "d": (NOON, b""), "e": (NOON, b"")}
+    check(
+        "action_file_redeliveries",
+        "path original_path delay_seconds",
+        [(f"inbox/actions_{name}.zip", "inbox/actions_b.zip", delay) for name, delay in (("a", 1), ("c", 0))],
+        inbox_files=[
+            {"path": f"inbox/actions_{name}.zip", "modified_at": time, "content": content}
+            for name, (time, content) in files.items()
+        ],
+    )
+
+
+def test_spend_outlier_among_rows_on_a_line(check):
+    # One row in 17 is off the line, and lies at the mean impressions, so it is four spreads away.
+    line = [fact(impressions=x, spend_cents=x) for x in (10, 1000) * 8]
+    check(
+        "channel_spend_outliers",
+        "row_id expected_cents score",
+        [(1, 100 * 100 ** (1 / 17), 4.0)],
+        channel_facts=[*line, fact(1, impressions=100, spend_cents=10_000), fact(2, impressions=0)],
+    )
+
+
+def test_suggested_rules_come_from_training_rows_alone(check):
+    training, test = date(2021, 2, 28), date(2021, 3, 1)
+    check(
+        "channel_suite_suggestion",
+        "column_name rule violations",
+        [
+            *[("row_id", "not_null", 0), ("row_id", "unique", 2)],
+            *[("device", "known_values", 1), ("clicks", "not_negative", 1)],
+        ],
+        channel_facts=[
+            *[fact(1, report_date=training, device="tv", clicks=0), fact(2, report_date=training)],
+            *[fact(1, report_date=test, device="TV", campaign="x"), fact(1, report_date=test, clicks=-1)],
+            fact(1, clicks=-1),
+        ],
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.llm.corpus import read_table, whole_text
-from adloom.llm.pii_labelers import BASE_KINDS, FINDERS, KINDS, LABELERS, SHAPES, Candidate, Finder
+from adloom.llm.pii_labelers import BASE_KINDS, FINDERS, KINDS, RULES, SHAPES, Candidate, Finder, vote_table
 from adloom.llm.weak_labels import SpanModel, fit_span_model
 from adloom.schemas import BIGINT
 
@@ -28,13 +28,12 @@ _PLACE = ("kind", "start", "end")
 def train_span_model(docs: DataFrame) -> SpanModel:
     """Fit the labelers' reliabilities and the classifier to all candidates of ``docs``.
 
-    Only the counts of distinct evidence reach the driver. A kind has at most 2 ** (its labelers and
+    Only the counts of distinct evidence reach the driver. A kind has at most 2 ** (its rules and
     the shapes) of them, whatever the size of the corpus.
     """
     found = docs.select(F.explode(_candidates(whole_text())).alias("span"))
     patterns = found.groupBy("span.kind", "span.evidence").count().collect()
-    votes = [labeler.vote for labeler in LABELERS]
-    return fit_span_model(sorted(map(tuple, patterns)), votes, len(SHAPES), len(KINDS))
+    return fit_span_model(sorted(map(tuple, patterns)), vote_table(), len(SHAPES), len(KINDS))
 
 
 def personal_spans(model: SpanModel, text: Column | str = "text", threshold: float = 0.5) -> Column:
@@ -136,7 +135,7 @@ def _accepted(model: SpanModel, text: Column, threshold: float) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """The plausible matches of all finders, each with one bit of ``evidence`` per labeler and shape."""
+    """The plausible matches of all finders, each with one bit of ``evidence`` per rule and shape."""
 
     def find(text: Column, has_digit: Column, finder: Finder) -> Column:
         matches = F.regexp_extract_all(text, F.lit(finder.pattern), 0)
@@ -184,7 +183,7 @@ def _located(text: Column, finder: Finder, matches: Column) -> Column:
 
 
 def _evidence(kind: str, seen: Candidate) -> Column:
-    tests = [labeler.fires if labeler.kind == kind else None for labeler in LABELERS] + list(SHAPES)
+    tests = [rule.fires if rule.kind == kind else None for rule in RULES] + list(SHAPES)
     bits = [F.when(test(seen), 1 << bit).otherwise(0).cast(BIGINT) for bit, test in enumerate(tests) if test]
     return sum(bits[1:], bits[0])
 

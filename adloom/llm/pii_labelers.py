@@ -7,6 +7,7 @@ changes no match, but keeps the search linear and off the stack on very long run
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,10 +51,14 @@ class Finder:
 
 
 @dataclass(frozen=True)
-class Labeler:
-    """Votes 1 (personal) or -1 (not) on candidates of its kind where it ``fires``, and else abstains."""
+class Rule:
+    """Has its ``labeler`` vote 1 (personal) or -1 (not) on candidates of its kind where it ``fires``.
 
-    name: str
+    The two outcomes of one test are rules of the same labeler, and so share its reliability. Apart, the
+    outcome that seldom meets another vote would look unreliable, and lose to far weaker evidence.
+    """
+
+    labeler: str
     kind: str
     vote: int
     fires: Callable[[Candidate], Column]
@@ -124,40 +129,40 @@ FINDERS = (
     ),
 )
 
-LABELERS = (
-    Labeler("regex: ends in a top-level domain", "email", 1, _is(r"[. \])][A-Za-z]{2,}$")),
-    Labeler("gazetteer: mail provider", "email", 1, _is(rf"(?i)[@ \])]{_any_of(_MAIL_PROVIDERS)}\d*\b")),
-    Labeler("context: mail", "email", 1, _after("contact correo courriel e-mail email mail mailto write")),
-    Labeler("regex: four octets", "ip", 1, lambda seen: _is_address(seen.match)),
-    Labeler("regex: octet too large", "ip", -1, lambda seen: ~_is_address(seen.match)),
-    Labeler("gazetteer: reserved network", "ip", -1, _is(r"^(?:0|127|255)\.")),
-    Labeler("context: network", "ip", 1, _after("address client host ip login server")),
-    Labeler("context: version", "ip", -1, _after("build release section v version", 2)),
-    Labeler("regex: Luhn passes", "card", 1, lambda seen: _is_card(seen.match)),
-    Labeler("regex: Luhn fails", "card", -1, lambda seen: ~_is_card(seen.match)),
-    Labeler("regex: groups of four", "card", 1, _is(r"^\d{4}([ -])\d{4}\1\d{4}\1\d{4}$")),
-    Labeler("gazetteer: issuer prefix", "card", 1, _is("^(?:4|5[1-5]|3[47]|6011)")),
-    Labeler("context: pay", "card", 1, _after("amex card carte karte kreditkarte mastercard tarjeta visa")),
-    Labeler("context: other number", "card", -1, _after("ean invoice isbn order serial tracking")),
-    Labeler("regex: layout", "phone", 1, _is(r"^\+|^\(\d{3}\) \d{3}-\d{4}$|^\d{3}([.-])\d{3}\1\d{4}$")),
-    Labeler("regex: date or years", "phone", -1, _is(r"^(?:19|20)\d\d[ ./-]|^\d\d[./-]\d\d[./-]\d{4}$")),
-    Labeler("gazetteer: country code", "phone", 1, _is(r"^\+(?:1|33|34|44|49|52)")),
-    Labeler("context: calling", "phone", 1, _after("call fax mobile phone tel telefon téléphone teléfono")),
-    Labeler("context: other number", "phone", -1, _after("invoice isbn order pages price total")),
-    Labeler("regex: issued range", "national_id", 1, _is(r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)")),
-    Labeler("regex: never issued", "national_id", -1, _is(r"^(?:000|666|9)|-00-|-0000$")),
-    Labeler("context: identity", "national_id", 1, _after("security ssn taxpayer")),
-    Labeler("context: other number", "national_id", -1, _after("invoice item order part")),
-    Labeler("regex: random", "credential", 1, _is(r"^(?=.*[a-z])(?=.*[A-Z])(?=(?:\D*\d){3})[\w-]{24}")),
-    Labeler("gazetteer: key prefix", "credential", 1, _is(rf"^{_any_of(_KEY_PREFIXES)}[\w-]{{12}}")),
-    Labeler("context: secret", "credential", 1, _after("api_key apikey passwd password secret token", 5)),
-    Labeler("context: digest", "credential", -1, _after("checksum commit hash md5 revision sha1 sha256")),
-    Labeler("gazetteer: given name", "name", 1, _is(rf"^{_any_of(_GIVEN_NAMES)} ")),
-    Labeler("gazetteer: surname", "name", 1, _is(rf" {_any_of(_SURNAMES)}$")),
-    Labeler("gazetteer: name of a thing", "name", -1, _is(rf"(?:^| ){_any_of(_THING_WORDS)}(?: |$)")),
-    Labeler("regex: word said twice", "name", -1, _is(r"(?:^| )(\S+) \1(?: |$)")),
-    Labeler("context: title", "name", 1, _after("dear dr frau herr madame monsieur mr mrs ms sra", 2)),
-    Labeler("context: article", "name", -1, _after("das der die el la le the", 1)),
+RULES = (
+    Rule("regex: ends in a top-level domain", "email", 1, _is(r"[. \])][A-Za-z]{2,}$")),
+    Rule("gazetteer: mail provider", "email", 1, _is(rf"(?i)[@ \])]{_any_of(_MAIL_PROVIDERS)}\d*\b")),
+    Rule("context: mail", "email", 1, _after("contact correo courriel e-mail email mail mailto write")),
+    Rule("regex: octets in range", "ip", 1, lambda seen: _is_address(seen.match)),
+    Rule("regex: octets in range", "ip", -1, lambda seen: ~_is_address(seen.match)),
+    Rule("gazetteer: reserved network", "ip", -1, _is(r"^(?:0|127|255)\.")),
+    Rule("context: network", "ip", 1, _after("address client host ip login server")),
+    Rule("context: version", "ip", -1, _after("build release section v version", 2)),
+    Rule("regex: Luhn check", "card", 1, lambda seen: _is_card(seen.match)),
+    Rule("regex: Luhn check", "card", -1, lambda seen: ~_is_card(seen.match)),
+    Rule("regex: groups of four", "card", 1, _is(r"^\d{4}([ -])\d{4}\1\d{4}\1\d{4}$")),
+    Rule("gazetteer: issuer prefix", "card", 1, _is("^(?:4|5[1-5]|3[47]|6011)")),
+    Rule("context: pay", "card", 1, _after("amex card carte karte kreditkarte mastercard tarjeta visa")),
+    Rule("context: other number", "card", -1, _after("ean invoice isbn order serial tracking")),
+    Rule("regex: layout", "phone", 1, _is(r"^\+|^\(\d{3}\) \d{3}-\d{4}$|^\d{3}([.-])\d{3}\1\d{4}$")),
+    Rule("regex: date or years", "phone", -1, _is(r"^(?:19|20)\d\d[ ./-]|^\d\d[./-]\d\d[./-]\d{4}$")),
+    Rule("gazetteer: country code", "phone", 1, _is(r"^\+(?:1|33|34|44|49|52)")),
+    Rule("context: calling", "phone", 1, _after("call fax mobile phone tel telefon téléphone teléfono")),
+    Rule("context: other number", "phone", -1, _after("invoice isbn order pages price total")),
+    Rule("regex: issued range", "national_id", 1, _is(r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)")),
+    Rule("regex: issued range", "national_id", -1, _is(r"^(?:000|666|9)|-00-|-0000$")),
+    Rule("context: identity", "national_id", 1, _after("security ssn taxpayer")),
+    Rule("context: other number", "national_id", -1, _after("invoice item order part")),
+    Rule("regex: random", "credential", 1, _is(r"^(?=.*[a-z])(?=.*[A-Z])(?=(?:\D*\d){3})[\w-]{24}")),
+    Rule("gazetteer: key prefix", "credential", 1, _is(rf"^{_any_of(_KEY_PREFIXES)}[\w-]{{12}}")),
+    Rule("context: secret", "credential", 1, _after("api_key apikey passwd password secret token", 5)),
+    Rule("context: digest", "credential", -1, _after("checksum commit hash md5 revision sha1 sha256")),
+    Rule("gazetteer: given name", "name", 1, _is(rf"^{_any_of(_GIVEN_NAMES)} ")),
+    Rule("gazetteer: surname", "name", 1, _is(rf" {_any_of(_SURNAMES)}$")),
+    Rule("gazetteer: name of a thing", "name", -1, _is(rf"(?:^| ){_any_of(_THING_WORDS)}(?: |$)")),
+    Rule("regex: word said twice", "name", -1, _is(r"(?:^| )(\S+) \1(?: |$)")),
+    Rule("context: title", "name", 1, _after("dear dr frau herr madame monsieur mr mrs ms sra", 2)),
+    Rule("context: article", "name", -1, _after("das der die el la le the", 1)),
 )
 
 # What the final classifier sees of a candidate besides the votes.
@@ -166,3 +171,9 @@ SHAPES = (
     lambda seen: seen.before.rlike(r"""[:=] ?["']?\z"""),
     lambda seen: seen.before.rlike(r"[\p{L}\p{N}/]\z") | seen.after.rlike(r"^[\p{L}\p{N}/]"),
 )
+
+
+def vote_table() -> np.ndarray:
+    """What each labeler votes when a rule fires, shaped (rules, labelers). 0 is an abstention."""
+    labelers = list(dict.fromkeys((rule.kind, rule.labeler) for rule in RULES))
+    return np.array([[rule.vote * ((rule.kind, rule.labeler) == own) for own in labelers] for rule in RULES])

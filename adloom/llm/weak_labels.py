@@ -27,19 +27,20 @@ class SpanModel:
 
 
 def fit_span_model(
-    patterns: Sequence[tuple[int, int, int]], votes: Sequence[int], n_shapes: int, n_kinds: int
+    patterns: Sequence[tuple[int, int, int]], votes: np.ndarray, n_shapes: int, n_kinds: int
 ) -> SpanModel:
-    """Fit to (kind, evidence, count) rows. Evidence has a bit per labeler, then one per shape.
+    """Fit to (kind, evidence, count) rows. Evidence has a bit per rule, then one per shape.
 
-    ``votes`` says what each labeler votes when its bit is set. Without rows the prior beliefs stand.
+    ``votes``, shaped (rules, labelers), says what a labeler votes when the bit of one of its rules is
+    set. Without rows the prior beliefs stand.
     """
     kinds, evidence, counts = np.array(patterns, np.int64).reshape(-1, 3).T
     bits = evidence[:, None] >> np.arange(len(votes) + n_shapes) & 1
-    cast = bits[:, : len(votes)] * np.array(votes)
+    cast = bits[:, : len(votes)] @ votes
     reliabilities = estimate_reliabilities(cast, counts)
     features = np.hstack([bits, np.eye(n_kinds)[kinds]])
     start = np.concatenate(
-        [_logit(reliabilities) * votes, np.zeros(n_shapes), np.full(n_kinds, _logit(_PRIOR_POSITIVE))]
+        [votes @ _logit(reliabilities), np.zeros(n_shapes), np.full(n_kinds, _logit(_PRIOR_POSITIVE))]
     )
     verdicts = _posterior(cast, reliabilities)
     # The classifier learns the verdicts, each counting as much as the labelers are sure of it.

@@ -101,9 +101,10 @@ def drop_near_duplicates(
     firsts = materialize(hashed.groupBy("bits").agg(F.min("rank").alias("first")))
     keepers = _with_roots(firsts, max_distance).groupBy("root").agg(F.min("first")["key"].alias("key"))
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    kept = keyed.join(keepers.select("key"), "key", "left_semi")
+    # Repeats go before the shuffle. A semi join would be pushed below that step, and gather them in one task.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    once = keyed.withColumn("copy", copy).where(F.col("copy") == 1)
+    return once.join(keepers.select("key"), "key").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Fingerprints, links and groups against brute force."""
 
 import random
-from itertools import combinations
+from itertools import combinations, takewhile
 
 import pytest
 import xxhash
@@ -70,6 +70,16 @@ def test_groups_and_survivors_of_copies_and_odd_rows(spark):
     assert_same_rows(simhash.drop_near_duplicates(docs), firsts.values())
 
 
+def test_a_repeated_row_is_thinned_out_before_any_text_is_shuffled(spark):
+    rows = [document(1, prose(1))] * 300 + [document(2, prose(2))]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, DOCUMENTS))
+    steps = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+    partial = next(i for i, step in enumerate(steps) if "WindowGroupLimit" in step and "Partial" in step)
+    below = takewhile(lambda step: "Scan" not in step, steps[partial:])
+    assert not [step for step in below if "Exchange" in step or "Join" in step]
+    assert_same_rows(kept, rows[-2:])
+
+
 def test_empty_table(no_docs):
     assert tuples(simhash.near_duplicate_groups(no_docs)) == []
     assert tuples(simhash.drop_near_duplicates(no_docs)) == []

@@ -541,3 +541,68 @@ def test_suggested_rules_come_from_training_rows_alone(check):
             fact(1, clicks=-1),
         ],
     )
+
+
+def test_campaign_fill_prefers_the_placement_and_ignores_later_campaigns(check):
+    def row(row_id, placement, campaign, day=date(2021, 2, 28), **more):
+        return fact(row_id, placement=placement, campaign=campaign, report_date=day, **more)
+
+    march = date(2021, 3, 1)
+    training = [row(0, "tied", "b"), row(0, "tied", "a"), row(0, None, "c"), row(0, None, "c")]
+    check(
+        "channel_campaign_fill",
+        "row_id campaign predicted_campaign",
+        [*[(1, "b", "a")] * 2, (2, None, "c"), (3, None, "c"), (4, "z", "a")],
+        channel_facts=[
+            *training,
+            *[row(1, "tied", "b", march)] * 2,
+            row(2, "unseen", None),
+            row(3, None, None),
+            row(4, "tied", "z", None),
+            row(5, "tied", None, channel="video"),
+        ],
+    )
+
+
+def test_alert_digest_names_only_what_fails_in_its_latest_run(check):
+    check(
+        "channel_alert_digest",
+        "channel constraints open_failures message",
+        [("audio", 1, 1, "rule fails on 1 of 2 datasets, last on 2020-12-03")],
+        check_results=[
+            result(1, "Failure", "recovered"),
+            result(2, "Success", "recovered"),
+            result(3, "Success"),
+            result(3, "Failure"),
+            {**result(4, "failure"), "dataset": "b"},
+        ],
+    )
+
+
+def test_column_profile_orders_numbers_as_numbers_and_keeps_empty_text(spark, tmp_path):
+    cells = [(9, ""), (10, "B"), (10, "a"), (9, None), (None, "a")]
+    facts = [fact(clicks=clicks, device=device) for clicks, device in cells]
+    profile = QUERIES["channel_column_profile"](spark, made_up.write_tables(tmp_path, {"channel_facts": facts}))
+    assert_same_rows(
+        profile.where("column_name IN ('clicks', 'device', 'report_date')").drop("channel"),
+        [
+            ("clicks", 5, 1, 2, "9", "10", "9", 2, 9.5, 0.5),
+            ("device", 5, 1, 3, "", "a", "a", 2, None, None),
+            ("report_date", 5, 5, 0, None, None, None, 0, None, None),
+        ],
+    )
+
+
+def test_failure_report_tells_silence_from_success(check):
+    suites = [{"path": f"suites/{name}.json", "content": "{}"} for name in ("audio", "video", "social")]
+    elsewhere = [
+        {**result(1, status), "path": f"outputs/{channel}/checks/x.parquet"}
+        for channel, status in [("video", "FAILURE"), ("display", "Failure")]
+    ]
+    check(
+        "channel_failure_report",
+        "channel results failures failed_constraints verdict",
+        [("audio", 4, 3, "a,b", "failing"), ("video", 1, 0, "", "passing"), ("social", 0, 0, "", "no_results")],
+        check_suites=suites,
+        check_results=[*[result(1, "Failure", name) for name in "bab"], result(2, "Success"), *elsewhere],
+    )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.plans.bonus.ledger import record_delivered
-from adloom.plans.bonus.selection import Partner, feed_and_ledger, undated_rows, unsent_rows
+from adloom.plans.bonus.selection import Partner, feed_and_ledger, posting_day, undated_rows, unsent_rows
 from adloom.schemas import BONUS_EXPORT, LEDGER
 from adloom.sinks.datasets import write_snapshot
 from adloom.sinks.partner_files import write_feed
@@ -15,7 +15,7 @@ from adloom.sinks.tables import Table, point_table_at
 from adloom.sources.partner_files import read_partner_lines
 from adloom.sources.tables import ensure_table, read_input, scan_table
 from adloom.storage.folders import Folders
-from adloom.storage.workspace import Workspace
+from adloom.storage.workspace import Workspace, cached
 
 
 @dataclass(frozen=True)
@@ -46,13 +46,14 @@ def export_feed(
     """Replace the snapshot and the run date's file by the unsent rows, and return the snapshot.
 
     The file is rendered from the stored snapshot, so the two cannot disagree. The run date only
-    names the file. The ledger is created if it is missing, but not changed.
+    names the file. The ledger is created if it is missing, but not changed. The feed is scanned once,
+    for the rows of the window and those without a date.
     """
     feed, partner = scan_table(spark, spec.feed_table), spec.partner
-    undated = undated_rows(feed.where(partner.covers_publisher()))
-    write_snapshot(undated, f"{spec.output_root}/rejects")
-
-    write_snapshot(unsent_rows(feed, spec.ledger.read(spark), start, end, partner), spec.snapshot_folder)
+    concerned = partner.covers_publisher() & (partner.covers_days(start, end) | posting_day().isNull())
+    with cached(feed.where(concerned)) as rows:
+        write_snapshot(undated_rows(rows), f"{spec.output_root}/rejects")
+        write_snapshot(unsent_rows(rows, spec.ledger.read(spark), start, end, partner), spec.snapshot_folder)
     snapshot = _stored_snapshot(spark, spec)
     write_feed(snapshot, spec.files_root, run_date, partner.file_suffix, partner.preamble)
     return snapshot

@@ -37,6 +37,10 @@ class Partner:
     def covers_publisher(self) -> Column:
         return allow_list(F.col("publisher_cid"), self.publishers)
 
+    def covers_days(self, start: date, end: date) -> Column:
+        """Whether a row was posted before ``end``, and at most the lookback before ``start``."""
+        return lookback_window(F.col("posting_date"), start, end, self.lookback_days)
+
 
 def posting_day() -> Column:
     """``posting_date`` as a date; null unless it is a real one written exactly yyyy-MM-dd."""
@@ -67,8 +71,8 @@ def unsent_rows(
     The window reaches back some days to catch late rows, and the ledger keeps the overlap from
     being sent twice.
     """
-    window = lookback_window(F.col("posting_date"), start, end, partner.lookback_days)
-    return exclude_sent(project_feed(eligible(feed, partner).where(window)), ledger)
+    in_window = eligible(feed, partner).where(partner.covers_days(start, end))
+    return exclude_sent(project_feed(in_window), ledger)
 
 
 def undated_rows(feed: DataFrame) -> DataFrame:

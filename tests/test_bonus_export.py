@@ -72,6 +72,23 @@ def test_files_read_back_as_the_trimmed_rows(spark, tmp_path_factory, texts):
     assert_same_rows(read.fillna(""), expected)
 
 
+def test_export_reads_the_feed_once(spark, spec_for):
+    spec = spec_for(bonus("due"), bonus("undated", "soon"), bonus("old", "2022-01-01"))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    counted = f"{spec.feed_table}_counted"
+    spark.table(spec.feed_table).mapInArrow(count_rows, BONUS_FEED).createTempView(counted)
+    snapshot = export.export_feed(spark, START, END, END, replace(spec, feed_table=counted))
+    assert tuples(snapshot.select("order_id")) == [("due",)]
+    assert tuples(spark.read.parquet(f"{spec.output_root}/rejects").select("order_id")) == [("undated",)]
+    assert rows_read.value == 3
+
+
 def test_export_selects_by_window_publisher_and_ledger(spark, spec_for):
     kept = [bonus("first"), bonus("last", "2024-01-19"), bonus(None)]
     kept += [bonus("twice"), bonus("twice"), bonus("SENT")]

@@ -36,9 +36,13 @@ def write_by_folder(
     """Overwrite ``path`` with a folder per value of ``partition_cols``.
 
     A small partition gets one file and a large one is split among many tasks. Rows with a
-    ``FILE_NUMBER`` column get at most one file per partition and number instead.
+    ``FILE_NUMBER`` column get at most one file per partition and number instead. The values '' and
+    ``NULL_PARTITION`` share the folder of null, and are read back as null.
     """
     spark = rows.sparkSession
+    # A task that opened that folder once for null and once for its name would find its own file there.
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name in partition_cols]
+    rows = rows.withColumns({name: F.nullif(name, F.lit(NULL_PARTITION)) for name in texts})
     if FILE_NUMBER in rows.columns:
         arranged = rows.repartition(task_count(spark), *partition_cols, FILE_NUMBER).drop(FILE_NUMBER)
     else:

@@ -6,8 +6,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from adloom.operators.tasks import session_setting
 from adloom.plans.channels import checks, quarantine, results, suggestion
 from adloom.schemas import CHANNEL_FACTS, CHECK_RESULT_FILE, SUITE_FILES, TEXT, schema_of
+from adloom.sinks.datasets import NULL_PARTITION
 from adloom.sources.suites import load_suites, parse_suites
 from adloom.sources.tables import local_rows, read_input
 from tests.support import brute_force, made_up
@@ -186,6 +188,16 @@ def test_checking_a_day_again_replaces_only_that_day(spark, root):
     assert_same_rows(spark.read.parquet(root).select("report_date", "metric"), [(first, 1.0), (second, 2.0)])
 
 
+def test_channels_that_share_a_partition_folder_are_all_stored(spark, root):
+    names = ["", NULL_PARTITION, "a"]
+    facts = some_facts(spark, *[{"channel": name, "report_date": date(2021, 1, 1)} for name in names])
+    suites = some_suites(spark, **dict.fromkeys(names, made_up.suite(HAS_ROWS)))
+    with session_setting(spark, "spark.sql.shuffle.partitions", 1):
+        verdicts = checks.check_days(facts, suites, root)
+    assert_same_rows(verdicts.select("channel", "metric"), [(name, 1.0) for name in names])
+    assert_same_rows(spark.read.parquet(root).select("path"), [(f"{name}.json",) for name in names])
+
+
 def test_result_tree_fills_absent_columns_and_opens_no_other_files(spark, tmp_path):
     root = tmp_path / "checks a+b"
     failure = {"constraint_status": "Failure", "constraint_name": "new", "metric": 0.5}

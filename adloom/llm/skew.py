@@ -1,8 +1,9 @@
-"""Joins and group minima that never bring the rows of one key into one task."""
+"""Joins, group minima and row numbers that never bring the rows of one key into one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adloom.llm.corpus import stored
 from adloom.operators.tasks import task_count
 
 
@@ -27,3 +28,29 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
     slots = slotted.groupBy(key, "_salt").agg(F.min(value).alias(name))
     minima = slots.withColumn(name, F.min(name).over(Window.partitionBy(key)))
     return slotted.join(minima, [key, "_salt"]).drop("_salt")
+
+
+def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """Add each row's ``position`` in its group from 0, the ``group_size``, and a ``group_id``.
+
+    Ids ascend with the groups, of which null is the first. Rows are sorted by range, so any group, and
+    any run of equal rows, spreads over many tasks. ``rows`` is read twice, so pass a stored table.
+    """
+    keys = [group, *order, "_copy"]
+    ranged = rows.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(*keys)
+    places = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    placed = stored(ranged.sortWithinPartitions(*keys).withColumns(places).drop("_copy"))
+
+    stretch = F.struct("_part", group).alias("_stretch")
+    stretches = placed.groupBy(stretch).agg(F.count("*").alias("rows"), F.min("_row").alias("first"))
+    same_group = Window.partitionBy(F.col("_stretch")[group])
+    before = F.sum("rows").over(same_group.orderBy("first")) - F.col("rows")
+    offsets = stretches.select(
+        "_stretch",
+        (before - F.col("first")).alias("_shift"),
+        F.sum("rows").over(same_group).alias("group_size"),
+        F.min("first").over(same_group).alias("group_id"),
+    )
+    position = (F.col("_row") + F.col("_shift")).alias("position")
+    joined = placed.select("*", stretch).join(offsets, "_stretch")
+    return joined.select(*rows.columns, position, "group_size", "group_id")

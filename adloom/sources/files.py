@@ -7,46 +7,55 @@ An inbox has to account for every file that was delivered, so these readers go t
 import hashlib
 import io
 from collections.abc import Iterator
+from functools import partial
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.paths import base_name, file_stem, path_matches
 from adloom.operators.tasks import spread
 from adloom.schemas import BIGINT, BYTES, FILE_LISTING, TEXT, schema_of
-from adloom.storage.objects import INCOMING, Store, byte_source, map_files, open_file, store_uri
+from adloom.sources.tables import union_frames
+from adloom.storage.folders import Folders
+from adloom.storage.objects import INCOMING, Store, byte_source, map_files, map_tasks, open_file, store_uri
+from adloom.storage.pages import KEY_RANGE, PagedFolder
+from adloom.storage.workspace import materialize
 
 
-def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+def list_files(spark: SparkSession, root: str, prefix: str = "", drafts: bool = False) -> DataFrame:
     """``path``, ``size_bytes`` and ``modified_at`` of the files at any depth whose path has ``prefix``.
 
-    Paths are relative to ``root``. One task reads the names at the top and passes on those that can
-    match. All tasks then look them up and list the sub-folders among them. A folder can change at any
-    time, so materialize the listing before acting on it in several steps.
+    Paths are relative to ``root``. An object store with one of the ``pages.CLIENTS`` is asked for the
+    prefix alone, and many tasks share its keys. Files that ``Store.create`` has yet to finish are listed
+    only with ``drafts``. A folder can change at any time, so materialize a listing that is used twice.
     """
-    store = Store.at(spark, root)
-
-    def list_root(_: dict) -> Iterator[dict]:
-        for entry in store.entries():
-            name = entry["path"]
-            if name != INCOMING and (name.startswith(prefix) or prefix.startswith(f"{name}/")):
-                yield entry
-
-    def list_below(entry: dict) -> Iterator[dict]:
-        if entry["size_bytes"] is not None:
-            yield entry
-            return
-        found = [store.system.get_file_info(store.locate(entry["path"]))]
-        if found[0].type == fs.FileType.Directory:
-            found = store.system.get_file_info(fs.FileSelector(found[0].path, True, recursive=True))
-        yield from (store.describe(info) for info in found if info.is_file)
-
     # Spark would take all that grows from a one-row range for tiny, and broadcast it. This has no size.
-    start = spark.createDataFrame(spark.sparkContext.parallelize([(root,)], 1), schema_of(root=TEXT))
-    top = map_files(start, list_root, FILE_LISTING)
-    listed = map_files(spread(top, "path"), list_below, FILE_LISTING)
-    return spread(listed.where(path_matches(F.col("path"), prefix)), "path")
+    everything = spark.createDataFrame(spark.sparkContext.parallelize([(None, None)], 1), KEY_RANGE)
+    if paged := PagedFolder.at(Folders(spark).qualify(root)):
+        listed = _list_by_ranges(everything, paged, prefix)
+    else:
+        listed = _list_by_folders(everything, Store.at(spark, root), prefix)
+    return spread(listed if drafts else listed.where(~F.col("path").startswith(f"{INCOMING}/")), "path")
+
+
+def _list_by_ranges(ranges: DataFrame, folder: PagedFolder, prefix: str) -> DataFrame:
+    """Each pass lists the start of every open range and cuts the rest finer, so a few passes suffice."""
+    list_ranges, passes = partial(folder.list_ranges, prefix), []
+    while not passes or not ranges.isEmpty():
+        found = materialize(map_tasks(ranges, list_ranges, schema_of(FILE_LISTING, KEY_RANGE)))
+        passes.append(found.where(F.isnotnull("path")))
+        ranges = spread(found.where(F.isnull("path")).select(*KEY_RANGE.names), "after")
+    return union_frames(passes, FILE_LISTING)
+
+
+def _list_by_folders(start: DataFrame, store: Store, prefix: str) -> DataFrame:
+    """One task passes on the names in the prefix's folder. All look them up, and walk the sub-folders."""
+
+    def list_top(_: dict) -> Iterator[dict]:
+        entries = store.entries(prefix.rpartition("/")[0])
+        return (entry for entry in entries if entry["path"].startswith(prefix))
+
+    return map_files(spread(map_files(start, list_top, FILE_LISTING), "path"), store.walk, FILE_LISTING)
 
 
 def select_files(listing: DataFrame, prefix: str = "", suffix: str = "") -> DataFrame:

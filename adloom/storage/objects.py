@@ -52,6 +52,10 @@ class Store:
         """The store of a location as Spark understands it. It can be sent to executors."""
         return cls(*fs.FileSystem.from_uri(store_uri(spark, root)))
 
+    @property
+    def is_mounted(self) -> bool:
+        return isinstance(self.system, fs.LocalFileSystem)
+
     def locate(self, key: str) -> str:
         """The full path of ``key``. Keys come from data, so none may lead out of the folder."""
         if key.startswith("/") or ".." in key.split("/"):
@@ -64,23 +68,35 @@ class Store:
         key = info.path[len(self.base) + 1 :]
         return {"path": key, "size_bytes": info.size, "modified_at": modified_at}
 
-    def entries(self) -> Iterator[dict]:
-        """What lies directly in the folder. A row without a size has yet to be looked up.
+    def entries(self, folder: str = "") -> Iterator[dict]:
+        """What lies directly in a sub-folder. A row without a size has yet to be looked up.
 
-        A mounted folder is read as a stream of names. Arrow can list other stores only all at once.
+        A mounted folder is read as a stream of names. Arrow can list other stores only a folder at once.
         """
-        if not isinstance(self.system, fs.LocalFileSystem):
-            listed = self.system.get_file_info(fs.FileSelector(self.base, allow_not_found=True))
+        location = self.locate(folder)
+        if not self.is_mounted:
+            listed = self.system.get_file_info(fs.FileSelector(location, allow_not_found=True))
             yield from map(self.describe, listed)
-        elif os.path.isdir(self.base):
-            with os.scandir(self.base) as found:
-                yield from ({"path": entry.name} for entry in found)
-
-    def open(self, key: str) -> IO[bytes]:
-        """A seekable stream of a file. A small one is fetched in a single request."""
-        file = self.system.open_input_file(self.locate(key))
-        if file.size() > BUFFER_BYTES:
-            return io.BufferedReader(_RangeReader(file), BUFFER_BYTES)
+        elif os.path.isdir(location):
+            with os.scandir(location) as found:
+                yield from ({"path": posixpath.join(folder, entry.name)} for entry in found)
+
+    def walk(self, entry: dict) -> Iterator[dict]:
+        """The file that one of the ``entries`` stands for, or else those at any depth below it."""
+        if entry.get("size_bytes") is not None:
+            yield entry
+            return
+        found = self.system.get_file_info(self.locate(entry["path"]))
+        if found.is_file:
+            yield self.describe(found)
+        elif found.type == fs.FileType.Directory:
+            yield from chain.from_iterable(map(self.walk, self.entries(entry["path"])))
+
+    def open(self, key: str, buffer_bytes: int | None = None) -> IO[bytes]:
+        """A seekable stream of a file. One that fits the buffer is fetched in a single request."""
+        file, buffer_bytes = self.system.open_input_file(self.locate(key)), buffer_bytes or BUFFER_BYTES
+        if file.size() > buffer_bytes:
+            return io.BufferedReader(_RangeReader(file), buffer_bytes)
         with file:
             return io.BytesIO(file.read())
 
@@ -150,14 +166,18 @@ def file_size(files: DataFrame) -> Column:
     return F.octet_length("content") if "content" in files.columns else F.col("size_bytes")
 
 
-def open_file(file: dict) -> IO[bytes]:
+def store_at(uri: str) -> Store:
+    """The store of a ``root``. A task connects to it once."""
+    if uri not in _open_stores:
+        _open_stores[uri] = Store(*fs.FileSystem.from_uri(uri))
+    return _open_stores[uri]
+
+
+def open_file(file: dict, buffer_bytes: int | None = None) -> IO[bytes]:
     """A seekable stream of one row's file. The column that gave it is taken out of the row."""
     if "content" in file:
         return io.BytesIO(file.pop("content"))
-    uri = file.pop("root")
-    if uri not in _open_stores:
-        _open_stores[uri] = Store(*fs.FileSystem.from_uri(uri))
-    return _open_stores[uri].open(file["path"])
+    return store_at(file.pop("root")).open(file["path"], buffer_bytes)
 
 
 def map_files(
@@ -181,7 +201,7 @@ def map_tasks(
         rows, size = [], 0
         for row in handle(file for batch in batches for file in batch.to_pylist()):
             rows.append(row)
-            size += sum(len(v) for v in row.values() if isinstance(v, (bytes, str)))
+            size += sum(map(_held_bytes, row.values()))
             if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                 rows, size = [], 0
@@ -189,3 +209,7 @@ def map_tasks(
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return files.mapInArrow(run, schema)
+
+
+def _held_bytes(value: object) -> int:
+    return len(value) if isinstance(value, (bytes, str)) else getattr(value, "nbytes", 0)

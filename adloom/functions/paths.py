@@ -44,6 +44,16 @@ def path_matches(path: Column, prefix: str = "", suffix: str = "", contains: str
     return matches
 
 
-def source_file() -> Column:
+def is_hidden(path: Column) -> Column:
+    """Whether Spark's readers pass over the file, as they do over markers and unfinished writes."""
+    return path.rlike(r"(\A|/)(\.|_[^/=]*(/|\z))|\._COPYING_\z")
+
+
+def is_checksum(path: Column) -> Column:
+    """Whether the file is named like the checksum that Hadoop keeps beside each file on a mounted disk."""
+    return path_matches(base_name(path), ".", ".crc")
+
+
+def source_file(escaped: str = "_metadata.file_path") -> Column:
     """The location of the file that a scanned row comes from, without URL escapes."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(F.col(escaped), F.lit("+"), F.lit("%2B")))

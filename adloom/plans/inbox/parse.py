@@ -12,7 +12,7 @@ from adloom.operators.records import parse_records
 from adloom.plans.inbox.layout import ACTION_FILE_SUFFIX, inbox_archives
 from adloom.schemas import ACTION, ACTION_TABLE, BIGINT, FLAG, TEXT, TIME, conform, schema_of
 from adloom.sinks.datasets import store_snapshot
-from adloom.sinks.loads import append_load, finish_loads, finished_loads
+from adloom.sinks.loads import append_load, finish_loads, finished_loads, rows_of_load
 from adloom.sources.files import fingerprints, list_files, stored_files
 from adloom.sources.tables import read_dataset
 from adloom.storage.workspace import Workspace, cached, materialize
@@ -86,8 +86,13 @@ class ActionLake:
         return sorted(map(int, finished_loads(spark, self.root)))
 
     def actions_of_load(self, spark: SparkSession, number: int) -> DataFrame:
-        """The rows that one load added, with the ``modified_at`` of their files."""
-        rows = read_dataset(spark, self.actions_folder, _DELIVERED_ROWS)
+        """The rows that one load added, with the ``modified_at`` of their files.
+
+        Only the load's own files are read. The lake is searched if a compaction has merged those.
+        """
+        rows = rows_of_load(spark, self.root, number, "actions", _DELIVERED_ROWS)
+        if rows is None:
+            rows = read_dataset(spark, self.actions_folder, _DELIVERED_ROWS)
         return rows.where(F.col("load_no") == number).drop("load_no")
 
     def load(self, files: DataFrame, parse: Callable[..., DataFrame] = parse_archives) -> DataFrame:
@@ -136,7 +141,7 @@ class ActionLake:
                 "quarantine": rejects(rows),
                 "archives": conform(record, _NUMBERED_ARCHIVES),
             }
-            append_load(spark, self.root, outputs, {"actions": ["action_date"]}, number)
+            append_load(spark, self.root, outputs, {"actions": ["action_date"]}, number, indexed=True)
         records = read_dataset(spark, f"{self.root}/archives", _NUMBERED_ARCHIVES)
         return records.where(F.col("load_no") == number).drop("load_no")
 

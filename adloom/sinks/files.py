@@ -75,16 +75,16 @@ def move_files(plan: DataFrame, source_root: str, target_root: str) -> None:
     _for_each(spread(moves, "path"), move)
 
 
-def rename_files(files: DataFrame, source_root: str, target_root: str) -> None:
-    """Give each ``path`` below one root the same below another, unless an earlier try has done so."""
-    source, target = (Store.at(files.sparkSession, root) for root in (source_root, target_root))
+def rename_files(plan: DataFrame, source_root: str, target_root: str) -> None:
+    """Rename each ``path`` below one root to its ``target`` below another, unless an earlier try has."""
+    source, target = (Store.at(plan.sparkSession, root) for root in (source_root, target_root))
 
     def rename(file: dict) -> None:
         found = source.system.get_file_info(source.locate(file["path"]))
         if found.is_file:
-            target.move_in(found.path, file["path"])
+            target.move_in(found.path, file["target"])
 
-    _for_each(files.select("path"), rename)
+    _for_each(plan.select("path", "target"), rename)
 
 
 def _same_file(now: dict, planned: dict) -> bool:

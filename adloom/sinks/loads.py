@@ -9,13 +9,17 @@ import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adloom.functions.paths import base_name
+from adloom.functions.paths import base_name, is_hidden
+from adloom.operators.tasks import spread
 from adloom.sinks.datasets import finish_rewrite, write_by_folder, write_snapshot
 from adloom.sinks.files import rename_files
 from adloom.sources.files import list_files
+from adloom.sources.tables import no_rows
 from adloom.storage.folders import Folders
 
 
@@ -25,11 +29,13 @@ def append_load(
     outputs: Mapping[str, DataFrame],
     partition_cols: Mapping[str, Sequence[str]] | None = None,
     load_id: int | str | None = None,
+    indexed: bool = False,
 ) -> None:
     """Add each output to the dataset of its name below ``root``, unless this load is already in.
 
     A stream passes its batch number as ``load_id``. Without one the load is new, and it is up to
-    the caller to leave out rows that are stored, after calling ``finish_loads``.
+    the caller to leave out rows that are stored, after calling ``finish_loads``. An ``indexed`` load
+    keeps a list of its files, by which ``rows_of_load`` finds them.
     """
     load = uuid.uuid4().hex if load_id is None else str(load_id)
     folders = Folders(spark)
@@ -42,6 +48,8 @@ def append_load(
             write_by_folder(rows, aside, partition_cols[name])
         else:
             write_snapshot(rows, aside)
+    if indexed:
+        write_snapshot(_files_aside(spark, root, load).hint("rebalance"), f"{root}/_loads/index/{load}")
     folders.touch(f"{root}/_loads/pending/{load}")
     finish_loads(spark, root)
 
@@ -54,11 +62,43 @@ def finish_loads(spark: SparkSession, root: str) -> None:
         aside = f"{root}/_loads/files/{load}"
         for written in folders.glob(f"{aside}/*"):
             finish_rewrite(spark, f"{root}/{posixpath.basename(written)}")
-        is_data = base_name(F.col("path")).rlike(r"\A\.?part-")
-        rename_files(list_files(spark, aside).where(is_data), aside, root)
+        index = _index(spark, root, load)
+        files = _files_aside(spark, root, load) if index is None else spread(index, "path")
+        rename_files(files.withColumn("target", F.col("path")), aside, root)
         folders.rename(marker, f"{root}/_loads/done/{load}")
 
 
 def finished_loads(spark: SparkSession, root: str) -> list[str]:
     """The ids of the loads that are in."""
     return [posixpath.basename(marker) for marker in Folders(spark).glob(f"{root}/_loads/done/*")]
+
+
+def rows_of_load(
+    spark: SparkSession, root: str, load_id: int | str, name: str, schema: StructType
+) -> DataFrame | None:
+    """The rows that one load added to the dataset ``name``. No file of another is listed or opened.
+
+    This is None if the load has no index, or if a compaction has since merged its files with others.
+    """
+    index, path = _index(spark, root, load_id), F.col("path")
+    if index is None:
+        return None
+    own = index.where(path.startswith(f"{name}/") & ~is_hidden(path))
+    files = [f"{root}/{row.path}" for row in own.collect()]
+    reader = spark.read.schema(schema).option("basePath", f"{root}/{name}")
+    try:
+        return reader.parquet(*files).select(*schema.names) if files else no_rows(spark, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _files_aside(spark: SparkSession, root: str, load: str) -> DataFrame:
+    is_data = base_name(F.col("path")).rlike(r"\A\.?part-")
+    return list_files(spark, f"{root}/_loads/files/{load}").where(is_data).select("path")
+
+
+def _index(spark: SparkSession, root: str, load_id: int | str) -> DataFrame | None:
+    index = f"{root}/_loads/index/{load_id}"
+    return spark.read.schema("path string").parquet(index) if Folders(spark).exists(index) else None

@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 
 from adloom.operators import archives
+from adloom.plans.actions.lake import compact_lake
 from adloom.plans.actions.warehouse import Warehouse
 from adloom.plans.inbox import ingest
 from adloom.plans.inbox.parse import ActionLake
@@ -173,6 +174,32 @@ def test_run_that_stopped_after_promoting_doubles_nothing_in_any_mode(spark, tmp
     assert files_below(spec.inbox) == {}
 
 
+@pytest.mark.parametrize("mode", ["append", "upsert"])
+def test_promoting_a_load_touches_no_file_of_another(spark, tmp_path, spec, mode):
+    spec = replace(spec, mode=mode)
+    deliver(tmp_path, {"inbox/actions_1.zip": archive_of(1)})
+    ingest.ingest_actions(spark, spec)
+    # The first load's file is corrupted on purpose, and a listing of the lake would trip over the folder.
+    (earlier,) = Path(spec.lake.actions_folder).rglob("*.parquet")
+    earlier.write_bytes(b"no longer Parquet")
+    deliver(Path(spec.lake.actions_folder), {"other_column=1/part-0.parquet": b"no day"})
+
+    deliver(tmp_path, {"inbox/actions_2.zip": archive_of(2, 3)})
+    ingest.ingest_actions(spark, spec)
+    assert main_ids(spark, spec) == [-1, 1, 2, 3]
+    (read,) = spec.lake.actions_of_load(spark, 2).inputFiles()
+    assert Path(read).parent.name == earlier.parent.name and Path(read).name != earlier.name
+
+
+def test_load_is_still_found_after_its_files_were_compacted(spark, root):
+    lake = ActionLake(root)
+    for number, content in enumerate([archive_of(1), archive_of(2, 3), b"no archive"]):
+        lake.load(local_rows(spark, [{"path": f"{number}.zip", "content": content}], FILES))
+    compact_lake(spark, lake.actions_folder, spark.read.parquet(lake.actions_folder).schema, "action_date")
+    assert_same_rows(lake.actions_of_load(spark, 2).select("action_id"), [(2,), (3,)])
+    assert lake.actions_of_load(spark, 3).isEmpty()
+
+
 def test_plain_gzipped_and_stored_files_are_loaded_once(spark, tmp_path, root, monkeypatch):
     monkeypatch.setattr(archives, "PIECE_SIZE", 50)
     lake, texts = ActionLake(root), [made_up.action_file(n, n + 10).encode() for n in range(4)]

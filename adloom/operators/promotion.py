@@ -12,16 +12,12 @@ from adloom.operators.joins import join_skewed, join_summary
 from adloom.schemas import conform
 from adloom.sinks.daily_tables import DailyTable
 from adloom.sinks.datasets import finish_rewrite, retire_partition, rewrite_partitions
-from adloom.sinks.tables import Table
+from adloom.sinks.tables import StagingRefused, Table
 from adloom.sources.tables import read_dataset, union_frames
 
 Mode = Literal["replace", "append", "upsert"]
 
 
-class StagingRefused(ValueError):
-    """The staged rows cannot be promoted. The main table has not been touched."""
-
-
 def upsert(main: DataFrame, staging: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``staging``, and the rows of ``main`` whose key is null or not staged."""
     kept = join_skewed(main, staging.select(*keys), keys, "left_anti")
@@ -40,8 +36,9 @@ def promote(
 
     - 'replace' makes it the whole of main. Its files are copied if ``stored_at`` says where they are.
     - 'append' adds it under the name ``batch``, but for the rows that a batch of that name has added.
+      All of those must be in it again.
     - 'upsert' replaces the main rows with its ``keys``, which must be filled and unique. Of a
-      ``DailyTable`` it rewrites only the days that lose or gain a row.
+      ``DailyTable`` it opens only the days that can hold such a key, and rewrites those that change.
     """
     if mode == "replace":
         main.replace(staging, stored_at=stored_at)
@@ -49,17 +46,22 @@ def promote(
         main.append_batch(staging, batch)
     elif mode == "upsert" and keys:
         _require_unique(staging, keys)
-        stored = main.read(staging.sparkSession)
-        if isinstance(main, DailyTable) and main.generation(staging.sparkSession):
-            days = _changed_days(stored, staging, keys, main.day_column)
-            touched = stored.where(allow_list(F.col(main.day_column), days))
-            main.replace_days(upsert(touched, staging, keys), days)
+        if isinstance(main, DailyTable):
+            _upsert_days(staging, main, keys)
         else:
-            main.replace(upsert(stored, staging, keys))
+            main.replace(upsert(main.read(staging.sparkSession), staging, keys))
     else:
         raise ValueError("mode must be 'replace', 'append' with a batch, or 'upsert' with keys")
 
 
+def _upsert_days(staging: DataFrame, main: DailyTable, keys: Sequence[str]) -> None:
+    touched, days = main.read(staging.sparkSession), None
+    if main.generation(staging.sparkSession):
+        days = _changed_days(main.rows_that_may_match(staging, keys), staging, keys, main.day_column)
+        touched = touched.where(allow_list(F.col(main.day_column), days))
+    main.replace_days(upsert(touched, staging, keys), days, keys)
+
+
 def upsert_lake(staging: DataFrame, root: str, keys: Sequence[str], day_column: str) -> list[date | None]:
     """Upsert ``staging`` into the lake at ``root``, which has its columns. Returns the days changed.
 

@@ -3,22 +3,25 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import pairwise
+from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adloom.functions.numbers import sum_or_zero
+from adloom.functions.paths import is_hidden, path_below, source_file
 from adloom.functions.predicates import date_range
 from adloom.operators.promotion import promote
 from adloom.operators.versions import latest_versions
-from adloom.schemas import ACTION, ACTION_TABLE, conform
+from adloom.schemas import ACTION, ACTION_TABLE, BIGINT, TEXT, conform, schema_of
 from adloom.sinks.daily_tables import DailyTable
-from adloom.sinks.datasets import mirror_dataset, write_snapshot
-from adloom.sinks.tables import Table, load_staging
-from adloom.sources.tables import read_input, scan_parquet_glob, scan_table, union_frames
+from adloom.sinks.datasets import Mirrored, mirror_dataset, write_snapshot
+from adloom.sinks.tables import StagingRefused, Table, load_staging
+from adloom.sinks.transfers import TransferFailed, transfer_files
+from adloom.sources.tables import no_rows, read_input, scan_table, union_frames
 from adloom.storage.folders import Folders
-from adloom.storage.workspace import Workspace
+from adloom.storage.workspace import Workspace, materialize
 
 
 @dataclass(frozen=True)
@@ -54,20 +57,69 @@ def as_stored(history: DataFrame) -> DataFrame:
 def publish_export(
     spark: SparkSession, export: str, warehouse: Warehouse, allow_empty: bool = False
 ) -> bool:
-    """Replace transfer folder, staging and main in turn by a flat export. Returns whether it did.
+    """Replace transfer folder, staging and main in turn by an export. Returns whether it did.
 
-    An empty export is more likely a fault than a fact, so by default it publishes nothing. The last
-    step is a marker 'published/<time>/_SUCCESS', for which other jobs can wait.
+    The export's Parquet files may have any names and lie at any depth, or in partition folders. It is
+    published whole or not at all: unless staging holds as many rows as their footers count, and all
+    columns of main, ``StagingRefused`` is raised. An empty export is more likely a fault than a fact, so
+    by default it publishes nothing. The last step is a marker 'published/<time>/_SUCCESS'.
     """
-    if not allow_empty and scan_parquet_glob(spark, export, merge_schema=False).isEmpty():
+    any_file = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+    if not allow_empty and any_file.schema(warehouse.main.schema).parquet(export).isEmpty():
         return False
-    mirror_dataset(spark, export, warehouse.transfer)
-    staging = warehouse.stage(scan_parquet_glob(spark, f"{warehouse.transfer}/*.parquet"))
+    mirrored = mirror_dataset(spark, export, warehouse.transfer)
+    staging = warehouse.stage(_transferred_rows(spark, mirrored, warehouse))
+    if (staged := staging.count()) != mirrored.rows:
+        raise StagingRefused(f"staging holds {staged} rows, but the export's files hold {mirrored.rows}")
     promote(staging, warehouse.main, "replace", stored_at=warehouse.staging_folder)
     Folders(spark).touch(f"{warehouse.root}/published/{datetime.now(UTC):%Y-%m-%d/%H%M%S}/_SUCCESS")
     return True
 
 
+def _transferred_rows(spark: SparkSession, mirrored: Mirrored, warehouse: Warehouse) -> DataFrame:
+    """The rows in the transfer folder. Columns are detected, but those in folder names get main's types."""
+    if mirrored.damaged_file:
+        raise StagingRefused(f"the export's file {mirrored.damaged_file} is damaged")
+    if not mirrored.layouts:
+        raise StagingRefused("the export holds no Parquet file")
+
+    def reader() -> DataFrameReader:
+        # This passes over notes and manifests. Were it to pass over rows, the count would show that.
+        return spark.read.options(mergeSchema=True, ignoreCorruptFiles=mirrored.other_files > 0)
+
+    rows = reader().option("recursiveFileLookup", True).parquet(warehouse.transfer)
+    in_folders = [field for field in warehouse.main.schema if field.name in chain(*mirrored.layouts)]
+    if in_folders and len(mirrored.layouts) > 1:
+        raise StagingRefused(f"the export's files are partitioned in different ways: {mirrored.layouts}")
+    if in_folders:
+        fields = {field.name: field for field in (*rows.schema, *in_folders)}
+        rows = reader().schema(StructType(list(fields.values()))).parquet(warehouse.transfer)
+    if lacking := [name for name in warehouse.main.schema.names if name not in rows.columns]:
+        raise StagingRefused(f"the export lacks the columns {lacking}")
+    return rows
+
+
+def transfer_export(spark: SparkSession, source: str, prefix: str, destination: str) -> DataFrame:
+    """``transfer_files`` for an export of actions, with the rows and revenue that each copy holds.
+
+    Files that Spark would not read as a part of the export count as holding none.
+    """
+    receipts = transfer_files(spark, source, prefix, destination)
+    is_data = (F.col("row_count") > 0) & ~is_hidden(F.col("path"))
+    totals = no_rows(spark, schema_of(path=TEXT, scanned_rows=BIGINT, revenue_cents=BIGINT))
+    if Folders(spark).exists(destination):
+        copies = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+        by_file = copies.schema("revenue_cents bigint").parquet(destination).groupBy("_metadata.file_path")
+        scanned = by_file.agg(F.count("*"), F.sum("revenue_cents")).toDF(*totals.columns)
+        below = f"{Folders(spark).qualify(destination)}/"
+        totals = scanned.withColumn("path", path_below(source_file("path"), below))
+    report = materialize(receipts.join(totals, "path", "left").fillna(0))
+    if short := report.where(is_data & (F.col("scanned_rows") != F.col("row_count"))).first():
+        raise TransferFailed(f"only {short.scanned_rows} of the rows in {short.path} can be read")
+    scanned_rows = F.col("scanned_rows").alias("row_count")
+    return report.select("path", scanned_rows, "revenue_cents", "source_sha256", "target_sha256")
+
+
 def day_totals() -> list[Column]:
     """The control totals by which two copies of a day of actions are compared."""
     return [
@@ -99,7 +151,8 @@ def upsert_history(history: DataFrame, warehouse: Warehouse, quarantine: str) ->
 def append_history(history: DataFrame, warehouse: Warehouse) -> None:
     """Append ``history`` to main in one batch per month of export.
 
-    A month that is in adds nothing, and one that was appended in part is completed.
+    A month that is in adds nothing, and one that was appended in part is completed. So pass whole
+    months: one that lacks a row which it has added before is refused.
     """
     months = history.select(F.trunc(F.to_date("exported_at"), "month")).distinct()
     firsts = sorted(first for (first,) in months.collect())

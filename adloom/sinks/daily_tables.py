@@ -1,32 +1,44 @@
 """Catalog tables that are partitioned by day, so that a change rewrites only its days."""
 
 import json
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 from itertools import count
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adloom.functions.predicates import allow_list
+from adloom.operators.key_ranges import key_ranges, overlapping_days
 from adloom.schemas import conform
-from adloom.sinks.datasets import NULL_PARTITION, partition_folder, write_by_folder
+from adloom.sinks.datasets import NULL_PARTITION, partition_folder, write_partitions, write_snapshot
 from adloom.sinks.tables import MANIFESTS, Table, describe_table
-from adloom.sources.tables import ensure_database, scan_table
+from adloom.sources.tables import ensure_database, no_rows, scan_table
 from adloom.storage.folders import Folders
 
 
+@dataclass(frozen=True)
 class DailyTable(Table):
     """A ``Table`` whose last column is a date, and in which every day has generations of its own.
 
-    A change writes its days to a folder that no recent generation uses. It is committed by a manifest,
-    which says in which folder each day lies, and then the catalog's partitions are pointed there. A
-    failed run leaves every day as it was; a stop after the commit is made up for by the next ``read``.
+    A change writes each day to a slot that no recent generation uses for that day, so a day never has
+    more than ``kept_generations`` copies. It is committed by a manifest of all days' slots, and then the
+    catalog's partitions are pointed there. A failed run leaves every day as it was; a stop after the
+    commit is made up for by the next ``read``.
+
+    An upsert leaves the ``key_ranges`` of every day behind, by which the next one finds its days. Raise
+    ``key_block_bits`` if ids lie far apart, so that a block still holds many.
 
     Until its first change it is the plain table of the same name and root. That one's catalog entry
     then stays behind as '<name>_unpartitioned'.
     """
 
+    key_block_bits: int = 10
+
     @property
     def day_column(self) -> str:
         return self.schema.names[-1]
@@ -45,30 +57,82 @@ class DailyTable(Table):
     def replace(self, rows: DataFrame, generation: int | None = None, stored_at: str | None = None) -> None:
         self.replace_days(rows, None)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date | None] | None) -> None:
-        """Replace the given days, or else all, by ``rows``. The files of other days stay as they are."""
-        spark, folders = rows.sparkSession, Folders(rows.sparkSession)
+    def replace_days(
+        self, rows: DataFrame, days: Collection[date | None] | None, keys: Sequence[str] = ()
+    ) -> None:
+        """Replace the given days, or else all, by ``rows``. The files of other days stay as they are.
+
+        With ``keys``, their ranges are brought up to date afterwards.
+        """
+        spark = rows.sparkSession
         current = self.generation(spark)
         if days is not None and not current:
             raise ValueError(f"{self.name} is not kept by day yet, so all of it has to be replaced")
         self.read(spark)
-        recent = range(current, current - max(self.kept_generations - 1, 1), -1)
-        in_use = {slot for generation in recent for slot in self._manifest(spark, generation).values()}
-        slot = next(number for number in count() if number not in in_use)
-        write_by_folder(conform(rows, self.schema), self._folder(slot), [self.day_column])
+        written = self._write_days(conform(rows, self.schema), current)
 
         replaced = {partition_folder(self.day_column, day) for day in days or ()}
         kept = {} if days is None else self._manifest(spark, current)
-        manifest = {day: old for day, old in kept.items() if day not in replaced}
-        manifest |= {day.rpartition("/")[2]: slot for day in folders.glob(f"{self._folder(slot)}/*=*")}
-        folders.write_note(f"{self.root}/{MANIFESTS}/{current + 1}.json", json.dumps(manifest))
+        manifest = {day: slot for day, slot in kept.items() if day not in replaced} | written
+        Folders(spark).write_note(f"{self.root}/{MANIFESTS}/{current + 1}.json", json.dumps(manifest))
         self._point_catalog(spark, current + 1)
-
-    def _folder(self, slot: int | str) -> str:
+        if keys:
+            self._store_ranges(spark, current + 1, keys, days if written.keys() <= replaced else None)
+
+    def rows_that_may_match(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The whole days that can hold a key of ``wanted``. All can, until their ranges are stored."""
+        spark = wanted.sparkSession
+        rows, ranges = self.read(spark), self._stored_ranges(spark, self.generation(spark), keys)
+        if ranges is None:
+            return rows
+        asked = key_ranges(conform(wanted, rows.select(*keys).schema), keys, self.key_block_bits)
+        days = overlapping_days(ranges, asked, self.day_column)
+        return rows.where(allow_list(F.col(self.day_column), days))
+
+    def _write_days(self, rows: DataFrame, current: int) -> dict[str, str]:
+        """Write each day over its first idle slot, and return the slots of the days that have rows."""
+        in_use = defaultdict(set)
+        for generation in range(current, current - max(self.kept_generations - 1, 1), -1):
+            for day, slot in self._manifest(rows.sparkSession, generation).items():
+                in_use[day].add(slot)
+        idle = {day: next(n for n in count() if f"slot={n}" not in used) for day, used in in_use.items()}
+
+        folder, slot, seen = _folder_name(self.day_column), F.lit(0), Observation()
+        for number in set(idle.values()) - {0}:
+            slot = F.when(folder.isin([day for day in idle if idle[day] == number]), number).otherwise(slot)
+        observed = rows.withColumn("slot", slot).observe(seen, F.collect_set(folder).alias("days"))
+        write_partitions(observed, f"{self.root}/_days", ["slot", self.day_column])
+        return {day: f"slot={idle.get(day, 0)}" for day in seen.get["days"]}
+
+    def _ranges_marker(self, generation: int, keys: Sequence[str]) -> tuple[str, str]:
+        """The folder of a generation's ranges, and the marker that says what they describe."""
+        folder = f"{self.root}/_key_ranges/{generation % 2}"
+        return folder, f"{folder}/_OF-{generation}-{self.key_block_bits}-{','.join(keys)}"
+
+    def _stored_ranges(self, spark: SparkSession, generation: int, keys: Sequence[str]) -> DataFrame | None:
+        folder, marker = self._ranges_marker(generation, keys)
+        if not Folders(spark).exists(marker):
+            return None
+        schema = key_ranges(no_rows(spark, self.schema), keys, self.key_block_bits, self.day_column).schema
+        return spark.read.schema(schema).parquet(folder)
+
+    def _store_ranges(
+        self, spark: SparkSession, generation: int, keys: Sequence[str], changed: Collection | None
+    ) -> None:
+        """Read the keys of the ``changed`` days, and carry the other days' ranges over if they are known."""
+        known = None if changed is None else self._stored_ranges(spark, generation - 1, keys)
+        is_read = F.lit(True) if known is None else allow_list(F.col(self.day_column), changed)
+        ranges = key_ranges(spark.table(self.name).where(is_read), keys, self.key_block_bits, self.day_column)
+        folder, marker = self._ranges_marker(generation, keys)
+        ranges = ranges if known is None else ranges.union(known.where(~is_read)).hint("rebalance")
+        write_snapshot(ranges, folder)
+        Folders(spark).touch(marker)
+
+    def _folder(self, slot: str) -> str:
         return f"{self.root}/_days/{slot}"
 
-    def _manifest(self, spark: SparkSession, generation: int) -> dict[str, int]:
-        """The folder of each day in a generation."""
+    def _manifest(self, spark: SparkSession, generation: int) -> dict[str, str]:
+        """The slot of each day in a generation."""
         note = f"{self.root}/{MANIFESTS}/{generation}.json"
         return json.loads(Folders(spark).read_note(note)) if generation > 0 else {}
 
@@ -108,6 +172,11 @@ def ensure_daily_table(spark: SparkSession, name: str, schema: StructType, locat
     )
 
 
+def _folder_name(column: str) -> Column:
+    """The ``partition_folder`` of each row."""
+    return F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)))
+
+
 def _partition(folder: str) -> str:
     column, _, day = folder.partition("=")
     return f"PARTITION ({column} = {'NULL' if day == NULL_PARTITION else repr(unquote(day))})"

@@ -1,17 +1,22 @@
 """Parquet folders: whole snapshots, and lakes whose partitions are replaced one by one."""
 
+import io
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from adloom.functions.paths import path_below
+from adloom.functions.numbers import sum_or_zero
+from adloom.functions.paths import is_hidden
 from adloom.operators.tasks import session_setting, task_count
-from adloom.sinks.files import copy_files
+from adloom.sinks.transfers import transfer_files
 from adloom.sources.tables import read_dataset
 from adloom.storage.folders import Folders
 
@@ -30,6 +35,36 @@ def store_snapshot(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_snapshots(rows: DataFrame, column: str, root: str, folders: Mapping[str, str]) -> None:
+    """Replace each of ``folders`` below ``root`` by the rows that have its key in ``column``, in one write.
+
+    The folders are declared as the partitions of a passing table, so their names are free. One without
+    rows gets a file that has only the columns. Rows with any other key are left out.
+    """
+    if not folders:
+        return
+    spark, table, store = rows.sparkSession, f"adloom_{uuid.uuid4().hex}", Folders(rows.sparkSession)
+    places = {f"place_{n}": store.qualify(f"{root}/{folder}") for n, folder in enumerate(folders.values())}
+    number = (F.array_position(F.lit(list(folders)), F.col(column)) - 1).cast("int")
+    numbered = rows.where(F.col(column).isin(*folders)).withColumn("_folder", number)
+    spark.sql(
+        f"CREATE TABLE {table} ({numbered.schema.toNullable().toDDL()}) USING parquet"
+        " OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY (_folder) LOCATION :staging",
+        {"staging": store.qualify(f"{root}/_staging")},
+    )
+    try:
+        partitions = " ".join(f"PARTITION (_folder = {n}) LOCATION :{name}" for n, name in enumerate(places))
+        spark.sql(f"ALTER TABLE {table} ADD {partitions}", places)
+        numbered.hint("rebalance", "_folder").write.insertInto(table, overwrite=True)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+    only_columns = io.BytesIO()
+    pq.write_table(to_arrow_schema(rows.schema).empty_table(), only_columns)
+    for place in places.values():
+        if not store.glob(f"{place}/part-*"):
+            store.write_note(f"{place}/part-empty.parquet", only_columns.getvalue())
+
+
 def write_by_folder(
     rows: DataFrame, path: str, partition_cols: Sequence[str], file_format: str = "parquet", **options: str
 ) -> None:
@@ -84,9 +119,7 @@ def finish_rewrite(spark: SparkSession, target: str) -> None:
 
 def retire_partition(spark: SparkSession, target: str, column: str, value: date | int | None) -> None:
     """Take a partition out, if it is there, as no write replaces one by nothing. It is kept in '_retired'."""
-    folders, name = Folders(spark), partition_folder(column, value)
-    if folders.exists(f"{target}/{name}"):
-        folders.rename(f"{target}/{name}", f"{target}/_retired/{name}-{uuid.uuid4().hex}")
+    Folders(spark).retire(f"{target}/{partition_folder(column, value)}")
 
 
 def partition_folder(column: str, value: date | int | None) -> str:
@@ -103,13 +136,29 @@ def flatten_partitions(spark: SparkSession, source: str, schema: StructType, tar
     write_snapshot(read_dataset(spark, source, schema), target)
 
 
-def mirror_dataset(spark: SparkSession, source: str, target: str) -> None:
-    """Clear ``target`` and copy the files of a flat Parquet folder to it, across stores if need be.
+class Mirrored(NamedTuple):
+    """What a mirrored folder holds, leaving aside the files that are hidden from Spark.
+
+    ``rows`` comes from the footers. ``layouts`` has the partition columns of each kind of path.
+    """
+
+    rows: int
+    layouts: list[list[str]]
+    other_files: int
+    damaged_file: str | None
+
+
+def mirror_dataset(spark: SparkSession, source: str, target: str) -> Mirrored:
+    """Clear ``target`` and give it a verified copy of a Parquet folder, across stores if need be.
 
-    Executors copy the bytes, so no row is decoded. Clearing leaves one file without rows.
+    Executors copy the bytes of all files, whatever their names and depth, so no row is decoded.
     """
-    flat = spark.read.options(pathGlobFilter="*.parquet")
-    write_snapshot(flat.parquet(source).limit(0), target)
-    name = path_below(F.col("path"), f"{Folders(spark).qualify(source)}/")
-    plan = flat.load(source, "binaryFile").select(name.alias("path"), name.alias("target"))
-    copy_files(plan, source, target)
+    receipts, is_data = transfer_files(spark, source, "", target), F.isnotnull("row_count")
+    layout = F.regexp_extract_all("path", F.lit(r"([^/=]+)=[^/]*/"))
+    totals = receipts.where(~is_hidden(F.col("path")) & (F.col("size_bytes") > 0)).agg(
+        sum_or_zero("row_count"),
+        F.collect_set(F.when(is_data, layout)),
+        F.count_if(~is_data),
+        F.min(F.when(F.col("damaged"), F.col("path"))),
+    )
+    return Mirrored(*totals.first())

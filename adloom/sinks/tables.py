@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.functions.numbers import checksum
+from adloom.functions.paths import path_below
 from adloom.schemas import INPUT_TABLES, conform
-from adloom.sinks.datasets import mirror_dataset, write_snapshot
+from adloom.sinks.datasets import write_snapshot
+from adloom.sinks.files import copy_files
 from adloom.sources.tables import ensure_database, ensure_table, input_path, require_fitting_files, scan_table
 from adloom.storage.folders import Folders
 from adloom.storage.workspace import Workspace
 
+GENERATIONS = "_generations"
 MANIFESTS = "_manifests"
 
 _GENERATION = "_GENERATION-"
 
 
+class StagingRefused(ValueError):
+    """The staged rows cannot be promoted. The main table has not been touched."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A catalog table over plain Parquet, with a folder for each of its last generations.
@@ -27,7 +34,8 @@ class Table:
     It starts out on the files that lie in ``root``, whoever wrote them. New content is written to a
     folder of its own and marked with a generation number, and only then is the table pointed at it. A
     failed run leaves the old content readable, and new content may be computed from the old. The
-    markers also let a session with an empty catalog find the table.
+    markers also let a session with an empty catalog find the table. From then on it no longer reads
+    ``root``, so a table that another program adds to is rewritten by ``shared_tables`` instead.
 
     The folders of ``kept_generations`` are used in turn. That bounds the storage, and lets a slow
     reader finish while fewer than that many newer generations are begun.
@@ -65,15 +73,16 @@ class Table:
     def replace(self, rows: DataFrame, generation: int | None = None, stored_at: str | None = None) -> None:
         """Make ``rows`` the table's content, all at once.
 
-        If they are the content of the flat folder ``stored_at``, its files are copied as they are.
+        If they are the content of the folder ``stored_at``, and that is flat, its files are copied.
         """
         spark = rows.sparkSession
         # After a stop, the catalog may still point at the folder that is overwritten next.
         current, live = self._attach(spark)
         turn = int(live.rpartition("/")[2]) + 1 if current else 0
-        idle = f"{self.root}/_generations/{turn % max(self.kept_generations, 2)}"
-        if stored_at and rows.schema.simpleString() == self.schema.simpleString():
-            mirror_dataset(spark, stored_at, idle)
+        idle = f"{self.root}/{GENERATIONS}/{turn % max(self.kept_generations, 2)}"
+        same_columns = rows.schema.simpleString() == self.schema.simpleString()
+        if stored_at and same_columns and not Folders(spark).glob(f"{stored_at}/*/*"):
+            _write_as_copy(rows, stored_at, idle)
         else:
             write_snapshot(conform(rows, self.schema), idle)
         Folders(spark).touch(f"{idle}/{_GENERATION}{generation or current + 1}")
@@ -87,8 +96,9 @@ class Table:
     def append_batch(self, rows: DataFrame, batch: str) -> bool:
         """Add those of ``rows`` that ``batch`` has not added since the last ``replace``, all or none.
 
-        So a retry adds nothing, and a batch that has grown is completed. Returns whether rows may have
-        been added. They appear through one folder rename, which HDFS and its like do atomically.
+        So a retry adds nothing, and a batch that has grown is completed. One that lacks a row which it
+        has added is refused, since a corrected row would stand beside its old self. Returns whether rows
+        were added. They appear through one folder rename, which HDFS and its like do atomically.
         """
         spark, rows = rows.sparkSession, conform(rows, self.schema)
         folders = Folders(spark)
@@ -100,6 +110,8 @@ class Table:
             totals = [side.agg(F.count("*"), checksum(*self.schema.names)).first() for side in (stored, rows)]
             if totals[0] == totals[1]:
                 return False
+            if not stored.exceptAll(rows).isEmpty():
+                raise StagingRefused(f"the batch {batch} has come again without some of its rows")
             rows = rows.exceptAll(stored)
         draft = f"{self.root}/_draft"
         write_snapshot(rows, draft)
@@ -110,7 +122,7 @@ class Table:
     def _live(self, spark: SparkSession) -> tuple[int, str]:
         """The latest generation and its folder."""
         folders = Folders(spark)
-        markers = folders.glob(f"{self.root}/_generations/*/{_GENERATION}*")
+        markers = folders.glob(f"{self.root}/{GENERATIONS}/*/{_GENERATION}*")
         found = [marker.rpartition(f"/{_GENERATION}") for marker in markers]
         first = 0, folders.qualify(self.root)
         return max(((int(number), folder) for folder, _, number in found), default=first)
@@ -131,6 +143,15 @@ class Table:
         return generation, live
 
 
+def _write_as_copy(rows: DataFrame, stored_at: str, path: str) -> None:
+    """``write_snapshot`` without decoding: a file with only the columns, and then those that Spark reads."""
+    spark = rows.sparkSession
+    write_snapshot(rows.limit(0), path)
+    name = path_below(F.col("path"), f"{Folders(spark).qualify(stored_at)}/")
+    plan = spark.read.load(stored_at, "binaryFile").select(name.alias("path"), name.alias("target"))
+    copy_files(plan, stored_at, path)
+
+
 def describe_table(spark: SparkSession, name: str) -> dict:
     """What the catalog knows of a table."""
     describe = "DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON"

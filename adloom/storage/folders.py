@@ -10,6 +10,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+RETIRED = "_retired"
+
 
 class Folders:
     """Metadata operations on the locations that a Spark session can reach."""
@@ -43,12 +45,12 @@ class Folders:
         system, path = self.open(location)
         system.create(path).close()
 
-    def write_note(self, location: str, text: str) -> None:
-        """Create a short text file under a name that is still free. It appears whole."""
+    def write_note(self, location: str, content: str | bytes) -> None:
+        """Create a short file under a name that is still free. It appears whole."""
         draft = f"{posixpath.dirname(location)}/.{uuid.uuid4().hex}"
         system, path = self.open(draft)
         with closing(system.create(path)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         self.rename(draft, location)
 
     def read_note(self, location: str) -> str:
@@ -62,3 +64,9 @@ class Folders:
         system.mkdirs(self._path(posixpath.dirname(target)))
         if not system.rename(path, self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
+
+    def retire(self, folder: str) -> None:
+        """Take a folder out of use, if it is there. It is kept in '_retired' beside its old place."""
+        if self.exists(folder):
+            parent, name = posixpath.split(self.qualify(folder))
+            self.rename(folder, f"{parent}/{RETIRED}/{name}-{uuid.uuid4().hex}")

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from adloom.operators.promotion import StagingRefused, promote, upsert_lake
+from adloom.operators.promotion import promote, upsert_lake
 from adloom.plans.actions import gate, warehouse
 from adloom.plans.actions.lake import compact_lake
 from adloom.plans.history import backfill
@@ -15,7 +15,7 @@ from adloom.schemas import ACTION_HISTORY, ACTION_TABLE, BIGINT, DATE, TEXT, sch
 from adloom.sinks import datasets
 from adloom.sinks.daily_tables import DailyTable
 from adloom.sinks.loads import append_load
-from adloom.sinks.tables import Table, table_location
+from adloom.sinks.tables import StagingRefused, Table, table_location
 from adloom.sources.tables import local_rows, read_dataset, read_input, scan_parquet_glob, union_frames
 from adloom.storage.folders import Folders
 from adloom.storage.objects import Store
@@ -98,11 +98,22 @@ def test_files_that_lie_in_the_root_are_adopted_or_refused(spark, workspace, roo
 
 def test_month_that_was_appended_in_part_is_completed(spark, workspace):
     target = warehouse.Warehouse.scratch(workspace, Table.scratch(workspace, "main", ACTION_TABLE))
-    for ids in ([1, 2], [1, 2, 2, 3], [1, 2, 2, 3], [4]):
+    for ids in ([1, 2], [1, 2, 2, 3], [1, 2, 2, 3], [1, 2, 2, 3, 4]):
         warehouse.append_history(exported(spark, *ids), target)
     assert_same_rows(target.main.read(spark).select("action_id"), [(1,), (2,), (2,), (3,), (4,)])
 
 
+@pytest.mark.parametrize(
+    "again", [[(5, "corrected"), (6, "b")], [(5, "a")], [(7, "c")]], ids=["altered", "shrunken", "other"]
+)
+def test_batch_that_comes_again_without_one_of_its_rows_is_refused(spark, main, again):
+    promote(pairs(spark, (5, "a"), (6, "b")), main, "append", batch="2021-01")
+    before = tuples(main.read(spark))
+    with pytest.raises(StagingRefused, match="without some of its rows"):
+        promote(pairs(spark, *again), main, "append", batch="2021-01")
+    assert_same_rows(main.read(spark), before)
+
+
 @pytest.mark.parametrize("step", [None, (Folders, "write_note"), (Folders, "write_note", "", 0, True)])
 def test_upsert_of_a_daily_table_leaves_the_files_of_other_days_alone(spark, workspace, step):
     quiet, shared, emptied, new = (date(2021, 1, day) for day in (1, 2, 3, 4))

@@ -44,6 +44,11 @@ def hour_start(time: Column) -> Column:
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))
 
 
+def as_utc(instant: Column) -> Column:
+    """An instant, such as the time of a file, as the time that it is in UTC."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=instant.cast("decimal(18,6)"))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The whole seconds from ``start`` to ``end``, rounded down."""
     return F.floor((end - start).cast("decimal(20,6)")).cast("bigint")

@@ -94,13 +94,21 @@ def hot_keys(
 
     They are estimated from a sample. An error costs balance only; the join's result is the same.
     """
+    return sample_keys(rows, keys, typed_like)[0]
+
+
+def sample_keys(
+    rows: DataFrame, keys: Sequence[str], typed_like: DataFrame | None = None
+) -> tuple[list[int], int]:
+    """The ``hot_keys``, and from the same sample the number of rows, or ``MIN_HOT_ROWS`` if that is more."""
     hashed = key_hash(rows if typed_like is None else typed_like, keys)
     sample = rows.select(hashed.alias("key")).sample(_SAMPLE_SHARE, seed=0)
     counts = sample.rollup("key").agg(F.count("*").alias("rows"))
     frequent = counts.where(F.col("rows") >= MIN_HOT_ROWS * _SAMPLE_SHARE)
     heaviest = dict(frequent.orderBy(F.desc("rows")).take(MAX_HOT_KEYS + 1))
     sampled = heaviest.pop(None, 0)
-    return [key for key, count in heaviest.items() if count * MAX_HOT_KEYS >= sampled]
+    hot = [key for key, count in heaviest.items() if count * MAX_HOT_KEYS >= sampled]
+    return hot, max(int(sampled / _SAMPLE_SHARE), MIN_HOT_ROWS)
 
 
 def key_hash(typed_like: DataFrame, keys: Sequence[str]) -> Column:

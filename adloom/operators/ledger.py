@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.predicates import all_present, is_unmatched
-from adloom.operators.joins import hot_keys, join_many_to_many, join_skewed
+from adloom.operators.bloom import prefilter
+from adloom.operators.joins import hot_keys, join_many_to_many, join_skewed, sample_keys
 from adloom.sources.tables import union_frames
 
 ORDER_KEY = ("order_id",)
@@ -21,11 +22,15 @@ def sent_keys(ledger: DataFrame, keys: Sequence[str] = ORDER_KEY) -> DataFrame:
     return ledger.where(all_present(*keys)).select(*keys).distinct()
 
 
-def exclude_sent(
-    feed: DataFrame, ledger: DataFrame, keys: Sequence[str] = ORDER_KEY, hot: list[int] | None = None
-) -> DataFrame:
-    """The feed rows whose key is not in the ledger. Repeated feed rows stay repeated."""
-    return join_skewed(feed, sent_keys(ledger, keys), keys, "left_anti", hot=hot)
+def exclude_sent(feed: DataFrame, ledger: DataFrame, keys: Sequence[str] = ORDER_KEY) -> DataFrame:
+    """The feed rows whose key is not in the ledger. Repeated feed rows stay repeated.
+
+    A Bloom filter of the feed's keys drops nearly all other entries while the ledger is scanned. So what
+    is shuffled for the exact join follows the feed, and not the years that the ledger has grown for.
+    """
+    hot, rows = sample_keys(feed, keys)
+    sent = sent_keys(prefilter(ledger, feed, keys, rows), keys)
+    return join_skewed(feed, sent, keys, "left_anti", hot=hot)
 
 
 def flag_sent(feed: DataFrame, ledger: DataFrame, keys: Sequence[str] = ORDER_KEY) -> DataFrame:
@@ -45,7 +50,7 @@ def match_ledger(feed: DataFrame, ledger: DataFrame, keys: Sequence[str] = ORDER
     entries = ledger.where(all_present(*keys)).withColumnsRenamed(prefixed)
     hot = hot_keys(feed, keys)
     matches = join_many_to_many(feed.where(all_present(*keys)), entries, keys, hot)
-    misses = exclude_sent(feed, ledger, keys, hot)
+    misses = join_skewed(feed, sent_keys(ledger, keys), keys, "left_anti", hot=hot)
     both = union_frames(
         [matches.withColumn("was_sent", F.lit(True)), misses.withColumn("was_sent", F.lit(False))]
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.dates import shift_days
 from adloom.functions.predicates import date_range, lookback_window
+from adloom.operators.bloom import prefilter
 from adloom.operators.joins import join_skewed
 from adloom.operators.ledger import ORDER_KEY, sent_keys
 from adloom.plans.bonus.ledger import record_delivered
@@ -52,7 +53,8 @@ def daily_exports(
 
     identified = rows.where(F.col("order_id").isNotNull()).drop("until")
     first_reach = identified.groupBy("order_id").agg(F.min("run_date").alias("run_date"))
-    going_out = first_reach.join(sent_keys(ledger), "order_id", "left_anti")
+    entries = prefilter(ledger, identified, ORDER_KEY, identified.count())
+    going_out = first_reach.join(sent_keys(entries), "order_id", "left_anti")
     once = join_skewed(identified, going_out, [*ORDER_KEY, "run_date"], "left_semi")
 
     every_run = F.explode(F.sequence("run_date", "until"))

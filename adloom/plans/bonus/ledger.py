@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from adloom.functions.dates import US_DATE, format_date, parse_date
 from adloom.functions.numbers import commission_total
-from adloom.operators.ledger import sent_keys
+from adloom.operators.bloom import prefilter
+from adloom.operators.ledger import ORDER_KEY, sent_keys
 from adloom.plans.bonus.selection import Partner, posting_day
+from adloom.sinks.shared_tables import rewrite_in_place
 from adloom.sinks.tables import Table
 from adloom.sources.partner_files import read_partner_records
 from adloom.storage.workspace import materialize
@@ -23,18 +25,22 @@ def record_delivered(delivered: DataFrame, ledger: Table) -> None:
         .groupBy("order_id")
         .agg(format_date(_first_paid_day()).alias("posting_date"))
     )
-    known = sent_keys(ledger.read(delivered.sparkSession))
-    ledger.insert(orders.join(known, "order_id", "left_anti"))
+    entries = prefilter(ledger.read(delivered.sparkSession), delivered, ORDER_KEY, delivered.count())
+    ledger.insert(orders.join(sent_keys(entries), "order_id", "left_anti"))
 
 
 def compact_ledger(spark: SparkSession, ledger: Table) -> None:
     """Rewrite the ledger as one row per order, with its earliest real date.
 
-    No order is dropped for its age, since an export matches on the id whatever the date.
+    No order is dropped for its age, since an export matches on the id whatever the date. The ledger
+    stays in its folder, to which another program may go on adding files, during the compaction too.
     """
-    entries = ledger.read(spark).where(F.col("order_id").isNotNull())
-    earliest = format_date(F.min(posting_day())).alias("posting_date")
-    ledger.replace(entries.groupBy("order_id").agg(earliest))
+
+    def one_row_per_order(entries: DataFrame) -> DataFrame:
+        earliest = format_date(F.min(posting_day())).alias("posting_date")
+        return entries.where(F.isnotnull("order_id")).groupBy("order_id").agg(earliest)
+
+    rewrite_in_place(spark, ledger, "order_id", one_row_per_order)
 
 
 def delivered_orders(records: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def rebuild_ledger(
     """
     records = read_partner_records(spark, files_root, partner.file_suffix)
     orders = materialize(delivered_orders(records))
-    ledger.replace(orders)
+    rewrite_in_place(spark, ledger, "order_id", lambda lost: orders)
     return orders
 
 

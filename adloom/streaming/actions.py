@@ -5,28 +5,23 @@ from pyspark.sql import functions as F
 
 from adloom.functions.dates import hour_start
 from adloom.functions.predicates import all_present
-from adloom.operators.joins import join_summary
 from adloom.operators.versions import latest_versions
 from adloom.schemas import ACTION_HISTORY, BIGINT, DATE, TEXT, TIME, schema_of
-from adloom.sinks.datasets import write_snapshot
 from adloom.sinks.loads import append_load
 from adloom.sinks.tables import Table
 from adloom.sources.tables import stream_input
-from adloom.storage.folders import Folders
-from adloom.storage.workspace import Workspace, materialize
+from adloom.storage.workspace import Workspace
 from adloom.streaming.batches import drain, maintain_daily_report
+from adloom.streaming.deltas import TableWithDeltas
 
 HOURLY_COUNTS = schema_of(
     hour_start=TIME, market=TEXT, actions=BIGINT, late_actions=BIGINT, action_date=DATE
 )
 
-_BATCH = "/_BATCH-"
-
 
 def current_actions(spark: SparkSession, root: str, table: Table) -> DataFrame:
     """The latest version of every action: ``table``, merged with the deltas that came after it."""
-    deltas = _deltas(spark, root, table)
-    return _merged(table.read(spark), spark.read.parquet(*deltas)) if deltas else table.read(spark)
+    return _actions(table, root).read(spark)
 
 
 def upsert_actions(
@@ -34,44 +29,22 @@ def upsert_actions(
 ) -> None:
     """Keep the latest version of every action, and quarantine the rows without an id.
 
-    A small batch is only stored as a delta, which ``current_actions`` merges when it reads. The deltas
-    are folded into the table once they hold ``max_delta_share`` of its rows, or ``max_deltas`` have
-    gathered. Stored versions compete with the new ones, so neither a late nor a replayed row can win.
+    The table takes batches as ``TableWithDeltas`` does, so read it with ``current_actions``. Stored
+    versions compete with the new ones, so neither a late nor a replayed row can win.
     """
+    actions = _actions(table, root, max_delta_share, max_deltas)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         append_load(spark, root, {"quarantine": batch.where(F.isnull("action_id"))}, load_id=batch_id)
-        folded, deltas = table.generation(spark), _deltas(spark, root, table)
-        if batch_id < folded or batch_id in deltas.values():
-            return
-        stored = table.read(spark)
-        waiting = batch.unionByName(spark.read.parquet(*deltas)) if deltas else batch
-        if len(deltas) >= max_deltas or not folded or waiting.count() >= max_delta_share * stored.count():
-            table.replace(_merged(stored, waiting), batch_id + 1)
-        else:
-            # Once deltas are folded in, their folders are used again.
-            folder = f"{root}/deltas/{len(deltas)}"
-            write_snapshot(latest_versions(batch, "action_id"), folder)
-            Folders(spark).touch(f"{folder}{_BATCH}{batch_id}")
+        if not actions.holds(spark, batch_id):
+            actions.add(batch, batch_id)
 
     drain(stream, f"{root}/checkpoint", apply)
 
 
-def _deltas(spark: SparkSession, root: str, table: Table) -> dict[str, int]:
-    """The folders and batches of the deltas that the table lacks. Its generation counts its batches."""
-    markers = [marker.rpartition(_BATCH) for marker in Folders(spark).glob(f"{root}/deltas/*{_BATCH}*")]
-    folded = table.generation(spark)
-    return {folder: int(batch) for folder, _, batch in markers if int(batch) >= folded}
-
-
-def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Only the stored rows whose id has changed are compared. For few changes, no other is shuffled."""
-    if stored.isEmpty():
-        return latest_versions(changes, "action_id")
-    ids = materialize(changes.select("action_id").distinct())
-    touched, others = (join_summary(stored, ids, ["action_id"], how) for how in ("left_semi", "left_anti"))
-    return others.unionByName(latest_versions(touched.unionByName(changes), "action_id"))
+def _actions(table: Table, root: str, *limits: float) -> TableWithDeltas:
+    return TableWithDeltas(table, root, "action_id", lambda rows: latest_versions(rows, "action_id"), *limits)
 
 
 def count_hourly(stream: DataFrame, root: str, counts: Table, late_after_hours: int = 24) -> None:

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.numbers import commission_total
-from adloom.operators.joins import narrow_to_keys
-from adloom.operators.ledger import exclude_sent, sent_keys
+from adloom.operators.ledger import exclude_sent
 from adloom.plans.bonus.selection import Partner, eligible, posting_day, project_feed, undated_rows
-from adloom.schemas import BIGINT, BONUS_EXPORT, COMMISSION_TOTAL, DATE, TEXT, schema_of
+from adloom.schemas import BIGINT, BONUS_EXPORT, COMMISSION_TOTAL, DATE, TEXT, conform, schema_of
 from adloom.sinks.loads import append_load
 from adloom.sinks.tables import Table
 from adloom.sources.tables import read_dataset, read_input, stream_input, union_frames
 from adloom.storage.workspace import Workspace, cached
 from adloom.streaming.batches import drain
+from adloom.streaming.deltas import TableWithDeltas
 
 OUTSTANDING = schema_of(
     order_id=TEXT, feed_rows=BIGINT, commission=COMMISSION_TOTAL, first_posted=DATE
@@ -23,9 +23,8 @@ def queue_unsent(feed: DataFrame, ledger: DataFrame, root: str, partner: Partner
     """Add each unsent row of the stream ``feed`` to 'queue', and each undated one to 'quarantine'."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = project_feed(eligible(batch, partner))
         outputs = {
-            "queue": exclude_sent(rows, narrow_to_keys(ledger, rows.select("order_id"))),
+            "queue": exclude_sent(project_feed(eligible(batch, partner)), ledger),
             "quarantine": undated_rows(batch),
         }
         append_load(batch.sparkSession, root, outputs, load_id=batch_id)
@@ -33,14 +32,25 @@ def queue_unsent(feed: DataFrame, ledger: DataFrame, root: str, partner: Partner
     drain(feed, f"{root}/checkpoint", apply)
 
 
+def outstanding_orders(spark: SparkSession, root: str, outstanding: Table) -> DataFrame:
+    """The orders that ``track_outstanding`` has kept: the table, merged with the deltas after it."""
+    return TableWithDeltas(outstanding, root, "order_id", _open_orders).read(spark)
+
+
 def track_outstanding(
-    feed: DataFrame, ledger: DataFrame, root: str, outstanding: Table, partner: Partner = Partner()
+    feed: DataFrame,
+    ledger: DataFrame,
+    root: str,
+    outstanding: Table,
+    partner: Partner = Partner(),
+    max_delta_share: float = 0.25,
 ) -> None:
     """Keep the orders that are in the stream ``feed`` but not in the stream ``ledger``.
 
-    Either side may come first, by any length of time, so every ledger id is kept in 'settled'. The
-    table's generation counts the batches in it, which keeps a replay from adding its sums twice.
+    Either side may come first, by any length of time, so every ledger id is kept in 'settled'. A batch's
+    delta holds its claims that are not settled, and its ledger ids, which strike out earlier claims.
     """
+    orders = TableWithDeltas(outstanding, root, "order_id", _open_orders, max_delta_share)
     claims = eligible(feed, partner).select(
         "order_id",
         F.lit(1).alias("feed_rows"),
@@ -52,22 +62,28 @@ def track_outstanding(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if outstanding.generation(spark) > batch_id:
+        if orders.holds(spark, batch_id):
             return
-        append_load(spark, root, {"settled": sent_keys(batch.where(~is_claim))}, load_id=batch_id)
-        orders = outstanding.read(spark).unionByName(batch.where(is_claim)).groupBy("order_id").agg(
-            F.sum("feed_rows").alias("feed_rows"),
-            commission_total("commission").alias("commission"),
-            F.min("first_posted").alias("first_posted"),
-        )
-        with cached(orders):
-            settled = read_dataset(spark, f"{root}/settled", schema_of(order_id=TEXT))
-            relevant = sent_keys(narrow_to_keys(settled, orders.select("order_id")))
-            outstanding.replace(orders.join(relevant, "order_id", "left_anti"), batch_id + 1)
+        entries = batch.where(~is_claim).distinct()
+        append_load(spark, root, {"settled": entries.select("order_id")}, load_id=batch_id)
+        settled = read_dataset(spark, f"{root}/settled", schema_of(order_id=TEXT))
+        with cached(exclude_sent(batch.where(is_claim), settled).unionByName(entries)) as changes:
+            orders.add(conform(changes, OUTSTANDING), batch_id)
 
     drain(events, f"{root}/checkpoint", apply)
 
 
+def _open_orders(events: DataFrame) -> DataFrame:
+    """The totals of the orders that have only claims. A ledger entry is a row without ``feed_rows``."""
+    orders = events.groupBy("order_id").agg(
+        F.sum("feed_rows").alias("feed_rows"),
+        commission_total("commission").alias("commission"),
+        F.min("first_posted").alias("first_posted"),
+        F.bool_or(F.isnull("feed_rows")).alias("settled"),
+    )
+    return orders.where(~F.col("settled")).drop("settled")
+
+
 def stream_bonus_unsent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bonus feed into a queue for the partner, and return the queue."""
     root = Workspace(spark).root
@@ -82,4 +98,4 @@ def stream_bonus_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     outstanding = Table.scratch(workspace, "outstanding", OUTSTANDING)
     feed, ledger = (stream_input(spark, data_dir, name) for name in ("bonus_feed", "bonus_transmitted"))
     track_outstanding(feed, ledger, workspace.root, outstanding)
-    return outstanding.read(spark)
+    return outstanding_orders(spark, workspace.root, outstanding)

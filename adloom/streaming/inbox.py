@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.functions.dates import epoch_microseconds
+from adloom.functions.dates import as_utc, epoch_microseconds
 from adloom.functions.paths import path_below, target_key
 from adloom.operators.archives import expand_zip
 from adloom.operators.tasks import spread
@@ -33,10 +33,9 @@ def stream_files(spark: SparkSession, inbox: str, glob: str = "*", **options: st
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=glob)
     files = reader.options(**file_stream_options(options)).load(inbox)
-    since_1970 = F.make_dt_interval(secs=F.col("modificationTime").cast("decimal(18,6)"))
     listing = files.select(
         path_below(F.col("path"), f"{Folders(spark).qualify(inbox)}/").alias("path"),
-        (F.lit("1970-01-01").cast(TIME) + since_1970).alias("modified_at"),
+        as_utc(F.col("modificationTime")).alias("modified_at"),
         F.col("length").alias("size_bytes"),
     )
     return stored_files(listing, inbox)

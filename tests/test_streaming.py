@@ -97,6 +97,17 @@ def test_outstanding_orders(spark, awkward_dir, root, workspace, in_waves, stop)
     assert_as_in_one_batch(orders.read(spark), "stream_bonus_ledger", awkward_dir)
 
 
+def test_small_batches_do_not_rewrite_the_outstanding_orders(spark, awkward_dir, root, workspace, in_waves):
+    orders = Table.scratch(workspace, "orders", bonus.OUTSTANDING)
+
+    def track(feed, ledger):
+        bonus.track_outstanding(feed, ledger, root, orders, max_delta_share=999)
+
+    in_waves(track, ["bonus_feed", "bonus_transmitted"], {**BEFORE_THE_DELTA, "after": True})
+    assert orders.generation(spark) == 1
+    assert_as_in_one_batch(bonus.outstanding_orders(spark, root, orders), "stream_bonus_ledger", awkward_dir)
+
+
 def test_standard_checks(spark, awkward_dir, root, workspace, in_waves):
     results = Table.scratch(workspace, "results", channels.STANDARD_CHECKS)
     names = ["channel_facts"]

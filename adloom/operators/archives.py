@@ -6,7 +6,8 @@ columns. An archive counts only if all of it unzips. One that does not gives a s
 Directory entries are not members, and of entries with one name the last counts.
 
 Large members are streamed in pieces of about a megabyte, so memory does not grow with their size.
-Their names are only ever data, never paths.
+Their names are only ever data, never paths. A large archive that lies in a store is cut into splits,
+whose members are read by range on many tasks. One whose bytes are in a row is in one task already.
 """
 
 import gzip
@@ -16,17 +17,20 @@ import lzma
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import IO, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adloom.operators.tasks import spread
+from adloom.operators.archive_splits import ROUTE, SPLIT, Lanes, apply_notes, cut_directory
+from adloom.operators.tasks import spread, task_count
 from adloom.schemas import BIGINT, BYTES, INT, TEXT, schema_of
 from adloom.storage.objects import byte_source, file_size, map_files, map_tasks, open_file
 
@@ -34,11 +38,14 @@ ARCHIVE_SUFFIX = "zip"
 MEMBER = schema_of(member=TEXT, depth=INT, size_bytes=BIGINT, sha256=TEXT, error=TEXT, piece=INT)
 
 PIECE_SIZE = 1 << 20
-# An archive that unzips to no more than this is kept in memory instead of being unzipped twice.
+# An archive that unzips to no more than this is kept in memory until all of it has proved sound.
 KEPT_BYTES = 32 << 20
-# The lines of an archive beyond this size are too many for the task that unzips it.
+# The lines of a file beyond this size are too many for the task that reads it.
 LARGE_ARCHIVE_BYTES = 8 << 20
 
+_DIRECTORY_BUFFER_BYTES = 64 << 10
+_MAX_DEFLATE_RATIO = 1032
+
 # What the standard library raises for cut, damaged, encrypted or unsupported archives.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -67,9 +74,75 @@ class _Member(NamedTuple):
 Verify = Callable[[IO[bytes]], tuple[dict[str, _Member], str | None]]
 
 
+@dataclass(frozen=True)
+class _Reading:
+    """What is wanted of each member: ``pieces`` makes rows with these ``columns`` from its bytes."""
+
+    pieces: Pieces
+    columns: StructType
+    max_depth: int = 1
+    hashed: bool = True
+
+    def schema(self, origin: DataFrame) -> StructType:
+        return schema_of(origin.schema, MEMBER, self.columns)
+
+    def file_digest(self, source: IO[bytes]) -> str | None:
+        if "file_sha256" not in self.columns.names:
+            return None
+        source.seek(0)
+        return hashlib.file_digest(source, "sha256").hexdigest()
+
+    def walk(self, members: dict[str, _Member], prefix: str = "", depth: int = 1) -> Iterator[dict]:
+        """The rows of members that are known to be sound."""
+        for name, member in members.items():
+            if depth < self.max_depth and name.endswith(ARCHIVE_SUFFIX):
+                inner, error = _verify(member.open())
+                if error is None:
+                    yield from self.walk(inner, f"{prefix}{name}!", depth + 1)
+                    continue
+            row = {"member": prefix + name, "depth": depth}
+            row |= {"size_bytes": member.size_bytes, "sha256": member.sha256}
+            with member.open() as stream:
+                for number, piece in enumerate(self.pieces(name, stream)):
+                    yield {**row, "piece": number, **piece}
+
+    def stream(self, name: str, open_member: Callable[[], IO[bytes]]) -> Iterator[dict]:
+        """The rows of a member while it is inflated, and then a note of its size and digest."""
+        digest, size = hashlib.sha256(), 0
+
+        def inflate() -> Iterator[bytes]:
+            nonlocal size
+            with open_member() as stream:
+                while run := stream.read(PIECE_SIZE):
+                    size += len(run)
+                    if self.hashed:
+                        digest.update(run)
+                    yield run
+
+        runs = inflate()
+        for number, piece in enumerate(self.pieces(name, io.BufferedReader(_Joined(runs)))):
+            yield {"member": name, "depth": 1, "piece": number, **piece}
+        deque(runs, maxlen=0)
+        yield {"member": name, "size_bytes": size, "sha256": digest.hexdigest() if self.hashed else None}
+
+    def entry(self, archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict]:
+        """The rows of one entry, which end in an ``error`` if it is damaged. Every entry is read through."""
+        name, open_member = entry.filename, partial(archive.open, entry)
+        try:
+            if name.endswith("/") or archive.getinfo(name) is not entry:
+                _read_through(open_member, keep=False, hashed=False)
+            elif self.max_depth > 1 and name.endswith(ARCHIVE_SUFFIX):
+                keep = entry.file_size <= KEPT_BYTES
+                yield from self.walk({name: _read_through(open_member, keep, self.hashed)})
+            else:
+                yield from self.stream(name, open_member)
+        except _DAMAGE as damage:
+            yield {"error": _described(damage), "piece": 0}
+
+
 def list_members(archives: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per member, with the size and SHA-256 of its unzipped bytes."""
-    return _expand(archives, carried, lambda name, stream: iter([{}]), schema_of())
+    return _expand(archives, carried, _Reading(lambda name, stream: iter([{}]), schema_of()))
 
 
 def expand_zip(archives: DataFrame, max_depth: int = 1, carried: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +157,7 @@ def expand_zip(archives: DataFrame, max_depth: int = 1, carried: Sequence[str] =
         while content := stream.read(PIECE_SIZE):
             yield {"content": content}
 
-    return _expand(archives, carried, pieces, schema_of(content=BYTES), max_depth)
+    return _expand(archives, carried, _Reading(pieces, schema_of(content=BYTES), max_depth))
 
 
 def read_headers(archives: DataFrame, suffix: str, carried: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +166,7 @@ def read_headers(archives: DataFrame, suffix: str, carried: Sequence[str] = ())
     def pieces(name: str, stream: IO[bytes]) -> Iterator[dict]:
         yield {"header": _header(_as_text(stream))[0]} if name.endswith(suffix) else {}
 
-    return _expand(archives, carried, pieces, schema_of(header=TEXT))
+    return _expand(archives, carried, _Reading(pieces, schema_of(header=TEXT)))
 
 
 def read_text_blocks(archives: DataFrame, suffix: str, carried: Sequence[str] = ()) -> DataFrame:
@@ -101,8 +174,10 @@ def read_text_blocks(archives: DataFrame, suffix: str, carried: Sequence[str] =
 
     A block holds whole lines in ``text``, the number of the first in ``first_line``, and its file's
     ``header``, so it can be parsed anywhere. The first row of an archive has its ``file_sha256``;
-    members are not hashed. Every archive is read once.
+    members are not hashed.
     """
+    if byte_source(archives) == "root":
+        return _expand(archives, carried, _as_blocks(suffix))
     return _read_blocks(archives, suffix, carried, partial(_verify, hashed=False))
 
 
@@ -135,6 +210,15 @@ def read_stored_blocks(members: DataFrame) -> DataFrame:
     return map_tasks(pieces.sortWithinPartitions("path", "sha256", "piece"), blocks, schema)
 
 
+def _as_blocks(suffix: str) -> _Reading:
+    def pieces(name: str, stream: IO[bytes]) -> Iterator[dict]:
+        yield {}
+        if name.endswith(suffix):
+            yield from _text_blocks(stream)
+
+    return _Reading(pieces, _BLOCK, hashed=False)
+
+
 def _read_blocks(files: DataFrame, suffix: str, carried: Sequence[str], verify: Verify) -> DataFrame:
     """The blocks of large files are shuffled, to spread their parsing over the cluster.
 
@@ -143,13 +227,8 @@ def _read_blocks(files: DataFrame, suffix: str, carried: Sequence[str], verify:
     blocks are dealt out.
     """
 
-    def pieces(name: str, stream: IO[bytes]) -> Iterator[dict]:
-        yield {}
-        if name.endswith(suffix):
-            yield from _text_blocks(stream)
-
     def expand(some: DataFrame, *more: str) -> DataFrame:
-        return _expand(some, [*carried, *more], pieces, _BLOCK, verify=verify)
+        return _expand_whole(some, [*carried, *more], _as_blocks(suffix), verify)
 
     is_large = file_size(files) > LARGE_ARCHIVE_BYTES
     if byte_source(files) == "content":
@@ -195,41 +274,84 @@ def _header(text: IO[str]) -> tuple[str | None, int]:
     return None, 0
 
 
-def _expand(
+def _expand(archives: DataFrame, carried: Sequence[str], reading: _Reading) -> DataFrame:
+    verify = partial(_verify, hashed=reading.hashed)
+    if byte_source(archives) == "content":
+        return _expand_whole(archives, carried, reading, verify)
+    small = _expand_whole(archives, carried, reading, verify, skip=_entries_if_large)
+    return small.unionByName(_expand_in_splits(archives, carried, reading))
+
+
+def _expand_whole(
     archives: DataFrame,
     carried: Sequence[str],
-    pieces: Pieces,
-    piece_schema: StructType,
-    max_depth: int = 1,
-    verify: Verify | None = None,
+    reading: _Reading,
+    verify: Verify,
+    skip: Callable[[IO[bytes]], object] | None = None,
 ) -> DataFrame:
-    def walk(members: dict[str, _Member], prefix: str, depth: int) -> Iterator[dict]:
-        for name, member in members.items():
-            if depth < max_depth and name.endswith(ARCHIVE_SUFFIX):
-                inner, error = _verify(member.open())
-                if error is None:
-                    yield from walk(inner, f"{prefix}{name}!", depth + 1)
-                    continue
-            row = {"member": prefix + name, "depth": depth}
-            row |= {"size_bytes": member.size_bytes, "sha256": member.sha256}
-            with member.open() as stream:
-                for number, piece in enumerate(pieces(name, stream)):
-                    yield {**row, "piece": number, **piece}
+    """One task reads a file through, and yields its rows only then."""
 
     def expand(file: dict) -> Iterator[dict]:
         with open_file(file) as source:
-            first = {}
-            if "file_sha256" in piece_schema.names:
-                first["file_sha256"] = hashlib.file_digest(source, "sha256").hexdigest()
-            members, error = (verify or _verify)(source)
-            for row in walk(members, "", 1) if members else [{"error": error, "piece": 0}]:
-                yield {**file, **row, **first}
-                first = {}
+            if skip and skip(source):
+                return
+            file_sha256 = reading.file_digest(source)
+            members, error = verify(source)
+            for row in reading.walk(members) if members else [{"error": error, "piece": 0}]:
+                yield {**file, **row, "file_sha256": file_sha256}
+                file_sha256 = None
 
     # Spark cannot prune the columns that a Python function is sent.
     files = archives.select("path", *carried, byte_source(archives))
-    origin = archives.select("path", *carried).schema
-    return map_files(files, expand, schema_of(origin, MEMBER, piece_schema))
+    return map_files(files, expand, reading.schema(archives.select("path", *carried)))
+
+
+def _expand_in_splits(archives: DataFrame, carried: Sequence[str], reading: _Reading) -> DataFrame:
+    """The rows of the large archives. Of the others, only the directory is read."""
+    most_splits = 4 * task_count(archives.sparkSession)
+
+    def cut(file: dict) -> Iterator[dict]:
+        with open_file(dict(file), _DIRECTORY_BUFFER_BYTES) as source:
+            entries = _entries_if_large(source)
+        if entries:
+            with open_file(dict(file)) as source:
+                file["file_sha256"] = reading.file_digest(source)
+            yield from ({**file, **split} for split in cut_directory(entries, KEPT_BYTES // 2, most_splits))
+
+    def unzip(split: dict) -> Iterator[dict]:
+        file_sha256 = split.pop("file_sha256")
+        with open_file(split) as source, zipfile.ZipFile(source) as archive:
+            entries = archive.infolist()
+            lanes = Lanes(entries, PIECE_SIZE)
+            first_member = next(name for name in archive.namelist() if not name.endswith("/"))
+            for number in range(split["first_entry"], split["end_entry"]):
+                for row in reading.entry(archive, entries[number]):
+                    if "error" in row or (row["member"], row.get("piece")) == (first_member, 0):
+                        row["file_sha256"] = file_sha256
+                    yield from lanes.route(number, {**split, **row})
+                    if "error" in row:
+                        return
+
+    files = archives.where(_may_be_large(file_size(archives))).select("path", *carried, "root")
+    splits = spread(map_files(files, cut, schema_of(files.schema, SPLIT, file_sha256=TEXT)))
+    return apply_notes(map_files(splits, unzip, schema_of(reading.schema(files.drop("root")), ROUTE)))
+
+
+def _may_be_large(size_bytes: int | Column) -> bool | Column:
+    return size_bytes > KEPT_BYTES // _MAX_DEFLATE_RATIO
+
+
+def _entries_if_large(source: IO[bytes]) -> list[zipfile.ZipInfo]:
+    """The directory of an archive whose members are too large to keep, and otherwise nothing."""
+    try:
+        entries = zipfile.ZipFile(source).infolist() if _may_be_large(source.seek(0, io.SEEK_END)) else []
+    except _DAMAGE:
+        return []
+    return entries if sum(e.file_size for e in entries if not e.filename.endswith("/")) > KEPT_BYTES else []
+
+
+def _described(damage: Exception) -> str:
+    return f"{type(damage).__name__}: {damage}"
 
 
 def _verify(source: IO[bytes], hashed: bool = True) -> tuple[dict[str, _Member], str | None]:
@@ -241,7 +363,7 @@ def _verify(source: IO[bytes], hashed: bool = True) -> tuple[dict[str, _Member],
             e.filename: _read_through(partial(archive.open, e), keep, hashed) for e in archive.infolist()
         }
     except _DAMAGE as damage:
-        return {}, f"{type(damage).__name__}: {damage}"
+        return {}, _described(damage)
     return {name: member for name, member in members.items() if not name.endswith("/")}, None
 
 
@@ -255,7 +377,7 @@ def _verify_gzip(source: IO[bytes]) -> tuple[dict[str, _Member], str | None]:
     try:
         return {"": _read_through(lambda: gzip.open(_from_start(source)), keep=False, hashed=False)}, None
     except _DAMAGE as damage:
-        return {}, f"{type(damage).__name__}: {damage}"
+        return {}, _described(damage)
 
 
 def _from_start(source: IO[bytes]) -> IO[bytes]:

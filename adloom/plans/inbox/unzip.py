@@ -29,7 +29,7 @@ def unzip_folder(
     spark: SparkSession, folder: str, target: str, prefix: str = NAME_PREFIX
 ) -> DataFrame:
     """``unzip_archives`` for the archives in a folder whose path below it starts with ``prefix``."""
-    archives = list_files(spark, folder, prefix).where(is_archive(prefix))
+    archives = materialize(list_files(spark, folder, prefix).where(is_archive(prefix)))
     return unzip_archives(stored_files(archives, folder), target)
 
 

@@ -1,10 +1,14 @@
 """The queries on zipped action files, against a plain-Python reading of the same bytes."""
 
 import io
+import zipfile
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial, reduce
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from adloom.operators import archives as archive_operator
 from adloom.operators.archives import expand_zip, read_text_blocks
@@ -185,6 +189,68 @@ def test_large_archives_are_read_from_the_store_by_ranges(spark, tmp_path, monke
     )
 
 
+def stored_in(spark, folder, files: dict[str, bytes]):
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    return stored_files(list_files(spark, str(folder)), str(folder))
+
+
+@pytest.mark.parametrize(
+    "read",
+    [
+        partial(expand_zip, max_depth=3),
+        archive_operator.list_members,
+        partial(archive_operator.read_headers, suffix=".csv"),
+        parse.parse_archives,
+    ],
+    ids=["bytes", "members", "headers", "lines"],
+)
+def test_splits_give_the_rows_that_one_task_would(spark, tmp_path, monkeypatch, read):
+    monkeypatch.setattr(archive_operator, "PIECE_SIZE", 20)
+    files = {f["path"].replace("/", "_"): f["content"] for f in made_up.inbox_files()}
+    same_names = [(f"{n % 3}.csv", made_up.action_file(*range(n, 30))) for n in range(5)]
+    files["long.zip"] = made_up.zipped(*same_names)
+    whole = tuples(read(local_rows(spark, [{"path": n, "content": c} for n, c in files.items()], FILES)))
+    monkeypatch.setattr(archive_operator, "KEPT_BYTES", 0)
+    assert_same_rows(read(stored_in(spark, tmp_path, files)), whole)
+
+
+def test_large_members_are_inflated_once_each_and_by_several_tasks(spark, tmp_path, monkeypatch):
+    inflations, stream = tmp_path / "inflations", archive_operator._Reading.stream
+    (tmp_path / "inbox").mkdir()
+
+    def stream_and_log(reading, name, open_member):
+        def open_and_log():
+            with inflations.open("a") as log:
+                print(name, TaskContext.get().taskAttemptId(), file=log)
+            return open_member()
+
+        return stream(reading, name, open_and_log)
+
+    monkeypatch.setattr(archive_operator._Reading, "stream", stream_and_log)
+    members = {f"{n}.csv": bytes([n]) * (20 << 20) for n in range(4)}
+    pieces = expand_zip(stored_in(spark, tmp_path / "inbox", {"big.zip": made_up.zipped(*members.items())}))
+    found = pieces.groupBy("member", "size_bytes", "sha256").agg(F.sum(F.length("content")))
+    expected = [(name, len(data), brute_force.sha256(data), len(data)) for name, data in members.items()]
+    assert_same_rows(found, expected)
+    names, tasks = zip(*map(str.split, inflations.read_text().splitlines()))
+    assert sorted(names) == list(members) and len(set(tasks)) == 4
+
+
+@pytest.mark.parametrize("spoiled", [[b"member 5"], [b"member 0", b"member 7"]], ids=["one", "two"])
+def test_bad_member_of_a_split_archive_rejects_all_of_it(spark, tmp_path, monkeypatch, spoiled):
+    monkeypatch.setattr(archive_operator, "KEPT_BYTES", 100)
+    monkeypatch.setattr(archive_operator, "PIECE_SIZE", 10)
+    sound = made_up.zipped(*[(f"{n}.csv", f"member {n}\n" * 50) for n in range(8)], method=zipfile.ZIP_STORED)
+    # Members that are corrupted on purpose.
+    bad = reduce(lambda data, text: data.replace(text, text.upper(), 1), spoiled, sound)
+    rows = records(expand_zip(stored_in(spark, tmp_path, {"sound.zip": sound, "bad.zip": bad})))
+    assert sum(len(row["content"]) for row in rows if row["path"] == "sound.zip") == 8 * 450
+    assert [(row["member"], row["error"][:22]) for row in rows if row["path"] == "bad.zip"] == [
+        (None, "BadZipFile: Bad CRC-32")
+    ]
+
+
 def test_failing_store_is_not_taken_for_a_damaged_archive():
     class Unreachable:
         def size(self):

@@ -12,19 +12,17 @@ However many suites there are, they share two scans: one for the metrics that ad
 one for those that count keys. Suites are settings, and their predicates are run as given.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import TypeVar
 
-from py4j.protocol import Py4JJavaError
-from pyspark import errors
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from adloom.operators.faults import SPARK_ERRORS, is_cluster_fault
 from adloom.schemas import DOUBLE, FLAG, INT, TEXT, schema_of
 from adloom.sources.tables import local_rows, no_rows, union_frames
 from adloom.storage.workspace import materialize
@@ -36,12 +34,6 @@ _KEY_KINDS = ("uniqueness", "distinct_count")
 _COUNT_KINDS = ("size", "distinct_count")
 KINDS = ("size", "completeness", "compliance", *_KEY_KINDS, *_STATISTICS)
 
-_SPARK_ERRORS = (errors.PySparkException, Py4JJavaError)
-# How Spark reports trouble with the store or the cluster. A predicate can raise almost anything else.
-_CLUSTER_FAULT = re.compile(
-    r"FAILED_READ_FILE|java\.(io|net)\.\w*Exception|IOException|OutOfMemory|ExecutorLostFailure|FetchFailed"
-    r"|TaskKilled|SPARK_JOB_CANCELLED|was shut down|stopped SparkContext"
-)
 _CHECKS = schema_of(
     path=TEXT,
     position=INT,
@@ -88,7 +80,7 @@ def plan_checks(facts: DataFrame, constraints: DataFrame) -> list[Check]:
         try:
             facts.where(F.expr(predicate))
             return [field.dataType for field in facts.select(F.expr(predicate)).schema] == [FLAG]
-        except _SPARK_ERRORS:
+        except SPARK_ERRORS:
             return False
 
     def metric_of(row: Row) -> Metric | None:
@@ -117,9 +109,9 @@ def isolating_faults(
     """
     try:
         return run(checks)
-    except _SPARK_ERRORS as error:
+    except SPARK_ERRORS as error:
         suspects = [check for check in checks if check.metric and check.metric.predicate is not None]
-        faulty = [] if _is_cluster_fault(error) else _raising(facts, suspects)
+        faulty = [] if is_cluster_fault(error) else _raising(facts, suspects)
         if not faulty:
             raise
     return run([replace(check, metric=None) if check in faulty else check for check in checks])
@@ -133,19 +125,13 @@ def _raising(facts: DataFrame, suspects: list[Check]) -> list[Check]:
     try:
         facts.agg(*tests).first()
         return []
-    except _SPARK_ERRORS as error:
-        if _is_cluster_fault(error):
+    except SPARK_ERRORS as error:
+        if is_cluster_fault(error):
             raise
     half = len(suspects) // 2
     return _raising(facts, suspects[:half]) + _raising(facts, suspects[half:]) if half else suspects
 
 
-def _is_cluster_fault(error: Exception) -> bool:
-    """Judged by the error and its causes. The frames of their stack traces say nothing about that."""
-    lines = str(error).splitlines()
-    return any(_CLUSTER_FAULT.search(line) for line in lines if not line.lstrip().startswith("at "))
-
-
 def channels_by_metric(checks: Iterable[Check]) -> dict[Metric, Column]:
     """Each distinct metric, and the test for the rows of the channels that ask for it."""
     channels = defaultdict(set)

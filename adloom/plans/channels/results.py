@@ -11,10 +11,10 @@ from adloom.functions.paths import path_matches, path_segment, target_key
 from adloom.functions.predicates import allow_list
 from adloom.operators.constraints import FAILURE
 from adloom.schemas import CHECK_RESULT_FILE, TEXT, schema_of
-from adloom.sinks.datasets import write_snapshot
+from adloom.sinks.datasets import write_snapshots
 from adloom.sources.suites import load_suites, parse_suites
 from adloom.sources.tables import local_rows, read_input, scan_parquet_tree
-from adloom.storage.workspace import Workspace, cached
+from adloom.storage.workspace import Workspace
 
 OUTPUTS = "outputs/"
 RESULT_MARK = "checks"
@@ -71,9 +71,7 @@ def failures_by_channel(results: DataFrame, channels: Sequence[str]) -> DataFram
 
 def write_per_channel(rows: DataFrame, channels: Sequence[str], root: str, leaf: str) -> None:
     """Replace '<root>/<channel>/<leaf>' for each of ``channels``, also where it has no rows."""
-    with cached(select_channels(rows, channels)) as kept:
-        for channel in channels:
-            write_snapshot(kept.where(F.col("channel") == channel), f"{root}/{channel}/{leaf}")
+    write_snapshots(rows, "channel", root, {channel: f"{channel}/{leaf}" for channel in channels})
 
 
 def write_alerts(results: DataFrame, channels: Sequence[str], root: str) -> None:

@@ -4,16 +4,20 @@ import logging
 from datetime import date, datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from adloom.operators.constraints import verify_suite
+from adloom.operators.faults import is_cluster_fault
 from adloom.operators.tasks import session_setting
 from adloom.plans.channels import checks, quarantine, results, suggestion
 from adloom.schemas import CHANNEL_FACTS, CHECK_RESULT_FILE, SUITE_FILES, TEXT, schema_of
 from adloom.sinks.datasets import NULL_PARTITION
-from adloom.sources.suites import load_suites, parse_suites
+from adloom.sources.suites import constraint_rows, load_suites, parse_suites
 from adloom.sources.tables import local_rows, read_input
 from tests.support import brute_force, made_up
 from tests.support.compare import assert_same_rows, files_below, input_records, records, tuples
+from tests.support.costs import jobs_of
 
 KINDS = {"size", "distinct_count", "completeness", "compliance", "uniqueness", "min", "max", "mean", "stddev"}
 HAS_ROWS = {"name": "has_rows", "kind": "size", "min": 1}
@@ -149,6 +153,46 @@ def test_any_bad_predicate_fails_alone(spark, root, predicate):
     assert tuples(quarantine.split_rows(facts, suites, f"{root}/rows")[1].select("broken")) == [("after",)]
 
 
+@pytest.mark.parametrize(
+    "predicate",
+    ["CAST(campaign AS INT) > 0", "raise_error(campaign) IS NULL", "parse_json(campaign) IS NULL"],
+)
+def test_cell_that_reads_like_a_fault_of_the_cluster_is_none(spark, predicate):
+    campaign = "java.io.IOException FAILED_READ_FILE ExecutorLostFailure"
+    facts = some_facts(spark, {"channel": "a", "campaign": campaign}).repartition(2)
+    bad = {"name": "bad", "kind": "compliance", "predicate": predicate, "min": 1}
+    verdicts = verify_suite(facts, constraint_rows(some_suites(spark, a=made_up.suite(bad, HAS_ROWS))))
+    assert_same_rows(verdicts.select("constraint_name", "metric"), [("bad", None), ("has_rows", 1.0)])
+
+
+@pytest.mark.parametrize(
+    "cause, expected",
+    [
+        (None, True),
+        ("java.net.SocketTimeoutException", True),
+        ("java.lang.OutOfMemoryError", True),
+        ("java.lang.StackOverflowError", False),
+        ("java.lang.IllegalArgumentException", False),
+    ],
+)
+def test_aborted_job_is_judged_by_the_class_of_its_cause(spark, cause, expected):
+    failure = spark._jvm.org.apache.spark.SparkException("aborted", cause and getattr(spark._jvm, cause)())
+    assert is_cluster_fault(Py4JJavaError("made up", failure)) == expected
+
+
+def test_more_channels_take_no_more_jobs(spark, root):
+    def jobs(channels: list[str]) -> int:
+        facts = some_facts(spark, *[{"channel": name} for name in channels[1:]])
+        suites = some_suites(spark, **dict.fromkeys(channels, made_up.suite(HAS_ROWS)))
+        return jobs_of(spark, lambda: checks.run_suites(facts, suites, root))
+
+    names = ["a", "b", "with space", "50%", "é=1", *[f"channel{n}" for n in range(15)]]
+    assert jobs(names) <= jobs(names[:2]) + 1
+    report = results.failures_by_channel(results.read_results(spark, root), names)
+    expected = [(name, 1, "failing" if name == "a" else "passing") for name in names]
+    assert_same_rows(report.select("channel", "results", "verdict"), expected)
+
+
 def test_unreadable_facts_are_not_blamed_on_a_predicate(spark, tmp_path, root):
     # A file that is corrupted on purpose.
     (tmp_path / "facts.parquet").write_bytes(b"PAR1 made up")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from adloom.catalog import ready_made_queries
 from adloom.functions.predicates import date_range
 from adloom.operators.promotion import Mode
+from adloom.plans.actions.erasure import erase_users
 from adloom.plans.actions.lake import compact_lake, merge_exports
-from adloom.plans.actions.warehouse import Warehouse
+from adloom.plans.actions.warehouse import Warehouse, publish_export
 from adloom.plans.adoption import Locations, adopt_tables, restore_tables
 from adloom.plans.bonus.catchup import catch_up_exports
 from adloom.plans.bonus.export import ExportSpec, deliver_feed, export_feed
@@ -34,6 +35,7 @@ from adloom.schemas import ACTION_TABLE, LEDGER
 from adloom.sinks.daily_tables import DailyTable
 from adloom.sinks.datasets import write_snapshot
 from adloom.sinks.tables import Table
+from adloom.sinks.transfers import transfer_files
 from adloom.sources.suites import load_suites
 from adloom.sources.tables import scan_table
 
@@ -81,6 +83,30 @@ def run_ingest(spark: SparkSession, options: Options) -> None:
         print("No archive is waiting.")
 
 
+def run_transfer(spark: SparkSession, options: Options) -> None:
+    """Clear a folder, copy all files with a prefix to it, and prove each copy equal to its original."""
+    receipts = transfer_files(spark, options.source, options.prefix, options.destination)
+    if options.receipts:
+        write_snapshot(receipts, options.receipts)
+    print(f"Verified {receipts.count()} files.")
+
+
+def run_publish(spark: SparkSession, options: Options) -> None:
+    """Replace the main table of actions by a Parquet export, whole or not at all."""
+    main_table = Table(options.main, f"{options.root}/main", ACTION_TABLE)
+    warehouse = Warehouse(f"{options.root}/warehouse", options.staging, main_table)
+    if not publish_export(spark, options.export, warehouse):
+        print("The export has no rows.")
+
+
+def run_erasure(spark: SparkSession, options: Options) -> None:
+    """Erase users from folders and tables of actions, and from the earlier copies that these keep."""
+    tables = {name: DailyTable(name, root, ACTION_TABLE) for name, root in options.table}
+    days = erase_users(_read(spark, options.users), {folder: folder for folder in options.folder} | tables)
+    for store, erased in days.groupBy("store").sum("erased_rows").orderBy("store").collect():
+        print(f"{store}: erased {erased} rows")
+
+
 def run_file_load(spark: SparkSession, options: Options) -> None:
     """Load action files that are already unzipped into a lake, each once."""
     lake = ActionLake(options.lake)
@@ -233,6 +259,23 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("--inbox-archive", metavar="FOLDER", help="for an inbox in another store")
     ingest.add_argument("--mode", choices=get_args(Mode), default="replace", help="how loads reach main")
 
+    transfer = command("transfer-files", run_transfer)
+    transfer.add_argument("--source", **_FOLDER)
+    transfer.add_argument("--prefix", default="", help="how the paths below the source start")
+    transfer.add_argument("--destination", **_FOLDER, help="its old files go to '_retired' beside it")
+    transfer.add_argument("--receipts", metavar="FOLDER", help="is replaced by each file's size and digests")
+
+    publish = command("publish-export", run_publish)
+    publish.add_argument("--export", **_FOLDER, help="holds Parquet files, flat or partitioned")
+    publish.add_argument("--root", **_FOLDER, help="as for ingest-actions")
+    publish.add_argument("--staging", **_TABLE)
+    publish.add_argument("--main", **_TABLE)
+
+    erasure = command("erase-users", run_erasure)
+    erasure.add_argument("--users", **_SOURCE, help="has the column user_id")
+    erasure.add_argument("--folder", action="append", default=[], help="a lake or a flat copy; repeatable")
+    erasure.add_argument("--table", action="append", default=[], nargs=2, metavar=("TABLE", "ROOT"))
+
     load = command("load-files", run_file_load)
     load.add_argument("--lake", **_FOLDER, help="holds 'actions', 'quarantine' and the record of files")
     given = load.add_mutually_exclusive_group(required=True)

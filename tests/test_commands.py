@@ -8,7 +8,7 @@ from adloom import cli
 from adloom.operators.versions import latest_versions
 from adloom.plans.actions.warehouse import as_stored
 from adloom.schemas import ACTION_TABLE
-from adloom.sources.tables import input_path, read_dataset, read_input
+from adloom.sources.tables import input_path, read_dataset, read_input, scan_table
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, files_below, input_records, tuples
 
@@ -53,7 +53,7 @@ def test_ledger_of_a_catch_up_can_be_rebuilt(spark, awkward_dir, root, ledger):
     run("catch-up", feed=feed, output_root=root, **days, **ledger)
     recorded = {order.strip() for order, _ in tuples(spark.table(ledger["ledger"]))} - {""}
     run("rebuild-ledger", files=f"{root}/files", **ledger)
-    assert recorded and {order for order, _ in tuples(spark.table(ledger["ledger"]))} == recorded
+    assert recorded and {order for order, _ in tuples(scan_table(spark, ledger["ledger"]))} == recorded
 
 
 def test_ingest_twice_and_compact_the_lake(spark, tmp_path, workspace, root, capsys):
@@ -171,3 +171,20 @@ def test_spend_and_plain_files(spark, awkward_dir, tmp_path, workspace, root):
     (tmp_path / "files" / "a.csv").write_text(made_up.action_file(1, 2))
     run("load-files", files=tmp_path / "files", lake=f"{root}/lake")
     assert spark.read.parquet(f"{root}/lake/actions").count() == 2
+
+
+def test_transfer_publish_and_erase(spark, awkward_dir, workspace, root, capsys):
+    actions = read_input(spark, awkward_dir, "action_main")
+    actions.coalesce(1).write.parquet(f"{root}/vendor/flat")
+    run("transfer-files", source=f"{root}/vendor", prefix="flat/", destination=f"{root}/copy")
+    tables = {name: workspace.table_name(name) for name in ("staging", "main")}
+    run("publish-export", export=f"{root}/copy", root=root, **tables)
+    assert_same_rows(spark.table(tables["main"]), tuples(actions))
+
+    users = input_path(awkward_dir, "action_main")
+    run("erase-users", "--table", tables["main"], f"{root}/main", users=users, folder=f"{root}/copy/flat")
+    anonymous = tuples(actions.where("user_id IS NULL"))
+    assert_same_rows(spark.table(tables["main"]), anonymous)
+    erased = f"erased {actions.count() - len(anonymous)} rows"
+    said = ["Verified 2 files.", f"{root}/copy/flat: {erased}", f"{tables['main']}: {erased}"]
+    assert capsys.readouterr().out.splitlines() == said

@@ -1,6 +1,5 @@
 """Scratch space that every executor can reach, under the folder named in spark.checkpoint.dir."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,17 +19,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _stand_in(spark: SparkSession) -> str:
-    """A folder below the warehouse, which follows the cluster's file system.
-
-    Spark's default warehouse lies in the working directory. A single machine uses a temporary folder
-    rather than fill that, and a cluster cannot use it at all.
-    """
+    """A folder below the warehouse, which follows the cluster's file system unless it was left unset."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:"):
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        if warehouse.rstrip("/").endswith("/spark-warehouse"):
-            return tempfile.mkdtemp(prefix="adloom-")
+    if warehouse.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{warehouse}/adloom-scratch"
 
 

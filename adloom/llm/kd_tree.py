@@ -1,64 +1,99 @@
-"""A KD-tree over integer vectors that finds the greatest inner products exactly."""
+"""A KD-tree over vectors of whole numbers that finds the greatest inner products exactly."""
 
 import heapq
+import io
+import math
+from dataclasses import dataclass
 
 import numpy as np
 
-NO_FLOOR = np.iinfo(np.int64).min
+from adloom.llm.vectors import EXACT_DOUBLES, as_integers
 
+NO_FLOOR = -math.inf
 
+
+@dataclass(frozen=True)
 class KdTree:
     """Splits at the median of the widest dimension. Every node keeps the tight box of its points.
 
-    The tree is complete: node i has the children 2i and 2i + 1, and the root is node 1.
+    The tree is complete: node i has the children 2i and 2i + 1, and the root is node 1. A node's points
+    are a span of ``ids`` and ``vectors``, and ``longest`` is the greatest of their squared lengths.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int):
-        self._leaves = 1 << (max(len(ids) - 1, 0) // max(leaf_size, 2)).bit_length()
-        self._spans, order = {1: (0, len(ids))}, np.arange(len(ids))
-        self._low, self._high = np.zeros((2, 2 * self._leaves, vectors.shape[1]))
-        self._longest, squares = np.zeros(2 * self._leaves), (vectors * vectors).sum(axis=1)
-        for node in range(1, 2 * self._leaves):
-            first, last = self._spans[node]
+    ids: np.ndarray
+    vectors: np.ndarray
+    spans: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    longest: np.ndarray
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> "KdTree":
+        leaves = 1 << (max(len(ids) - 1, 0) // max(leaf_size, 2)).bit_length()
+        vectors, order = vectors.astype(np.float64), np.arange(len(ids))
+        spans = np.tile([0, len(ids)], (2 * leaves, 1))
+        low, high = np.zeros((2, 2 * leaves, vectors.shape[1]))
+        longest, squares = np.zeros(2 * leaves), np.einsum("ij,ij->i", vectors, vectors)
+        for node in range(1, 2 * leaves):
+            first, last = spans[node]
             members = order[first:last]
             points = vectors[members]
-            self._low[node], self._high[node] = points.min(axis=0), points.max(axis=0)
-            self._longest[node] = squares[members].max()
-            if node < self._leaves:
-                half, widest = len(members) // 2, (self._high[node] - self._low[node]).argmax()
+            low[node], high[node] = points.min(axis=0), points.max(axis=0)
+            longest[node] = squares[members].max()
+            if node < leaves:
+                half, widest = len(members) // 2, (high[node] - low[node]).argmax()
                 order[first:last] = members[np.argpartition(points[:, widest], half)]
-                self._spans |= {2 * node: (first, first + half), 2 * node + 1: (first + half, last)}
-        self._ids, self._vectors = ids[order], vectors[order]
+                spans[2 * node], spans[2 * node + 1] = (first, first + half), (first + half, last)
+        return cls(ids[order], vectors[order], spans, low, high, longest)
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "KdTree":
+        return cls(**np.load(io.BytesIO(data)))
 
-    def search(self, query: np.ndarray, k: int, skip_id: int, floor: int = NO_FLOOR) -> list[tuple[int, int]]:
+    def to_bytes(self) -> bytes:
+        buffer = io.BytesIO()
+        np.savez(buffer, **vars(self))
+        return buffer.getvalue()
+
+    def search(self, query: np.ndarray, k: int, floor: float = NO_FLOOR) -> list[tuple[int, int]]:
         """The best ``k`` (id, score) that reach ``floor``, ties going to the smaller id.
 
         Nodes are opened by falling bound. The floor rises to the kth score found so far, and the
         search ends when no open node can reach it.
         """
-        bounds = self._bounds(query.astype(np.float64)).tolist()
+        with np.errstate(over="ignore", invalid="ignore"):
+            lengths = query @ query + self.longest
+            bounds = self._bounds(query, lengths).tolist()
         best, waiting = [], [(-bounds[1], 1)]
         while waiting and -waiting[0][0] >= floor:
             node = heapq.heappop(waiting)[1]
-            if node < self._leaves:
+            if 2 * node < len(bounds):
                 for child in (2 * node, 2 * node + 1):
                     heapq.heappush(waiting, (-bounds[child], child))
                 continue
-            span = slice(*self._spans[node])
-            scores = self._vectors[span] @ query
+            span = slice(*self.spans[node])
+            scores = _inner_products(self.vectors[span], query, lengths[node])
             if scores.max() >= floor:
-                reached = (scores >= floor) & (self._ids[span] != skip_id)
-                found = zip((-scores[reached]).tolist(), self._ids[span][reached].tolist())
+                reached = scores >= floor
+                found = zip((-scores[reached]).tolist(), self.ids[span][reached].tolist())
                 best = sorted([*best, *found])[:k]
                 floor = -best[-1][0] if len(best) == k else floor
         return [(found_id, -negated) for negated, found_id in best]
 
-    def _bounds(self, query: np.ndarray) -> np.ndarray:
+    def _bounds(self, query: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """No point of a node scores more than its box's best corner, nor more than its distance allows.
 
-        The latter follows from 2 q.x = |q|^2 + |x|^2 - |q - x|^2. The margin covers rounding.
+        The latter follows from 2 q.x = |q|^2 + |x|^2 - |q - x|^2. The margin covers rounding, and a node
+        whose terms could overflow has no bound.
         """
-        corner = self._high @ np.maximum(query, 0) + self._low @ np.minimum(query, 0)
-        gap = np.clip(query, self._low, self._high) - query
-        lengths = query @ query + self._longest
-        return np.minimum(corner, (lengths - np.einsum("ij,ij->i", gap, gap)) / 2) + 1e-9 * lengths
+        corner = self.high @ np.maximum(query, 0) + self.low @ np.minimum(query, 0)
+        gap = np.clip(query, self.low, self.high) - query
+        bounds = np.minimum(corner, (lengths - np.einsum("ij,ij->i", gap, gap)) / 2) + 1e-9 * lengths
+        return np.where(lengths < 1e300, bounds, np.inf)
+
+
+def _inner_products(vectors: np.ndarray, query: np.ndarray, squared_lengths: float) -> np.ndarray:
+    """Exact scores. No partial sum exceeds half of |q|^2 + |x|^2, so that tells whether doubles will do."""
+    if squared_lengths < EXACT_DOUBLES:
+        return (vectors @ query).astype(np.int64)
+    return as_integers(vectors) @ as_integers(query)

@@ -1,27 +1,35 @@
 """Exact search for the greatest inner products, with one KD-tree per shard of the vectors.
 
-Shards are cut by the hash of the id, so copies of one vector spread over all of them. Each query
-first searches one shard. Its kth score there is then propagated to all other shards, which skip the
-boxes that cannot reach it, and return only rows that do. A task holds one shard and one block of queries.
-
-Rows whose id or vector is null, or whose vector holds a null or a non-finite number, take no part.
-Nor do vectors so large that a score might not fit into 64 bits. A shorter vector is padded with
-zeros. Rows that share an id are separate candidates, but as queries the greatest vector stands for them.
+Shards are cut by a hash, so copies of one vector spread over all of them. Each tree is built once, and
+searched at once by the queries whose home it is. A query's kth score there is then propagated to all other
+shards, which skip the boxes that cannot reach it, and return only rows that do. For that the queries are
+streamed to the trees from the shared folder, so a task holds one tree and one block of queries.
+
+Vectors come from ``vectors.quantize``. Rows with a null id take no part, and a shorter vector is padded
+with zeros. Rows that share an id, or are repeated, are separate queries and each other's candidates. No
+component is too large: ranks stay exact, and a score beyond 64 bits is null.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.dataset as datasets
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from adloom.llm.corpus import read_table
+from adloom.llm.corpus import read_table, stored
 from adloom.llm.kd_tree import NO_FLOOR, KdTree
-from adloom.storage.workspace import materialize
+from adloom.llm.vectors import as_matrix, long_or_null, quantize
+from adloom.schemas import BIGINT, BYTES, FLAG, schema_of
+from adloom.storage.objects import Store
+from adloom.storage.workspace import Workspace, materialize
 
-_MAX_SQUARED_LENGTH = float(1 << 62)
+# ``order`` sorts like the score, however large that is. ``is_own`` says that the row may be the query's own.
+_FOUND = schema_of(query_no=BIGINT, query_id=BIGINT, vec_id=BIGINT, score=BIGINT, order=BYTES, is_own=FLAG)
+_FOUND_OR_TREE = schema_of(_FOUND, shard=BIGINT, tree=BYTES)
 
 # What ``embedding_neighbours`` returns, by brute force in DuckDB, for vectors of one length.
 BEST_INNER_PRODUCTS_SQL = """
@@ -42,57 +50,40 @@ QUALIFY rank <= 10
 
 @dataclass(frozen=True)
 class Sharding:
-    """The expected rows of a shard and of a block of queries, and the most rows of a leaf."""
+    """The expected rows of a shard, and the most rows of a block of queries and of a leaf."""
 
     shard_rows: int = 16_384
     block_rows: int = 1_024
     leaf_rows: int = 256
 
 
-def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id`` and the ``vector`` of floor(scale * x), for the rows that take part."""
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    rows = embeddings.select(F.col("vec_id").cast("long"), scaled.alias("vector"))
-    # Spark orders NaN above all numbers, and a null makes the sum null, so neither passes.
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared < _MAX_SQUARED_LENGTH))
-    return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
-
-
 def top_k_search(
     queries: DataFrame, candidates: DataFrame, k: int = 10, sharding: Sharding = Sharding()
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or of all.
 
-    Both inputs come from ``quantize``. A candidate with the query's own id is skipped, and ties go to
-    the smaller id.
+    The query's own row is no candidate, and ties go to the smaller id.
     """
-    asked = materialize(queries.groupBy("vec_id").agg(F.max("vector")).toDF("query_id", "query"))
-    shards = max(1, -(-candidates.count() // sharding.shard_rows))
-    blocks = max(1, -(-asked.count() // sharding.block_rows))
-    # The partition and position part rows that are equal in every column, and are fixed by the checkpoint.
-    shard = F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), shards)
-    sharded = materialize(candidates.select("vec_id", "vector", shard.alias("shard")))
-    home = F.pmod(F.xxhash64("query_id"), shards)
-    search = partial(_search_tile, k=k, leaf_rows=sharding.leaf_rows)
-
-    def search_tiles(probes: DataFrame, count: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("query_id", F.lit("block")), count)
-        left = probes.select("shard", block.alias("block"), "query_id", "query", "floor")
-        right = sharded.select(
-            F.col("shard").alias("tree"), _each_of(count).alias("copy"), "vec_id", "vector"
-        )
-        tiles = left.groupBy("shard", "block").cogroup(right.groupBy("tree", "copy"))
-        return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-
-    unbounded = asked.withColumns({"shard": home, "floor": F.lit(NO_FLOOR)})
-    first = materialize(search_tiles(unbounded, -(-blocks // shards)))
-    floors = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    bounded = asked.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
-    others = bounded.withColumn("shard", _each_of(shards)).where(F.col("shard") != home)
-    found = first.union(search_tiles(others, blocks)) if shards > 1 else first
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    asked, offered = _numbered(queries).toDF("query_no", "query_id", "query"), _numbered(candidates)
+    shards = max(1, -(-offered.count() // sharding.shard_rows))
+    asked = asked.withColumn("home", F.pmod(F.xxhash64("query_no"), shards))
+    offered = offered.withColumn("shard", F.pmod(F.xxhash64("number"), shards))
+
+    # The search asks for one more, and the query's own row is taken out at the end.
+    at_home = materialize(_search_at_home(asked, offered, k + 1, sharding.leaf_rows))
+    found = at_home.where(F.isnull("tree")).select(*_FOUND.names)
+    if shards > 1:
+        kth_score = F.when(F.count("*") > k, F.min_by("score", "order")).alias("floor")
+        bounded = asked.join(found.groupBy("query_no").agg(kth_score), "query_no", "left")
+        trees = at_home.where(F.isnotnull("tree")).repartitionById(shards, F.col("shard").cast("int"))
+        found = found.union(_search_elsewhere(bounded, trees, k + 1, sharding.block_rows))
+
+    best_first = Window.partitionBy("query_no").orderBy(F.desc("order"), "vec_id")
+    rank, so_far = F.row_number().over(best_first), best_first.rowsBetween(Window.unboundedPreceding, 0)
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k + 1)
+    marked = best.withColumn("is_query", F.col("is_own") & (F.count_if("is_own").over(so_far) == 1))
+    others = marked.where(~F.col("is_query")).select("query_id", rank.alias("rank"), "vec_id", "score")
+    return others.where(F.col("rank") <= k)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,24 +92,63 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where(F.col("vec_id") % 100 == 0), vectors)
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _numbered(vectors: DataFrame) -> DataFrame:
+    """The rows with an id, each under a ``number`` that tells it from its repeats. Storing fixes those."""
+    number = F.monotonically_increasing_id().alias("number")
+    return stored(vectors.where(F.isnotnull("vec_id")).select(number, "vec_id", "vector"))
+
+
+def _search_at_home(queries: DataFrame, vectors: DataFrame, k: int, leaf_rows: int) -> DataFrame:
+    """Every shard's ``tree``, and what the queries whose home it is find there."""
+    schema = to_arrow_schema(_FOUND_OR_TREE)
+
+    def build_and_search(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        if not shard.num_rows:
+            return schema.empty_table()
+        lists = shard["vector"].combine_chunks()
+        tree = KdTree.build(shard["vec_id"].to_numpy(), as_matrix(lists, _width(lists)), leaf_rows)
+        found = [row for block in asked.to_batches() for row in _search(tree, block, k)]
+        return pa.Table.from_pylist([{"shard": shard["shard"][0], "tree": tree.to_bytes()}, *found], schema)
+
+    unbounded = queries.withColumn("floor", F.lit(None).cast(BIGINT))
+    return unbounded.groupBy("home").cogroup(vectors.groupBy("shard")).applyInArrow(
+        build_and_search, _FOUND_OR_TREE
+    )
+
+
+def _search_elsewhere(queries: DataFrame, trees: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """What reaches each query's ``floor`` in the shards that are not its home."""
+    spark, schema = queries.sparkSession, to_arrow_schema(_FOUND)
+    folder = Workspace(spark).path("queries")
+    queries.write.parquet(folder)
+    store = Store.at(spark, folder)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, data in (row for batch in batches for row in zip(batch["shard"], batch["tree"])):
+            tree, visiting = KdTree.from_bytes(data.as_py()), datasets.field("home") != shard
+            asked = datasets.dataset(store.base, filesystem=store.system)
+            for block in asked.to_batches(filter=visiting, batch_size=block_rows, use_threads=False):
+                yield pa.RecordBatch.from_pylist(list(_search(tree, block, k)), schema)
+
+    return trees.select("shard", "tree").mapInArrow(search, _FOUND)
+
+
+def _search(tree: KdTree, queries: pa.RecordBatch, k: int) -> Iterator[dict]:
+    width = tree.vectors.shape[1]
+    vectors = as_matrix(queries["query"], max(width, _width(queries["query"])))
+    for query, vector in zip(queries.select(["query_no", "query_id", "floor"]).to_pylist(), vectors):
+        floor = NO_FLOOR if query["floor"] is None else query["floor"]
+        for vec_id, score in tree.search(vector[:width], k, floor):
+            is_own = vec_id == query["query_id"] and score == sum(int(x) ** 2 for x in vector)
+            yield dict(query, vec_id=vec_id, score=long_or_null(score), order=_ordered(score), is_own=is_own)
 
 
-def _search_tile(probes: pa.Table, shard: pa.Table, k: int, leaf_rows: int) -> pa.Table:
-    rows = []
-    if probes.num_rows and shard.num_rows:
-        lists = [probes["query"].combine_chunks(), shard["vector"].combine_chunks()]
-        width = max(1, *(side.value_lengths().to_numpy().max() for side in lists))
-        queries, vectors = (_padded(side, width) for side in lists)
-        tree = KdTree(shard["vec_id"].to_numpy(), vectors, leaf_rows)
-        query_ids, floors = (probes[name].to_pylist() for name in ("query_id", "floor"))
-        for query_id, query, floor in zip(query_ids, queries, floors):
-            rows += [(query_id, *found) for found in tree.search(query, k, query_id, floor)]
-    return pa.table(list(np.array(rows, np.int64).reshape(-1, 3).T), ["query_id", "vec_id", "score"])
+def _width(vectors: pa.ListArray) -> int:
+    return np.max(vectors.value_lengths().to_numpy(), initial=1)
 
 
-def _padded(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _ordered(number: int) -> bytes:
+    """Bytes that sort like the number: its length, negated for a negative one, and then its digits."""
+    length = -(-number.bit_length() // 8)
+    signed_length = length if number > 0 else -length
+    return (0x8000 + signed_length).to_bytes(2) + (number % 256**length).to_bytes(length)

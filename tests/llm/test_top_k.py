@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 
 from adloom.llm import top_k
 from adloom.llm.kd_tree import KdTree
+from adloom.llm.vectors import quantize
 from tests.support.compare import assert_same_rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>, score string, shard string"
 
 
 def search(spark, rows, **options):
-    vectors = top_k.quantize(spark.createDataFrame([(*row, "extra", None) for row in rows], EMBEDDINGS))
+    vectors = quantize(spark.createDataFrame([(*row, "extra", None) for row in rows], EMBEDDINGS))
     return top_k.top_k_search(vectors.where(F.col("vec_id") % 10 == 0), vectors, **options)
 
 
 def brute_force(rows, k):
     vectors = [(vec_id, [math.floor(1024 * x) for x in vector]) for vec_id, vector in rows]
-    for query_id, query in {vec_id: vector for vec_id, vector in sorted(vectors) if vec_id % 10 == 0}.items():
-        scores = [(-sum(map(math.prod, zip(query, vector))), i) for i, vector in vectors if i != query_id]
-        for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1):
-            yield query_id, rank, vec_id, -score
+    for own, (query_id, query) in enumerate(vectors):
+        others = vectors[:own] + vectors[own + 1 :] if query_id % 10 == 0 else []
+        scores = [(-sum(map(math.prod, zip(query, vector))), vec_id) for vec_id, vector in others]
+        for rank, (negated, vec_id) in enumerate(sorted(scores)[:k], start=1):
+            yield query_id, rank, vec_id, -negated if abs(negated) < 1 << 63 else None
 
 
 @pytest.mark.parametrize("sharding", [top_k.Sharding(), top_k.Sharding(60, 8, 4), top_k.Sharding(5, 100, 2)])
@@ -34,9 +36,8 @@ def test_search_is_exact_with_ties_and_odd_rows(spark, sharding):
     rows = [(i - 50, random.normal(size=5).round(1).tolist()) for i in range(300)]
     rows += [(300 + i, [2.0, 2.0, 0.0, 0.0, 1.0]) for i in range(100)]
     rows += [(500, []), (510, [-1.0]), (511, [0.5] * 7), (20, [9.0] * 5), rows[3], (520, [3e5, 1.0])]
-    unusable = [
-        (None, [1.0]), (600, None), (610, [None, 1.0]), (620, [math.nan]), (630, [-math.inf]), (640, [1e30])
-    ]
+    rows += [(640, [1e30]), rows[10]]
+    unusable = [(None, [1.0]), (600, None), (610, [None, 1.0]), (620, [math.nan]), (630, [-math.inf])]
     assert_same_rows(search(spark, rows + unusable, k=7, sharding=sharding), brute_force(rows, 7))
 
 
@@ -47,8 +48,33 @@ def test_fewer_candidates_than_wanted(spark, count):
 
 
 def test_floor_leaves_only_the_rows_that_reach_it():
-    tree = KdTree(np.arange(1000), np.arange(1000)[:, None], leaf_size=8)
-    assert tree.search(np.array([2]), 5, skip_id=998, floor=1994) == [(999, 1998), (997, 1994)]
+    tree = KdTree.build(np.arange(1000), np.arange(1000)[:, None], leaf_size=8)
+    assert tree.search(np.array([2.0]), 5, floor=1994) == [(999, 1998), (998, 1996), (997, 1994)]
+
+
+@pytest.mark.parametrize("sharding", [top_k.Sharding(), top_k.Sharding(4, 2, 2)])
+def test_large_vectors_take_part_and_rank_exactly(spark, sharding):
+    rows = [(0, [1.0, 0.0]), (1, [3e6, 0.0]), (100, [0.0, 3e6]), (2, [0.5, 0.25]), (10, [-1e200, 1.0, 1e200])]
+    rows += [(20 + n, [3e38, (n + 1) / 1024]) for n in range(4)]
+    rows += [(30 + n, [-3e38, -n / 1024]) for n in range(4)]
+    expected = list(brute_force(rows, 5))
+    assert (0, 5, 1, 1024 * 1024 * 3_000_000) in expected and (20, 1, 23, None) in expected
+    assert_same_rows(search(spark, rows, k=5, sharding=sharding), expected)
+
+
+def test_each_tree_is_built_once_for_all_blocks_of_queries(spark, tmp_path, monkeypatch):
+    builds, build = tmp_path / "builds", KdTree.build.__func__
+
+    def build_and_log(cls, ids, *arguments):
+        with builds.open("a") as log:
+            log.write(f"{len(ids)}\n")
+        return build(cls, ids, *arguments)
+
+    monkeypatch.setattr(KdTree, "build", classmethod(build_and_log))
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(400, 4)).tolist()))
+    assert_same_rows(search(spark, rows, sharding=top_k.Sharding(100, 5, 8)), brute_force(rows, 10))
+    sizes = list(map(int, builds.read_text().split()))
+    assert len(sizes) == 4 and sum(sizes) == 400
 
 
 def test_query_matches_its_statement(spark, tmp_path):

@@ -5,11 +5,11 @@ earlier full response for the same canonical URL, provided that their validators
 are that response's, updated by those of the 304 as a cache would (RFC 9111, section 3.2).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.llm.skew import look_up
-from adloom.llm.warc import header_value
+from adloom.llm.warc import header_value, index_warc, with_payloads
 from adloom.operators.ordered import accumulate
 from adloom.storage.workspace import materialize
 
@@ -38,12 +38,18 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", resource, parameters))
 
 
+def resolve_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """``resolve_revisits`` for the WARC files below ``root``, with the ``payload`` of each resolved one."""
+    return with_payloads(materialize(resolve_revisits(index_warc(spark, root))), root)
+
+
 def resolve_revisits(index: DataFrame, block_seconds: int = 3600) -> DataFrame:
     """One row per not-modified revisit of a WARC index, with its ``outcome``.
 
     That is 'resolved', 'validator_mismatch', 'no_earlier_response', or 'unusable' without a readable
     URL and date. ``source_id`` and ``source_date`` name the response that was found. Only a resolved
-    revisit gets the merged ``headers`` and the ``place`` of the payload.
+    revisit gets the merged ``headers`` and the ``place`` of the payload. Each damaged stretch of a file
+    adds a row 'damaged' with its ``error``: it may have held a revisit, or a later response than one found.
 
     A full response has status 200 and is not truncated. It must be strictly earlier, and of several
     at one time that with the last place counts. Repeated revisits each get a row. Other records and
@@ -73,7 +79,7 @@ def resolve_revisits(index: DataFrame, block_seconds: int = 3600) -> DataFrame:
         .otherwise("validator_mismatch")
     )
     resolved = F.col("outcome") == "resolved"
-    return joined.withColumn("outcome", outcome).select(
+    outcomes = joined.withColumn("outcome", outcome).select(
         "record_id",
         "url",
         "date",
@@ -83,10 +89,12 @@ def resolve_revisits(index: DataFrame, block_seconds: int = 3600) -> DataFrame:
         F.when(resolved, _merged(F.col("stored.headers"), F.col("headers"))).alias("headers"),
         F.when(resolved, F.col("source")).alias("place"),
     )
+    damage = captures.where(F.isnotnull("error")).select(F.lit("damaged").alias("outcome"), "error")
+    return outcomes.unionByName(damage, allowMissingColumns=True)
 
 
 def _captures(index: DataFrame) -> DataFrame:
-    """The full responses and not-modified revisits. ``time`` is in microseconds since 1970."""
+    """The full responses, not-modified revisits and damage. ``time`` is in microseconds since 1970."""
 
     def field(name: str) -> Column:
         return header_value("warc_headers", name)
@@ -97,7 +105,7 @@ def _captures(index: DataFrame) -> DataFrame:
     # Only dates that name their zone are read, so the session's zone does not matter.
     date = field("WARC-Date")
     instant = F.when(date.rlike(r"T.*(Z|[+-]\d\d:\d\d)$"), date.try_cast("timestamp"))
-    return index.where(is_revisit | is_full).select(
+    return index.where(is_revisit | is_full | F.isnotnull("error")).select(
         field("WARC-Record-ID").alias("record_id"),
         canonical_url(field("WARC-Target-URI")).alias("url"),
         date.alias("date"),
@@ -106,6 +114,7 @@ def _captures(index: DataFrame) -> DataFrame:
         field("WARC-Payload-Digest").alias("digest"),
         F.coalesce("http_headers", F.array()).alias("headers"),
         "place",
+        "error",
     )
 
 

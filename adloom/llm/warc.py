@@ -7,8 +7,9 @@ Files may be plain, or gzipped by record or as a whole.
 
 import io
 import re
+import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from typing import IO
 
 import pyarrow as pa
@@ -27,16 +28,20 @@ PLACE = schema_of(path=TEXT, offset=BIGINT, skip=BIGINT, length=BIGINT)
 INDEX = schema_of(warc_headers=HEADERS, status=INT, http_headers=HEADERS, place=PLACE, error=TEXT)
 
 _READ_BYTES = 16 << 10
-_MAX_HEADER_BYTES = 1 << 20
+_LINE_START_BYTES = 64
 _FETCH_BYTES = 8 << 20
 _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})")
+_VERSION_LINE = re.compile(rb"WARC/[0-9.]+\r?\n")
+_GZIP_START, _RECORD_START = b"\x1f\x8b\x08", b"WARC/"
+_DAMAGE = (ValueError, EOFError, zlib.error)
 
 
 def index_warc(spark: SparkSession, root: str) -> DataFrame:
     """The ``INDEX`` of the '.warc' and '.warc.gz' files below ``root``.
 
-    ``status`` and ``http_headers`` are null unless a record holds an HTTP response. A damaged file
-    gives its records up to the damage, and then one row with the ``error`` and its place.
+    ``status`` and ``http_headers`` are null unless a record holds an HTTP response. Headers may be of any
+    length. A damaged stretch of a file gives one row with the ``error`` and its place, and reading goes on
+    at the next record or gzip member. A file that is gzipped as a whole ends at its damage.
     """
     files = list_files(spark, root).where(F.col("path").rlike(r"\.warc(\.gz)?$"))
     return map_files(stored_files(files, root), _index_file, INDEX)
@@ -139,48 +144,107 @@ class _Member(io.RawIOBase):
         return self._file.tell() - len(self._inflater.unused_data)
 
 
-def _is_gzip(file: IO[bytes]) -> bool:
+def _is_gzip(file: IO[bytes], path: str) -> bool:
+    """The first bytes decide, unless they are damaged too."""
     file.seek(0)
-    return file.read(2) == b"\x1f\x8b"
+    start = file.read(len(_RECORD_START))
+    return start.startswith(_GZIP_START) or (path.endswith(".gz") and start != _RECORD_START)
 
 
 def _index_file(listed: dict) -> Iterator[dict]:
     path, offset = listed["path"], 0
-    with open_file(listed) as file:
-        zipped = _is_gzip(file)
-        file.seek(0)
-        try:
-            while offset < listed["size_bytes"]:
-                member = _Member(file, offset) if zipped else None
-                for record, skip, length in _records(io.BufferedReader(member) if zipped else file):
-                    start = (offset, skip) if zipped else (skip, 0)
-                    yield {**record, "place": dict(zip(PLACE.names, (path, *start, length)))}
-                offset = member.end() if zipped else listed["size_bytes"]
-        except (ValueError, EOFError, zlib.error) as damage:
-            place = {"path": path, "offset": offset if zipped else file.tell(), "skip": 0, "length": 0}
-            yield {"error": str(damage), "place": place}
-
-
-def _records(stream: IO[bytes]) -> Iterator[tuple[dict, int, int]]:
-    """The headers of each record, and the position and length of its payload in the stream."""
-    while line := stream.readline(_MAX_HEADER_BYTES):
-        if not line.strip():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError("a record does not start with 'WARC/'")
-        record = {"warc_headers": _headers(stream, _MAX_HEADER_BYTES)}
-        fields = {header["name"].lower(): header["value"] for header in reversed(record["warc_headers"])}
-        if not fields.get("content-length", "").isdecimal():
-            raise ValueError("a record has no valid Content-Length")
-        start = stream.tell()
-        end = start + int(fields["content-length"])
-        if fields.get("warc-type") in ("response", "revisit"):
-            if status := _STATUS_LINE.match(stream.readline(min(end - start, _MAX_HEADER_BYTES))):
-                record["status"] = int(status[1])
-                record["http_headers"] = _headers(stream, min(end - stream.tell(), _MAX_HEADER_BYTES))
-                start = stream.tell()
-        _discard(stream, end - stream.tell())
-        yield record, start, end - start
+    with io.BufferedReader(open_file(listed)) as file:
+        zipped, size = _is_gzip(file, path), file.seek(0, io.SEEK_END)
+        while offset < size:
+            try:
+                offset = yield from (_index_member if zipped else _index_record)(file, path, offset)
+            except _DAMAGE as damage:
+                resume = _next_start(file, offset + 1, zipped)
+                error = f"bytes {offset} to {resume} of {path} are skipped: {damage}"
+                yield _placed({"error": error}, path, offset, 0, 0)
+                offset = resume
+
+
+def _index_member(file: IO[bytes], path: str, offset: int) -> Generator[dict, None, int]:
+    """The records of a gzip member, the last only once the checksum holds. Returns the offset after it."""
+    member = _Member(file, offset)
+    stream = io.BufferedReader(member)
+    has_more = _skip_blank_lines(stream)
+    while has_more:
+        record, start, length = _read_record(stream)
+        has_more = _skip_blank_lines(stream)
+        if has_more and not stream.peek(1).startswith(_RECORD_START[:1]):
+            raise ValueError("a record is followed by something else")
+        yield _placed(record, path, offset, start, length)
+    return member.end()
+
+
+def _index_record(file: io.BufferedReader, path: str, offset: int) -> Generator[dict, None, int]:
+    """The next record of a plain file. Returns the offset of the one after it."""
+    file.seek(offset)
+    if _skip_blank_lines(file):
+        record, start, length = _read_record(file)
+        yield _placed(record, path, start, 0, length)
+        _skip_blank_lines(file)
+    return file.tell()
+
+
+def _placed(record: dict, *place: str | int) -> dict:
+    return {**record, "place": dict(zip(PLACE.names, place))}
+
+
+def _next_start(file: IO[bytes], offset: int, zipped: bool) -> int:
+    """The first place from ``offset`` on where a record starts, or else the end of the file."""
+    mark = _GZIP_START if zipped else _RECORD_START
+    while True:
+        file.seek(offset)
+        stretch = file.read(_READ_BYTES)
+        if (found := stretch.find(mark)) < 0:
+            if len(stretch) < _READ_BYTES:
+                return offset + len(stretch)
+            offset += len(stretch) - len(mark)
+        elif _starts_record(file, offset + found, zipped):
+            return offset + found
+        else:
+            offset += found + 1
+
+
+def _starts_record(file: IO[bytes], offset: int, zipped: bool) -> bool:
+    file.seek(offset)
+    try:
+        return bool(_VERSION_LINE.match((_Member(file, offset) if zipped else file).read(_LINE_START_BYTES)))
+    except _DAMAGE:
+        return False
+
+
+def _skip_blank_lines(stream: io.BufferedReader) -> bool:
+    """Returns whether anything follows them."""
+    while (ahead := stream.peek(1)[:_LINE_START_BYTES]) and ahead[:1].isspace():
+        stream.read(len(ahead) - len(ahead.lstrip()))
+    return bool(ahead)
+
+
+def _read_record(stream: io.BufferedReader) -> tuple[dict, int, int]:
+    """The headers of a record, and the position and length of its payload in the stream."""
+    if not stream.readline(_LINE_START_BYTES).startswith(_RECORD_START):
+        raise ValueError("a record does not start with 'WARC/'")
+    record = {"warc_headers": _headers(stream, sys.maxsize)}
+    fields = {header["name"].lower(): header["value"] for header in reversed(record["warc_headers"])}
+    if not fields.get("content-length", "").isdecimal() or int(fields["content-length"]) > sys.maxsize:
+        raise ValueError("a record has no valid Content-Length")
+    start = stream.tell()
+    end = start + int(fields["content-length"])
+    if fields.get("warc-type") in ("response", "revisit"):
+        line = stream.readline(min(end - start, _LINE_START_BYTES))
+        if status := _STATUS_LINE.match(line):
+            if not line.endswith(b"\n"):
+                stream.readline(end - stream.tell())
+            record |= {"status": int(status[1]), "http_headers": _headers(stream, end - stream.tell())}
+            start = stream.tell()
+    _discard(stream, end - stream.tell())
+    if stream.peek(1)[:1] not in b"\r\n":
+        raise ValueError("a record does not end where its Content-Length says")
+    return record, start, end - start
 
 
 def _headers(stream: IO[bytes], limit: int) -> list[dict]:
@@ -221,7 +285,7 @@ class _PayloadReader:
         if path != self._last[0]:
             self._file.close()
             self._file = self._store.open(path)
-            self._zipped = _is_gzip(self._file)
+            self._zipped = _is_gzip(self._file, path)
         if not self._zipped:
             self._file.seek(offset)
             self._payload = self._file.read(length)

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from adloom.llm.revisits import canonical_url, resolve_revisits
+from adloom.llm.revisits import canonical_url, resolve_crawl, resolve_revisits
 from adloom.llm.warc import header_lines, header_value, index_warc, warc_record, with_payloads, write_warc
 from tests.support.compare import assert_same_rows, tuples
 
@@ -115,6 +115,38 @@ def test_damaged_files_give_their_sound_records_and_an_error(spark, tmp_path):
     assert_same_rows(found, [*cut, ("junk.warc", False)])
 
 
+def test_records_after_damage_are_used_and_the_damage_is_reported(spark, tmp_path):
+    def flipped(data: bytes, place: int) -> bytes:
+        return data[:place] + bytes([data[place] ^ 1]) + data[place + 1 :]
+
+    spoilers = {
+        "start.warc.gz": lambda data: flipped(gzip.compress(data), 0),
+        "middle.warc.gz": lambda data: flipped(gzip.compress(data), 60),
+        "payload.warc.gz": lambda data: flipped(gzip.compress(data, 0), 20_000),
+        "cut.warc.gz": lambda data: gzip.compress(data)[:30_000],
+        "cut.warc": lambda data: data[:-60],
+    }
+    noise = random.Random(0).randbytes(40_000) + b"\x1f\x8b\x08 WARC/ and so on " * 5
+    for name, spoil in spoilers.items():
+        url, pack = f"{URL}/{name}", gzip.compress if name.endswith(".gz") else bytes
+        old, new = (pack(response(n, time, body=n.encode(), url=url)) for n, time in (("old", 1), ("new", 3)))
+        lost = spoil(response("lost", 4, body=noise, url=url))
+        (tmp_path / name).write_bytes(lost + old + lost + new + pack(revisit(name, 5, url=url)))
+    found = tuples(resolve_crawl(spark, str(tmp_path)).select("record_id", "outcome", "payload", "error"))
+    assert_same_rows([row for row in found if not row[3]], [(n, "resolved", b"new", None) for n in spoilers])
+    damaged = [(outcome, error.split()[5]) for _, outcome, _, error in found if error]
+    assert_same_rows(damaged, [("damaged", name) for name in spoilers] * 2)
+
+
+def test_very_long_headers_are_read_to_their_end(spark, tmp_path):
+    filler = "a" * (2 << 20)
+    long = {"status": f"200 {filler}", "warc": f"WARC-Note: {filler}\r\n"}
+    stored = response("stored", 1, f'X-Long: {filler}\r\nETag: "v"', b"body", **long)
+    (tmp_path / "a.warc").write_bytes(stored + revisit("again", 2, 'ETag: "v"'))
+    found = resolve_crawl(spark, str(tmp_path))
+    assert tuples(found.select("payload", header_value("headers", "X-Long"))) == [(b"body", filler)]
+
+
 def test_written_records_read_back_and_no_files_give_no_rows(spark, tmp_path):
     assert resolve(spark, tmp_path).count() == 0
     rows = [("a", b"\x00\xff\r\n"), ("é", b""), ("b", None)]

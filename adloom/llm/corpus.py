@@ -17,10 +17,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
     """``rows`` as Parquet in the shared folder, which is smaller than a checkpoint and read by column."""
     path = Workspace(rows.sparkSession).path("rows")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

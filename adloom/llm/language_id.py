@@ -6,8 +6,10 @@ that is null or has no letter is 'und' with score 0, as is every text if there w
 from. Of equally likely languages the first by name wins.
 """
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,19 +18,23 @@ from pyspark.sql import functions as F
 from adloom.llm.batches import Ragged, lower_ascii, ranges, text_function
 from adloom.llm.corpus import draw_share, hash_fraction, in_fold, read_table, whole_text
 from adloom.llm.recurrent import Adam, advance, backpropagate, new_layer, softmax
-from adloom.schemas import DOUBLE, TEXT, schema_of
+from adloom.schemas import BYTES, DOUBLE, TEXT, schema_of
 
 UNDETERMINED = "und"
 PREDICTION = schema_of(lang_pred=TEXT, score=DOUBLE)
 
 _PADDING = 256
 _LANES = 1024
-_SNIPPET_CHARS = 512
+# No UTF-8 text holds this byte, so it can stand for the padding while windows travel as bytes.
+_NO_BYTE = 255
 
 
 @dataclass(frozen=True)
 class Training:
-    """The network is fitted to one snippet each of at most ``sample_size`` labelled documents."""
+    """The network is fitted to at most ``sample_size`` labelled documents.
+
+    Each of the ``steps`` takes ``lanes`` windows, which are drawn from all over those texts.
+    """
 
     sample_size: int = 8_000
     max_languages: int = 500
@@ -89,7 +95,7 @@ class LanguageNetwork:
 
 def train_language_id(docs: DataFrame, training: Training = Training()) -> LanguageNetwork:
     """Learn ``lang`` from ``text``. Rows without a language or without a letter teach nothing."""
-    languages, labels, snippets = _sample(docs, training)
+    languages, labels, windows = _sample(docs, training)
     random = np.random.default_rng(training.seed)
     layers = [values for _ in range(2) for values in new_layer(_PADDING + 1, training.width, random)]
     weights = random.normal(0, 0.1, (2, len(languages), training.width)).astype(np.float32)
@@ -97,8 +103,7 @@ def train_language_id(docs: DataFrame, training: Training = Training()) -> Langu
     network, optimizer = LanguageNetwork(languages, training.window, parameters), Adam(parameters)
     for step in range(training.steps if len(languages) > 1 else 0):
         chosen = random.integers(len(labels), size=training.lanes)
-        windows = _random_windows(snippets, chosen, training.window, random)
-        gradients = network.gradients(windows, labels[chosen])
+        gradients = network.gradients(np.ascontiguousarray(windows[chosen].T), labels[chosen])
         optimizer.step(gradients, training.learning_rate * (1 - step / training.steps))
     return network
 
@@ -137,34 +142,47 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.*")
 
 
-def _sample(docs: DataFrame, training: Training) -> tuple[tuple[str, ...], np.ndarray, Ragged]:
-    """The languages, and the labels and snippets of a sample in which each has an equal share."""
-    labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
+def _sample(docs: DataFrame, training: Training) -> tuple[tuple[str, ...], np.ndarray, np.ndarray]:
+    """The languages, and the labels and windows of a sample in which each has an equal share.
+
+    Executors draw the windows, about as many as training will use, so no text travels whole.
+    """
+    texts = docs.select("doc_id", "lang", whole_text().alias("text"))
+    labelled = texts.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     counts = dict(labelled.groupBy("lang").count().take(training.max_languages + 1))
     if len(counts) > training.max_languages:
         raise ValueError(f"lang has more than {training.max_languages} values")
-    shares = {name: draw_share(training.sample_size / len(counts), rows) for name, rows in counts.items()}
+    if not counts:
+        return (UNDETERMINED,), np.empty(0, int), np.empty((0, training.window), np.uint16)
+    wanted = training.sample_size / len(counts)
+    shares = {name: draw_share(wanted, rows) for name, rows in counts.items()}
     share = F.create_map(*[F.lit(item) for pair in shares.items() for item in pair])[F.col("lang")]
-    rank, text = hash_fraction("doc_id", F.octet_length("text")) / (share if counts else 1), whole_text()
-    start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length(text) - _SNIPPET_CHARS, F.lit(1)))
-    snippet = F.substring(text, start.cast("int"), _SNIPPET_CHARS).alias("snippet")
-    drawn = labelled.where(rank < 1).select(rank.alias("rank"), "lang", snippet)
-    usable = drawn.where(_has_letter(F.col("snippet")))
-    rows = usable.orderBy(*usable.columns).limit(training.sample_size).toArrow()
+    rank = hash_fraction("doc_id", F.octet_length("text")) / share
+
+    per_text = int(training.steps * training.lanes // sum(min(rows, wanted) for rows in counts.values())) + 1
+    draw = partial(_draw_windows, count=per_text, size=training.window, seed=training.seed)
+    drawn = text_function(lambda: draw, schema_of(windows=BYTES))(F.col("text"))["windows"]
+    sample = labelled.where(rank < 1).select(rank.alias("rank"), "lang", drawn.alias("windows"))
+    rows = sample.orderBy(*sample.columns).limit(training.sample_size).toArrow()
     languages, labels = np.unique(np.array(rows["lang"].to_pylist(), object), return_inverse=True)
-    snippets = lower_ascii(Ragged.of_arrow(rows["snippet"].combine_chunks()))
-    return tuple(languages) or (UNDETERMINED,), labels, snippets
-
-
-def _random_windows(
-    snippets: Ragged, chosen: np.ndarray, size: int, random: np.random.Generator
-) -> np.ndarray:
-    """One window from each chosen snippet. Some are cut short, as the last window of a text is."""
-    available = snippets.lengths[chosen]
-    lengths = np.minimum(available, np.minimum(random.integers(1, 6 * size, len(chosen)), size))
-    starts = snippets.offsets[chosen] + random.integers(available - lengths + 1)
-    steps = np.arange(size)[:, None]
-    return np.where(steps < lengths, snippets.values.take(starts + steps, mode="clip"), np.uint16(_PADDING))
+    windows = Ragged.of_arrow(rows["windows"].combine_chunks()).values.reshape(-1, training.window)
+    padded = np.where(windows == _NO_BYTE, np.uint16(_PADDING), windows)
+    return tuple(languages) or (UNDETERMINED,), np.repeat(labels, per_text), padded
+
+
+def _draw_windows(texts: Ragged, count: int, size: int, seed: int) -> dict[str, list[bytes]]:
+    """Windows around random letters of each text. Some are cut short, as the last window of a text is."""
+    drawn, steps = [], np.arange(size)
+    for text in lower_ascii(texts).as_binary().to_pylist():
+        data, random = np.frombuffer(text, np.uint8), np.random.default_rng([seed, zlib.crc32(text)])
+        characters = np.frombuffer(text.decode().encode("utf-32-le"), "<U1")
+        letters = np.flatnonzero(data & 0xC0 != 0x80)[np.strings.isalpha(characters)]
+        lengths = np.minimum(random.integers(1, 6 * size, (count, 1)), min(size, len(data)))
+        around = random.choice(letters, (count, 1))
+        starts = np.clip(around - random.integers(lengths), 0, len(data) - lengths)
+        windows = np.where(steps < lengths, data.take(starts + steps, mode="clip"), np.uint8(_NO_BYTE))
+        drawn.append(windows.tobytes())
+    return {"windows": drawn}
 
 
 def _has_letter(text: Column) -> Column:

@@ -7,14 +7,17 @@ The network reads and predicts *symbols*. Each frequent token is a symbol of its
 into buckets by their first two bytes, within which a word has its add-one share, so that every text
 has a proper probability. A softmax picks the class of the next symbol, and a second one the symbol.
 
-Counts and training cover every training document. Each task trains a copy of the network on its part
-by truncated backpropagation, and the copies are averaged after each of a few rounds.
+Counts and training cover every training document. A hash deals the documents into groups of equal size.
+Each group trains a copy of the network by truncated backpropagation, and the copies are averaged after each
+of a few rounds. The groups follow from the corpus alone, so the model does not depend on its files or tasks.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ from pyspark.sql.types import ArrayType
 from adloom.llm.batches import Ragged, lower_ascii, split_words, text_batches, text_function
 from adloom.llm.corpus import hash_fraction, in_fold, read_table, stored, whole_text
 from adloom.llm.next_symbol import SymbolNetwork, Trainer
+from adloom.operators.joins import join_skewed
+from adloom.operators.tasks import task_count
 from adloom.schemas import BIGINT, BYTES, DOUBLE, schema_of
 
 # No word holds white space, so these cannot be mistaken for one.
@@ -35,6 +40,8 @@ _BUCKETS = 256
 _COUNTED_AT_ONCE = 1 << 20
 _SCORED_AT_ONCE = 24 << 20
 _BLOCK = 1 << 13
+_COPIES_PER_TASK = 16
+_TASKS_PER_SUM = 512
 _PARTIAL = schema_of(n_tokens=BIGINT, n_listed=BIGINT, log_counts=DOUBLE, score=DOUBLE, rare=ArrayType(BYTES))
 
 
@@ -43,7 +50,8 @@ class Training:
     """``symbols`` tokens get a symbol of their own, and the counts of ``listed`` ones travel with the tasks.
 
     ``rounds`` are the shares of the documents after which the copies are averaged. Early rounds are
-    short, since copies that start far from a good network drift apart and average badly.
+    short, since copies that start far from a good network drift apart and average badly. A round has one
+    copy for every ``tokens_per_copy``.
     """
 
     symbols: int = 4096
@@ -53,6 +61,7 @@ class Training:
     window: int = 16
     learning_rate: float = 0.02
     rounds: tuple[float, ...] = (0.04, 0.16, 0.44, 1.0)
+    tokens_per_copy: int = 1 << 21
     seed: int = 0
 
 
@@ -98,16 +107,18 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count and learn from all of ``docs``. Without any, every token is unseen."""
-    texts = docs.select(whole_text().alias("text"), hash_fraction("doc_id").alias("turn"))
+    texts = docs.select("doc_id", whole_text().alias("text"))
     per_task = texts.select("text").mapInArrow(_count_tokens, "token binary, bucket int, count long")
     counts = stored(per_task.groupBy("token", "bucket").agg(F.sum("count").alias("count")))
     sizes = counts.groupBy("bucket").agg(F.sum("count"), F.count("*")).collect()
     vocabulary, frequencies = _vocabulary(counts, sizes, training)
     network = SymbolNetwork.start(frequencies, training.classes, training.width, training.seed)
-    for first, last in zip((0.0, *training.rounds), training.rounds):
-        share = texts.where((F.col("turn") >= first) & (F.col("turn") < last)).select("text")
-        network = _train_round(share, vocabulary, network, training)
     total, distinct = (sum(row[column] for row in sizes) for column in (1, 2))
+    symbols = _symbols_by_round(texts, vocabulary, training)
+    for number, share in enumerate(np.diff([0.0, *training.rounds])):
+        copies = int(share * total) // training.tokens_per_copy + 1
+        due = symbols.where(F.col("round") == number)
+        network = _train_round(due, vocabulary.symbol_of.dtype, copies, network, training)
     return LanguageModel(counts.select("token", "count"), total, distinct, vocabulary, network)
 
 
@@ -121,7 +132,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, *carried: Column) ->
     in_task = text_function(lambda: score, _PARTIAL, _SCORED_AT_ONCE)(whole_text())
     own = docs.select(F.struct("doc_id", *carried).alias("own"), in_task.alias("partial"))
     scored = stored(own.select(F.monotonically_increasing_id().alias("row"), "own", "partial.*"))
-    rare = scored.select("row", F.explode("rare").alias("token")).join(model.counts, "token")
+    occurrences = scored.select("row", F.explode("rare").alias("token"))
+    rare = join_skewed(occurrences, model.counts, ["token"], "inner")
     found = rare.groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare")
     )
@@ -201,18 +213,33 @@ def _vocabulary(counts: DataFrame, sizes: list, training: Training) -> tuple[Voc
     return Vocabulary(listed, listed_counts, symbol_of, np.log10(mass)), mass[order]
 
 
+def _symbols_by_round(texts: DataFrame, vocabulary: Vocabulary, training: Training) -> DataFrame:
+    """The ``symbols`` of each text and its ``turn`` in training, stored by ``round``."""
+
+    def encode(batch: Ragged) -> dict:
+        return {"symbols": vocabulary.symbols(batch).as_binary()}
+
+    encoded = text_function(lambda: encode, schema_of(symbols=BYTES))(F.col("text"))["symbols"]
+    turn = hash_fraction("doc_id", "symbols").alias("turn")
+    dealt = texts.select("doc_id", encoded.alias("symbols")).select("symbols", turn)
+    earlier_rounds = sum(((F.col("turn") >= end).cast("int") for end in training.rounds), F.lit(0))
+    return stored(dealt.withColumn("round", earlier_rounds), "round")
+
+
 def _train_round(
-    texts: DataFrame, vocabulary: Vocabulary, network: SymbolNetwork, training: Training
+    documents: DataFrame, symbol_type: np.dtype, copies: int, network: SymbolNetwork, training: Training
 ) -> SymbolNetwork:
-    """Train a copy per task, and average the copies by their tokens, a block of parameters per task."""
-
-    def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, tokens = Trainer(network, training.window, training.learning_rate), 0
-        for batch in batches:
-            parts = [vocabulary.symbols(part) for part in text_batches(batch["text"])]
-            tokens += trainer.learn(Ragged.joined(parts))
+    """Train the copies, and average them by their tokens: in their task, then in two levels by block."""
+
+    def train_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, tokens = 0, 0
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, group in groupby(rows, itemgetter(0)):
+            trainer = Trainer(network, training.window, training.learning_rate)
+            sequences = (np.frombuffer(symbols, symbol_type) for _, symbols in group)
+            learned = sum(map(trainer.learn, _gathered(sequences, 2 * training.tokens_per_copy)))
+            values, tokens = values + trainer.network.flattened().astype(float) * learned, tokens + learned
         if tokens:
-            values = trainer.network.flattened().astype(np.float64) * tokens
             blocks = np.split(values, range(_BLOCK, len(values), _BLOCK))
             yield _blocks({number: (tokens, block) for number, block in enumerate(blocks)})
 
@@ -226,13 +253,32 @@ def _train_round(
             yield _blocks(sums)
 
     schema = "block long, tokens long, values binary"
-    copies = texts.mapInArrow(train_copy, schema)
-    sums = sorted(copies.repartition("block").mapInArrow(add_up, schema).collect())
+    tasks = max(min(copies, task_count(documents.sparkSession)), copies // _COPIES_PER_TASK)
+    grouped = documents.withColumn("copy", F.pmod(F.xxhash64("turn"), copies).cast("int"))
+    ordered = grouped.repartitionById(tasks, "copy").sortWithinPartitions("copy", "turn")
+    trained = ordered.select("copy", "symbols").mapInArrow(train_copies, schema)
+    lane = F.spark_partition_id() % (tasks // _TASKS_PER_SUM + 1)
+    by_lane = trained.withColumn("lane", lane).repartition("block", "lane").drop("lane")
+    by_block = by_lane.mapInArrow(add_up, schema).repartition("block")
+    sums = sorted(by_block.mapInArrow(add_up, schema).collect())
     if not sums:
         return network
     return network.with_values(np.concatenate([np.frombuffer(values) / tokens for _, tokens, values in sums]))
 
 
+def _gathered(sequences: Iterator[np.ndarray], limit: int) -> Iterator[Ragged]:
+    """The sequences in batches, each of which ends as soon as it holds ``limit`` symbols."""
+    held, size = [], 0
+    for sequence in sequences:
+        held.append(sequence)
+        size += len(sequence)
+        if size >= limit:
+            yield Ragged.of_lengths(np.concatenate(held), list(map(len, held)))
+            held, size = [], 0
+    if held:
+        yield Ragged.of_lengths(np.concatenate(held), list(map(len, held)))
+
+
 def _blocks(sums: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
     tokens, values = zip(*sums.values())
     return pa.record_batch({"block": list(sums), "tokens": tokens, "values": [x.tobytes() for x in values]})

@@ -13,10 +13,11 @@ from adloom.llm import language_id, language_model, next_symbol
 from adloom.llm.batches import Ragged
 from adloom.llm.next_symbol import SymbolNetwork
 from adloom.llm.recurrent import new_layer
-from tests.llm.made_up import DOCUMENTS, SYLLABLES, document, odd_rows, prose, words_of
+from tests.llm.made_up import DOCUMENTS, SYLLABLES, batch_of, document, odd_rows, prose, words_of
 from tests.support.compare import assert_same_rows, tuples
 
 LANGUAGES = sorted(SYLLABLES)
+TEXTS = "doc_id long, text string"
 SMALL = language_model.Training(symbols=60, listed=150, classes=8, rounds=(0.3, 1.0))
 
 
@@ -33,6 +34,10 @@ def network():
     return replace(untrained, parameters=[random.normal(0, 0.7, x.shape) for x in untrained.parameters])
 
 
+def tokens_of(text: str | None) -> list[str]:
+    return [*words_of(text, lower=True), "\n"]
+
+
 def sequences(*rows) -> Ragged:
     return Ragged.of_lengths(np.concatenate(rows), [len(row) for row in rows])
 
@@ -69,6 +74,102 @@ def test_gradients_of_the_language_labeller():
     assert_gradients(loss, labeller.parameters, labeller.gradients(windows, labels))
 
 
+def plain_states(layer, symbols) -> list[np.ndarray]:
+    """A gated recurrent layer as the textbook has it, one symbol at a time."""
+    inputs, weights = layer
+    states = [np.zeros(weights.shape[1])]
+    for symbol in symbols:
+        fed, recalled = inputs[:, symbol], states[-1] @ weights
+        reset, update = 1 / (1 + np.exp(-fed[:2] - recalled[:2]))
+        states.append(update * states[-1] + (1 - update) * np.tanh(fed[2] + reset * recalled[2]))
+    return states[1:]
+
+
+def plain_softmax(logits: np.ndarray) -> np.ndarray:
+    return np.exp(logits) / np.exp(logits).sum()
+
+
+def test_scores_equal_a_plain_forward_pass(spark, corpus):
+    model = language_model.train_language_model(corpus, SMALL)
+    counts = Counter(t.encode() for (text,) in tuples(corpus.select("text")) for t in tokens_of(text))
+    own = sorted(counts, key=lambda token: (-counts[token], token))[: SMALL.symbols]
+
+    def entry(token: bytes) -> int:
+        return own.index(token) if token in own else len(own) + (token[0] * 37 + token[:2][-1]) % 256
+
+    masses, bounds, parameters = Counter(), model.network.bounds, model.network.parameters
+    for token, count in counts.items():
+        masses[entry(token)] += count + 1
+
+    def plain_score(text: str | None) -> float:
+        tokens, score = [token.encode() for token in tokens_of(text)], 0.0
+        symbols = [int(model.vocabulary.symbol_of[entry(token)]) for token in tokens]
+        states = plain_states(parameters[:2], [bounds[-1], *symbols])
+        for token, symbol, state in zip(tokens, symbols, states):
+            group = np.searchsorted(bounds, symbol, "right") - 1
+            classes, members = (parameters[n] @ state + parameters[n + 1][:, 0] for n in (2, 4))
+            in_class = plain_softmax(members[bounds[group] : bounds[group + 1]])[symbol - bounds[group]]
+            in_bucket = 1 if token in own else (counts[token] + 1) / (masses[entry(token)] + 1)
+            score += math.log10(plain_softmax(classes)[group] * in_class * in_bucket)
+        return score
+
+    texts = [None, "Never SEEN é", prose(1000, 40, "de"), prose(1001, 20_000)]
+    scored = language_model.score_documents(spark.createDataFrame(enumerate(texts), TEXTS), model)
+    scores = [row.score for row in sorted(scored.collect())]
+    assert scores == pytest.approx(list(map(plain_score, texts)), 1e-5)
+
+
+def test_model_does_not_depend_on_the_partitions(corpus):
+    training = replace(SMALL, tokens_per_copy=15_000)
+    models = [language_model.train_language_model(corpus.repartition(n), training) for n in (1, 32)]
+    assert models[0].network.flattened() == pytest.approx(models[1].network.flattened(), abs=1e-4)
+
+
+def test_training_reads_the_texts_twice(spark, corpus):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    language_model.train_language_model(corpus.select("doc_id", "text").mapInArrow(count_rows, TEXTS), SMALL)
+    assert rows_read.value == 2 * 400
+
+
+def test_pooling_equals_a_plain_forward_pass_and_ties_go_to_the_first_name():
+    random = np.random.default_rng(0)
+    layers = [values * 5 for _ in range(2) for values in new_layer(257, 3, random)]
+    outputs = [random.normal(size=shape).astype(np.float32) for shape in ((2, 3, 3), (3, 1))]
+    labeller = language_id.LanguageNetwork(("a", "b", "c"), 8, [*layers, *outputs])
+
+    def plain_pooling(text: str) -> np.ndarray:
+        data, labelled = text.encode().lower(), []
+        for start in range(0, len(data), 8):
+            window = [*data[start : start + 8], *[256] * 8][:8]
+            sides = plain_states(layers[:2], window), plain_states(layers[2:], window[::-1])[::-1]
+            logits = [outputs[0][0] @ a + outputs[0][1] @ b + outputs[1][:, 0] for a, b in zip(*sides)]
+            labelled += map(plain_softmax, logits)
+        return np.mean(labelled[: len(data)], axis=0)
+
+    texts = ["a", "Eight by", "naïve 中文 across Windows", prose(0, 2000)]
+    predicted, pooled = labeller.predict(batch_of(texts)), np.array(list(map(plain_pooling, texts)))
+    assert list(predicted["lang_pred"]) == ["abc"[best] for best in pooled.argmax(axis=1)]
+    assert predicted["score"] == pytest.approx(pooled.max(axis=1), 1e-4)
+    undecided = replace(labeller, parameters=[*layers, *map(np.zeros_like, outputs)])
+    assert set(undecided.predict(batch_of(texts))["lang_pred"]) == {"a"}
+
+
+def test_languages_are_learned_from_letters_that_come_late(spark):
+    numbers = " ".join(map(str, range(1500)))
+    rows = [document(i, f"{numbers} {prose(i, 40, lang)}", lang) for i, lang in enumerate(["en", "fr"] * 10)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    learned = language_id.train_language_id(docs, language_id.Training(steps=80))
+    fresh = batch_of([prose(100, 40, "en"), prose(101, 40, "fr")])
+    assert list(learned.predict(fresh)["lang_pred"]) == ["en", "fr"]
+    assert language_id.keep_identified(docs, learned).count() == 20
+
+
 def test_probabilities_add_up_to_one(network):
     assert np.exp(network.log_likelihood(sequences(*product(range(6), repeat=3)))).sum() == pytest.approx(1)
 
@@ -82,7 +183,7 @@ def test_state_is_carried_across_windows(network, monkeypatch):
 
 def test_base_scores_of_odd_rows_equal_plain_counting(odd_docs):
     model = language_model.train_language_model(odd_docs.where(F.col("doc_id") != 102), SMALL)
-    tokens = [(row[0], [*words_of(row[1], lower=True), "\n"]) for row in odd_rows()]
+    tokens = [(row[0], tokens_of(row[1])) for row in odd_rows()]
     counts = Counter(token for doc_id, some in tokens if doc_id not in (None, 102) for token in some)
     total = counts.total()
     expected = [

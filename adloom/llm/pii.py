@@ -2,7 +2,8 @@
 
 Finders propose candidate spans. Regex, gazetteer and context labelers vote on each, or abstain.
 Spark counts the vote patterns of the whole corpus; from those counts expectation-maximisation
-estimates how reliable each labeler is, and its verdicts train the final span classifier.
+estimates how reliable each labeler is, and its verdicts train the final span classifier. Where all
+labelers abstain, that goes by the words and shapes which it has seen around the spans that they accept.
 
 Well-formed e-mail addresses, IPv4 addresses, card numbers and international phone numbers are *base*
 spans, which always stay. The classifier adds further spans of these kinds, national ids, credentials
@@ -12,28 +13,35 @@ that lies within another is left out. A null or empty text has no spans. Nothing
 
 import operator
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.llm.corpus import read_table, whole_text
+from adloom.llm.pii_cues import cue_weight, hashed_cues, learn_cues
 from adloom.llm.pii_labelers import BASE_KINDS, FINDERS, KINDS, RULES, SHAPES, Candidate, Finder, vote_table
 from adloom.llm.weak_labels import SpanModel, fit_span_model
 from adloom.schemas import BIGINT
+from adloom.storage.workspace import materialize
 
 _CONTEXT_CHARS = 40
 _PLACE = ("kind", "start", "end")
 
 
-def train_span_model(docs: DataFrame) -> SpanModel:
+def train_span_model(docs: DataFrame, max_cues: int = 4096) -> SpanModel:
     """Fit the labelers' reliabilities and the classifier to all candidates of ``docs``.
 
-    Only the counts of distinct evidence reach the driver. A kind has at most 2 ** (its rules and
-    the shapes) of them, whatever the size of the corpus.
+    Only the counts of distinct evidence reach the driver, and the ``max_cues`` best-attested cues. A kind
+    has at most 2 ** (its rules and the shapes) kinds of evidence, whatever the size of the corpus.
     """
     found = docs.select(F.explode(_candidates(whole_text())).alias("span"))
-    patterns = found.groupBy("span.kind", "span.evidence").count().collect()
-    return fit_span_model(sorted(map(tuple, patterns)), vote_table(), len(SHAPES), len(KINDS))
+    cues = hashed_cues(F.col("span")).alias("cues")
+    distinct = materialize(found.groupBy("span.kind", "span.evidence", cues).count())
+    patterns = distinct.groupBy("kind", "evidence").sum("count").collect()
+    model = fit_span_model(sorted(map(tuple, patterns)), vote_table(), len(SHAPES), len(KINDS))
+    accepted = _has_votes(F.col("evidence")) & (_margin(model, F.col("kind"), F.col("evidence")) > 0)
+    return replace(model, cues=learn_cues(distinct.withColumn("accepted", accepted), max_cues))
 
 
 def personal_spans(model: SpanModel, text: Column | str = "text", threshold: float = 0.5) -> Column:
@@ -108,16 +116,24 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, digest, listing(spans).alias("spans"))
 
 
+def _margin(model: SpanModel, kind: Column, evidence: Column) -> Column:
+    """A candidate's log-odds by its votes and shapes."""
+    weights = F.lit([float(weight) for weight in model.weights])
+    terms = F.transform(weights, lambda weight, bit: weight * F.getbit(evidence, bit))
+    bias = F.lit([float(bias) for bias in model.biases])[kind]
+    return F.aggregate(terms, bias, lambda total, term: total + term)
+
+
+def _has_votes(evidence: Column) -> Column:
+    return evidence.bitwiseAND((1 << len(RULES)) - 1) != 0
+
+
 def _accepted(model: SpanModel, text: Column, threshold: float) -> Column:
     """The base spans, and the candidates that the classifier accepts, ordered by start."""
-    weights = F.lit([float(weight) for weight in model.weights])
 
     def scored(span: Column) -> Column:
-        margin = F.aggregate(
-            F.transform(weights, lambda weight, bit: weight * F.getbit(span["evidence"], bit)),
-            F.lit([float(bias) for bias in model.biases])[span["kind"]],
-            lambda total, term: total + term,
-        )
+        by_cues = F.when(~_has_votes(span["evidence"]), cue_weight(model.cues, span))
+        margin = F.greatest(_margin(model, span["kind"], span["evidence"]), by_cues)
         order = {"start": span["start"], "longest": -span["end"], "added": ~span["base"]}
         fields = {name: span[name] for name in ("kind", "end", "base", "first_byte", "end_byte")}
         return _struct(**order, **fields, probability=1 / (1 + F.exp(-margin)))
@@ -167,6 +183,7 @@ def _located(text: Column, finder: Finder, matches: Column) -> Column:
                 end_byte=byte_ends[i],
                 base=finder.is_base(match) if finder.is_base else F.lit(False),
                 evidence=_evidence(finder.kind, seen),
+                **vars(seen),
             )
             return F.when(finder.is_plausible(match), described)
 

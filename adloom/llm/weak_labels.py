@@ -4,7 +4,7 @@ Both steps work on counts of distinct evidence, so their cost does not depend on
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -19,11 +19,15 @@ _MAX_STEPS = 200
 
 @dataclass(frozen=True)
 class SpanModel:
-    """A span's log-odds are the bias of its kind plus the weights of the set bits of its evidence."""
+    """A span's log-odds are the bias of its kind plus the weights of the set bits of its evidence.
+
+    Where no labeler votes, the weight of one of the hashed ``cues`` may raise them.
+    """
 
     reliabilities: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
+    cues: dict[int, float] = field(default_factory=dict)
 
 
 def fit_span_model(

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -22,13 +23,16 @@ from adloom.llm.segments import TOKEN_ID, ByteTokenizer
 from adloom.llm.skew import salted
 from adloom.schemas import BIGINT, BYTES, schema_of
 from adloom.sources.tables import local_rows
-from adloom.storage.workspace import materialize
+from adloom.storage.objects import Store
+from adloom.storage.workspace import Workspace, materialize
 
 CAPACITY = 2048
 SLOTS = schema_of(
     length=BIGINT, first_rank=BIGINT, first_sequence=BIGINT, first_offset=BIGINT, per_sequence=BIGINT
 )
 
+_PIECES_PER_FILE = 4096
+
 
 @dataclass(frozen=True)
 class _Run:
@@ -110,12 +114,43 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return placed.select("row.*", sequence.alias("sequence_id"), offset.alias("offset"))
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id``, the ``ids`` of its pieces in order, and the ``offsets`` at which they begin."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    grouped = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+def assemble_sequences(packed: DataFrame, *described: str) -> DataFrame:
+    """``sequence_id``, the ``ids`` of its pieces in order, and the ``offsets`` at which they begin.
+
+    The columns in ``described`` come along, as the fields of a list ``pieces`` in the same order.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids", *described)))
+    # A task holds hardly two pieces of one sequence, so collecting them before the shuffle would only sort.
+    grouped = packed.repartition("sequence_id").groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
-    return grouped.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
+    columns = ["sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets")]
+    if described:
+        columns.append(F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"))
+    return grouped.select(*columns)
+
+
+def packed_sequences(docs: DataFrame, tokenizer: ByteTokenizer, capacity: int = CAPACITY) -> DataFrame:
+    """The training sequences: ``sequence_id``, ``ids``, ``doc_ids``, and the manifest of their ``pieces``.
+
+    Texts are tokenized once, into files in the shared folder. The packing is planned without the ids, and
+    the slots are then brought to those files. So the ids are shuffled only once, into their sequences.
+    """
+    spark, folder = docs.sparkSession, Workspace(docs.sparkSession).path("pieces")
+    pieces = cut_into_pieces(docs, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    pieces.write.options(maxRecordsPerFile=_PIECES_PER_FILE, compression="zstd").parquet(folder)
+    described = [name for name in pieces.columns if name != "ids"]
+    located = spark.read.parquet(folder).select(*described, "_metadata.file_name", "_metadata.row_index")
+    slots, store = pack(located, capacity), Store.at(spark, folder)
+
+    def with_ids(own: pa.Table) -> pa.Table:
+        with store.open(own["file_name"][0].as_py()) as file:
+            ids = pq.ParquetFile(file).read(["ids"], use_threads=False)["ids"]
+        return own.append_column("ids", ids.take(own["row_index"]))
+
+    by_file = slots.repartition(located.count() // _PIECES_PER_FILE + 1, "file_name").groupBy("file_name")
+    filled = by_file.applyInArrow(with_ids, schema_of(slots.schema, ids=BYTES))
+    sequences = assemble_sequences(filled, *described)
+    return sequences.select("sequence_id", "ids", F.col("pieces.doc_id").alias("doc_ids"), "pieces")
 
 
 def packing_manifest(docs: DataFrame, tokenizer: ByteTokenizer, capacity: int = CAPACITY) -> DataFrame:

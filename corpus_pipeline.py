@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.llm.corpus import read_table, tokenizer_path
 from adloom.llm.language_id import keep_identified, train_language_id
-from adloom.llm.packing import packing_manifest
+from adloom.llm.packing import packed_sequences
 from adloom.llm.pii import redact_documents, train_span_model
 from adloom.llm.quality import keep_good_documents, train_quality_rules
 from adloom.llm.segments import ByteTokenizer
@@ -37,8 +37,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Say where each piece of each document goes. A null text is a piece of one separator."""
-    return packing_manifest(docs, ByteTokenizer.from_file(tokenizer_path("byte_bpe_50k.json")))
+    """Fill sequences with the documents' token ids. A null text is a piece of one separator."""
+    return packed_sequences(docs, ByteTokenizer.from_file(tokenizer_path("byte_bpe_50k.json")))
 
 
 STAGES = [
@@ -50,11 +50,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all stages on ``documents``. Each is stored in the shared folder and read back from there."""
-    workspace, docs = Workspace(spark), read_table(spark, data_dir, "documents")
+def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run all stages on ``documents``, and return the sequences, each with the manifest of its pieces.
+
+    Every stage is stored under its name below ``output``, by default a new folder in the shared one, and
+    read back from there. So the sequences lie in 'packing'. Folders that exist already are refused.
+    """
+    output, docs = output or Workspace(spark).root, read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, data_dir)
-        result.write.parquet(workspace.path(name))
-        docs = spark.read.schema(result.schema).parquet(workspace.path(name))
+        result.write.parquet(f"{output}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs

@@ -4,7 +4,6 @@ import hashlib
 import re
 import zlib
 
-import pytest
 from pyspark.sql import functions as F
 
 from adloom.llm import merkle

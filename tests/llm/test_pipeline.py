@@ -1,10 +1,16 @@
 """The five stages, on documents with planted faults. The personal data is made up for the test."""
 
+import zlib
+from itertools import pairwise
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from adloom.llm.corpus import tokenizer_path
 from tests.llm.made_up import DOCUMENTS, document, odd_rows, prose
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, tuples
 
 CLEAN = [document(1000 + i, prose(50 + i, 300, lang), lang) for i, lang in enumerate(["en", "de"] * 40)]
 JUNK = [document(2000 + i, prose(200 + i).replace(" ", "### ")) for i in range(20)]
@@ -30,7 +36,34 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, data_dir):
     assert not {row[0] for row in JUNK} & set(ids["quality_rules"]) and 3001 in ids["quality_rules"]
     assert not {3000, 3001} & set(ids["near_dedup"]) and ids["near_dedup"].count(102) == 2
     assert {*CLEAN, document(4000, PRIVATE[1].replace("jo@example.org", "[EMAIL]"))} <= set(kept["pii"])
-    assert set(ids["packing"]) == set(ids["pii"])
+    assert {doc_id for row in kept["packing"] for doc_id in row[2]} == set(ids["pii"])
+
+
+def test_stored_sequences_hold_the_redacted_texts(spark, sample_dir, root):
+    sequences = tuples(corpus_pipeline.run(spark, sample_dir, root))
+    texts = tuples(spark.read.parquet(f"{root}/pii").select("doc_id", "text"))
+    assert spark.read.parquet(f"{root}/packing").count() == len(sequences) and len(texts) > 600
+    assert_sequences_hold(sequences, texts)
+
+
+def test_packing_stage_takes_odd_rows(spark, data_dir, odd_docs):
+    sequences = tuples(corpus_pipeline.pack_sequences(spark, odd_docs, data_dir))
+    assert_sequences_hold(sequences, [row[:2] for row in odd_rows()])
+
+
+def assert_sequences_hold(sequences: list[tuple], texts: list[tuple]) -> None:
+    found, expected = [], []
+    for _, ids, doc_ids, pieces in sequences:
+        parts = [ids[4 * piece["offset"] :][: 4 * piece["length"]] for piece in pieces]
+        assert b"".join(parts) == ids and len(ids) <= 4 * 2048
+        assert [piece["ids_crc32"] for piece in pieces] == list(map(zlib.crc32, parts))
+        found += zip(doc_ids, [piece["start"] for piece in pieces], parts)
+    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    for doc_id, text in texts:
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        cuts = [0, *reversed(range(len(ids), 0, -2048))]
+        expected += [(doc_id, start, ids[start:end].tobytes()) for start, end in pairwise(cuts)]
+    assert_same_rows(found, expected)
 
 
 def test_empty_corpus(spark, data_dir, no_docs):

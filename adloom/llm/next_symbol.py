@@ -62,9 +62,8 @@ class SymbolNetwork:
                 places = sequences.offsets[lanes] + steps
                 before = np.where(steps > 0, sequences.values.take(places - 1, mode="clip"), self.bounds[-1])
                 states = advance(self.parameters[:2], before, state[: len(lanes)])
-                real, logs = steps < lengths[lanes], np.zeros(places.shape)
-                logs[real] = self._log_probabilities(states[real], sequences.values[places[real]])
-                totals[lanes] += logs.sum(axis=0)
+                targets = sequences.values.take(places, mode="clip")
+                totals[lanes] += self._log_probabilities(states, targets, steps < lengths[lanes]).sum(axis=0)
                 state, done = states[-1], done + window
         return totals
 
@@ -74,25 +73,29 @@ class SymbolNetwork:
         """The gradient of the mean loss over one window, and the state in which the window ends."""
         tape, order = [], np.argsort(targets, axis=None, kind="stable")
         states = advance(self.parameters[:2], before, state, before == self.bounds[-1], tape)
-        ordered = states.reshape(targets.size, -1)[order]
+        ordered = states.reshape(targets.size, -1).take(order, axis=0)
         by_ordered, by_outputs = np.zeros_like(ordered), [np.zeros_like(x) for x in self.parameters[2:]]
         for level, rows, positions, chosen, errors in self._choices(ordered, targets.ravel()[order]):
             errors[chosen, np.arange(len(chosen))] -= 1
             by_outputs[level][rows] = errors @ ordered[positions]
-            by_outputs[level + 1][rows] = errors.sum(axis=1, keepdims=True)
+            by_outputs[level + 1][rows] = errors @ np.ones((len(chosen), 1), errors.dtype)
             by_ordered[positions] += errors.T @ self.parameters[2 + level][rows]
-        by_states = np.empty_like(ordered)
-        by_states[order] = by_ordered
-        by_layer = backpropagate(self.parameters[:2], before, tape, by_states.reshape(states.shape))
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        by_states = by_ordered.take(back, axis=0).reshape(states.shape)
+        by_layer = backpropagate(self.parameters[:2], before, tape, by_states)
         return [gradient / targets.size for gradient in (*by_layer, *by_outputs)], states[-1]
 
-    def _log_probabilities(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        order = np.argsort(targets, kind="stable")
-        logs, result = np.zeros(len(order)), np.empty(len(order))
-        for _, _, positions, chosen, probabilities in self._choices(states[order], targets[order]):
+    def _log_probabilities(self, states: np.ndarray, targets: np.ndarray, real: np.ndarray) -> np.ndarray:
+        """The log of the probability of each target that is ``real``, and 0 for the others."""
+        places = np.flatnonzero(real)
+        order = places[np.argsort(targets.take(places), kind="stable")]
+        ordered = states.reshape(targets.size, -1).take(order, axis=0)
+        logs, result = np.zeros(len(order)), np.zeros(targets.size)
+        for _, _, positions, chosen, probabilities in self._choices(ordered, targets.take(order)):
             logs[positions] += np.log(np.maximum(probabilities[chosen, np.arange(len(chosen))], 1e-37))
         result[order] = logs
-        return result
+        return result.reshape(targets.shape)
 
     def _choices(self, states: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
         """The softmaxes that sorted ``targets`` pass: that of the classes, then one for each class.

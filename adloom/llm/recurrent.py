@@ -89,12 +89,16 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     """Turn the columns of ``logits`` into probabilities, in place."""
     logits -= logits.max(axis=0)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=0)
+    logits *= 1 / (np.ones(len(logits), logits.dtype) @ logits)
     return logits
 
 
 class Adam:
-    """Updates ``parameters`` in place, by the method of Kingma and Ba (2015)."""
+    """Updates ``parameters`` in place, by the method of Kingma and Ba (2015).
+
+    It keeps decaying sums instead of means. That makes the mean and the root of the square ten times as
+    large, which cancels out, and saves passes over the parameters.
+    """
 
     def __init__(self, parameters: Sequence[np.ndarray], epsilon: float = 1e-6):
         self._slots = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
@@ -105,6 +109,15 @@ class Adam:
         scale = rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for (values, mean, square), gradient in zip(self._slots, gradients):
             # The tiny terms keep idle entries from decaying into denormal numbers, which are very slow.
-            mean += 0.1 * (gradient - mean) + 1e-20
-            square += 0.01 * (gradient * gradient - square) + 1e-20
-            values -= scale * mean / (np.sqrt(square) + self._epsilon)
+            work = np.square(gradient)
+            work += 1e-18
+            square *= 0.99
+            square += work
+            mean *= 0.9
+            mean += gradient
+            mean += 1e-19
+            np.sqrt(square, out=work)
+            work += 10 * self._epsilon
+            np.divide(mean, work, out=work)
+            work *= scale
+            values -= work

@@ -1,7 +1,8 @@
 """Summaries that tell which days of a table can hold a key, without opening any of them.
 
-A single range per day would be useless as soon as one old id is restated into it. So an integer key has a
-range in each block of ids that the day touches. Other keys have one range per day.
+Ids are cut into blocks, and a day has a range in each block that it touches. Where ids follow time, these
+ranges are full and say nearly all. Where they do not, every day's range spans the block, so a range that
+is less than half full lists its members too, at twelve bits each. Keys that are no integer are hashed.
 """
 
 from collections.abc import Sequence
@@ -13,20 +14,29 @@ from pyspark.sql.types import IntegralType
 
 from adloom.functions.predicates import all_present
 
+_BLOCK_BITS = 12
+
+
+def key_ranges(rows: DataFrame, keys: Sequence[str], day_column: str) -> DataFrame:
+    """Per day and ``block``: the ``low`` and ``high`` place of a key, and if need be all ``members``."""
+    low, high = F.array_min("members"), F.array_max("members")
+    listed = F.when(2 * F.size("members") <= high - low, F.col("members")).alias("members")
+    blocks = _blocks(rows, keys, day_column)
+    return blocks.select(day_column, "block", low.alias("low"), high.alias("high"), listed)
 
-def key_ranges(rows: DataFrame, keys: Sequence[str], block_bits: int, *groups: str) -> DataFrame:
-    """The ``low`` and ``high`` key in each group and ``block``. Ids in one differ in ``block_bits`` bits."""
-    key, block = F.struct(*keys), F.lit(0).cast("long")
-    if len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType):
-        key = F.col(keys[0]).cast("long")
-        block = F.shiftright(key, block_bits)
-    grouped = rows.where(all_present(*keys)).groupBy(*groups, block.alias("block"))
-    return grouped.agg(F.min(key).alias("low"), F.max(key).alias("high"))
 
+def candidate_days(ranges: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> list[date | None]:
+    """The days whose ``key_ranges`` admit a key of ``wanted``, which must have the table's types."""
+    asked = _blocks(wanted, keys).toDF("asked_block", "asked")
+    in_range = F.exists("asked", lambda place: place.between(F.col("low"), F.col("high")))
+    admits = F.coalesce(F.arrays_overlap("members", "asked"), in_range)
+    met = ranges.join(asked, (F.col("block") == F.col("asked_block")) & admits, "left_semi")
+    return [day for (day,) in met.select(ranges.columns[0]).distinct().collect()]
 
-def overlapping_days(summary: DataFrame, wanted: DataFrame, day_column: str) -> list[date | None]:
-    """The days of ``summary`` that have a range which overlaps one of the ``wanted`` ranges."""
-    asked = wanted.toDF("wanted_block", "wanted_low", "wanted_high")
-    overlap = (F.col("low") <= F.col("wanted_high")) & (F.col("wanted_low") <= F.col("high"))
-    met = summary.join(asked, (F.col("block") == F.col("wanted_block")) & overlap, "left_semi")
-    return [day for (day,) in met.select(day_column).distinct().collect()]
+
+def _blocks(rows: DataFrame, keys: Sequence[str], *groups: str) -> DataFrame:
+    is_id = len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType)
+    number = F.col(keys[0]).cast("long") if is_id else F.xxhash64(*keys)
+    block, place = F.shiftright(number, _BLOCK_BITS), F.pmod(number, 1 << _BLOCK_BITS).cast("short")
+    grouped = rows.where(all_present(*keys)).groupBy(*groups, block.alias("block"))
+    return grouped.agg(F.collect_set(place).alias("members"))

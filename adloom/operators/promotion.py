@@ -59,7 +59,8 @@ def _upsert_days(staging: DataFrame, main: DailyTable, keys: Sequence[str]) -> N
     if main.generation(staging.sparkSession):
         days = _changed_days(main.rows_that_may_match(staging, keys), staging, keys, main.day_column)
         touched = touched.where(allow_list(F.col(main.day_column), days))
-    main.replace_days(upsert(touched, staging, keys), days, keys)
+    main.replace_days(upsert(touched, staging, keys), days)
+    main.record_keys(staging, keys)
 
 
 def upsert_lake(staging: DataFrame, root: str, keys: Sequence[str], day_column: str) -> list[date | None]:

@@ -2,8 +2,7 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import count
 from urllib.parse import unquote
@@ -13,15 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.functions.predicates import allow_list
-from adloom.operators.key_ranges import key_ranges, overlapping_days
+from adloom.operators.key_ranges import candidate_days, key_ranges
 from adloom.schemas import conform
 from adloom.sinks.datasets import NULL_PARTITION, partition_folder, write_partitions, write_snapshot
 from adloom.sinks.tables import MANIFESTS, Table, describe_table
-from adloom.sources.tables import ensure_database, no_rows, scan_table
+from adloom.sources.tables import ensure_database, scan_table
 from adloom.storage.folders import Folders
 
+# Key ranges are only added to, so after this many upserts they are made anew, without the stale ones.
+_UPSERTS_PER_SUMMARY = 64
+
 
-@dataclass(frozen=True)
 class DailyTable(Table):
     """A ``Table`` whose last column is a date, and in which every day has generations of its own.
 
@@ -30,15 +31,12 @@ class DailyTable(Table):
     catalog's partitions are pointed there. A failed run leaves every day as it was; a stop after the
     commit is made up for by the next ``read``.
 
-    An upsert leaves the ``key_ranges`` of every day behind, by which the next one finds its days. Raise
-    ``key_block_bits`` if ids lie far apart, so that a block still holds many.
+    An upsert leaves the ``key_ranges`` of every day behind, by which the next one finds its days.
 
     Until its first change it is the plain table of the same name and root. That one's catalog entry
     then stays behind as '<name>_unpartitioned'.
     """
 
-    key_block_bits: int = 10
-
     @property
     def day_column(self) -> str:
         return self.schema.names[-1]
@@ -57,13 +55,8 @@ class DailyTable(Table):
     def replace(self, rows: DataFrame, generation: int | None = None, stored_at: str | None = None) -> None:
         self.replace_days(rows, None)
 
-    def replace_days(
-        self, rows: DataFrame, days: Collection[date | None] | None, keys: Sequence[str] = ()
-    ) -> None:
-        """Replace the given days, or else all, by ``rows``. The files of other days stay as they are.
-
-        With ``keys``, their ranges are brought up to date afterwards.
-        """
+    def replace_days(self, rows: DataFrame, days: Iterable[date | None] | None) -> None:
+        """Replace the given days, or else all, by ``rows``. The files of other days stay as they are."""
         spark = rows.sparkSession
         current = self.generation(spark)
         if days is not None and not current:
@@ -76,19 +69,38 @@ class DailyTable(Table):
         manifest = {day: slot for day, slot in kept.items() if day not in replaced} | written
         Folders(spark).write_note(f"{self.root}/{MANIFESTS}/{current + 1}.json", json.dumps(manifest))
         self._point_catalog(spark, current + 1)
-        if keys:
-            self._store_ranges(spark, current + 1, keys, days if written.keys() <= replaced else None)
 
     def rows_that_may_match(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The whole days that can hold a key of ``wanted``. All can, until their ranges are stored."""
         spark = wanted.sparkSession
-        rows, ranges = self.read(spark), self._stored_ranges(spark, self.generation(spark), keys)
-        if ranges is None:
+        rows = self.read(spark)
+        if not Folders(spark).exists(self._ranges_marker(self.generation(spark), keys)):
             return rows
-        asked = key_ranges(conform(wanted, rows.select(*keys).schema), keys, self.key_block_bits)
-        days = overlapping_days(ranges, asked, self.day_column)
+        ranges = spark.read.schema(key_ranges(rows, keys, self.day_column).schema).parquet(self._ranges)
+        days = candidate_days(ranges, conform(wanted, rows.select(*keys).schema), keys)
         return rows.where(allow_list(F.col(self.day_column), days))
 
+    def record_keys(self, added: DataFrame, keys: Sequence[str]) -> None:
+        """Extend the key ranges by the rows that the latest change has ``added``.
+
+        If they did not cover the generation before it, they are made anew from the whole table.
+        """
+        spark, folders = added.sparkSession, Folders(added.sparkSession)
+        generation = self.generation(spark)
+        if generation % _UPSERTS_PER_SUMMARY and folders.exists(self._ranges_marker(generation - 1, keys)):
+            ranges = key_ranges(conform(added, self.schema), keys, self.day_column)
+            ranges.write.mode("append").parquet(self._ranges)
+        else:
+            write_snapshot(key_ranges(spark.table(self.name), keys, self.day_column), self._ranges)
+        folders.touch(self._ranges_marker(generation, keys))
+
+    @property
+    def _ranges(self) -> str:
+        return f"{self.root}/_keys/ranges"
+
+    def _ranges_marker(self, generation: int, keys: Sequence[str]) -> str:
+        return f"{self._ranges}/_COVERS-{generation}-{','.join(keys)}"
+
     def _write_days(self, rows: DataFrame, current: int) -> dict[str, str]:
         """Write each day over its first idle slot, and return the slots of the days that have rows."""
         in_use = defaultdict(set)
@@ -104,30 +116,6 @@ class DailyTable(Table):
         write_partitions(observed, f"{self.root}/_days", ["slot", self.day_column])
         return {day: f"slot={idle.get(day, 0)}" for day in seen.get["days"]}
 
-    def _ranges_marker(self, generation: int, keys: Sequence[str]) -> tuple[str, str]:
-        """The folder of a generation's ranges, and the marker that says what they describe."""
-        folder = f"{self.root}/_key_ranges/{generation % 2}"
-        return folder, f"{folder}/_OF-{generation}-{self.key_block_bits}-{','.join(keys)}"
-
-    def _stored_ranges(self, spark: SparkSession, generation: int, keys: Sequence[str]) -> DataFrame | None:
-        folder, marker = self._ranges_marker(generation, keys)
-        if not Folders(spark).exists(marker):
-            return None
-        schema = key_ranges(no_rows(spark, self.schema), keys, self.key_block_bits, self.day_column).schema
-        return spark.read.schema(schema).parquet(folder)
-
-    def _store_ranges(
-        self, spark: SparkSession, generation: int, keys: Sequence[str], changed: Collection | None
-    ) -> None:
-        """Read the keys of the ``changed`` days, and carry the other days' ranges over if they are known."""
-        known = None if changed is None else self._stored_ranges(spark, generation - 1, keys)
-        is_read = F.lit(True) if known is None else allow_list(F.col(self.day_column), changed)
-        ranges = key_ranges(spark.table(self.name).where(is_read), keys, self.key_block_bits, self.day_column)
-        folder, marker = self._ranges_marker(generation, keys)
-        ranges = ranges if known is None else ranges.union(known.where(~is_read)).hint("rebalance")
-        write_snapshot(ranges, folder)
-        Folders(spark).touch(marker)
-
     def _folder(self, slot: str) -> str:
         return f"{self.root}/_days/{slot}"
 

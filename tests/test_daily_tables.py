@@ -54,9 +54,16 @@ def test_ranges_follow_a_row_to_its_new_day_without_swallowing_the_ids_between(s
         assert {day for *_, day in tuples(found)} == {row(0, day)[2] for day in days}
 
 
+def test_days_are_found_even_where_ids_say_nothing_of_them(spark, table):
+    promote(frame(spark, [row(n, n % 10) for n in range(10_000)]), table, "upsert", ["id"])
+    wanted = frame(spark, [row(n, 20) for n in (*range(3, 20_000, 10), 9_998)])
+    days = table.rows_that_may_match(wanted, ["id"]).select("day").distinct()
+    assert_same_rows(days, [row(0, day)[2:] for day in (3, 8)])
+
+
 def test_ranges_that_are_missing_or_stale_are_not_trusted(spark, table):
     promote(frame(spark, [row(1, 0)]), table, "upsert", ["id"])
-    with stopping(Folders, "touch", "_key_ranges"):
+    with stopping(Folders, "touch", "_COVERS-"):
         promote(frame(spark, [row(9000, 1)]), table, "upsert", ["id"])
     table.replace_days(frame(spark, [row(70_000, 2)]), [row(0, 2)[2]])
     promote(frame(spark, [row(9000, 3)]), table, "upsert", ["id"])

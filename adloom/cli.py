@@ -102,7 +102,8 @@ def run_publish(spark: SparkSession, options: Options) -> None:
 def run_erasure(spark: SparkSession, options: Options) -> None:
     """Erase users from folders and tables of actions, and from the earlier copies that these keep."""
     tables = {name: DailyTable(name, root, ACTION_TABLE) for name, root in options.table}
-    days = erase_users(_read(spark, options.users), {folder: folder for folder in options.folder} | tables)
+    stores = {folder: folder for folder in options.folder} | tables
+    days = erase_users(_read(spark, options.users), stores, options.copies)
     for store, erased in days.groupBy("store").sum("erased_rows").orderBy("store").collect():
         print(f"{store}: erased {erased} rows")
 
@@ -275,6 +276,7 @@ def build_parser() -> argparse.ArgumentParser:
     erasure.add_argument("--users", **_SOURCE, help="has the column user_id")
     erasure.add_argument("--folder", action="append", default=[], help="a lake or a flat copy; repeatable")
     erasure.add_argument("--table", action="append", default=[], nargs=2, metavar=("TABLE", "ROOT"))
+    erasure.add_argument("--copies", nargs="+", default=[], metavar="FOLDER", help="erased, but not counted")
 
     load = command("load-files", run_file_load)
     load.add_argument("--lake", **_FOLDER, help="holds 'actions', 'quarantine' and the record of files")

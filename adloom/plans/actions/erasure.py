@@ -1,6 +1,6 @@
 """Erasing the users who asked for it from the stores of actions, and accounting for the rows removed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,14 @@ from adloom.storage.workspace import materialize
 Stores = Mapping[str, Table | str]
 
 
-def erase_users(requests: DataFrame, stores: Stores) -> DataFrame:
+def erase_users(requests: DataFrame, stores: Stores, copies: Sequence[str] = ()) -> DataFrame:
     """Remove every row whose ``user_id`` occurs in ``requests``, and return each store's days afterwards.
 
     A store has a name, and is a table or a Parquet folder, flat or by ``action_date``. The earlier copies
-    that it keeps are erased as well. Each day that it held before gets ``erased_rows``, and the
-    ``row_count``, ``users`` and ``revenue_cents`` that remain. After a stop, a rerun finishes the
-    erasure and counts what it removes itself. No other job may write to the stores meanwhile.
+    that it keeps are erased as well, and so are all Parquet files below the folders in ``copies``, which
+    are not accounted for. Each day that a store held before gets ``erased_rows``, and the ``row_count``,
+    ``users`` and ``revenue_cents`` that remain. After a stop, a rerun finishes the erasure and counts what
+    it removes itself. No other job may write to the stores meanwhile.
     """
     if not stores:
         raise ValueError("name at least one store to erase from")
@@ -32,8 +33,9 @@ def erase_users(requests: DataFrame, stores: Stores) -> DataFrame:
     for table in tables:
         if not f"{table_location(spark, table.name)}/".startswith(f"{Folders(spark).qualify(table.root)}/"):
             raise ValueError(f"{table.name} lies outside {table.root}; replace it once to move it")
+    roots = [store.root if isinstance(store, Table) else store for store in stores.values()]
     try:
-        erase_keys(requests, "user_id", [getattr(store, "root", store) for store in stores.values()])
+        erase_keys(requests, "user_id", [*roots, *copies])
     finally:
         for table in tables:
             spark.catalog.refreshTable(table.name)

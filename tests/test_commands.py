@@ -182,9 +182,11 @@ def test_transfer_publish_and_erase(spark, awkward_dir, workspace, root, capsys)
     assert_same_rows(spark.table(tables["main"]), tuples(actions))
 
     users = input_path(awkward_dir, "action_main")
-    run("erase-users", "--table", tables["main"], f"{root}/main", users=users, folder=f"{root}/copy/flat")
+    folders = {"folder": f"{root}/copy/flat", "copies": f"{root}/warehouse"}
+    run("erase-users", "--table", tables["main"], f"{root}/main", users=users, **folders)
     anonymous = tuples(actions.where("user_id IS NULL"))
-    assert_same_rows(spark.table(tables["main"]), anonymous)
+    for table in tables.values():
+        assert_same_rows(scan_table(spark, table), anonymous)
     erased = f"erased {actions.count() - len(anonymous)} rows"
     said = ["Verified 2 files.", f"{root}/copy/flat: {erased}", f"{tables['main']}: {erased}"]
     assert capsys.readouterr().out.splitlines() == said

@@ -7,6 +7,7 @@ from datetime import date
 from itertools import count
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -114,7 +115,13 @@ class DailyTable(Table):
             slot = F.when(folder.isin([day for day in idle if idle[day] == number]), number).otherwise(slot)
         observed = rows.withColumn("slot", slot).observe(seen, F.collect_set(folder).alias("days"))
         write_partitions(observed, f"{self.root}/_days", ["slot", self.day_column])
-        return {day: f"slot={idle.get(day, 0)}" for day in seen.get["days"]}
+        try:
+            return {day: f"slot={idle.get(day, 0)}" for day in seen.get["days"]}
+        except Py4JJavaError:
+            # Spark drops an observation together with a stage that turns out to have no rows.
+            if rows.isEmpty():
+                return {}
+            raise
 
     def _folder(self, slot: str) -> str:
         return f"{self.root}/_days/{slot}"

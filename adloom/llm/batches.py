@@ -1,5 +1,8 @@
 """Batches of texts as flat arrays, and the bridge that hands them to NumPy inside tasks."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -123,7 +126,7 @@ def text_function(
     """
     fields = list(to_arrow_schema(schema))
 
-    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         handle = start_task()
         for array in arrays:
             for texts in text_batches(array, limit):
@@ -131,5 +134,17 @@ def text_function(
                 columns = [pa.array(found[field.name]).cast(field.type) for field in fields]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
 
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from results(arrays)
+        _release_memory()
+
     # The mark keeps the optimizer from calling the function again for a filter on its result.
     return F.arrow_udf(run, schema).asNondeterministic()
+
+
+def _release_memory() -> None:
+    """Spark keeps a worker for later tasks, and each of its allocators would keep the most it ever held."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -31,7 +31,9 @@ SLOTS = schema_of(
     length=BIGINT, first_rank=BIGINT, first_sequence=BIGINT, first_offset=BIGINT, per_sequence=BIGINT
 )
 
-_PIECES_PER_FILE = 4096
+# A call holds the ids of one file, so that bounds its memory.
+_PIECES_PER_FILE = 1024
+_PIECES_PER_TASK = 4 * _PIECES_PER_FILE
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,7 @@ def packed_sequences(docs: DataFrame, tokenizer: ByteTokenizer, capacity: int =
             ids = pq.ParquetFile(file).read(["ids"], use_threads=False)["ids"]
         return own.append_column("ids", ids.take(own["row_index"]))
 
-    by_file = slots.repartition(located.count() // _PIECES_PER_FILE + 1, "file_name").groupBy("file_name")
+    by_file = slots.repartition(located.count() // _PIECES_PER_TASK + 1, "file_name").groupBy("file_name")
     filled = by_file.applyInArrow(with_ids, schema_of(slots.schema, ids=BYTES))
     sequences = assemble_sequences(filled, *described)
     return sequences.select("sequence_id", "ids", F.col("pieces.doc_id").alias("doc_ids"), "pieces")

@@ -44,6 +44,7 @@ Options = argparse.Namespace
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _SOURCE = {"required": True, "metavar": "SOURCE"}
 _TABLE = {"required": True, "metavar": "TABLE"}
+_KEEP_EQUAL = {"action": "store_true", "help": "write only the files of which there is no equal copy yet"}
 _FOLDER = {"required": True, "metavar": "FOLDER"}
 
 
@@ -85,7 +86,7 @@ def run_ingest(spark: SparkSession, options: Options) -> None:
 
 def run_transfer(spark: SparkSession, options: Options) -> None:
     """Clear a folder, copy all files with a prefix to it, and prove each copy equal to its original."""
-    receipts = transfer_files(spark, options.source, options.prefix, options.destination)
+    receipts = transfer_files(spark, options.source, options.prefix, options.destination, options.keep_equal)
     if options.receipts:
         write_snapshot(receipts, options.receipts)
     print(f"Verified {receipts.count()} files.")
@@ -95,7 +96,7 @@ def run_publish(spark: SparkSession, options: Options) -> None:
     """Replace the main table of actions by a Parquet export, whole or not at all."""
     main_table = Table(options.main, f"{options.root}/main", ACTION_TABLE)
     warehouse = Warehouse(f"{options.root}/warehouse", options.staging, main_table)
-    if not publish_export(spark, options.export, warehouse):
+    if not publish_export(spark, options.export, warehouse, keep_equal=options.keep_equal):
         print("The export has no rows.")
 
 
@@ -265,12 +266,14 @@ def build_parser() -> argparse.ArgumentParser:
     transfer.add_argument("--prefix", default="", help="how the paths below the source start")
     transfer.add_argument("--destination", **_FOLDER, help="its old files go to '_retired' beside it")
     transfer.add_argument("--receipts", metavar="FOLDER", help="is replaced by each file's size and digests")
+    transfer.add_argument("--keep-equal", **_KEEP_EQUAL)
 
     publish = command("publish-export", run_publish)
     publish.add_argument("--export", **_FOLDER, help="holds Parquet files, flat or partitioned")
     publish.add_argument("--root", **_FOLDER, help="as for ingest-actions")
     publish.add_argument("--staging", **_TABLE)
     publish.add_argument("--main", **_TABLE)
+    publish.add_argument("--keep-equal", **_KEEP_EQUAL)
 
     erasure = command("erase-users", run_erasure)
     erasure.add_argument("--users", **_SOURCE, help="has the column user_id")

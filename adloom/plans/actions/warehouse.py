@@ -55,7 +55,11 @@ def as_stored(history: DataFrame) -> DataFrame:
 
 
 def publish_export(
-    spark: SparkSession, export: str, warehouse: Warehouse, allow_empty: bool = False
+    spark: SparkSession,
+    export: str,
+    warehouse: Warehouse,
+    allow_empty: bool = False,
+    keep_equal: bool = False,
 ) -> bool:
     """Replace transfer folder, staging and main in turn by an export. Returns whether it did.
 
@@ -63,11 +67,13 @@ def publish_export(
     published whole or not at all: unless staging holds as many rows as their footers count, and all
     columns of main, ``StagingRefused`` is raised. An empty export is more likely a fault than a fact, so
     by default it publishes nothing. The last step is a marker 'published/<time>/_SUCCESS'.
+
+    With ``keep_equal``, the files that the last publish has transferred and that are unchanged stay in place.
     """
     any_file = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
     if not allow_empty and any_file.schema(warehouse.main.schema).parquet(export).isEmpty():
         return False
-    mirrored = mirror_dataset(spark, export, warehouse.transfer)
+    mirrored = mirror_dataset(spark, export, warehouse.transfer, keep_equal)
     staging = warehouse.stage(_transferred_rows(spark, mirrored, warehouse))
     if (staged := staging.count()) != mirrored.rows:
         raise StagingRefused(f"staging holds {staged} rows, but the export's files hold {mirrored.rows}")

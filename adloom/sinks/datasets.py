@@ -148,12 +148,13 @@ class Mirrored(NamedTuple):
     damaged_file: str | None
 
 
-def mirror_dataset(spark: SparkSession, source: str, target: str) -> Mirrored:
+def mirror_dataset(spark: SparkSession, source: str, target: str, keep_equal: bool = False) -> Mirrored:
     """Clear ``target`` and give it a verified copy of a Parquet folder, across stores if need be.
 
-    Executors copy the bytes of all files, whatever their names and depth, so no row is decoded.
+    Executors copy the bytes of all files, whatever their names and depth, so no row is decoded. With
+    ``keep_equal`` they write only those that ``target`` does not hold already.
     """
-    receipts, is_data = transfer_files(spark, source, "", target), F.isnotnull("row_count")
+    receipts, is_data = transfer_files(spark, source, "", target, keep_equal), F.isnotnull("row_count")
     layout = F.regexp_extract_all("path", F.lit(r"([^/=]+)=[^/]*/"))
     totals = receipts.where(~is_hidden(F.col("path")) & (F.col("size_bytes") > 0)).agg(
         sum_or_zero("row_count"),

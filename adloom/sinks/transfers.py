@@ -3,6 +3,9 @@
 Executors copy the files and hash what they read. A second pass lists the destination afresh, hashes what
 it finds and reads the Parquet footers. The two lists are then joined, so a copy that is missing, differs
 or should not be there fails the transfer before anything is loaded from it.
+
+A transfer can also build on what the destination holds. It then goes by the bytes alone, never by times
+or a record of earlier runs, so it cannot matter who wrote those files, or where a run stopped.
 """
 
 import hashlib
@@ -13,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.paths import is_checksum
-from adloom.schemas import BIGINT, FLAG, TEXT, schema_of
-from adloom.sources.files import list_files
+from adloom.operators.tasks import spread
+from adloom.schemas import BIGINT, FILE_LISTING, FLAG, TEXT, schema_of
+from adloom.sinks.files import move_files
+from adloom.sources.files import fingerprints, list_files, stored_files
 from adloom.storage.folders import Folders
 from adloom.storage.footers import DamagedParquet, open_parquet
 from adloom.storage.objects import BUFFER_BYTES, Store, map_files
@@ -28,14 +33,18 @@ class TransferFailed(OSError):
     """The destination does not hold exactly the files of the source."""
 
 
-def transfer_files(spark: SparkSession, source: str, prefix: str, destination: str) -> DataFrame:
+def transfer_files(
+    spark: SparkSession, source: str, prefix: str, destination: str, keep_equal: bool = False
+) -> DataFrame:
     """Clear ``destination``, and copy to it every file below ``source`` whose path starts with ``prefix``.
 
     Files of any name, size and depth keep their whole path. Returns a receipt for each: ``path``,
     ``size_bytes``, ``source_sha256``, ``target_sha256``, and the ``row_count`` of a Parquet file, or
     ``damaged`` if the original already lacked its footer. Raises ``TransferFailed`` otherwise.
 
-    Clearing is one rename, to '_retired' beside the destination. A stopped transfer starts over.
+    Clearing is one rename, to '_retired' beside the destination. With ``keep_equal`` it spares the files
+    that already equal their originals, and only the others are written. The outcome is the same, but a
+    stopped transfer is resumed, and '_retired' gets no more than what has changed.
     """
     folders = Folders(spark)
     if not folders.exists(source):
@@ -47,14 +56,35 @@ def transfer_files(spark: SparkSession, source: str, prefix: str, destination: s
     origin, target = Store.at(spark, source), Store.at(spark, destination)
     is_file = ~(is_checksum(F.col("path")) & (origin.is_mounted or target.is_mounted))
 
-    folders.retire(destination)
-    sent = materialize(_copy(list_files(spark, source, prefix).where(is_file), origin, target))
-    found = _inspect(list_files(spark, destination).where(is_file), target)
-    receipts = materialize(sent.join(found, "path", "full"))
+    originals = list_files(spark, source, prefix).where(is_file)
+    if keep_equal and folders.exists(destination):
+        originals = materialize(originals)
+        kept = _retire_all_but_equal(originals, source, destination)
+        written = _copy(spread(originals.join(kept, "path", "left_anti"), "path"), origin, target)
+        sent = materialize(written.union(kept.select("path", "size_bytes", "source_sha256")))
+        copies = spread(list_files(spark, destination).join(kept, FILE_LISTING.names, "left"), "path")
+    else:
+        folders.retire(destination)
+        sent = materialize(_copy(originals, origin, target))
+        copies = list_files(spark, destination)
+    receipts = materialize(sent.join(_inspect(copies.where(is_file), target), "path", "full"))
     _require_equal(receipts)
     return receipts.drop("listed_bytes")
 
 
+def _retire_all_but_equal(originals: DataFrame, source: str, destination: str) -> DataFrame:
+    """The files that stay, as listed and with their receipts. One of another size is not even read."""
+    spark = originals.sparkSession
+    present = materialize(list_files(spark, destination, drafts=True))
+    alike = spread(present.join(originals, ["path", "size_bytes"], "left_semi"), "path")
+    hashed = fingerprints(stored_files(_inspect(alike, Store.at(spark, destination)), source))
+    equal = present.join(hashed.where(F.col("sha256") == F.col("target_sha256")), ["path", "size_bytes"])
+    kept = materialize(equal.withColumnRenamed("sha256", "source_sha256"))
+    others = present.join(kept, "path", "left_anti").withColumn("target", F.col("path"))
+    move_files(others, destination, Folders(spark).place_to_retire(destination))
+    return kept
+
+
 def _copy(files: DataFrame, origin: Store, target: Store) -> DataFrame:
     def copy(file: dict) -> Iterator[dict]:
         digest = hashlib.sha256()
@@ -68,7 +98,12 @@ def _copy(files: DataFrame, origin: Store, target: Store) -> DataFrame:
 
 
 def _inspect(files: DataFrame, store: Store) -> DataFrame:
+    """What each file holds. One that comes with its findings is not read again."""
+
     def inspect(file: dict) -> Iterator[dict]:
+        if file.get("target_sha256"):
+            yield file
+            return
         with store.open(file["path"]) as stream:
             found = {**file, "target_sha256": hashlib.file_digest(stream, "sha256").hexdigest()}
             found["size_bytes"] = stream.seek(0, io.SEEK_END)

@@ -68,5 +68,9 @@ class Folders:
     def retire(self, folder: str) -> None:
         """Take a folder out of use, if it is there. It is kept in '_retired' beside its old place."""
         if self.exists(folder):
-            parent, name = posixpath.split(self.qualify(folder))
-            self.rename(folder, f"{parent}/{RETIRED}/{name}-{uuid.uuid4().hex}")
+            self.rename(folder, self.place_to_retire(folder))
+
+    def place_to_retire(self, folder: str) -> str:
+        """A free name in '_retired' beside ``folder``, for all or some of what that holds."""
+        parent, name = posixpath.split(self.qualify(folder))
+        return f"{parent}/{RETIRED}/{name}-{uuid.uuid4().hex}"

@@ -1,5 +1,7 @@
 """The commands, as a scheduler would call them, on made-up rows and files."""
 
+import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from adloom import cli
 from adloom.operators.versions import latest_versions
 from adloom.plans.actions.warehouse import as_stored
 from adloom.schemas import ACTION_TABLE
-from adloom.sources.tables import input_path, read_dataset, read_input, scan_table
+from adloom.sources.tables import input_path, local_rows, read_dataset, read_input, scan_table
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, files_below, input_records, tuples
 
@@ -173,6 +175,22 @@ def test_spend_and_plain_files(spark, awkward_dir, tmp_path, workspace, root):
     assert spark.read.parquet(f"{root}/lake/actions").count() == 2
 
 
+def test_second_publish_transfers_only_the_days_that_changed(spark, workspace, root):
+    def actions(*days: int):
+        rows = [{"action_id": day, "action_date": date(2021, 2, day)} for day in days]
+        return local_rows(spark, rows, ACTION_TABLE)
+
+    tables = {name: workspace.table_name(name) for name in ("staging", "main")}
+    actions(1, 2).write.partitionBy("action_date").parquet(f"{root}/first")
+    actions(3).write.partitionBy("action_date").parquet(f"{root}/second")
+    shutil.copytree(f"{root}/first/action_date=2021-02-02", f"{root}/second/action_date=2021-02-02")
+    for export in ("first", "second"):
+        run("publish-export", "--keep-equal", export=f"{root}/{export}", root=root, **tables)
+    assert_same_rows(spark.table(tables["main"]), tuples(actions(2, 3)))
+    retired = Path(root, "warehouse", "_retired").rglob("*.parquet")
+    assert [file.parent.name for file in retired] == ["action_date=2021-02-01"]
+
+
 def test_transfer_publish_and_erase(spark, awkward_dir, workspace, root, capsys):
     actions = read_input(spark, awkward_dir, "action_main")
     actions.coalesce(1).write.parquet(f"{root}/vendor/flat")

@@ -71,6 +71,34 @@ def test_restarted_transfer_leaves_exactly_the_files_with_the_prefix(spark, tmp_
     assert_same_rows(report, [(n, *totals.get(n, (0, 0)), sha256(b), sha256(b)) for n, b in wanted.items()])
 
 
+def test_resumed_transfer_writes_and_retires_only_what_differs(spark, tmp_path, source):
+    wanted = {name: data for name, data in files_below(source).items() if name.startswith("flat/")}
+    equal = {name: wanted[name] for name in ("flat/a.parquet", "flat/d=1/x y+%/part", "flat/_SUCCESS")}
+    altered = {"flat/notes.txt": b"HELLO", "flat/000001_0": b"PAR1 and cut off on purpose"}
+    strays = {"old.txt": b"old", "flat/.a.parquet.crc": b"stale", "_incoming/draft": b"half"}
+    destination = write_export(tmp_path / "second" / "transfer", equal | altered | strays)
+    inodes = {name: Path(destination, name).stat().st_ino for name in equal}
+
+    receipts = transfer_files(spark, source, "flat/", destination, keep_equal=True)
+    assert files_below(destination) == wanted
+    assert {name: Path(destination, name).stat().st_ino for name in equal} == inodes
+    assert list(map(files_below, (tmp_path / "second" / "_retired").iterdir())) == [altered | strays]
+    assert_same_rows(receipts, tuples(transfer_files(spark, source, "flat/", str(tmp_path / "afresh"))))
+
+
+def test_kept_file_that_changes_during_the_transfer_fails_it(spark, tmp_path, monkeypatch):
+    source = write_export(tmp_path / "source", {"kept": b"same", "new": b"other"})
+    destination, move_in = write_export(tmp_path / "copy", {"kept": b"same"}), Store.move_in
+
+    def spoil_the_kept_file(store, draft, key):
+        Path(store.locate("kept")).write_bytes(b"SAME")
+        move_in(store, draft, key)
+
+    monkeypatch.setattr(Store, "move_in", spoil_the_kept_file)
+    with pytest.raises(TransferFailed, match="kept differs from its original"):
+        transfer_files(spark, source, "", destination, keep_equal=True)
+
+
 def test_mirror_counts_the_rows_in_the_footers_of_the_visible_files(spark, tmp_path, source, destination):
     write_export(tmp_path / "source", {"_temporary/0/part.parquet": [5], ".part.parquet": [6]})
     mirrored = mirror_dataset(spark, source, destination)

@@ -12,6 +12,7 @@ from adloom.operators.joins import join_skewed, join_summary
 from adloom.schemas import conform
 from adloom.sinks.daily_tables import DailyTable
 from adloom.sinks.datasets import finish_rewrite, retire_partition, rewrite_partitions
+from adloom.sinks.lake_index import LakeIndex
 from adloom.sinks.tables import StagingRefused, Table
 from adloom.sources.tables import read_dataset, union_frames
 
@@ -66,20 +67,22 @@ def _upsert_days(staging: DataFrame, main: DailyTable, keys: Sequence[str]) -> N
 def upsert_lake(staging: DataFrame, root: str, keys: Sequence[str], day_column: str) -> list[date | None]:
     """Upsert ``staging`` into the lake at ``root``, which has its columns. Returns the days changed.
 
-    Of the lake only the keys are read in full, as a restatement can move a row to another day. Just
-    the days that lose or gain a row are rewritten. After a stop, running it again completes it.
+    A restatement can move a row to another day, so its old day is looked up in the ``LakeIndex``, which
+    the first upsert builds. Just the days that lose or gain a row are rewritten. After a stop, running
+    it again completes it.
     """
     spark = staging.sparkSession
     _require_unique(staging, keys)
     finish_rewrite(spark, root)
-    lake = read_dataset(spark, root, staging.schema)
-    rows_after = _changed_days(lake, staging, keys, day_column)
+    index = LakeIndex(root, staging.schema, keys, day_column)
+    rows_after = _changed_days(index.rows_that_may_match(staging), staging, keys, day_column)
     if rows_after:
-        touched = lake.where(allow_list(F.col(day_column), rows_after))
+        touched = read_dataset(spark, root, staging.schema).where(allow_list(F.col(day_column), rows_after))
         rewrite_partitions(upsert(touched, staging, keys), root, [day_column])
     for day, rows in rows_after.items():
         if rows == 0:
             retire_partition(spark, root, day_column, day)
+    index.refresh(spark)
     return list(rows_after)
 
 

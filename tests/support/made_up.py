@@ -2,10 +2,12 @@
 
 import io
 import json
+import os
 import random
 import warnings
 import zipfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -329,3 +331,20 @@ SUITES = {
     "suites/bare_column.json": suite({"columns": "row_id"}),
     "suites/null_entry.json": '{"constraints": [null]}',
 }
+
+
+@contextmanager
+def unreadable(files: list[Path]) -> Iterator[None]:
+    """Corrupt files on purpose for the length of a block, in a way that no listing shows."""
+    originals = {file: (file.read_bytes(), file.stat()) for file in files}
+
+    def rewrite(change: Callable[[bytes], bytes]) -> None:
+        for file, (data, status) in originals.items():
+            file.write_bytes(change(data))
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    rewrite(lambda data: bytes(len(data)))
+    try:
+        yield
+    finally:
+        rewrite(bytes)

@@ -1,5 +1,6 @@
 """A quality gate before publishing: each export of actions passes or is held back as a whole."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from adloom.functions.predicates import all_present
 from adloom.operators.joins import join_summary
 from adloom.operators.versions import greatest_per_key
 from adloom.schemas import ACTION_HISTORY, BIGINT, FLAG, TIME, schema_of
-from adloom.sinks.datasets import retire_partition, write_partitions
+from adloom.sinks.datasets import partition_folder, retire_partition, write_partitions
 from adloom.sinks.loads import append_load, finish_loads
 from adloom.sources.tables import read_dataset, read_input
 from adloom.storage.folders import Folders
@@ -81,23 +82,22 @@ def gate_batches(history: DataFrame, root: str, limits: GateLimits = GateLimits(
         return
     routed = join_summary(history, verdicts.select("exported_at", "passed"), ["exported_at"], "inner")
     routed = routed.withColumn("batch", _batch())
-    present = {name.rpartition("=")[2] for name in Folders(spark).glob(f"{root}/*/batch=*")}
-    outcomes = verdicts.select(_batch(), "passed").collect()
-    again = {batch: passed for batch, passed in outcomes if str(batch) in present}
-    for table in (PUBLISHED, QUARANTINE) if again else ():
-        stored = _stored(spark, root, table).where(F.col("batch").isin(*again))
+    outcomes = dict(verdicts.select(_batch(), "passed").collect())
+    again = {table: _batch_folders(spark, f"{root}/{table}", outcomes) for table in (PUBLISHED, QUARANTINE)}
+    for folders in filter(None, again.values()):
+        stored = spark.read.schema(ACTION_HISTORY).parquet(*folders.values())
         if not stored.exceptAll(routed.select(*stored.columns)).isEmpty():
             raise ValueError("a batch that was judged before has come again without some of its rows")
     for table, passed in ((PUBLISHED, True), (QUARANTINE, False)):
         write_partitions(routed.where(F.col("passed") == passed).drop("passed"), f"{root}/{table}", ["batch"])
-    for batch, passed in again.items():
-        retire_partition(spark, f"{root}/{QUARANTINE if passed else PUBLISHED}", "batch", batch)
+    for batch in again[PUBLISHED] | again[QUARANTINE]:
+        retire_partition(spark, f"{root}/{QUARANTINE if outcomes[batch] else PUBLISHED}", "batch", batch)
     append_load(spark, root, {"verdicts": verdicts})
 
 
 def gated_rows(spark: SparkSession, root: str, table: str = PUBLISHED) -> DataFrame:
     """The rows that passed the gate, or those in its quarantine."""
-    return _stored(spark, root, table).drop("batch")
+    return read_dataset(spark, f"{root}/{table}", ACTION_HISTORY)
 
 
 def gate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -112,8 +112,13 @@ def _batch() -> Column:
     return epoch_microseconds(F.col("exported_at")).alias("batch")
 
 
-def _stored(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return read_dataset(spark, f"{root}/{table}", schema_of(ACTION_HISTORY, batch=BIGINT))
+def _batch_folders(spark: SparkSession, table: str, batches: Iterable[int]) -> dict[int, str]:
+    """The folders of those ``batches`` that are stored. They are asked for by name, so no other is listed."""
+    folders = Folders(spark)
+    if not folders.exists(table):
+        return {}
+    places = {batch: f"{table}/{partition_folder('batch', batch)}" for batch in batches}
+    return {batch: place for batch, place in places.items() if folders.exists(place)}
 
 
 def _verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -76,9 +76,7 @@ def run_ledger_rebuild(spark: SparkSession, options: Options) -> None:
 
 def run_ingest(spark: SparkSession, options: Options) -> None:
     """Load the vendor's zipped action files into the lake and the main table, and archive them."""
-    kind = DailyTable if options.mode == "upsert" else Table
-    main_table = kind(options.main, f"{options.root}/main", ACTION_TABLE)
-    warehouse = Warehouse(f"{options.root}/warehouse", options.staging, main_table)
+    warehouse = _warehouse(spark, options, by_day=options.mode == "upsert")
     settings = {name: getattr(options, name) for name in ("name_prefix", "inbox_archive", "mode")}
     if not ingest_actions(spark, IngestSpec.below(options.root, options.inbox, warehouse, **settings)):
         print("No archive is waiting.")
@@ -94,9 +92,7 @@ def run_transfer(spark: SparkSession, options: Options) -> None:
 
 def run_publish(spark: SparkSession, options: Options) -> None:
     """Replace the main table of actions by a Parquet export, whole or not at all."""
-    main_table = Table(options.main, f"{options.root}/main", ACTION_TABLE)
-    warehouse = Warehouse(f"{options.root}/warehouse", options.staging, main_table)
-    if not publish_export(spark, options.export, warehouse, keep_equal=options.keep_equal):
+    if not publish_export(spark, options.export, _warehouse(spark, options), keep_equal=options.keep_equal):
         print("The export has no rows.")
 
 
@@ -194,6 +190,13 @@ def _read(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(source) if "/" in source else scan_table(spark, source)
 
 
+def _warehouse(spark: SparkSession, options: Options, by_day: bool = False) -> Warehouse:
+    """Main is kept by day from its first upsert on, whatever the modes of later runs."""
+    place = options.main, f"{options.root}/main", ACTION_TABLE
+    kind = DailyTable if by_day or DailyTable(*place).generation(spark) else Table
+    return Warehouse(f"{options.root}/warehouse", options.staging, kind(*place))
+
+
 def _ledger(options: Options) -> Table:
     return Table(options.ledger, options.ledger_root, LEDGER)
 

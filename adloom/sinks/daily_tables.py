@@ -1,6 +1,7 @@
 """Catalog tables that are partitioned by day, so that a change rewrites only its days."""
 
 import json
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -15,13 +16,21 @@ from pyspark.sql.types import StructType
 from adloom.functions.predicates import allow_list
 from adloom.operators.key_ranges import candidate_days, key_ranges
 from adloom.schemas import conform
-from adloom.sinks.datasets import NULL_PARTITION, partition_folder, write_partitions, write_snapshot
+from adloom.sinks.datasets import (
+    NULL_PARTITION,
+    partition_folder,
+    store_snapshot,
+    write_partitions,
+    write_snapshot,
+)
 from adloom.sinks.tables import MANIFESTS, Table, describe_table
 from adloom.sources.tables import ensure_database, scan_table
 from adloom.storage.folders import Folders
 
 # Key ranges are only added to, so after this many upserts they are made anew, without the stale ones.
 _UPSERTS_PER_SUMMARY = 64
+# The folder of the appended batches, and the one entry of a manifest that is no day.
+_BATCHES = "_batches"
 
 
 class DailyTable(Table):
@@ -32,7 +41,8 @@ class DailyTable(Table):
     catalog's partitions are pointed there. A failed run leaves every day as it was; a stop after the
     commit is made up for by the next ``read``.
 
-    An upsert leaves the ``key_ranges`` of every day behind, by which the next one finds its days.
+    An upsert leaves the ``key_ranges`` of every day behind, by which the next one finds its days. The
+    manifest also names the appended batches, so one commit adds a batch and records that it is in.
 
     Until its first change it is the plain table of the same name and root. That one's catalog entry
     then stays behind as '<name>_unpartitioned'.
@@ -59,17 +69,32 @@ class DailyTable(Table):
     def replace_days(self, rows: DataFrame, days: Iterable[date | None] | None) -> None:
         """Replace the given days, or else all, by ``rows``. The files of other days stay as they are."""
         spark = rows.sparkSession
-        current = self.generation(spark)
-        if days is not None and not current:
+        if days is not None and not self.generation(spark):
             raise ValueError(f"{self.name} is not kept by day yet, so all of it has to be replaced")
-        self.read(spark)
-        written = self._write_days(conform(rows, self.schema), current)
+        self._commit(rows, days, {} if days is None else self._batches(spark))
 
-        replaced = {partition_folder(self.day_column, day) for day in days or ()}
-        kept = {} if days is None else self._manifest(spark, current)
-        manifest = {day: slot for day, slot in kept.items() if day not in replaced} | written
-        Folders(spark).write_note(f"{self.root}/{MANIFESTS}/{current + 1}.json", json.dumps(manifest))
-        self._point_catalog(spark, current + 1)
+    def append_batch(self, rows: DataFrame, batch: str) -> bool:
+        """As ``Table.append_batch``. Once the table is kept by day, the days that gain rows are rewritten.
+
+        A batch that comes again is compared with a copy of what it added, and not with the table. So it
+        does not bring back the rows that an upsert has replaced since.
+        """
+        spark, rows = rows.sparkSession, conform(rows, self.schema)
+        if not (generation := self.generation(spark)):
+            return super().append_batch(rows, batch)
+        batches, part = self._batches(spark), uuid.uuid4().hex
+        parts = batches.get(batch, [])
+        *earlier, place = (f"{self.root}/{_BATCHES}/{name}" for name in (*parts, part))
+        if (new := self._rest_of_batch(rows, batch, earlier)) is None:
+            return False
+        new = store_snapshot(new, place)
+        if not (days := [day for (day,) in new.select(self.day_column).distinct().collect()]):
+            return False
+        old = self.read(spark).where(allow_list(F.col(self.day_column), days))
+        self._commit(old.unionByName(new), days, batches | {batch: [*parts, part]})
+        for marker in Folders(spark).glob(self._ranges_marker(generation, ["*"])):
+            self.record_keys(new, marker.rpartition(f"-{generation}-")[2].split(","))
+        return True
 
     def rows_that_may_match(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The whole days that can hold a key of ``wanted``. All can, until their ranges are stored."""
@@ -102,6 +127,19 @@ class DailyTable(Table):
     def _ranges_marker(self, generation: int, keys: Sequence[str]) -> str:
         return f"{self._ranges}/_COVERS-{generation}-{','.join(keys)}"
 
+    def _commit(self, rows: DataFrame, days: Iterable[date | None] | None, batches: dict) -> None:
+        spark = rows.sparkSession
+        current = self.generation(spark)
+        self.read(spark)
+        written = self._write_days(conform(rows, self.schema), current)
+
+        replaced = {partition_folder(self.day_column, day) for day in days or ()}
+        kept = {} if days is None else self._manifest(spark, current)
+        slots = {day: slot for day, slot in kept.items() if day not in replaced} | written
+        note = json.dumps(slots | {_BATCHES: batches})
+        Folders(spark).write_note(f"{self.root}/{MANIFESTS}/{current + 1}.json", note)
+        self._point_catalog(spark, current + 1)
+
     def _write_days(self, rows: DataFrame, current: int) -> dict[str, str]:
         """Write each day over its first idle slot, and return the slots of the days that have rows."""
         in_use = defaultdict(set)
@@ -128,6 +166,13 @@ class DailyTable(Table):
 
     def _manifest(self, spark: SparkSession, generation: int) -> dict[str, str]:
         """The slot of each day in a generation."""
+        return {day: slot for day, slot in self._note(spark, generation).items() if day != _BATCHES}
+
+    def _batches(self, spark: SparkSession) -> dict[str, list[str]]:
+        """The stored parts of each batch that was appended since the last ``replace``."""
+        return self._note(spark, self.generation(spark)).get(_BATCHES, {})
+
+    def _note(self, spark: SparkSession, generation: int) -> dict:
         note = f"{self.root}/{MANIFESTS}/{generation}.json"
         return json.loads(Folders(spark).read_note(note)) if generation > 0 else {}
 

@@ -105,20 +105,26 @@ class Table:
         _, live = self._attach(spark)
         if table_location(spark, self.name) != live:
             raise ValueError(f"{self.name} lies outside {self.root}; replace it once to move it")
-        if parts := folders.glob(f"{live}/batch-{batch}/*"):
-            stored = spark.read.schema(self.schema).parquet(*parts)
-            totals = [side.agg(F.count("*"), checksum(*self.schema.names)).first() for side in (stored, rows)]
-            if totals[0] == totals[1]:
-                return False
-            if not stored.exceptAll(rows).isEmpty():
-                raise StagingRefused(f"the batch {batch} has come again without some of its rows")
-            rows = rows.exceptAll(stored)
+        if (new := self._rest_of_batch(rows, batch, folders.glob(f"{live}/batch-{batch}/*"))) is None:
+            return False
         draft = f"{self.root}/_draft"
-        write_snapshot(rows, draft)
+        write_snapshot(new, draft)
         folders.rename(draft, f"{live}/batch-{batch}/{uuid.uuid4().hex}")
         spark.catalog.refreshTable(self.name)
         return True
 
+    def _rest_of_batch(self, rows: DataFrame, batch: str, parts: list[str]) -> DataFrame | None:
+        """What ``rows`` hold beyond the batch's stored ``parts``, or None if they are the same."""
+        if not parts:
+            return rows
+        stored = rows.sparkSession.read.schema(self.schema).parquet(*parts)
+        totals = [side.agg(F.count("*"), checksum(*self.schema.names)).first() for side in (stored, rows)]
+        if totals[0] == totals[1]:
+            return None
+        if not stored.exceptAll(rows).isEmpty():
+            raise StagingRefused(f"the batch {batch} has come again without some of its rows")
+        return rows.exceptAll(stored)
+
     def _live(self, spark: SparkSession) -> tuple[int, str]:
         """The latest generation and its folder."""
         folders = Folders(spark)

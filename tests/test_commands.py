@@ -74,6 +74,20 @@ def test_ingest_twice_and_compact_the_lake(spark, tmp_path, workspace, root, cap
     assert spark.read.parquet(f"{root}/lake/actions").count() == 2
 
 
+def test_main_can_be_appended_to_and_replaced_after_an_upsert(spark, tmp_path, workspace, root):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    tables = {name: workspace.table_name(name) for name in ("staging", "main")}
+    for mode, actions in {"upsert": (1, 1, 2), "append": (2, 3)}.items():
+        (inbox / f"tv_{mode}.zip").write_bytes(made_up.zipped(("a.csv", made_up.action_file(*actions))))
+        run("ingest-actions", inbox=inbox, root=root, name_prefix="tv_", mode=mode, **tables)
+    assert sorted(tuples(spark.table(tables["main"]).select("action_id"))) == [(1,), (2,), (2,), (3,)]
+
+    spark.table(tables["main"]).where("action_id = 3").write.parquet(f"{root}/export")
+    run("publish-export", export=f"{root}/export", root=root, **tables)
+    assert tuples(spark.table(tables["main"]).select("action_id")) == [(3,)]
+
+
 def test_history_load_keeps_to_its_dates(spark, awkward_dir, root):
     spots, actions = (input_path(awkward_dir, name) for name in ("spot_history", "action_history"))
     run("load-history", spots=spots, actions=actions, lake=root, start="2021-02-28", end="2021-03-01")

@@ -9,6 +9,7 @@ import pytest
 from adloom.operators.promotion import promote
 from adloom.schemas import BIGINT, DATE, TEXT, schema_of
 from adloom.sinks.daily_tables import DailyTable
+from adloom.sinks.tables import StagingRefused
 from adloom.sources.tables import local_rows
 from adloom.storage.folders import Folders
 from tests.support.compare import assert_same_rows, tuples
@@ -82,3 +83,40 @@ def test_sliding_rewrites_keep_a_bounded_number_of_copies_and_spare_a_slow_reade
     assert len(copies) == 11 and max(copies.values()) == table.kept_generations
     assert_same_rows(table.read(spark), [row(day, day) for day in range(11)])
     assert slow.count() == 9
+
+
+def test_batch_is_appended_once_to_an_upserted_table_and_rewrites_only_its_days(spark, table):
+    promote(frame(spark, [row(1, 0), row(2, 1)]), table, "upsert", ["id"])
+    untouched = {file for file in table.read(spark).inputFiles() if "day=2021-01-01" in file}
+    batch = [row(3, 1), row(3, 1), row(9000, None)]
+    assert [table.append_batch(frame(spark, batch), "a") for _ in range(2)] == [True, False]
+    assert table.append_batch(frame(spark, [*batch, row(4, 2)]), "a")
+    assert not table.append_batch(frame(spark, []), "b")
+    with pytest.raises(StagingRefused):
+        table.append_batch(frame(spark, [*batch, row(4, 3)]), "a")
+    assert_same_rows(table.read(spark), [row(1, 0), row(2, 1), *batch, row(4, 2)])
+    assert untouched and untouched < set(table.read(spark).inputFiles())
+    assert_same_rows(table.rows_that_may_match(frame(spark, [row(9000, 5)]), ["id"]), [row(9000, None)])
+
+
+def test_repeated_batch_does_not_undo_an_upsert_but_is_new_after_a_replace(spark, table):
+    promote(frame(spark, [row(1, 0)]), table, "upsert", ["id"])
+    batch = frame(spark, [row(2, 0)])
+    promote(batch, table, "append", batch="a")
+    promote(frame(spark, [row(2, 5)]), table, "upsert", ["id"])
+    promote(batch, table, "append", batch="a")
+    assert_same_rows(table.read(spark), [row(1, 0), row(2, 5)])
+    promote(frame(spark, [row(7, 1)]), table, "replace")
+    promote(batch, table, "append", batch="a")
+    assert_same_rows(table.read(spark), [row(7, 1), row(2, 0)])
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_stopped_append_is_whole_or_absent_and_a_retry_adds_it_once(spark, table, committed):
+    promote(frame(spark, [row(1, 0)]), table, "upsert", ["id"])
+    batch = [row(2, 0), row(3, 1)]
+    with stopping(Folders, "write_note", "_manifests", after=committed):
+        table.append_batch(frame(spark, batch), "a")
+    assert_same_rows(table.read(spark), [row(1, 0), *(batch if committed else [])])
+    table.append_batch(frame(spark, batch), "a")
+    assert_same_rows(table.read(spark), [row(1, 0), *batch])

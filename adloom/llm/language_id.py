@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adloom.llm.batches import Ragged, lower_ascii, ranges, text_function
 from adloom.llm.corpus import draw_share, hash_fraction, in_fold, read_table, whole_text
-from adloom.llm.recurrent import Adam, advance, backpropagate, new_layer, softmax
+from adloom.llm.recurrent import Adam, advance, backpropagate, new_layer, read_out, softmax
 from adloom.schemas import BYTES, DOUBLE, TEXT, schema_of
 
 UNDETERMINED = "und"
@@ -63,6 +63,14 @@ class LanguageNetwork:
         states = [side.reshape(windows.size, -1) for side in (ahead, behind)]
         return softmax(weights[0] @ states[0].T + weights[1] @ states[1].T + bias), states
 
+    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """Those of ``label_positions`` as (languages, steps, lanes), without keeping any state."""
+        weights, bias = self.parameters[4:]
+        logits = read_out(self.parameters[:2], windows, weights[0])
+        logits += read_out(self.parameters[2:4], windows[::-1], weights[1])[:, ::-1]
+        logits += bias[:, None]
+        return softmax(logits.reshape(len(bias), -1)).reshape(logits.shape)
+
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy over all bytes. ``labels`` has one entry per lane."""
         tapes = ([], [])
@@ -86,8 +94,9 @@ class LanguageNetwork:
         sums = np.empty((len(padded), len(self.languages)))
         for first in range(0, len(padded), _LANES):
             windows = np.ascontiguousarray(padded[first : first + _LANES].T)
-            labelled = self.label_positions(windows)[0].reshape(-1, *windows.shape)
-            sums[first : first + _LANES] = (labelled * (windows != _PADDING)).sum(axis=1).T
+            labelled = self.probabilities(windows)
+            labelled *= windows != _PADDING
+            sums[first : first + _LANES] = labelled.sum(axis=1).T
         pooled = by_text.sums(sums, np.float64) / np.maximum(texts.lengths, 1)[:, None]
         best = np.array(self.languages, object)[pooled.argmax(axis=1)]
         return {"lang_pred": best, "score": np.minimum(pooled.max(axis=1), 1.0)}

@@ -56,6 +56,34 @@ def advance(
     return states
 
 
+def read_out(layer: Layer, symbols: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """``projection`` times each state that ``advance`` gives from zero, shaped (outputs, steps, lanes).
+
+    This is for reading without learning. No state is kept, so the work stays in the processor's cache.
+    """
+    # A sigmoid is (1 + tanh(x / 2)) / 2. The parameters are halved once, instead of the gates at every step.
+    inputs, weights = np.concatenate([layer[0][:2] / 2, layer[0][2:]]), layer[1] / 2
+    state = np.zeros((symbols.shape[1], projection.shape[1]), weights.dtype)
+    fed, gates = np.empty((2, 3, *state.shape), state.dtype)
+    opened, (reset, update, candidate) = gates[:2], gates
+    outputs = np.empty((len(projection), *symbols.shape), state.dtype)
+    for step, column in enumerate(symbols):
+        inputs.take(column, axis=1, out=fed, mode="clip")
+        np.matmul(state, weights, out=gates)
+        opened += fed[:2]
+        np.tanh(opened, out=opened)
+        opened += 1
+        candidate *= reset
+        candidate += fed[2]
+        np.tanh(candidate, out=candidate)
+        state -= candidate
+        state *= update
+        state *= 0.5
+        state += candidate
+        np.matmul(projection, state.T, out=outputs[:, step])
+    return outputs
+
+
 def backpropagate(layer: Layer, symbols: np.ndarray, tape: list, by_state: np.ndarray) -> list[np.ndarray]:
     """The gradient of the layer, given the loss's gradient by each state that ``advance`` returned."""
     inputs, weights = layer

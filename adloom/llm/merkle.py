@@ -66,18 +66,7 @@ def merkle_manifest(
     from ``claimed``, the digest of the row as someone presents it, or from the leaf where that is null.
     Texts are read once, and only digests are shuffled.
     """
-    digests = docs.select(
-        F.col("source").cast("string").cast("binary"),
-        "doc_id",
-        F.unhex(leaf_digest() if leaf is None else leaf).alias("node"),
-        F.unhex(F.lit(claimed)).alias("claimed"),
-    )
-    # pandas would round large ids to floats as soon as one id is null.
-    as_text = {"doc_id": F.col("doc_id").cast("string"), "node": _hex("node"), "claimed": _hex("claimed")}
-    *source_tiers, subroots = _climb(_trees(digests, "source", "doc_id", "node").withColumns(as_text), shape)
-    sources = subroots.select(F.lit(0).alias("dataset"), F.col("tree").alias("source_tree"), "node")
-    *dataset_tiers, root = _climb(_trees(sources, "dataset", "source_tree"), shape)
-
+    source_tiers, dataset_tiers, root = _ascend(docs, leaf, claimed, shape)
     nothing = F.array().cast("array<string>")
     at_root = {"subroot": F.col("node"), "root": F.col("node"), "left": nothing, "right": nothing}
     at_subroot = {"tree": F.col("source_tree"), "position": F.lit(0), "subroot": F.col("node")}
@@ -98,6 +87,45 @@ def fold_proof(leaf: Column, proof: Column | str = "proof") -> Column:
     return F.aggregate(proof, leaf, lambda node, run: F.sha2(F.concat(run["left"], node, run["right"]), 256))
 
 
+def dataset_root(docs: DataFrame, leaf: Column | None = None, shape: TreeShape = TreeShape()) -> str | None:
+    """The root of the ``merkle_manifest`` without the work on its proofs. An empty table has none."""
+    top = _ascend(docs, leaf, None, shape)[-1].first()
+    return top and top["node"]
+
+
+def audit_dataset(
+    docs: DataFrame,
+    manifest: DataFrame,
+    root: str | None,
+    leaf: Column | None = None,
+    shape: TreeShape = TreeShape(),
+) -> DataFrame:
+    """Each ``source`` and ``doc_id`` whose rows are not those that were released under ``root``.
+
+    A proof cannot tell that a row is gone or was repeated, so this compares all leaves. The manifest is
+    not trusted either: unless its leaves give ``root``, it is refused. ``missing_rows`` and ``added_rows``
+    count repeats, and ``change`` is 'missing', 'added', or with both 'altered'. Nulls equal each other.
+    Tasks add up their digests before the shuffle, so any number of rows may share a source or an id.
+    """
+    if dataset_root(manifest, F.col("leaf"), shape) != root:
+        raise ValueError(f"the leaves of the manifest do not give the root {root}")
+
+    def counted(rows: DataFrame, digest: Column, sign: int) -> DataFrame:
+        source = F.col("source").cast("string")
+        return rows.select(source, "doc_id", F.unhex(digest).alias("leaf"), F.lit(sign).alias("sign"))
+
+    present = counted(docs, leaf_digest() if leaf is None else leaf, 1)
+    leaves = present.unionByName(counted(manifest, F.col("leaf"), -1)).groupBy("source", "doc_id", "leaf")
+    surplus = F.col("surplus")
+    unequal = leaves.agg(F.sum("sign").alias("surplus")).where(surplus != 0)
+    found = unequal.groupBy("source", "doc_id").agg(
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("added_rows"),
+    )
+    change = F.when(F.col("added_rows") == 0, "missing").when(F.col("missing_rows") == 0, "added")
+    return found.withColumn("change", change.otherwise("altered"))
+
+
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of all documents, and a drill: every fifth is presented with its text in lower case."""
     lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
@@ -115,6 +143,24 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _ascend(
+    docs: DataFrame, leaf: Column | None, claimed: Column | None, shape: TreeShape
+) -> tuple[list[DataFrame], list[DataFrame], DataFrame]:
+    """The tiers of the sources' trees, those of the tree over their roots, and its root."""
+    digests = docs.select(
+        F.col("source").cast("string").cast("binary"),
+        "doc_id",
+        F.unhex(leaf_digest() if leaf is None else leaf).alias("node"),
+        F.unhex(F.lit(claimed)).alias("claimed"),
+    )
+    # pandas would round large ids to floats as soon as one id is null.
+    as_text = {"doc_id": F.col("doc_id").cast("string"), "node": _hex("node"), "claimed": _hex("claimed")}
+    *source_tiers, subroots = _climb(_trees(digests, "source", "doc_id", "node").withColumns(as_text), shape)
+    sources = subroots.select(F.lit(0).alias("dataset"), F.col("tree").alias("source_tree"), "node")
+    *dataset_tiers, root = _climb(_trees(sources, "dataset", "source_tree"), shape)
+    return source_tiers, dataset_tiers, root
+
+
 def _trees(nodes: DataFrame, tree: str, *order: str) -> DataFrame:
     """The lowest tier of one tree for each value of the column ``tree``."""
     placed = numbered(stored(nodes), tree, *order)

@@ -4,6 +4,7 @@ import hashlib
 import re
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from adloom.llm import merkle
@@ -99,6 +100,32 @@ def test_stored_manifest_exposes_a_changed_row(spark, root):
     assert checked.count() == 43 and tuples(exposed.select("text")) == [("Text 2O",)]
 
 
+def test_audit_names_the_rows_that_are_missing_added_or_altered(spark, root):
+    rows = [*of_sizes(17, 2), (None,) * 5, (None,) * 5]
+    trusted = next(plain_manifest(rows))[2]
+    merkle.merkle_manifest(frame(spark, rows)).write.parquet(root)
+    now = [(*rows[1][:4], None), *rows[2:-1], rows[2], (5, "new", None, 0, "")]
+    expected = [
+        ("source 0", rows[0][0], 1, 0, "missing"),
+        ("source 0", rows[1][0], 1, 1, "altered"),
+        ("source 0", rows[2][0], 0, 1, "added"),
+        (None, None, 1, 0, "missing"),
+        ("new", 5, 0, 1, "added"),
+    ]
+    manifest = spark.read.parquet(root)
+    assert_same_rows(merkle.audit_dataset(frame(spark, now), manifest, trusted), expected)
+
+    covered_up = manifest.where(F.col("leaf") != leaf_of(rows[0]))
+    with pytest.raises(ValueError, match="do not give the root"):
+        merkle.audit_dataset(frame(spark, rows[1:]), covered_up, trusted)
+
+
+def test_every_row_is_added_to_an_empty_release(spark):
+    nothing = spark.createDataFrame([], "source string, doc_id long, leaf string")
+    found = merkle.audit_dataset(frame(spark, of_sizes(1)), nothing, None)
+    assert_same_rows(found, [("source 0", -50, 0, 1, "added")])
+
+
 def test_drill_on_the_sample_table(spark, sample_dir):
     rows = [tuple(map(doc.get, merkle.LEAF_FIELDS)) for doc in input_records(sample_dir, "documents")]
     expected = []

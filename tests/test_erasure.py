@@ -78,6 +78,15 @@ def test_no_file_keeps_an_erased_row_and_all_others_stay(spark, root, stores, re
     assert files_below(root) == erased
 
 
+def test_erasure_reaches_the_copy_of_an_appended_batch(spark, workspace, root, requests):
+    daily = DailyTable(workspace.table_name("daily"), root, ACTION_TABLE)
+    promote(actions(spark, KEPT), daily, "upsert", ["action_id"])
+    promote(actions(spark, ERASED), daily, "append", batch="late")
+    erase_users(requests, {"daily": daily})
+    assert users_on_disk(root) == {1, 2, None}
+    assert_same_rows(stored_rows(spark, daily), tuples(actions(spark, KEPT)))
+
+
 def test_stopped_erasure_loses_no_other_row_and_a_rerun_finishes_it(spark, root, stores, requests):
     with stopping(Store, "move_in", f" action_date={SHARED}/part-"):
         erase_users(requests, stores)

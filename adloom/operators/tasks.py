@@ -1,11 +1,21 @@
 """Choosing the number of tasks where Spark's own choice, which goes by bytes, does not fit."""
 
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+_Result = TypeVar("_Result")
+
+# Per session and setting: its usual value, and then those of the blocks that are open.
+_open_settings: dict[tuple[SparkSession, str], list] = {}
+_settings_lock = threading.Lock()
+
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the session shuffles into."""
@@ -27,6 +37,21 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(busy_task_count(rows.sparkSession), *keys)
 
 
+def spread_thinly(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """``spread`` over a third of the cores, for work that takes turns at a lock. More would only wait."""
+    return rows.repartition(max(busy_task_count(rows.sparkSession) // 6, 3), *keys)
+
+
+def side_by_side(spark: SparkSession, works: Sequence[Callable[[], _Result]]) -> list[_Result]:
+    """The results of independent ``works``, run at once so that each fills the cores the others leave idle.
+
+    Their jobs belong to the caller's job group. If one fails, that is raised once all have ended.
+    """
+    with ThreadPoolExecutor(max(len(works), 1)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(work)) for work in works]
+    return [work.result() for work in running]
+
+
 def group_in_lanes(rows: DataFrame, *keys: Column | str) -> GroupedData:
     """Group by ``keys``, and within them by a share of the tasks that read ``rows``.
 
@@ -39,13 +64,23 @@ def group_in_lanes(rows: DataFrame, *keys: Column | str) -> GroupedData:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change a setting for the length of a block, as Spark has no hint or option for it."""
-    usual = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Change a setting for the length of a block, as Spark has no hint or option for it.
+
+    The blocks of several threads may overlap. The usual value is back when the last of them has ended.
+    """
+    with _settings_lock:
+        values = _open_settings.get((spark, name)) or [spark.conf.get(name, None)]
+        spark.conf.set(name, value)
+        _open_settings[spark, name] = [*values, value]
     try:
         yield
     finally:
-        if usual is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, usual)
+        with _settings_lock:
+            values = _open_settings.pop((spark, name))
+            del values[max(place for place, held in enumerate(values) if held == value)]
+            if len(values) > 1:
+                _open_settings[spark, name] = values
+            if values[-1] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, values[-1])

@@ -86,14 +86,14 @@ def ingest_actions(spark: SparkSession, spec: IngestSpec) -> bool:
     them it holds, and promoting a load a second time changes nothing.
     """
     delivered = land_files(spark, spec.inbox, spec.name_prefix, spec.staging, keep_folders=True)
-    landed = list_files(spark, spec.staging, spec.name_prefix)
-    staged = materialize(landed.where(is_archive(spec.name_prefix)))
+    landed = list_files(spark, spec.staging, spec.name_prefix).where(is_archive(spec.name_prefix))
+    # A landed copy is as old as its landing, but deliveries are ordered by their arrival in the inbox.
+    arrivals = landed.join(delivered.select("path", F.col("modified_at").alias("arrived_at")), "path", "left")
+    staged = materialize(spread(arrivals, "path"))
     if staged.isEmpty():
         return False
-    # A landed copy is as old as its landing, but deliveries are ordered by their arrival in the inbox.
-    arrivals = staged.join(delivered.select("path", F.col("modified_at").alias("arrived_at")), "path", "left")
-    files = arrivals.withColumn("modified_at", F.coalesce("arrived_at", "modified_at"))
-    outcomes = spec.lake.load(stored_files(spread(files, "path"), spec.staging))
+    files = staged.withColumn("modified_at", F.coalesce("arrived_at", "modified_at"))
+    outcomes = spec.lake.load(stored_files(files, spec.staging))
     _promote_loads(spark, spec)
 
     outcomes = materialize(outcomes.select("path", "readable"))

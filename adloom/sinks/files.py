@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.operators.tasks import spread
+from adloom.operators.tasks import spread, spread_thinly
 from adloom.schemas import TEXT, schema_of
 from adloom.storage.objects import BUFFER_BYTES, Store, map_files
 
@@ -72,7 +72,8 @@ def move_files(plan: DataFrame, source_root: str, target_root: str) -> None:
             target.move_in(found.path, free_key)
 
     moves = plan.select("path", "size_bytes", "modified_at", "target")
-    _for_each(spread(moves, "path"), move)
+    # A machine renames between the folders of one mount one file at a time.
+    _for_each((spread_thinly if source.is_mounted else spread)(moves, "path"), move)
 
 
 def rename_files(plan: DataFrame, source_root: str, target_root: str) -> None:

@@ -10,11 +10,11 @@ import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import chain
-from typing import IO
+from typing import IO, TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -31,10 +31,13 @@ BUFFER_BYTES = 8 << 20
 
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
+_DRAFT_FOLDERS = 256
 # Hadoop's names for stores that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _open_stores: dict[str, "Store"] = {}
 
+_Result = TypeVar("_Result")
+
 
 class StoreError(Exception):
     """A read from the store failed. It is no OSError, so that no parser takes it for bad data."""
@@ -101,18 +104,35 @@ class Store:
             return io.BytesIO(file.read())
 
     def move_in(self, source: str, key: str) -> None:
-        target = self.locate(key)
-        self.system.create_dir(posixpath.dirname(target))
-        self.system.move(source, target)
+        self._in_its_folder(key, lambda target: self.system.move(source, target))
 
     @contextmanager
     def create(self, key: str) -> Iterator[pa.NativeFile]:
-        """Write a file that appears under ``key`` only once it is whole, so tasks can be retried."""
-        self.system.create_dir(self.locate(INCOMING))
-        draft = self.locate(f"{INCOMING}/{uuid.uuid4().hex}")
-        with self.system.open_output_stream(draft, compression=None) as stream:
+        """Write a file that appears under ``key`` only once it is whole, so tasks can be retried.
+
+        A mounted folder takes one new file at a time, so there the processes keep their drafts apart.
+        """
+        folder = f"{INCOMING}/{os.getpid() % _DRAFT_FOLDERS}" if self.is_mounted else INCOMING
+        draft = f"{folder}/{uuid.uuid4().hex}"
+        with self.overwrite(draft) as stream:
             yield stream
-        self.move_in(draft, key)
+        self.move_in(self.locate(draft), key)
+
+    def overwrite(self, key: str) -> pa.NativeFile:
+        """Write a file in place. Unlike ``create``, this lets a reader see it half written."""
+        return self._in_its_folder(key, lambda path: self.system.open_output_stream(path, compression=None))
+
+    def _in_its_folder(self, key: str, act: Callable[[str], _Result]) -> _Result:
+        """Call ``act`` with the full path of ``key``, whose folder is made for it.
+
+        Making a mounted folder locks the one above it even if it is there, so that waits for a failure.
+        """
+        path = self.locate(key)
+        if self.is_mounted:
+            with suppress(FileNotFoundError):
+                return act(path)
+        self.system.create_dir(posixpath.dirname(path))
+        return act(path)
 
 
 class _RangeReader(io.RawIOBase):
